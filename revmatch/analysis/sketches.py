@@ -101,7 +101,8 @@ def heavy_users(raw_events: DataFrame, share: float = 0.005, slack: float = 0.00
         F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial_sketches.agg(
+    # Combining no sketches is an error; grouped by a constant, an empty input gives no row instead.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

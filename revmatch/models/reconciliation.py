@@ -4,6 +4,8 @@ The ledger drives the match, because it is the record of money: every payment ap
 linked or not. Intents that no payment names do not appear; `analysis.settlement` covers those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ _COLUMNS = (
     "server_after_client",
     "lag_minutes",
     "report_date",
-    "intent_user_id",
 )
 
 
@@ -42,15 +43,15 @@ def reconcile(payments: DataFrame, intents: DataFrame, with_intent_user: bool =
     client_side = intents.withColumnsRenamed(
         {"user_id": "intent_user_id", "event_timestamp": "client_timestamp"}
     )
-    rows = compare_with_intent(attach_one(payments, "ext_id", client_side, "event_id", "tx_id"))
-    return rows if with_intent_user else rows.drop("intent_user_id")
+    paired = attach_one(payments, "ext_id", client_side, "event_id", "tx_id")
+    return compare_with_intent(paired, keep=["intent_user_id"] if with_intent_user else [])
 
 
-def compare_with_intent(paired: DataFrame) -> DataFrame:
+def compare_with_intent(paired: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn staged payments that have their intent's columns beside them into reconciliation rows.
 
     `amount_delta` counts a missing intent as 0; `server_after_client` and `lag_minutes` are null
-    without one.
+    without one. Other columns are dropped unless they are named in `keep`.
     """
     compared = classify_payments(paired).withColumns(
         {
@@ -59,7 +60,7 @@ def compare_with_intent(paired: DataFrame) -> DataFrame:
             "lag_minutes": minutes_between("client_timestamp", "tx_timestamp"),
         }
     )
-    return compared.select([name for name in _COLUMNS if name in compared.columns])
+    return compared.select(*[name for name in _COLUMNS if name in compared.columns], *keep)
 
 
 def intents_named(raw_events: DataFrame, event_ids: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names of a folder's visible entries; none if the folder is missing."""
+        """The sorted names of a folder's entries, without hidden files and Spark's markers."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if "=" in name or not name.startswith((".", "_")))
 
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""

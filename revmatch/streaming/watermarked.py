@@ -1,0 +1,61 @@
+"""Streaming operators with bounded state, for a live view.
+
+They chain into one query on Spark's own state store. State is dropped once the watermark passes it,
+so a row that arrives more than `delay` late may be lost, and a correction is never applied. The
+batch marts or the exact streaming jobs remain the record.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revmatch.functions.classes import is_intent
+from revmatch.functions.money import to_money
+from revmatch.functions.times import HOUR, as_instant
+from revmatch.models.reconciliation import compare_with_intent, revenue_measures, with_revenue_delta
+
+
+def unique_events(events: DataFrame, delay: str) -> DataFrame:
+    """Drop events that are redelivered within `delay`. Adds the watermark column `intended_at`."""
+    timed = events.withColumn("intended_at", as_instant("event_timestamp"))
+    return timed.withWatermark("intended_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def unique_payments(payments: DataFrame, delay: str) -> DataFrame:
+    """Drop payments that are redelivered within `delay`. Adds the watermark column `paid_at`."""
+    timed = payments.withColumn("paid_at", as_instant("tx_timestamp"))
+    return timed.withWatermark("paid_at", delay).dropDuplicatesWithinWatermark(["tx_id"])
+
+
+def reconcile_within(
+    payments: DataFrame, events: DataFrame, max_lag: timedelta = HOUR, max_skew: timedelta = HOUR
+) -> DataFrame:
+    """Reconcile the streams of `unique_payments` and `unique_events`.
+
+    A payment may follow its intent by `max_lag`, or precede it by `max_skew`. Without the second
+    bound a wrong device clock would look like a dangling link. An unmatched payment is emitted when
+    the watermark rules out its intent.
+    """
+    intents = events.where(is_intent()).select(
+        "event_id",
+        F.col("event_timestamp").alias("client_timestamp"),
+        to_money("intent_value").alias("intent_value"),
+        "product_id",
+        "intended_at",
+    )
+    # Unlinked payments wait under their own id, so that they do not share one state partition.
+    keyed = payments.withColumn("state_key", F.coalesce("ext_id", "tx_id"))
+    intended_at = F.col("intended_at")
+    matches = [
+        F.col("state_key") == F.col("event_id"),
+        F.col("ext_id").isNotNull(),
+        F.col("paid_at").between(intended_at - F.lit(max_skew), intended_at + F.lit(max_lag)),
+    ]
+    return compare_with_intent(keyed.join(intents, matches, "left"), keep=["paid_at"])
+
+
+def closed_day_totals(reconciled: DataFrame) -> DataFrame:
+    """Totals per day and class of `reconcile_within`. In append mode a day appears when it closes."""
+    days = reconciled.groupBy(F.window("paid_at", "1 day"), "report_date", "reconciliation_status")
+    return with_revenue_delta(days.agg(*revenue_measures()).drop("window"))
