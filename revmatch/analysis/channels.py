@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from revmatch.functions.classes import is_completed, is_linked, is_page_view
+from revmatch.functions.measures import STAGE_FLAGS, commonest, stage_flags
 from revmatch.functions.money import or_zero, ratio
 from revmatch.functions.times import MINUTE, day_of, slot_of
-from revmatch.models.staging import with_channel
+from revmatch.models.staging import user_activity, with_channel
 from revmatch.operators.joins import stack
 from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.tables import small_table
@@ -19,12 +20,22 @@ _SLOT = 30 * MINUTE
 MAX_CHANNELS = 500
 
 
-def funnel_dropoff(journey: DataFrame) -> DataFrame:
+def funnel_dropoff(events_with_channel: DataFrame, payments: DataFrame) -> DataFrame:
     """Per main channel, the user-days left after each funnel stage, and those that skip stages."""
+    user_day = ["user_id", "activity_date"]
+    per_channel = (
+        user_activity(events_with_channel, payments)
+        .groupBy(*user_day, "channel_type")
+        .agg(F.count("*").alias("rows"), *stage_flags())
+    )
+    user_days = per_channel.groupBy(*user_day).agg(
+        commonest("channel_type", "rows").alias("primary_channel_type"),
+        *[F.bool_or(flag).alias(flag) for flag in STAGE_FLAGS],
+    )
     viewed = F.col("had_page_view")
     carted = viewed & F.col("had_add_to_cart")
     intended = carted & F.col("had_purchase_intent")
-    funnel = journey.groupBy("primary_channel_type").agg(
+    funnel = user_days.groupBy("primary_channel_type").agg(
         F.count("*").alias("user_days"),
         F.count_if(viewed).alias("viewed"),
         F.count_if(carted).alias("carted"),

@@ -144,7 +144,8 @@ def recover_lost_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marketing channel, how many user-days get through each stage of the funnel."""
-    return channels.funnel_dropoff(Models.from_folder(spark, data_dir).fct_user_journey)
+    models = Models.from_folder(spark, data_dir)
+    return channels.funnel_dropoff(models.events_with_channel, models.stg_server_logs)
 
 
 def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.functions import classes
+from revmatch.functions.measures import stage_flags
 from revmatch.functions.money import or_zero, to_money, total
 from revmatch.models.graph import Models
 from revmatch.models.reconciliation import intents_named, reconcile
@@ -85,20 +86,10 @@ def conversions_without_intent(
     events: DataFrame, payments: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """The user-days with the most settled revenue on which the user showed no purchase intent."""
-
-    def had(condition: Column) -> Column:
-        return F.count_if(condition) > 0
-
     user_days = (
         user_activity(events, payments)
         .groupBy("user_id", "activity_date")
-        .agg(
-            had(classes.is_page_view()).alias("had_page_view"),
-            had(classes.is_cart_add()).alias("had_add_to_cart"),
-            had(classes.is_intent()).alias("had_purchase_intent"),
-            had(classes.is_completed()).alias("had_conversion"),
-            total("amount", classes.is_completed()).alias("server_revenue"),
-        )
+        .agg(*stage_flags(), total("amount", classes.is_completed()).alias("server_revenue"))
     )
     off_funnel = user_days.where(F.col("had_conversion") & ~F.col("had_purchase_intent"))
     return off_funnel.orderBy(F.desc("server_revenue"), "user_id", "activity_date").limit(k)

@@ -3,7 +3,7 @@
 import itertools
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -107,37 +107,30 @@ class ReadOnlySql:
         return "ScriptTransformation" in self._session.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
 
 
-def ready_for_queries(models: Models) -> Models:
-    """Compute the audited models that are not stored, so that no statement has to do it again."""
-    staged = models.computed("stg_client_events", "stg_server_logs")
-    return staged.computed("fct_reconciliation", "fct_user_journey")
-
-
-def audit_sql(spark: SparkSession, models: Models) -> ReadOnlySql:
-    """Read-only SQL over the facts and the staged feeds, with money as doubles."""
-    return ReadOnlySql(spark, {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS})
-
-
 def first_findings(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
     """The filed findings that get tested: the first `max_findings` of each audit."""
     place = F.row_number().over(Window.partitionBy("audit_id").orderBy("finding_id"))
     return findings.withColumn("place", place).where(F.col("place") <= max_findings).drop("place")
 
 
-def collect_evidence(findings: DataFrame, sql: ReadOnlySql) -> DataFrame:
+def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
     """Add the columns of `Evidence` to each finding, from running its `verification_sql`.
 
-    Each distinct SELECT runs once, however many findings share it. A statement has to be planned
-    as a query of its own, so they are fetched a page at a time and run several at once.
+    Statements see the models in `AUDITED_MODELS`, with money as doubles. Each distinct SELECT runs
+    once, however many findings share it. It has to be planned as a query of its own, so statements
+    are fetched a page at a time and run several at once.
     """
     spark = findings.sparkSession
     runnable = findings.where(F.col("verification_sql").rlike(f"(?U){_STARTS_WITH_SELECT}"))
     statements = materialize(runnable.select("verification_sql").distinct())
 
     folder = scratch_folder(spark, "evidence")
-    for page in itertools.batched(statements.toLocalIterator(), _STATEMENTS_PER_PAGE):
-        results = run_together(spark, [partial(sql.run, row.verification_sql) for row in page])
-        rows = [(*row, *result) for row, result in zip(page, results)]
+    texts = (row.verification_sql for row in statements.toLocalIterator())
+    for page in itertools.batched(texts, _STATEMENTS_PER_PAGE):
+        models = models.computed(*_named_repeatedly(page))
+        sql = ReadOnlySql(spark, {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS})
+        results = run_together(spark, [partial(sql.run, statement) for statement in page])
+        rows = [(statement, *result) for statement, result in zip(page, results)]
         small_table(spark, rows, _EVIDENCE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     evidence = spark.read.schema(_EVIDENCE_SCHEMA).parquet(folder)
 
@@ -150,6 +143,11 @@ def collect_evidence(findings: DataFrame, sql: ReadOnlySql) -> DataFrame:
     )
 
 
+def _named_repeatedly(statements: Sequence[str]) -> list[str]:
+    """The models worth computing in full first. A single reader needs only its own columns."""
+    return [name for name in AUDITED_MODELS if sum(name in text.lower() for text in statements) > 1]
+
+
 def _first_line(error: Exception) -> str:
     message = str(error.java_exception if isinstance(error, Py4JJavaError) else error).strip()
     return message.partition("\n")[0] or type(error).__name__

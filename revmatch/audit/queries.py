@@ -46,9 +46,9 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each audit's first five findings, what their verification query returns."""
-    models = evidence.ready_for_queries(Models.from_folder(spark, data_dir))
+    models = Models.from_folder(spark, data_dir)
     filed = evidence.first_findings(models["audit_findings"]).fillna({"title": UNTITLED})
-    tested = evidence.collect_evidence(filed, evidence.audit_sql(spark, models))
+    tested = evidence.collect_evidence(filed, models)
     return tested.select("finding_id", "audit_id", "title", *evidence.Evidence._fields)
 
 

@@ -9,6 +9,7 @@ from revmatch.functions import classes
 
 FUNNEL_COUNTS = ("page_views", "add_to_cart_count", "purchase_intent_count")
 PAYMENT_COUNTS = ("total_txns", "completed_txns", "failed_txns")
+STAGE_FLAGS = ("had_page_view", "had_add_to_cart", "had_purchase_intent", "had_conversion")
 
 
 def funnel_counts() -> list[Column]:
@@ -23,15 +24,21 @@ def payment_counts() -> list[Column]:
     return [F.count_if(kind).alias(name) for name, kind in zip(PAYMENT_COUNTS, kinds)]
 
 
+def stage_flags() -> list[Column]:
+    """Whether any row reached each stage from view to payment, under the names in `STAGE_FLAGS`."""
+    stages = classes.is_page_view, classes.is_cart_add, classes.is_intent, classes.is_completed
+    return [(F.count_if(stage()) > 0).alias(name) for name, stage in zip(STAGE_FLAGS, stages)]
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """Add up partial results, keeping their names."""
     return [F.sum(name).alias(name) for name in names]
 
 
-def commonest(value: Column, count: Column) -> Column:
+def commonest(value: str, count: str) -> Column:
     """The non-null value of greatest count, ties to the least, over rows that hold one value each.
 
     Unlike `mode`, this keeps no table of values per group, so a group may have any number of them.
     """
-    ranked = F.struct((-count).alias("rank"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), ranked))["value"]
+    ranked = F.struct(F.negative(count).alias("rank"), value)
+    return F.min(F.when(F.col(value).isNotNull(), ranked))[value]

@@ -44,7 +44,7 @@ def users(events: DataFrame, transaction_summary: DataFrame) -> DataFrame:
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
         *sums(["total_events", *FUNNEL_COUNTS]),
-        commonest(F.col("traffic_source"), F.col("total_events")).alias("primary_traffic_source"),
+        commonest("traffic_source", "total_events").alias("primary_traffic_source"),
     )
     measures = ["total_events", *FUNNEL_COUNTS, *PAYMENT_COUNTS, "total_revenue", "avg_tx_amount"]
     return (

@@ -71,7 +71,9 @@ class Models:
 
     @cached_property
     def intents(self) -> DataFrame:
-        return staging.purchase_intents(self.stg_client_events)
+        if "stg_client_events" in self._built:
+            return staging.purchase_intents(self.stg_client_events)
+        return staging.stage_intents(self["client_events"])
 
     @cached_property
     def classified_payments(self) -> DataFrame:

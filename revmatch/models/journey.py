@@ -1,6 +1,6 @@
 """Each user's funnel per day, across both feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.functions.classes import is_completed, is_intent
@@ -25,7 +25,7 @@ def user_journey(events_with_channel: DataFrame, payments: DataFrame) -> DataFra
     """
     facets = _facet_totals(user_activity(events_with_channel, payments))
 
-    def products_with(count: str):
+    def products_with(count: str) -> Column:
         return F.count(F.when(F.col(count) > 0, F.col("product_id")))
 
     journey = facets.groupBy("user_id", "activity_date").agg(
@@ -34,8 +34,8 @@ def user_journey(events_with_channel: DataFrame, payments: DataFrame) -> DataFra
         *sums(["purchase_intent_count"]),
         products_with("purchase_intent_count").alias("unique_products_intented"),
         *sums(["total_intent_value"]),
-        commonest(F.col("traffic_source"), F.col("rows")).alias("primary_traffic_source"),
-        commonest(F.col("channel_type"), F.col("rows")).alias("primary_channel_type"),
+        commonest("traffic_source", "rows").alias("primary_traffic_source"),
+        commonest("channel_type", "rows").alias("primary_channel_type"),
         F.coalesce(F.bool_or("is_paid"), F.lit(False)).alias("any_paid_session"),
         *sums([*PAYMENT_COUNTS, "server_revenue"]),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revmatch.functions.money import or_zero, total
 from revmatch.functions.times import minutes_between
-from revmatch.models.staging import classify_payments, purchase_intents, stage_events
+from revmatch.models.staging import classify_payments, stage_intents
 from revmatch.operators.joins import attach_one, having_key
 from revmatch.vocabulary import DAY_TOTAL
 
@@ -65,7 +65,7 @@ def compare_with_intent(paired: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 def intents_named(raw_events: DataFrame, event_ids: DataFrame) -> DataFrame:
     """The current intents among a few ids, found without deduplicating the whole feed."""
-    return purchase_intents(stage_events(having_key(raw_events, "event_id", event_ids)))
+    return stage_intents(having_key(raw_events, "event_id", event_ids))
 
 
 def revenue_measures() -> list[Column]:

@@ -29,7 +29,7 @@ def restate(
 ) -> Restatement:
     """Reconcile again the payments that were delivered or whose link names a delivered event.
 
-    `new_payments` are raw rows of later loads than any in `stored`. `current_intents` returns the
+    `new_payments` are staged rows of later loads than any in `stored`. `current_intents` returns the
     intents among a table of event ids, as they stand after the delivery.
     """
     resent = having_key(stored, "tx_id", new_payments.select("tx_id"))
@@ -39,7 +39,8 @@ def restate(
     old = before.withColumnRenamed("server_amount", "amount").select(*SERVER_LOGS.columns)
     new = new_payments.withColumn("amount", to_money("amount"))
     links = old.select("ext_id").union(new.select("ext_id"))
-    return Restatement(before, reconcile(upsert_by_key(old, new, ["tx_id"]), current_intents(links)))
+    payments = upsert_by_key(old, new, ["tx_id"], order=())
+    return Restatement(before, reconcile(payments, current_intents(links)))
 
 
 def changed_rows(restatement: Restatement) -> DataFrame:

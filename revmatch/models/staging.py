@@ -10,6 +10,8 @@ from revmatch.operators.dedup import dedup_latest
 from revmatch.operators.joins import stack
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 
+INTENT_COLUMNS = ("event_id", "user_id", "event_timestamp", "intent_value", "product_id")
+
 
 def stage_events(raw_events: DataFrame) -> DataFrame:
     """Each event as its latest load delivered it, without load stamps."""
@@ -36,13 +38,23 @@ def enrich_events(events: DataFrame, event_types: DataFrame, traffic_sources: Da
 
 def purchase_intents(events: DataFrame) -> DataFrame:
     """The staged events that a payment can match, with their value in cents."""
-    return events.where(is_intent()).select(
-        "event_id",
-        "user_id",
-        "event_timestamp",
-        to_money("intent_value").alias("intent_value"),
-        "product_id",
-    )
+    intents = events.where(is_intent()).select(*INTENT_COLUMNS)
+    return intents.withColumn("intent_value", to_money("intent_value"))
+
+
+def stage_intents(raw_events: DataFrame) -> DataFrame:
+    """The purchase intents, straight from the raw feed."""
+    return purchase_intents(dedup_latest(blank_other_events(raw_events), [CLIENT_EVENTS.key]))
+
+
+def blank_other_events(raw_events: DataFrame) -> DataFrame:
+    """Reduce the rows that are not intents to their id and load.
+
+    They cannot be dropped before deduplication, because any of them may supersede an intent. But
+    they are most of the feed, and their content need not be shuffled.
+    """
+    content = set(raw_events.columns) - {CLIENT_EVENTS.key, "load_id"}
+    return raw_events.withColumns({name: F.when(is_intent(), F.col(name)) for name in content})
 
 
 def classify_payments(payments: DataFrame) -> DataFrame:

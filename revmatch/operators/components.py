@@ -6,6 +6,7 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmatch.operators.joins import attach_one
 from revmatch.sources.scratch import materialize
 
 
@@ -15,10 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `node` and `component`, where `component` is the id of some node of that component.
     Nodes whose only edges lead to themselves are left out.
 
-    In each step every node joins the neighbour, or itself, of least hash. That shrinks the graph
-    by a constant factor whatever its shape, so even a long chain needs only logarithmically many
-    steps. A hub is reduced by partial aggregation and is never gathered in one task. Each step is
-    written to shared storage, which cuts the lineage and survives the loss of an executor.
+    In each step every node joins the nearby node of least hash. That shrinks the graph by a
+    constant factor whatever its shape, so even a long chain needs only logarithmically many steps.
+    A hub is reduced by partial aggregation and is never gathered in one task. Each step is written
+    to shared storage, which cuts the lineage and survives the loss of an executor.
     """
     steps: list[DataFrame] = []
     remaining = materialize(_simplify(edges.toDF("a", "b")))
@@ -29,19 +30,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Compose from the last, smallest step backwards, so that each step is joined only once.
     labels = steps.pop()
     for leaders in reversed(steps):
-        later = labels.toDF("leader", "final")
-        labels = leaders.join(later, "leader", "left").select("node", F.coalesce("final", "leader"))
+        followed = attach_one(leaders, "leader", labels.toDF("later", "final"), "later")
+        labels = followed.select("node", F.coalesce("final", "leader"))
     return labels.toDF("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node of least hash among those at most two edges away."""
+
     def rank(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    nearer = F.least(rank("node"), rank("neighbour"))
+    around_neighbour = arcs.groupBy("neighbour").agg(F.min(nearer).alias("best")).toDF("via", "best")
+    reach = attach_one(arcs, "neighbour", around_neighbour, "via")
+    return reach.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revmatch.audit.auditors import Auditor
 from revmatch.audit.briefing import BRIEFING_DOCUMENT, Briefing, prepare_briefing
-from revmatch.audit.evidence import AUDITED_MODELS, audit_sql, collect_evidence
+from revmatch.audit.evidence import AUDITED_MODELS, collect_evidence
 from revmatch.audit.replies import distinct_replies, findings_to_verify, in_memo, merge_verdicts
 from revmatch.audit.terms import DECISION_TAGS
 from revmatch.models.graph import Models
@@ -62,7 +62,7 @@ def replay_audits(replies: DataFrame, models: Models, store: TableStore) -> Data
     are stored beside them, for someone to read.
     """
     findings = materialize(findings_to_verify(replies))
-    tested = collect_evidence(findings, audit_sql(store.spark, models))
+    tested = collect_evidence(findings, models)
     openings = distinct_replies(replies.where(F.col("turn") == 1))
     tables = {
         VERIFIED_FINDINGS: _with_verdicts(tested, replies),
@@ -88,7 +88,7 @@ def run_live_audit(
 
     said = [auditor.propose(briefing, tables)]
     findings = materialize(findings_to_verify(_transcript(spark, run_id, said)))
-    tested = collect_evidence(findings, audit_sql(spark, models))
+    tested = collect_evidence(findings, models)
     said += [auditor.judge(finding) for finding in _in_order(tested)]
 
     with store.transaction() as transaction:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from revmatch.models.graph import Models
 from revmatch.models.reconciliation import intents_named, revenue_summary
 from revmatch.models.restatement import changed_rows, restate
+from revmatch.models.staging import stage_payments
 from revmatch.operators.joins import lacking_key, stack
 from revmatch.plans.marts import write_revenue_facts
 from revmatch.sources.feeds import FEEDS
+from revmatch.sources.scratch import materialize
 from revmatch.sources.store import TableStore, Transaction
 
 CHANGES = "reconciliation_changes"
@@ -45,7 +47,7 @@ def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) ->
         is_new = F.col("load_id") > applied
         restatement = restate(
             transaction.read("fct_reconciliation"),
-            new_payments=known["server_logs"].where(is_new),
+            new_payments=materialize(stage_payments(known["server_logs"].where(is_new))),
             new_event_ids=known["client_events"].where(is_new).select("event_id"),
             current_intents=partial(intents_named, known["client_events"]),
         )

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,4 +123,6 @@ def _suspects(table: DataFrame, rules: dict[int, Rule]) -> DataFrame:
         return F.when(rule.suspect, described)
 
     entries = F.array(*[entry(number, rule) for number, rule in rules.items()])
-    return table.select(F.inline(entries)).where(F.col("rule").isNotNull())
+    # Filtering first changes no result, but lets Spark push the conditions towards the scan.
+    suspected = table.where(reduce(or_, (rule.suspect for rule in rules.values())))
+    return suspected.select(F.inline(entries)).where(F.col("rule").isNotNull())

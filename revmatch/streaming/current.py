@@ -11,35 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.analysis.settlement import SETTLEMENT_WAIT, unsettled_intents
-from revmatch.functions.classes import is_completed, is_intent, is_unattributed
+from revmatch.functions.classes import is_completed, is_unattributed
 from revmatch.functions.measures import payment_counts, sums
 from revmatch.functions.money import to_money, total
 from revmatch.models.reconciliation import reconcile, revenue_measures, with_revenue_delta
 from revmatch.models.restatement import restate
+from revmatch.models.staging import INTENT_COLUMNS, blank_other_events, stage_payments
 from revmatch.operators.dedup import dedup_latest
 from revmatch.operators.joins import having_key, stack
 from revmatch.session import run_together
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 from revmatch.sources.scratch import materialize
 from revmatch.sources.store import REMOVED, Transaction
-from revmatch.streaming.runner import Batch, StreamJob
+from revmatch.streaming.runner import Arrivals, Batch, StreamJob
 
 LIVE_RECONCILIATION = "live_reconciliation"
 DAILY_SUMMARY = "daily_summary"
 OPEN_ALERTS = "open_alerts"
 USER_TOTALS = "user_totals"
 
-_INTENT_COLUMNS = ["event_id", "user_id", "event_timestamp", "intent_value", "product_id"]
 _BOTH_FEEDS = {
-    CLIENT_EVENTS.name: [*_INTENT_COLUMNS, "event_name"],
+    CLIENT_EVENTS.name: [*INTENT_COLUMNS, "event_name"],
     SERVER_LOGS.name: SERVER_LOGS.columns,
 }
 
 
 def update_daily_summary(transaction: Transaction, batch: Batch) -> None:
     """Take the touched payments out of the summary as they were, and put them in as they are."""
-    intents, payments = "summary_intents", batch[SERVER_LOGS.name]
-    changed_intents = _track_intents(transaction, intents, batch[CLIENT_EVENTS.name])
+    intents = "summary_intents"
+    changed_intents, payments = run_together(
+        transaction.spark,
+        [
+            partial(_track_intents, transaction, intents, batch[CLIENT_EVENTS.name]),
+            partial(materialize, stage_payments(batch[SERVER_LOGS.name].rows)),
+        ],
+    )
     if LIVE_RECONCILIATION not in transaction:
         transaction.declare(LIVE_RECONCILIATION, reconcile(payments, transaction.read(intents)))
     before, after = restate(
@@ -106,22 +112,25 @@ def update_user_totals(transaction: Transaction, batch: Batch) -> None:
     _replace_keys(transaction, USER_TOTALS, users, totals)
 
 
-def _track_intents(transaction: Transaction, table: str, events: DataFrame) -> DataFrame:
+def _track_intents(transaction: Transaction, table: str, events: Arrivals) -> DataFrame:
     """Keep `table` at the current intents; return the ids that were added, changed or renamed."""
-    latest = dedup_latest(events, ["event_id"]).withColumn("intent_value", to_money("intent_value"))
-    changes = latest.select(*_INTENT_COLUMNS, (~is_intent()).alias(REMOVED))
+    changes = (
+        dedup_latest(blank_other_events(events.rows), ["event_id"])
+        .select(*INTENT_COLUMNS, F.isnull("event_name").alias(REMOVED))
+        .withColumn("intent_value", to_money("intent_value"))
+    )
     transaction.declare(table, changes)
-    known = transaction.lookup(table, "event_id", events.select("event_id"))
-    matters = changes.join(known.select("event_id", F.lit(True).alias("known")), "event_id", "left")
-    changes = matters.where(~F.col(REMOVED) | F.col("known")).drop("known")
-    return transaction.upsert(table, changes, ["event_id"]).select("event_id")
+    stored = events.stored_candidates(transaction, table, "event_id")
+    marked = changes.join(stored.select("event_id", F.lit(True).alias("stored")), "event_id", "left")
+    effective = marked.where(~F.col(REMOVED) | F.col("stored")).drop("stored")
+    return transaction.upsert(table, effective, ["event_id"]).select("event_id")
 
 
-def _track_payments(transaction: Transaction, table: str, payments: DataFrame) -> DataFrame:
+def _track_payments(transaction: Transaction, table: str, payments: Arrivals) -> DataFrame:
     """Keep `table` at the current payments; return the delivered rows and those they replace."""
-    latest = dedup_latest(payments, ["tx_id"]).drop("load_id")
+    latest = stage_payments(payments.rows)
     transaction.declare(table, latest)
-    replaced = transaction.lookup(table, "tx_id", payments.select("tx_id"))
+    replaced = transaction.lookup(table, "tx_id", payments.rows.select("tx_id"))
     return transaction.upsert(table, latest, ["tx_id"]).unionByName(replaced)
 
 

@@ -10,12 +10,12 @@ from revmatch.functions.money import to_money
 from revmatch.functions.times import HOUR
 from revmatch.models.reconciliation import compare_with_intent
 from revmatch.operators.dedup import dedup_earliest
-from revmatch.operators.joins import attach_one, lacking_key
+from revmatch.operators.joins import attach_one
 from revmatch.session import run_together
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 from revmatch.sources.scratch import materialize
 from revmatch.sources.store import TableStore, Transaction
-from revmatch.streaming.runner import Batch, StreamJob
+from revmatch.streaming.runner import Arrivals, Batch, StreamJob
 
 UNIQUE_EVENTS = "unique_events"
 MATCHED_PAYMENTS = "matched_payments"
@@ -29,12 +29,13 @@ _WAITING = "match_waiting_payments"
 
 
 def append_first_deliveries(
-    transaction: Transaction, table: str, rows: DataFrame, key: str
+    transaction: Transaction, table: str, arrivals: Arrivals, key: str
 ) -> DataFrame:
     """Append the earliest row of each key that `table` lacks, and return those rows."""
-    transaction.declare(table, rows)
-    seen = transaction.lookup(table, key, rows.select(key)).select(key)
-    return transaction.append(table, lacking_key(dedup_earliest(rows, [key]), key, seen))
+    transaction.declare(table, arrivals.rows)
+    seen = arrivals.stored_candidates(transaction, table, key)
+    unseen = dedup_earliest(arrivals.rows, [key]).join(seen, key, "left_anti")
+    return transaction.append(table, unseen)
 
 
 def drop_redeliveries(transaction: Transaction, batch: Batch) -> None:
@@ -80,14 +81,15 @@ def release_waiting_payments(store: TableStore) -> None:
             transaction.replace(_WAITING, waiting.limit(0))
 
 
-def _intent_facts(events: DataFrame) -> DataFrame:
+def _intent_facts(events: Arrivals) -> Arrivals:
     """Every event's id has to be remembered, but only an intent's time and value."""
-    return events.select(
+    facts = events.rows.select(
         "event_id",
         F.when(is_intent(), F.col("event_timestamp")).alias("client_timestamp"),
         F.when(is_intent(), to_money("intent_value")).alias("intent_value"),
         "load_id",
     )
+    return Arrivals(facts, events.is_small)
 
 
 def _pair(payments: DataFrame, events: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from revmatch.streaming.runner import Batch, StreamJob
 def load_files(transaction: Transaction, batch: Batch) -> None:
     """Quarantine a batch's bad files and records, and merge the others into the raw tables."""
     spark = transaction.spark
-    delivered = run_together(spark, [partial(enforce_contract, batch[f.name], f) for f in FEEDS])
+    checks = [partial(enforce_contract, batch[feed.name].rows, feed) for feed in FEEDS]
+    delivered = run_together(spark, checks)
     merges = [partial(_merge_newer, transaction, validated) for validated in delivered]
     run_together(spark, [*merges, partial(quarantine, transaction, delivered)])
 

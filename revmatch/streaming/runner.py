@@ -10,14 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 from revmatch.operators.joins import stack_named
 from revmatch.sources.store import TableStore, Transaction
 
-type Batch = Mapping[str, DataFrame]
-"""One micro-batch: each feed's new rows, by feed name."""
+# A batch counts as small once its feed's earlier batches hold this many times its rows.
+_SMALL_BATCH_RATIO = 4
 
 
 class LoadOrderError(RuntimeError):
     """A load arrived after a later one of its feed, in a job whose result depends on the order."""
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """One feed's rows in a micro-batch."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def stored_candidates(self, transaction: Transaction, table: str, key: str) -> DataFrame:
+        """The rows of `table` that share a key with the arrivals, and possibly others.
+
+        Picking them out first spares a small batch from joining all of history. For a batch about
+        as large as history, as in a backfill, it would only add a shuffle.
+        """
+        if self.is_small:
+            return transaction.lookup(table, key, self.rows.select(key))
+        return transaction.read(table)
+
+
+type Batch = Mapping[str, Arrivals]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A continuous job: the columns that it needs of each feed, and what it does with a batch."""
@@ -36,28 +57,32 @@ def start(
     A batch's writes and its number are published in one commit. When Spark offers a batch again
     after a stop, it was either committed and is skipped, or has left no trace and is applied.
     """
-    columns = {feed: [*names, "load_id"] for feed, names in job.columns.items()}
     mark = f"{job.name}.batch"
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().progress.get(mark, -1):
-            return
-        batch = {feed: rows.where(F.col("feed") == feed).select(columns[feed]) for feed in columns}
-        with store.transaction() as transaction:
-            if job.needs_load_order:
-                _check_load_order(transaction, job, rows)
-            job.apply(transaction, batch)
-            transaction.progress[mark] = batch_id
-
-    both = stack_named("feed", {feed: streams[feed].select(columns[feed]) for feed in columns})
-    writer = both.writeStream.foreachBatch(apply_once)
+        if batch_id > store.snapshot().progress.get(mark, -1):
+            with store.transaction() as transaction:
+                job.apply(transaction, _receive(transaction, job, rows))
+                transaction.progress[mark] = batch_id
+
+    needed = {feed: streams[feed].select(*names, "load_id") for feed, names in job.columns.items()}
+    writer = stack_named("feed", needed).writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job.name}").start()
 
 
-def _check_load_order(transaction: Transaction, job: StreamJob, rows: DataFrame) -> None:
-    for feed, first, last in rows.groupBy("feed").agg(F.min("load_id"), F.max("load_id")).collect():
-        mark = f"{job.name}.{feed}.load"
-        if first < (applied := transaction.progress.get(mark, first)):
-            raise LoadOrderError(f"{feed}: load {first} arrived after load {applied}")
-        transaction.progress[mark] = last
+def _receive(transaction: Transaction, job: StreamJob, rows: DataFrame) -> Batch:
+    """Split a micro-batch by feed, after noting how many rows and which loads each one brings."""
+    extents = rows.groupBy("feed").agg(F.count("*"), F.min("load_id"), F.max("load_id"))
+    progress, small = transaction.progress, set(job.columns)
+    for feed, count, first_load, last_load in extents.collect():
+        rows_mark, load_mark = f"{job.name}.{feed}.rows", f"{job.name}.{feed}.load"
+        if job.needs_load_order and first_load < progress.get(load_mark, first_load):
+            raise LoadOrderError(f"{feed}: load {first_load} arrived after load {progress[load_mark]}")
+        if count * _SMALL_BATCH_RATIO > progress.get(rows_mark, 0):
+            small.remove(feed)
+        progress[rows_mark], progress[load_mark] = progress.get(rows_mark, 0) + count, last_load
+    return {
+        feed: Arrivals(rows.where(F.col("feed") == feed).select(*names, "load_id"), feed in small)
+        for feed, names in job.columns.items()
+    }

@@ -10,7 +10,7 @@ from revmatch.audit import evidence, queries
 from revmatch.audit.evidence import ERROR, OK, REFUSED, ReadOnlySql
 from revmatch.plans.queries import audit_loop
 from revmatch.sources.tables import small_table
-from tests.support import duckdb_over, rows_of
+from tests.support import duckdb_over, models_of, payment, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -80,13 +80,14 @@ def test_the_callers_views_and_the_auditors_stay_apart(spark, sql):
     assert not spark.catalog.tableExists("t")
 
 
-def test_every_distinct_statement_runs_once_however_many_pages(spark, sql, monkeypatch):
-    ran, run = [], sql.run
+def test_every_distinct_statement_runs_once_however_many_pages(spark, monkeypatch):
+    ran, run = [], ReadOnlySql.run
     monkeypatch.setattr(evidence, "_STATEMENTS_PER_PAGE", 2)
-    monkeypatch.setattr(sql, "run", lambda statement: ran.append(statement) or run(statement))
-    statements = [f"SELECT * FROM t LIMIT {n}" for n in range(5)]
+    monkeypatch.setattr(ReadOnlySql, "run", lambda sql, text: ran.append(text) or run(sql, text))
+    statements = [f"SELECT * FROM stg_server_logs LIMIT {n}" for n in range(5)]
     findings = small_table(spark, [(text,) for text in statements * 3], "verification_sql string")
-    tested = evidence.collect_evidence(findings, sql)
+    models = models_of(spark, payments=[payment(f"tx_{n}", 1) for n in range(9)])
+    tested = evidence.collect_evidence(findings, models)
     assert rows_of(tested, "row_count") == sorted([(n,) for n in range(5)] * 3)
     assert sorted(ran) == statements
 
