@@ -82,7 +82,9 @@ def channel_revenue(
     )
 
 
-def channel_transitions(events_with_channel: DataFrame, classified_payments: DataFrame) -> DataFrame:
+def channel_transitions(
+    events_with_channel: DataFrame, classified_payments: DataFrame
+) -> DataFrame:
     """How often users move from one channel to another within a day.
 
     Each user-day's page views form a path. A null `from_channel` is the start of a path, and a null
@@ -95,12 +97,13 @@ def channel_transitions(events_with_channel: DataFrame, classified_payments: Dat
         "event_id",
         "channel_type",
     )
-    paid_days = classified_payments.where(is_completed()).select("user_id", "report_date").distinct()
+    user_day = ["user_id", "report_date"]
+    paid_days = classified_payments.where(is_completed()).select(*user_day).distinct()
     day_end = F.date_add("report_date", 1).cast("timestamp_ntz")
     steps = stack([views, paid_days.withColumn("event_timestamp", day_end)])
     moves = totals_by_previous(
         steps.withColumn("moves", F.lit(1)),
-        keys=["user_id", "report_date"],
+        keys=user_day,
         slot=slot_of("event_timestamp", _SLOT),
         order=["event_timestamp", "event_id"],
         value="channel_type",

@@ -40,9 +40,10 @@ def gap_by_dimension(
     return per_dimension.groupBy("dimension", "dimension_value").agg(*_gap_measures())
 
 
-def user_ghost_revenue(reconciliation: DataFrame) -> DataFrame:
-    """Per payer: confirmed revenue, what the client declared, and revenue that it never saw."""
-    return reconciliation.groupBy("user_id").agg(
+def user_ghost_revenue(reconciliation: DataFrame, user: str | None = None) -> DataFrame:
+    """For every payer, or one: revenue confirmed, declared by the client, and never seen by it."""
+    payments = reconciliation if user is None else reconciliation.where(F.col("user_id") == user)
+    return payments.groupBy("user_id").agg(
         total("server_amount", is_confirmed()).alias("server_confirmed"),
         total("intent_value").alias("client_declared"),
         total("server_amount", is_unattributed()).alias("ghost_revenue"),

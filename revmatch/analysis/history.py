@@ -50,11 +50,14 @@ def revenue_restatements(raw_payments: DataFrame) -> DataFrame:
             F.posexplode(F.array("load_id", "next_load")).alias("reversal", "load_id"),
         )
     )
-    sign = 1 - 2 * F.col("reversal")
+    sign = F.when(F.col("reversal") == 1, -1).otherwise(1)
     changes = (
         entries.where(F.col("load_id").isNotNull())
         .groupBy("report_date", "load_id")
-        .agg(F.sum(sign).alias("txns_change"), F.sum(sign * F.col("settled")).alias("revenue_change"))
+        .agg(
+            F.sum(sign).alias("txns_change"),
+            F.sum(sign * F.col("settled")).alias("revenue_change"),
+        )
         .where((F.col("txns_change") != 0) | (F.col("revenue_change") != 0))
     )
     so_far = Window.partitionBy("report_date").orderBy("load_id")

@@ -1,5 +1,6 @@
 """Payments without a link: whether they come in blocks, and which intents they belong to."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 
@@ -28,7 +29,12 @@ def attribution_runs(classified_payments: DataFrame) -> DataFrame:
         F.col("tx_timestamp").alias("first_tx_at"),
         F.col("tx_timestamp").alias("last_tx_at"),
     )
-    measures = {"tx_count": F.sum, "server_amount": F.sum, "first_tx_at": F.min, "last_tx_at": F.max}
+    measures = {
+        "tx_count": F.sum,
+        "server_amount": F.sum,
+        "first_tx_at": F.min,
+        "last_tx_at": F.max,
+    }
     return unbroken_runs(payments, "position", "linked", measures).select(
         F.col("first.tx_id").alias("first_tx_id"),
         F.col("last.tx_id").alias("last_tx_id"),
@@ -37,6 +43,12 @@ def attribution_runs(classified_payments: DataFrame) -> DataFrame:
     )
 
 
+def payments_by_id(classified_payments: DataFrame, tx_ids: Sequence[str]) -> DataFrame:
+    """The named payments in order of id, for instance those either side of a run's end."""
+    named = classified_payments.where(F.col("tx_id").isin(list(tx_ids))).orderBy("tx_id")
+    return named.select("tx_id", "ext_id", "status", "server_amount", "reconciliation_status")
+
+
 def attribution_outages(
     events: DataFrame,
     classified_payments: DataFrame,
@@ -58,7 +70,7 @@ def attribution_outages(
         & (F.col("unlinked_count") >= F.col("tx_count") * F.lit(unlinked_share))
     )
     tracking = events.groupBy(slot_of("event_timestamp", HOUR).alias("hour")).count()
-    # The window holds one row per dark hour. Consecutive hours keep the same distance to their rank.
+    # The window holds one row per dark hour. Along a stretch, hour minus rank is constant.
     stretch = F.col("hour") - F.row_number().over(Window.orderBy("hour"))
     return (
         dark.join(tracking, "hour", "left")

@@ -105,7 +105,8 @@ def intent_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, every cent between the dashboard's revenue and the ledger's, by cause."""
     models = Models.from_folder(spark, data_dir)
-    return decimals_as_doubles(settlement.revenue_bridge(models.intents, models.classified_payments))
+    bridge = settlement.revenue_bridge(models.intents, models.classified_payments)
+    return decimals_as_doubles(bridge)
 
 
 def calendar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,8 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Browsing sessions with their funnel counts and the revenue that settled for them."""
     models = Models.from_folder(spark, data_dir)
-    return decimals_as_doubles(users.session_funnel(models.stg_client_events, models.stg_server_logs))
+    sessions = users.session_funnel(models.stg_client_events, models.stg_server_logs)
+    return decimals_as_doubles(sessions)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,9 @@ def explain_discrepancy(
 
 def top_users(classified_payments: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The users with the most confirmed payments: power users, shared and test accounts."""
-    per_user = (
-        classified_payments.where(classes.is_confirmed())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("confirmed_txns"), F.sum("server_amount").alias("confirmed_revenue"))
+    confirmed = classified_payments.where(classes.is_confirmed())
+    per_user = confirmed.groupBy("user_id").agg(
+        F.count("*").alias("confirmed_txns"), F.sum("server_amount").alias("confirmed_revenue")
     )
     return per_user.orderBy(F.desc("confirmed_txns"), "user_id").limit(k)
 

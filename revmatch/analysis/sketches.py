@@ -35,14 +35,14 @@ def daily_user_sketches(events: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def users_between(daily_sketches: DataFrame, first: date, last: date) -> DataFrame:
-    """Distinct active and paying users from `first` to `last` inclusive, from the sketches alone."""
+    """Distinct active and paying users from `first` to `last`, both included."""
     return daily_sketches.where(F.col("activity_date").between(first, last)).agg(
         _distinct("users").alias("active_users"), _distinct("payers").alias("paying_users")
     )
 
 
 def weekly_active_users(daily_sketches: DataFrame) -> DataFrame:
-    """For each day with activity, its users, and the users and payers of the week ending with it."""
+    """For each active day, its users, and the users and payers of the week ending with it."""
     own_day = F.col("activity_date")
     weeks = daily_sketches.withColumn(
         "week_end", F.explode(F.sequence(own_day, F.date_add(own_day, 6)))
@@ -96,7 +96,8 @@ def heavy_users(raw_events: DataFrame, share: float = 0.005, slack: float = 0.00
     """
     if not 0 < slack < share:
         raise ValueError("slack must lie between 0 and share")
-    tracked, most_users = F.lit(math.ceil(8 / slack)), F.lit(math.ceil(1 / (share - slack / 2)))
+    cutoff = share - slack / 2
+    tracked, most_users = F.lit(math.ceil(8 / slack)), F.lit(math.ceil(1 / (share - slack)))
     partial_sketches = raw_events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
@@ -107,10 +108,8 @@ def heavy_users(raw_events: DataFrame, share: float = 0.005, slack: float = 0.00
         F.sum("rows").alias("total_rows"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_users)
-    return (
-        merged.select(F.inline(leaders).alias("user_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - slack / 2))
-    )
+    users = merged.select(F.inline(leaders).alias("user_id", "estimated_rows"), "total_rows")
+    return users.where(F.col("estimated_rows") >= F.col("total_rows") * cutoff)
 
 
 def _user_sketch(where: Column, bits: int) -> Column:

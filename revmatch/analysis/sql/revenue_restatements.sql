@@ -4,7 +4,8 @@ WITH loads AS (
 ), days AS (
     SELECT DISTINCT tx_timestamp::DATE AS report_date FROM server_logs
 ), as_of AS (
-    SELECT loads.load_id, tx_timestamp::DATE AS report_date, status, amount::DECIMAL(18, 2) AS amount
+    SELECT loads.load_id, tx_timestamp::DATE AS report_date, status,
+           amount::DECIMAL(18, 2) AS amount
     FROM loads JOIN server_logs s ON s.load_id <= loads.load_id
     QUALIFY row_number() OVER (PARTITION BY loads.load_id, tx_id ORDER BY s.load_id DESC) = 1
 ), totals AS (

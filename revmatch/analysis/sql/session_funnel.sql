@@ -10,7 +10,8 @@ WITH marked AS (
     SELECT *,
            bool_or(event_name = 'page_view')
                OVER (PARTITION BY user_id, visit ORDER BY event_timestamp) AS viewed,
-           (SELECT sum(amount) FROM payments WHERE ext_id = event_id AND status = 'completed') AS paid
+           (SELECT sum(amount) FROM payments WHERE ext_id = event_id AND status = 'completed')
+               AS paid
     FROM numbered
 )
 SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,

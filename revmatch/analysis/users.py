@@ -23,8 +23,12 @@ from revmatch.sources.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
+_EVENT_COUNTS = ("events", "page_views", "cart_adds", "intents")
 
-def session_funnel(events: DataFrame, payments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+
+def session_funnel(
+    events: DataFrame, payments: DataFrame, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """One row per session: a user's events until a pause of more than `gap`.
 
     `intents_without_view` counts intents before the session's first page view, a sign of lost
@@ -41,7 +45,7 @@ def session_funnel(events: DataFrame, payments: DataFrame, gap: timedelta = SESS
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last_at").alias("session_end"),
-            *sums(["events", "page_views", "cart_adds", "intents"]),
+            *sums(_EVENT_COUNTS),
             total("unprompted", F.col("earlier_views") == 0).alias("intents_without_view"),
             total("settled").alias("settled_revenue"),
         )
@@ -55,9 +59,8 @@ def identity_clusters(intents: DataFrame, payments: DataFrame) -> DataFrame:
     """
     matched = reconcile(payments, intents, with_intent_user=True)
     components = connected_components(matched.select("user_id", "intent_user_id"))
-    spending = payments.where(is_completed()).groupBy("user_id").agg(
-        F.sum(to_money("amount")).alias("spent")
-    )
+    spent = F.sum(to_money("amount")).alias("spent")
+    spending = payments.where(is_completed()).groupBy("user_id").agg(spent)
     members = materialize(components.toDF("user_id", "component").join(spending, "user_id", "left"))
     clusters = members.groupBy(F.col("component").alias("cluster")).agg(
         F.min("user_id").alias("cluster_id"),
@@ -69,25 +72,39 @@ def identity_clusters(intents: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _slot_totals(events: DataFrame, payments: DataFrame, gap: timedelta) -> DataFrame:
-    """Totals per user and clock slot of width `gap`. No session can end inside such a slot."""
-    settled = payments.where(is_confirmed()).groupBy(F.col("ext_id").alias("event_id")).agg(
-        F.sum(to_money("amount")).alias("settled")
+    """Totals per user and clock slot of width `gap`. No session can end inside such a slot.
+
+    `unprompted` counts the intents before the slot's first page view. Only for that are intents
+    kept apart by their time; all other events of a slot are reduced to one row before the shuffle.
+    """
+    settled = (
+        payments.where(is_confirmed())
+        .groupBy(F.col("ext_id").alias("event_id"))
+        .agg(F.sum(to_money("amount")).alias("settled"))
     )
-    at = F.col("event_timestamp")
-    first_view = F.min(F.when(is_page_view(), at)).over(Window.partitionBy("user_id", "slot"))
-    return (
+    at, slot = F.col("event_timestamp"), slot_of("event_timestamp", gap)
+    parts = (
         events.join(settled, "event_id", "left")
-        .withColumn("slot", slot_of("event_timestamp", gap))
-        .withColumn("after_view", F.coalesce(at >= first_view, F.lit(False)))
-        .groupBy("user_id", "slot")
+        .groupBy("user_id", slot.alias("slot"), F.when(is_intent(), at).alias("intended_at"))
         .agg(
             F.min(at).alias("first_at"),
             F.max(at).alias("last_at"),
+            F.min(F.when(is_page_view(), at)).alias("viewed_at"),
             F.count("*").alias("events"),
             F.count_if(is_page_view()).alias("page_views"),
             F.count_if(is_cart_add()).alias("cart_adds"),
             F.count_if(is_intent()).alias("intents"),
-            F.count_if(is_intent() & ~F.col("after_view")).alias("unprompted"),
             total("settled", is_intent()).alias("settled"),
         )
     )
+    first_view = F.min("viewed_at").over(Window.partitionBy("user_id", "slot"))
+    unprompted = F.when(F.col("intended_at") >= first_view, 0).otherwise(F.col("intents"))
+    return (
+        parts.withColumn("unprompted", unprompted)
+        .groupBy("user_id", "slot")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *sums([*_EVENT_COUNTS, "unprompted", "settled"]),
+        )
+    )

@@ -54,9 +54,9 @@ _PROPOSE = """\
 You can query these tables with Spark SQL:
 {tables}
 
-List at most {limit} suspected problems as a JSON array. Give each one id, title, finding, category \
-(one of {categories}), estimated_impact_usd (a number), confidence (high, medium or low) and \
-verification_sql, a single statement starting with SELECT that would prove or disprove it."""
+List at most {limit} suspected problems as a JSON array of objects. Give each id, title, finding, \
+category (one of {categories}), estimated_impact_usd (a number), confidence (high, medium or low) \
+and verification_sql, a single statement starting with SELECT that would prove or disprove it."""
 
 _JUDGE = """\
 The query for {id} ({title}) ended with outcome {outcome}:
@@ -102,31 +102,36 @@ class ModelAuditor:
         return reply
 
 
-# The standing hypotheses of `RuleAuditor`: category, title, the impact's sum and the affected rows.
+_MEASURE = (
+    "SELECT count(*) AS affected, coalesce(sum(CAST({impact} AS DECIMAL(18, 2))), 0) AS usd "
+    "FROM {rows}"
+)
+
+# The standing hypotheses of `RuleAuditor`: category, title, a row's impact and the affected rows.
 _HYPOTHESES = (
     (
         "overcount",
         "Failed payments are booked as sales",
-        "sum(intent_value)",
+        "intent_value",
         f"fct_reconciliation WHERE reconciliation_status = '{INTENT_BUT_FAILED}'",
     ),
     (
         "attribution_gap",
         "Settled payments carry no link to a checkout",
-        "sum(server_amount)",
+        "server_amount",
         f"fct_reconciliation WHERE reconciliation_status = '{UNATTRIBUTED_SERVER_TX}'",
     ),
     (
         "undercount",
         "The two errors do not cancel",
-        "sum(if(ext_id IS NULL, server_amount, -intent_value))",
+        "if(ext_id IS NULL, server_amount, -intent_value)",
         "fct_reconciliation WHERE reconciliation_status IN "
         f"('{INTENT_BUT_FAILED}', '{UNATTRIBUTED_SERVER_TX}')",
     ),
     (
         "semantic_drift",
         "Users pay on days without a purchase intent",
-        "sum(server_revenue)",
+        "server_revenue",
         "fct_user_journey WHERE had_conversion AND NOT had_purchase_intent",
     ),
     (
@@ -171,9 +176,7 @@ class RuleAuditor:
                 "title": title,
                 "category": category,
                 "estimated_impact_usd": float(estimates[category]),
-                "verification_sql": (
-                    f"SELECT count(*) AS affected, round(coalesce({impact}, 0), 2) AS usd FROM {rows}"
-                ),
+                "verification_sql": _MEASURE.format(impact=impact, rows=rows),
             }
             for category, title, impact, rows in _HYPOTHESES
         ]

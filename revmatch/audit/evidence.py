@@ -104,7 +104,8 @@ class ReadOnlySql:
     def _runs_a_script(self, statement: str) -> bool:
         if "using" not in statement.lower():
             return False
-        return "ScriptTransformation" in self._session.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
+        (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
+        return "ScriptTransformation" in plan
 
 
 def first_findings(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
@@ -128,7 +129,8 @@ def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
     texts = (row.verification_sql for row in statements.toLocalIterator())
     for page in itertools.batched(texts, _STATEMENTS_PER_PAGE):
         models = models.computed(*_named_repeatedly(page))
-        sql = ReadOnlySql(spark, {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS})
+        tables = {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS}
+        sql = ReadOnlySql(spark, tables)
         results = run_together(spark, [partial(sql.run, statement) for statement in page])
         rows = [(statement, *result) for statement, result in zip(page, results)]
         small_table(spark, rows, _EVIDENCE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)

@@ -45,7 +45,8 @@ def judge_findings(findings: DataFrame, reconciliation: DataFrame, intents: Data
         for name in ("category", "user_id", "report_date")
     ]
     measurable = F.col("filed.category").isin(*CATEGORIES)
-    compared = findings.alias("filed").join(measured, same_scope, "left").select(
+    paired = findings.alias("filed").join(measured, same_scope, "left")
+    compared = paired.select(
         "finding_id",
         "filed.category",
         or_zero(to_money("estimated_impact_usd")).alias("claimed_impact_usd"),
@@ -105,7 +106,8 @@ def _per_user_day(reconciliation: DataFrame, intents: DataFrame) -> DataFrame:
             F.count_if(precedes_its_intent()).alias("early"),
         )
     )
-    return user_days.where(F.col("drifted") | (F.greatest("failed_intents", "unattributed", "early") > 0))
+    has_faulty_payment = F.greatest("failed_intents", "unattributed", "early") > 0
+    return user_days.where(has_faulty_payment | F.col("drifted"))
 
 
 def _measure(scopes: GroupedData) -> DataFrame:
@@ -121,8 +123,9 @@ def _measure(scopes: GroupedData) -> DataFrame:
         "semantic_drift": (F.count_if(drifted), total("settled", drifted)),
         "causality_violation": (total("early"), F.lit(0)),
     }
-    rows = [
-        F.struct(F.lit(name).alias("category"), count.alias("affected_count"), usd.alias("impact_usd"))
+    entries = [
+        F.struct(F.lit(name).alias("name"), count.alias("count"), usd.alias("usd"))
         for name, (count, usd) in measures.items()
     ]
-    return scopes.agg(F.array(*rows).alias("rows")).select("*", F.inline("rows")).drop("rows")
+    as_rows = F.inline("entries").alias("category", "affected_count", "impact_usd")
+    return scopes.agg(F.array(*entries).alias("entries")).select("*", as_rows).drop("entries")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-_SUBPACKAGES = ("sources", "models", "quality", "analysis", "audit", "plans", "streaming", "learning")
+_AREAS = ("sources", "models", "quality", "analysis", "audit", "plans", "streaming", "learning")
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every subpackage's `queries` module."""
-    modules = [import_module(f"revmatch.{subpackage}.queries") for subpackage in _SUBPACKAGES]
+    modules = [import_module(f"revmatch.{area}.queries") for area in _AREAS]
     return {
         name: function
         for module in modules

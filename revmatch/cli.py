@@ -14,7 +14,7 @@ from revmatch.models.graph import MARTS, VIEWS
 from revmatch.plans import audits, warehouse
 from revmatch.plans.ingest import ingest, load_report
 from revmatch.plans.marts import control_totals, publish_marts
-from revmatch.plans.report import publish_report
+from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
 from revmatch.session import create_session
 from revmatch.sources.exports import stream_exports
@@ -90,7 +90,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """merge export files into the raw tables"""
     store = TableStore(spark, options.store)
-    _show(load_report(ingest(options.source, store, strict=options.strict, load_id=options.load_id)))
+    loads = ingest(options.source, store, strict=options.strict, load_id=options.load_id)
+    _show(load_report(loads))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -123,10 +124,11 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """write the run report's datasets"""
+    """write the run report's datasets and its page"""
     store = TableStore(spark, options.store)
     models = warehouse.stored_models(store, options.source)
     _show(publish_report(models, quality_scorecard(models), store))
+    print(publish_report_page(store))
 
 
 def _memo(spark: SparkSession, options: Namespace) -> None:

@@ -36,7 +36,8 @@ def rounded_quotient(dividend: Column, count: Column, places: int = 2) -> Column
     Decimal division rounds its own result, and rounding that again can land on the wrong cent for
     large counts. Integer division has no such intermediate step.
     """
-    units = F.call_function("div", F.abs(dividend) * 2 * 10**places + count, F.nullifzero(count) * 2)
+    scaled = F.abs(dividend) * 10**places
+    units = F.call_function("div", 2 * scaled + count, 2 * F.nullifzero(count))
     signed = F.when(dividend < 0, -units).otherwise(units)
     return (signed * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(18, places))
 

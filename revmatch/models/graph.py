@@ -10,7 +10,12 @@ from revmatch.models import dimensions, journey, reconciliation, staging
 from revmatch.sources.scratch import materialize_all
 from revmatch.sources.tables import TableFolder
 
-VIEWS = ("stg_client_events", "stg_server_logs", "int_events_enriched", "int_user_transaction_summary")
+VIEWS = (
+    "stg_client_events",
+    "stg_server_logs",
+    "int_events_enriched",
+    "int_user_transaction_summary",
+)
 MARTS = (
     "fct_reconciliation",
     "fct_revenue_summary",
@@ -58,7 +63,8 @@ class Models:
         """
         if "stg_client_events" in self._built:
             return self.computed("stg_server_logs")
-        events, payments = materialize_all([self.stg_client_events.drop("url"), self.stg_server_logs])
+        staged = self.stg_client_events.drop("url"), self.stg_server_logs
+        events, payments = materialize_all(staged)
         return self.using(stg_client_events=events, stg_server_logs=payments)
 
     @cached_property

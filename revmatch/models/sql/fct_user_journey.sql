@@ -6,7 +6,8 @@ WITH activity AS (
     SELECT *, report_date AS activity_date FROM payments
 ), counted AS (
     SELECT *,
-           count(traffic_source) OVER (PARTITION BY user_id, activity_date, traffic_source) AS visits,
+           count(traffic_source) OVER (PARTITION BY user_id, activity_date, traffic_source)
+               AS visits,
            count(channel_type) OVER (PARTITION BY user_id, activity_date, channel_type) AS touches
     FROM activity
 )

@@ -29,7 +29,9 @@ def with_channel(rows: DataFrame, traffic_sources: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, "channel_type", "is_paid")
 
 
-def enrich_events(events: DataFrame, event_types: DataFrame, traffic_sources: DataFrame) -> DataFrame:
+def enrich_events(
+    events: DataFrame, event_types: DataFrame, traffic_sources: DataFrame
+) -> DataFrame:
     """Add the funnel stage and the marketing channel to staged events."""
     joined = events.join(event_types, "event_name", "left")
     staged = joined.select(*events.columns, "funnel_stage", "funnel_order")

@@ -42,8 +42,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
 
     arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    nearer = F.least(rank("node"), rank("neighbour"))
-    around_neighbour = arcs.groupBy("neighbour").agg(F.min(nearer).alias("best")).toDF("via", "best")
+    lesser_end = F.least(rank("node"), rank("neighbour"))
+    around_neighbour = arcs.groupBy("neighbour").agg(F.min(lesser_end)).toDF("via", "best")
     reach = attach_one(arcs, "neighbour", around_neighbour, "via")
     return reach.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 

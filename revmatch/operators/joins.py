@@ -1,7 +1,11 @@
-"""Joins and unions.
+"""Joins that stay balanced when one key holds much of a table, and unions.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its size is under the session's
-threshold, and shuffles it otherwise.
+Nothing here forces a broadcast. Spark broadcasts a side whose size is under the session's
+threshold, and otherwise shuffles both and lets adaptive execution split hot keys over many tasks.
+
+It can split a key only if both sides come straight from a shuffle. A side that was just made unique
+is already partitioned by its key and would get none. So these joins compare a hash of the key as
+well as the key, which costs that smaller side one more shuffle and keeps the split possible.
 """
 
 from collections.abc import Iterable, Mapping
@@ -16,26 +20,19 @@ def attach_one(
 ) -> DataFrame:
     """Left join each row to the row of `unique` whose `key` equals its `link`.
 
-    Both sides shuffle on an added hash, which deals with the two ways such a join gets skewed:
-
-    * Rows with a null link hash by their own `row_id`, so they spread over all tasks.
-    * Adaptive execution splits a hot link only if both sides come straight from a shuffle. A
-      deduplicated side is already partitioned by its key and would otherwise not get one.
+    If many links are null, name a `row_id`: such rows are then spread over all tasks by it.
     """
-    left = rows.withColumn("_link_hash", F.xxhash64(F.coalesce(link, row_id or link)))
-    right = unique.withColumn("_key_hash", F.xxhash64(key))
-    matches = (F.col("_link_hash") == F.col("_key_hash")) & (F.col(link) == F.col(key))
-    return left.join(right, matches, "left").drop("_link_hash", "_key_hash")
+    return _join(rows, link, unique, key, "left", row_id)
 
 
 def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose `column` occurs in the one-column table `keys`."""
-    return rows.join(_distinct_keys(keys), F.col(column) == F.col("_key"), "left_semi")
+    return _join(rows, column, keys.toDF("_key").distinct(), "_key", "left_semi")
 
 
 def lacking_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose `column` does not occur in the one-column table `keys`."""
-    return rows.join(_distinct_keys(keys), F.col(column) == F.col("_key"), "left_anti")
+    return _join(rows, column, keys.toDF("_key").distinct(), "_key", "left_anti")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +45,9 @@ def stack_named(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
-def _distinct_keys(keys: DataFrame) -> DataFrame:
-    """Collapse repeats first: Spark cannot split a hot key on this side of a semi or anti join."""
-    return keys.toDF("_key").distinct()
+def _join(
+    rows: DataFrame, link: str, unique: DataFrame, key: str, how: str, row_id: str | None = None
+) -> DataFrame:
+    spread_by = F.coalesce(link, row_id) if row_id else link
+    matches = (F.xxhash64(spread_by) == F.xxhash64(key)) & (F.col(link) == F.col(key))
+    return rows.join(unique, matches, how)

@@ -26,13 +26,15 @@ def unbroken_runs(rows: DataFrame, position: str, flag: str, measures: Measures)
         flag,
         *measures,
     )
-    inside_range = Window.partitionBy("_range").orderBy("first")
     local_runs = _merge(in_ranges, "_range", F.lit(True), flag, measures)
 
-    at_edge = F.lag("first").over(inside_range).isNull() | F.lead("first").over(inside_range).isNull()
+    # Edge runs form one group. Two runs of one range never fuse: they differ or have runs between.
+    in_range = Window.partitionBy("_range").orderBy("first")
+    at_edge = F.lag("first").over(in_range).isNull() | F.lead("first").over(in_range).isNull()
     grouped = local_runs.withColumn("_group", F.when(at_edge, -1).otherwise(F.col("_range")))
     previous_range = F.lag("_range").over(Window.partitionBy("_group").orderBy("first"))
-    return _merge(grouped, "_group", previous_range != F.col("_range"), flag, measures).drop("_group")
+    runs = _merge(grouped, "_group", previous_range != F.col("_range"), flag, measures)
+    return runs.drop("_group")
 
 
 def _merge(

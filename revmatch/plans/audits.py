@@ -64,12 +64,13 @@ def replay_audits(replies: DataFrame, models: Models, store: TableStore) -> Data
     findings = materialize(findings_to_verify(replies))
     tested = collect_evidence(findings, models)
     openings = distinct_replies(replies.where(F.col("turn") == 1))
-    tables = {
-        VERIFIED_FINDINGS: _with_verdicts(tested, replies),
-        RUNS_WITHOUT_FINDINGS: lacking_key(openings, "run_id", findings.select("run_id")),
-    }
+    fruitless = lacking_key(openings, "run_id", findings.select("run_id"))
     with store.transaction() as transaction:
-        run_together(store.spark, [partial(transaction.replace, *table) for table in tables.items()])
+        writes = [
+            partial(transaction.replace, VERIFIED_FINDINGS, _with_verdicts(tested, replies)),
+            partial(transaction.replace, RUNS_WITHOUT_FINDINGS, fruitless),
+        ]
+        run_together(store.spark, writes)
     return transaction.read(VERIFIED_FINDINGS)
 
 

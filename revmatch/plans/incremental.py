@@ -13,7 +13,7 @@ from revmatch.models.staging import stage_payments
 from revmatch.operators.joins import lacking_key, stack
 from revmatch.plans.marts import write_revenue_facts
 from revmatch.sources.feeds import FEEDS
-from revmatch.sources.scratch import materialize
+from revmatch.sources.scratch import materialize_all
 from revmatch.sources.store import TableStore, Transaction
 
 CHANGES = "reconciliation_changes"
@@ -43,20 +43,24 @@ def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) ->
         if RECONCILED_LOAD not in transaction.progress:
             raise ValueError(f"{store.root} holds no reconciliation to advance; call store_as_of")
         applied = transaction.progress[RECONCILED_LOAD]
-        known = _up_to(raw, load_id)
-        is_new = F.col("load_id") > applied
-        restatement = restate(
-            transaction.read("fct_reconciliation"),
-            new_payments=materialize(stage_payments(known["server_logs"].where(is_new))),
-            new_event_ids=known["client_events"].where(is_new).select("event_id"),
-            current_intents=partial(intents_named, known["client_events"]),
-        )
-        changes = transaction.replace(CHANGES, changed_rows(restatement))
+        stored, known = transaction.read("fct_reconciliation"), _up_to(raw, load_id)
+        changes = transaction.replace(CHANGES, _changes_since(applied, stored, known))
         _rewrite_affected_days(transaction, changes)
         transaction.progress[RECONCILED_LOAD] = max(applied, load_id)
     return changes.drop("previous_date")
 
 
+def _changes_since(load_id: int, stored: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+    events, payments = raw["client_events"], raw["server_logs"]
+    is_new = F.col("load_id") > load_id
+    # Once written, the new rows have a known size; if it is small, history is not shuffled.
+    new_payments, new_event_ids = materialize_all(
+        [stage_payments(payments.where(is_new)), events.where(is_new).select("event_id")]
+    )
+    current_intents = partial(intents_named, events)
+    return changed_rows(restate(stored, new_payments, new_event_ids, current_intents))
+
+
 def _rewrite_affected_days(transaction: Transaction, changes: DataFrame) -> None:
     touched = changes.select(F.explode(F.array("report_date", "previous_date")).alias("day"))
     days = [row.day for row in touched.dropna().distinct().collect()]

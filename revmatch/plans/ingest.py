@@ -73,12 +73,13 @@ def ingest(
     delivered = _validate(source, store, feeds, strict, load_id)
     with store.transaction() as transaction:
         merges = [partial(_merge, transaction, source, validated) for validated in delivered]
-        *loads, _ = run_together(store.spark, [*merges, partial(quarantine, transaction, delivered)])
+        set_aside = partial(quarantine, transaction, delivered)
+        *loads, _ = run_together(store.spark, [*merges, set_aside])
     return loads
 
 
 def load_report(loads: Sequence[FeedLoad]) -> DataFrame:
-    """Per feed: files and records delivered and rejected, keys added and replaced, rows now held."""
+    """Per feed: files and records delivered and rejected, keys added and replaced, rows held."""
     return stack_named("feed", {load.delivered.feed.name: _account_for(load) for load in loads})
 
 

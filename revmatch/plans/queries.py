@@ -32,7 +32,8 @@ def ingest_feeds(
     spark: SparkSession, data_dir: str, destination: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load both feeds' exports into the raw tables; report what the load did."""
-    return ingest.load_report(ingest.ingest(data_dir, open_store(spark, destination), strict=strict))
+    loads = ingest.ingest(data_dir, open_store(spark, destination), strict=strict)
+    return ingest.load_report(loads)
 
 
 def upsert_client_events(
@@ -113,7 +114,10 @@ def audit_loop(spark: SparkSession, data_dir: str, destination: str | None = Non
 
 
 def executive_memo(
-    spark: SparkSession, data_dir: str, destination: str | None = None, model: ChatModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    model: ChatModel | None = None,
 ) -> DataFrame:
     """Have `model`, or else the built-in rules, write a memo from the briefing; by paragraph."""
     models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
@@ -123,7 +127,10 @@ def executive_memo(
 
 
 def live_model_audit(
-    spark: SparkSession, data_dir: str, destination: str | None = None, model: ChatModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    model: ChatModel | None = None,
 ) -> DataFrame:
     """Have `model`, or else the built-in rules, propose, test and judge findings; with the memo."""
     models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")

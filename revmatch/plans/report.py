@@ -1,6 +1,8 @@
-"""Write the datasets of the run report."""
+"""Write the datasets of the run report, and a page that shows them."""
 
+from collections.abc import Iterable
 from functools import partial
+from html import escape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +10,65 @@ from pyspark.sql import functions as F
 from revmatch.analysis.overview import revenue_report, run_overview
 from revmatch.analysis.rankings import top_anomalies
 from revmatch.models.graph import Models
+from revmatch.plans.audits import MEMO_DOCUMENT
 from revmatch.quality.scorecard import PASS
 from revmatch.session import run_together
 from revmatch.sources.store import TableStore, Transaction
 
 ANOMALIES_IN_REPORT = 15
+REPORT_PAGE = "report.html"
+
+_ROWS_ON_PAGE = 5000
+_PAGE_HEAD = """\
+<!DOCTYPE html>
+<meta charset="utf-8">
+<title>Revenue reconciliation</title>
+<style>
+body { font: 14px sans-serif; margin: 2em }
+table { border-collapse: collapse }
+th, td { border-bottom: 1px solid #ccc; padding: 3px 12px; text-align: left }
+pre { font: inherit; white-space: pre-wrap }
+</style>
+<h1>Revenue reconciliation</h1>"""
 
 
 def publish_report(models: Models, scorecard: DataFrame, store: TableStore) -> DataFrame:
     """Store the report's five datasets, all named `report_*`, and return its overview."""
+    # The summary has a few rows per day; a single file keeps them in order.
+    summary = revenue_report(models.fct_revenue_summary).coalesce(1)
     with store.transaction() as transaction:
-        summary = revenue_report(models.fct_revenue_summary)
-        overview, _, _ = run_together(
-            store.spark,
-            [
-                partial(_write_figures, transaction, models),
-                partial(_write_checks, transaction, scorecard),
-                # The summary has a few rows per day; a single file keeps them in order.
-                partial(transaction.replace, "report_revenue_summary", summary.coalesce(1)),
-            ],
-        )
-    return overview
-
-
-def _write_figures(transaction: Transaction, models: Models) -> DataFrame:
+        writes = [
+            partial(_write_figures, transaction, models),
+            partial(_write_checks, transaction, scorecard),
+            partial(transaction.replace, "report_revenue_summary", summary),
+        ]
+        run_together(store.spark, writes)
+    return transaction.read("report_overview")
+
+
+def publish_report_page(store: TableStore) -> str:
+    """Render the stored datasets, and the latest memo if any, as one HTML page; return its path."""
+    with store.transaction() as transaction:
+        read = transaction.read
+        sections = {
+            "Result of the checks": read("report_verdict"),
+            "Headline figures": read("report_overview").orderBy(F.desc("section"), "label"),
+            "Daily revenue": revenue_report(read("report_revenue_summary")),
+            "Largest anomalies": read("report_anomalies").orderBy(F.desc("server_amount"), "tx_id"),
+            "Checks": read("report_checks").orderBy("status", "model", "column_name", "check_name"),
+        }
+        parts = [f"<h2>{title}</h2>\n{_html_table(table)}" for title, table in sections.items()]
+        if MEMO_DOCUMENT in transaction:
+            memo = escape(transaction.document(MEMO_DOCUMENT))
+            parts.append(f"<h2>Latest audit memo</h2>\n<pre>{memo}</pre>")
+        transaction.put_document(REPORT_PAGE, "\n".join([_PAGE_HEAD, *parts]))
+    return transaction.document_path(REPORT_PAGE)
+
+
+def _write_figures(transaction: Transaction, models: Models) -> None:
     largest = top_anomalies(models.fct_reconciliation, ANOMALIES_IN_REPORT)
     anomalies = transaction.replace("report_anomalies", largest)
-    return transaction.replace("report_overview", run_overview(models, anomalies))
+    transaction.replace("report_overview", run_overview(models, anomalies))
 
 
 def _write_checks(transaction: Transaction, scorecard: DataFrame) -> None:
@@ -44,3 +78,16 @@ def _write_checks(transaction: Transaction, scorecard: DataFrame) -> None:
         F.count("*").alias("checks"), failed.alias("failed"), (failed == 0).alias("all_passed")
     )
     transaction.replace("report_verdict", verdict)
+
+
+def _html_table(dataset: DataFrame) -> str:
+    """Labels come from the feeds, so every cell is escaped."""
+
+    def line(cells: Iterable, tag: str) -> str:
+        texts = ("" if cell is None else escape(str(cell)) for cell in cells)
+        return "<tr>" + "".join(f"<{tag}>{text}</{tag}>" for text in texts) + "</tr>"
+
+    rows = dataset.take(_ROWS_ON_PAGE + 1)
+    lines = [line(dataset.columns, "th"), *(line(row, "td") for row in rows[:_ROWS_ON_PAGE])]
+    more = "<p>The stored dataset has further rows.</p>" if len(rows) > _ROWS_ON_PAGE else ""
+    return "\n".join(["<table>", *lines, f"</table>{more}"])

@@ -11,7 +11,8 @@ WITH classed AS (
     FROM upsert_server_logs
     LEFT JOIN upsert_client_events ON event_id = ext_id AND event_name = 'purchase_intent'
 )
-SELECT report_date, if(grouping(revenue_class) = 1, 'TOTAL', revenue_class) AS reconciliation_status,
+SELECT report_date,
+       if(grouping(revenue_class) = 1, 'TOTAL', revenue_class) AS reconciliation_status,
        count(*) AS tx_count, sum(paid)::DOUBLE AS server_revenue,
        sum(declared)::DOUBLE AS client_declared_revenue,
        sum(paid - declared)::DOUBLE AS revenue_delta

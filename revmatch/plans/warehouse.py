@@ -1,6 +1,6 @@
 """A store seen as a warehouse: its models, its checks, and the refresh that runs every stage."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,17 @@ from revmatch.models.graph import MARTS, Models
 from revmatch.plans.audits import publish_briefing
 from revmatch.plans.ingest import FeedLoad, ingest
 from revmatch.plans.marts import publish_marts
-from revmatch.plans.report import publish_report
+from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
+from revmatch.sources.decisions import read_decision_log
 from revmatch.sources.feeds import FEEDS
-from revmatch.sources.lookups import DEFAULT_LOOKUPS
+from revmatch.sources.files import SharedPath
+from revmatch.sources.lookups import LOOKUP_KEYS, default_lookup
 from revmatch.sources.store import Snapshot, TableStore
 from revmatch.sources.tables import SCHEMAS, TableFolder, small_table
 
 SCORECARD = "quality_scorecard"
 
-# The small tables that a warehouse can do without, and the rows that then stand in for them.
-_OPTIONAL_TABLES = {**DEFAULT_LOOKUPS, "decision_log": []}
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -38,6 +37,7 @@ def stored_models(store: TableStore, source: str | None = None, with_marts: bool
     """The models over a store's raw tables, with the stored marts unless those are to be rebuilt.
 
     Lookups and the decision log come from the store, else from `source`, else from the defaults.
+    In `source` they are Parquet tables; the decision log may also be `decision_log.md`.
     """
     snapshot = store.snapshot()
     raw = {feed.name: snapshot.read(feed.name) for feed in FEEDS}
@@ -45,9 +45,7 @@ def stored_models(store: TableStore, source: str | None = None, with_marts: bool
     built = {f"stg_{feed.name}": raw[feed.name].select(*feed.columns) for feed in FEEDS}
     if with_marts:
         built |= {name: snapshot.read(name) for name in MARTS if name in snapshot}
-    folder = TableFolder(store.spark, source) if source else {}
-    small = {name: _optional_table(name, snapshot, folder) for name in _OPTIONAL_TABLES}
-    return Models(raw | small, **built)
+    return Models(raw | _small_tables(snapshot, source), **built)
 
 
 def record_checks(models: Models, store: TableStore) -> DataFrame:
@@ -76,12 +74,17 @@ def refresh(
     if reported := passed or ignore_failed_checks:
         publish_briefing(models, store, tags)
         publish_report(models, scorecard, store)
+        publish_report_page(store)
     return Refresh(loads, models, scorecard, passed, reported)
 
 
-def _optional_table(name: str, snapshot: Snapshot, folder: Mapping[str, DataFrame]) -> DataFrame:
-    if name in snapshot:
-        return snapshot.read(name)
-    if name in folder:
-        return folder[name]
-    return small_table(snapshot.spark, _OPTIONAL_TABLES[name], SCHEMAS[name])
+def _small_tables(snapshot: Snapshot, source: str | None) -> dict[str, DataFrame]:
+    spark = snapshot.spark
+    tables = {name: default_lookup(spark, name) for name in LOOKUP_KEYS}
+    tables["decision_log"] = small_table(spark, [], SCHEMAS["decision_log"])
+    if source:
+        if SharedPath(spark, markdown := f"{source}/decision_log.md").exists():
+            tables["decision_log"] = read_decision_log(spark, markdown)
+        folder = TableFolder(spark, source)
+        tables |= {name: folder[name] for name in tables if name in folder}
+    return tables | {name: snapshot.read(name) for name in tables if name in snapshot}

@@ -24,7 +24,7 @@ def check_accepted_values(table: DataFrame, column: str, accepted: Sequence[str]
 def check_not_null(table: DataFrame, key: str, required: Mapping[str, Column | bool]) -> DataFrame:
     """One row per null in a required column. `required` says for each column when it is."""
     gaps = [F.when(F.col(name).isNull() & needed, name) for name, needed in required.items()]
-    listed = table.select(F.explode(F.array(*gaps)).alias("column_name"), F.col(key).alias("row_key"))
+    listed = table.select(F.explode(F.array(*gaps)), key).toDF("column_name", "row_key")
     return listed.where(F.col("column_name").isNotNull())
 
 
@@ -73,7 +73,7 @@ def check_causality(reconciliation: DataFrame) -> DataFrame:
 
 def causality_violation_count(reconciliation: DataFrame) -> DataFrame:
     """How many payments precede their intent; one row even if none does."""
-    return check_causality(reconciliation).agg(F.count("*").alias("violations"))
+    return check_causality(reconciliation).agg(F.count("*").alias("causality_violations"))
 
 
 def _value_counts(rows: DataFrame, column: str, value_name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def load_stats(raw: DataFrame, key: str) -> DataFrame:
-    """Per load: rows and keys delivered, keys first seen, rows still current and rows superseded."""
+    """Per load: rows and keys delivered, keys first seen, rows still current and superseded."""
     # A key's set holds at most one entry per load, however often the key is repeated.
     loads_per_key = raw.groupBy(key).agg(F.collect_set("load_id").alias("loads"))
     per_key_and_load = loads_per_key.select("loads", F.explode("loads").alias("load_id"))

@@ -29,9 +29,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.from_folder(spark, data_dir)
     # A payment's class does not depend on its intent, so the match is not needed here.
     payments, events = models.classified_payments, models.stg_client_events
-    unclassified = checks.check_not_null(payments, "tx_id", {"reconciliation_status": True})
+    classless = checks.check_not_null(payments, "tx_id", {"reconciliation_status": True})
     incomplete = checks.check_not_null(events, "event_id", checks.required_properties())
-    return stack_named("model", {"fct_reconciliation": unclassified, "stg_client_events": incomplete})
+    return stack_named("model", {"fct_reconciliation": classless, "stg_client_events": incomplete})
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,9 @@ def causality_violation_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and range of every column of both raw feeds."""
     raw = TableFolder(spark, data_dir)
-    profiles = {feed.name: profiling.profile_columns(raw[feed.name], feed.columns) for feed in FEEDS}
+    profiles = {
+        feed.name: profiling.profile_columns(raw[feed.name], feed.columns) for feed in FEEDS
+    }
     return stack_named("table_name", profiles)
 
 

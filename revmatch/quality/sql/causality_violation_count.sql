@@ -1,2 +1,2 @@
 -- uses: check_causality
-SELECT count(*) AS violations FROM check_causality
+SELECT count(*) AS causality_violations FROM check_causality

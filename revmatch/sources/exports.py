@@ -11,29 +11,30 @@ An array cannot be split, so each is parsed by one task. Deliver large volumes a
 JSON Lines.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmatch.operators.joins import stack
 from revmatch.sources.feeds import Feed
 from revmatch.sources.files import SharedPath
-from revmatch.sources.tables import read_table
+from revmatch.sources.tables import EXPORT_FILES_SCHEMA
 
 _LOAD_FOLDERS_SCHEMA = "value string, load_id bigint"
 
 
 def read_exports(spark: SparkSession, source: str, feed: Feed, load_id: int = 1) -> DataFrame:
     """All of a feed's files in `source`. Forms that name no load belong to `load_id`."""
-    base = f"{source}/{feed.name}"
-    forms = {
-        f"{source}/{feed.files_table}.parquet": lambda _: read_table(spark, source, feed.files_table),
-        base: lambda path: _read_array_files(spark, path, load_id),
-        f"{base}.json": lambda path: _read_array_files(spark, path, load_id),
-        f"{base}.jsonl": lambda path: _read_json_lines(spark, path, load_id),
+    readers = {
+        f"{source}/{feed.files_table}.parquet": spark.read.schema(EXPORT_FILES_SCHEMA).parquet,
+        f"{source}/{feed.name}": partial(_read_array_files, spark, load_id),
+        f"{source}/{feed.name}.json": partial(_read_array_files, spark, load_id),
+        f"{source}/{feed.name}.jsonl": partial(_read_json_lines, spark, load_id),
     }
-    found = [read(path) for path, read in forms.items() if SharedPath(spark, path).exists()]
+    found = [read(path) for path, read in readers.items() if SharedPath(spark, path).exists()]
     if not found:
-        raise FileNotFoundError(f"No exports of {feed.name}; looked for {', '.join(forms)}")
+        raise FileNotFoundError(f"No exports of {feed.name}; looked for {', '.join(readers)}")
     return stack(found)
 
 
@@ -44,14 +45,14 @@ def stream_exports(spark: SparkSession, source: str, feed: Feed, files_per_batch
     return _as_files(reader.text(f"{source}/{feed.name}", wholetext=True))
 
 
-def _read_array_files(spark: SparkSession, path: str, load_id: int) -> DataFrame:
+def _read_array_files(spark: SparkSession, load_id: int, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     if "load_id" not in texts.columns:
         texts = texts.withColumn("load_id", F.lit(load_id))
     return _as_files(texts)
 
 
-def _read_json_lines(spark: SparkSession, path: str, load_id: int) -> DataFrame:
+def _read_json_lines(spark: SparkSession, load_id: int, path: str) -> DataFrame:
     """Each line counts as a file of one record, identified by its content."""
     lines = spark.read.text(path).where(F.trim("value") != "")
     return lines.select(

@@ -13,6 +13,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
@@ -24,6 +27,11 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if "=" in name or not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob, without fetching all the others."""
+        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -43,9 +51,16 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self._path} already exists")
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Create a new folder inside this one, to be removed when the application ends."""
-        child = SharedPath(self._spark, f"{self._path}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return str(child._path)
+
+class TemporaryFolder(SharedPath):
+    """A folder with a new random name, made here and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

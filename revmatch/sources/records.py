@@ -41,7 +41,8 @@ class ValidatedFeed:
     def rejected(self) -> DataFrame:
         """Unreadable files and bad records, with their reasons and raw text."""
         bad = self.records.where(F.col("reasons").isNotNull())
-        return bad.select(F.lit(self.feed.name).alias("feed"), *DELIVERY_ORDER, "reasons", "raw_text")
+        feed = F.lit(self.feed.name).alias("feed")
+        return bad.select(feed, *DELIVERY_ORDER, "reasons", "raw_text")
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -1,20 +1,42 @@
 """Intermediate results, kept in the folder that the cluster shares for checkpoints."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.session import run_together
-from revmatch.sources.files import SharedPath
+from revmatch.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It lasts as long as the application."""
-    return SharedPath(spark, _shared_root(spark)).create_temporary_child(f"revmatch-{purpose}")
+    """A new folder that every executor can reach.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"revmatch-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block, so that a continuous job piles up none."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ WITH fields AS (
                '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)'
                    || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
                ['local', 'sign', 'hours', 'minutes']) AS time,
-           if(is_event, json_extract(element, '$.properties.value'), json_extract(element, 'amount'))
-               AS sent
+           json_extract(element, if(is_event, '$.properties.value', '$.amount')) AS sent
     FROM export_elements
 ), typed AS (
     SELECT *,
@@ -25,7 +24,8 @@ WITH fields AS (
                 THEN try_cast(sent ->> '$' AS DOUBLE) END AS money
     FROM fields
 )
-SELECT feed, file_id, record_no, load_id, record_key, record_timestamp, user_id, kind, money, element,
+SELECT feed, file_id, record_no, load_id, record_key, record_timestamp, user_id, kind, money,
+       element,
        CASE WHEN record_no = 0 THEN 'unreadable_file'
             WHEN json_type(element) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
             ELSE nullif(concat_ws(',',

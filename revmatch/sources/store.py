@@ -56,9 +56,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        commits = SharedPath(spark, f"{root}/_commits").names()
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        state = json.loads(self._commit_file(self.version).read_text()) if commits else {}
+        latest = SharedPath(spark, f"{root}/_commits").last_name("*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
+        state = json.loads(self._commit_file(self.version).read_text()) if latest else {}
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
         self._documents: dict[str, str] = state.get("documents", {})
         self.progress: dict[str, int] = state.get("progress", {})
@@ -162,7 +162,7 @@ class Transaction(Snapshot):
         return self._scan(name, added).drop(_WRITE, REMOVED)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add, replace or remove rows by key; return those rows as written, removals included.
+        """Add, replace or remove rows by key; return the rows that were written.
 
         Keys must not repeat in `rows`. Only `rows` is written, except that every so often the
         table is rewritten to fold its pending upserts in.

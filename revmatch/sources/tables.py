@@ -4,7 +4,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revmatch.sources.files import SharedPath
@@ -67,5 +66,5 @@ class TableFolder(Mapping[str, DataFrame]):
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, passed through Arrow so that no Python worker starts."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

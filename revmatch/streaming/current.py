@@ -80,7 +80,8 @@ def update_alerts(transaction: Transaction, batch: Batch) -> None:
             partial(_track_payments, transaction, payments, batch[SERVER_LOGS.name]),
         ],
     )
-    touched = materialize(changed_intents.union(touched_payments.select("ext_id")).dropna().distinct())
+    links = touched_payments.select("ext_id").dropna()
+    touched = materialize(changed_intents.union(links).distinct())
     alerts = unsettled_intents(
         transaction.lookup(intents, "event_id", touched),
         having_key(transaction.read(payments), "ext_id", touched),
@@ -121,8 +122,11 @@ def _track_intents(transaction: Transaction, table: str, events: Arrivals) -> Da
     )
     transaction.declare(table, changes)
     stored = events.stored_candidates(transaction, table, "event_id")
-    marked = changes.join(stored.select("event_id", F.lit(True).alias("stored")), "event_id", "left")
-    effective = marked.where(~F.col(REMOVED) | F.col("stored")).drop("stored")
+    effective = (
+        changes.join(stored.select("event_id", F.lit(True).alias("was_intent")), "event_id", "left")
+        .where(~F.col(REMOVED) | F.col("was_intent"))
+        .drop("was_intent")
+    )
     return transaction.upsert(table, effective, ["event_id"]).select("event_id")
 
 
@@ -135,12 +139,12 @@ def _track_payments(transaction: Transaction, table: str, payments: Arrivals) ->
 
 
 def _replace_keys(transaction: Transaction, table: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Make `rows` all that the table holds for `keys`: a key that has no row any more is removed."""
+    """Make `rows` all that the table holds for `keys`: a key without a row is removed."""
     (key,) = keys.columns
     transaction.declare(table, rows)
     stored = transaction.lookup(table, key, keys).select(key)
-    changes = rows.withColumn(REMOVED, F.lit(False)).join(stored, key, "full").fillna({REMOVED: True})
-    transaction.upsert(table, changes, [key])
+    changes = rows.withColumn(REMOVED, F.lit(False)).join(stored, key, "full")
+    transaction.upsert(table, changes.fillna({REMOVED: True}), [key])
 
 
 SUMMARY = StreamJob("daily_summary", _BOTH_FEEDS, update_daily_summary)

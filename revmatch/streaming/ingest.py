@@ -23,7 +23,7 @@ def load_files(transaction: Transaction, batch: Batch) -> None:
 
 
 def _merge_newer(transaction: Transaction, delivered: ValidatedFeed) -> None:
-    """Files may arrive in any order, so a record replaces only a row that was exported before it."""
+    """Files may arrive in any order, so a record replaces only a row exported before it."""
     feed, key = delivered.feed, delivered.feed.key
     records = stamp_rows(dedup_latest(delivered.accepted, [key], DELIVERY_ORDER), feed)
     transaction.declare(feed.name, records)

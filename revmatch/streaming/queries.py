@@ -18,7 +18,7 @@ from revmatch.streaming.replay import replay
 from revmatch.streaming.runner import StreamJob
 
 # The columns that the two feeds have in common, and what each feed calls them.
-_COMMON_COLUMNS = ("record_key", "record_timestamp", "user_id", "kind", "money")
+_COMMON_COLUMNS = ("record_key", "record_timestamp", "user_id", "kind", "money", *DELIVERY_ORDER)
 _OWN_NAMES = {
     "client_events": ("event_id", "event_timestamp", "user_id", "event_name", "intent_value"),
     "server_logs": ("tx_id", "tx_timestamp", "user_id", "status", "amount"),
@@ -30,7 +30,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, destination: str | None =
     store = open_store(spark, destination)
     replay(ingest.INGEST, {feed.name: read_exports(spark, data_dir, feed) for feed in FEEDS}, store)
     records = {
-        feed: store.read(feed).select(*names, *DELIVERY_ORDER).toDF(*_COMMON_COLUMNS, *DELIVERY_ORDER)
+        feed: store.read(feed).select(*names, *DELIVERY_ORDER).toDF(*_COMMON_COLUMNS)
         for feed, names in _OWN_NAMES.items()
     }
     return stack_named("feed", records)

@@ -13,9 +13,14 @@ from revmatch.streaming.runner import StreamJob, start
 
 REPLAY_BATCHES = 3
 
+_FILES_PER_BATCH = 1000
+
 
 def replay(
-    job: StreamJob, history: Mapping[str, DataFrame], store: TableStore, batches: int = REPLAY_BATCHES
+    job: StreamJob,
+    history: Mapping[str, DataFrame],
+    store: TableStore,
+    batches: int = REPLAY_BATCHES,
 ) -> None:
     """Deliver each feed's history to an inbox in ascending ranges of loads, and stream each range.
 
@@ -30,7 +35,9 @@ def replay(
     def deliver(feed: str, first: int, last: int) -> DataFrame:
         loads = rows[feed].where(F.col("load_id").between(first, last))
         loads.write.mode("append").parquet(inbox[feed])
-        return spark.readStream.schema(loads.schema).parquet(inbox[feed])
+        # A range's files mix its loads, so only a job that needs no order may take them in parts.
+        options = {} if job.needs_load_order else {"maxFilesPerTrigger": _FILES_PER_BATCH}
+        return spark.readStream.schema(loads.schema).options(**options).parquet(inbox[feed])
 
     for first, last in _load_ranges(rows, store.snapshot().progress.get(mark), batches):
         streams = run_together(spark, [partial(deliver, feed, first, last) for feed in inbox])
@@ -47,5 +54,6 @@ def _load_ranges(
     least, greatest = loads.agg(F.min("load_id"), F.max("load_id")).fillna(0).first()
     if after is not None:
         least = after + 1
-    width = max(1, -((least - greatest - 1) // batches))
-    return [(first, min(first + width - 1, greatest)) for first in range(least, greatest + 1, width)]
+    width = max(greatest - least, 0) // batches + 1
+    starts = range(least, greatest + 1, width)
+    return [(first, min(first + width - 1, greatest)) for first in starts]

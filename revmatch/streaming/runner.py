@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revmatch.operators.joins import stack_named
+from revmatch.sources.scratch import scratch_scope
 from revmatch.sources.store import TableStore, Transaction
 
 # A batch counts as small once its feed's earlier batches hold this many times its rows.
@@ -61,7 +62,7 @@ def start(
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
         if batch_id > store.snapshot().progress.get(mark, -1):
-            with store.transaction() as transaction:
+            with scratch_scope(), store.transaction() as transaction:
                 job.apply(transaction, _receive(transaction, job, rows))
                 transaction.progress[mark] = batch_id
 
@@ -77,11 +78,12 @@ def _receive(transaction: Transaction, job: StreamJob, rows: DataFrame) -> Batch
     progress, small = transaction.progress, set(job.columns)
     for feed, count, first_load, last_load in extents.collect():
         rows_mark, load_mark = f"{job.name}.{feed}.rows", f"{job.name}.{feed}.load"
-        if job.needs_load_order and first_load < progress.get(load_mark, first_load):
-            raise LoadOrderError(f"{feed}: load {first_load} arrived after load {progress[load_mark]}")
-        if count * _SMALL_BATCH_RATIO > progress.get(rows_mark, 0):
+        earlier_rows, earlier_load = progress.get(rows_mark, 0), progress.get(load_mark, first_load)
+        if job.needs_load_order and first_load < earlier_load:
+            raise LoadOrderError(f"{feed}: load {first_load} arrived after load {earlier_load}")
+        if count * _SMALL_BATCH_RATIO > earlier_rows:
             small.remove(feed)
-        progress[rows_mark], progress[load_mark] = progress.get(rows_mark, 0) + count, last_load
+        progress.update({rows_mark: earlier_rows + count, load_mark: last_load})
     return {
         feed: Arrivals(rows.where(F.col("feed") == feed).select(*names, "load_id"), feed in small)
         for feed, names in job.columns.items()

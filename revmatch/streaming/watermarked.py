@@ -56,6 +56,6 @@ def reconcile_within(
 
 
 def closed_day_totals(reconciled: DataFrame) -> DataFrame:
-    """Totals per day and class of `reconcile_within`. In append mode a day appears when it closes."""
+    """Totals per day and class of `reconcile_within`; in append mode, once the day has closed."""
     days = reconciled.groupBy(F.window("paid_at", "1 day"), "report_date", "reconciliation_status")
     return with_revenue_delta(days.agg(*revenue_measures()).drop("window"))

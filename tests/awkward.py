@@ -75,7 +75,8 @@ def _deliveries(draw, keys, content):
         version = content(draw)
         for load in sorted(draw.sample([1, 2, 3, 5, 8, 9], draw.choice([1, 1, 2, 3]))):
             rows += [(key, *version, load)] * draw.choice([1, 1, 2])
-            version = [new if draw.random() < 0.3 else old for old, new in zip(version, content(draw))]
+            choices = zip(version, content(draw))
+            version = [new if draw.random() < 0.3 else old for old, new in choices]
     draw.shuffle(rows)
     return rows
 
@@ -163,8 +164,8 @@ def _run(draw, run_id):
 
     def verdict():
         status = draw.choice(["confirmed", "confirmed", "revised", "retracted", "Confirmed"])
-        fields = _object(draw, status=[status, 1], explanation=["So.", 2], final_impact_usd=[3, "4"])
-        return fields | draw.choice([{}, {}, {"title": "Reworded", "id": 9}, {"rows": [1, 2]}])
+        said = _object(draw, status=[status, 1], explanation=["So.", 2], final_impact_usd=[3, "4"])
+        return said | draw.choice([{}, {}, {"title": "Reworded", "id": 9}, {"rows": [1, 2]}])
 
     findings = [finding() for _ in range(draw.randrange(8))] + draw.choice([[], [], ["text"]])
     said = [findings, *[verdict() for _ in range(draw.randrange(3, 8))]]

@@ -9,12 +9,28 @@ from revmatch.sources.store import TableStore
 from tests import awkward
 from tests.support import write_tables
 
+# The tests read only task metrics from the event log; these events would fill it with plans.
+UNLOGGED_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, since no result may depend on its zone."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -60,4 +76,5 @@ def awkward_data(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dim_event_types=[], dim_traffic_sources=[])
+    folder = tmp_path_factory.mktemp("empty")
+    return write_tables(folder, dim_event_types=[], dim_traffic_sources=[])

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from revmatch.analysis import channels, gaps, history, lost_links, queries, rankings, settlement, users
+from revmatch.analysis import channels, gaps, history, lost_links, rankings, settlement, users
+from revmatch.analysis.queries import channel_removal_effect
 from tests.support import at, cart, duckdb_over, intent, models_of, payment, rows_of, view
 
 
@@ -20,11 +21,14 @@ def test_overcount_and_undercount_are_netted(spark):
 def test_ghost_revenue_belongs_to_the_payer(spark):
     payments = [payment("tx_1", 500, "a1", user="payer"), payment("tx_2", 78.32, user="payer")]
     models = models_of(spark, [intent("a1", 499, user="browser")], payments)
-    assert rows_of(gaps.user_ghost_revenue(models.fct_reconciliation)) == [("payer", 500, 499, 78.32)]
+    reconciliation = models.fct_reconciliation
+    assert rows_of(gaps.user_ghost_revenue(reconciliation, "payer")) == [("payer", 500, 499, 78.32)]
+    assert rows_of(gaps.user_ghost_revenue(reconciliation, "browser")) == []
 
 
 def test_a_reported_gap_is_traced_to_the_nearest_anomaly(spark):
-    payments = [payment("tx_1", 80, "a1"), payment("tx_2", 76.99, "a2", "failed"), payment("tx_3", 90)]
+    payments = [payment("tx_1", 80, "a1"), payment("tx_2", 76.99, "a2", "failed")]
+    payments.append(payment("tx_3", 90))
     classified = models_of(spark, payments=payments).classified_payments
     nearest = rankings.explain_discrepancy(classified, Decimal(80), k=1)
     assert rows_of(nearest, "tx_id", "distance") == [("tx_2", 3.01)]
@@ -33,7 +37,10 @@ def test_a_reported_gap_is_traced_to_the_nearest_anomaly(spark):
 def test_attribution_runs_follow_numeric_id_order(spark):
     linked = [payment("tx_998", 1, "a1"), payment("tx_999", 2, ""), payment("tx_1000", 3, "a3")]
     unlinked = [payment("tx_1007", 4), payment("tx_10000", 5, status="failed")]
-    runs = lost_links.attribution_runs(models_of(spark, [], linked + unlinked).classified_payments)
+    payments = models_of(spark, [], linked + unlinked).classified_payments
+    boundary = lost_links.payments_by_id(payments, ["tx_1007", "tx_1000"])
+    assert [row.ext_id for row in boundary.collect()] == ["a3", None]
+    runs = lost_links.attribution_runs(payments)
     assert rows_of(runs, "linked", "first_tx_id", "last_tx_id", "tx_count", "server_amount") == [
         (False, "tx_1007", "tx_10000", 2, 9),
         (True, "tx_998", "tx_1000", 3, 6),
@@ -141,7 +148,7 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, request, data):
         return arrived
 
     base = chance_of_paying()
-    effects = {row[0]: row[1:] for row in queries.channel_removal_effect(spark, data_dir).collect()}
+    effects = {row[0]: row[1:] for row in channel_removal_effect(spark, data_dir).collect()}
     assert set(effects) == set(visits) - {"start", "paid", "left"}
     for channel, measures in effects.items():
         without = chance_of_paying(channel)

@@ -20,7 +20,7 @@ def models(spark):
         payment("tx_3", 300, user="u2"),
         payment("tx_4", 50),
     ]
-    decisions = [(1, "MODEL", "joins", "Ledger first", "Why."), (2, "EXTRACT", "pages", "Paging", "")]
+    decisions = [(1, "MODEL", "joins", "Ledger first", ""), (2, "EXTRACT", "pages", "Paging", "")]
     events = [intent("a1", 100), intent("a2", 196.5)]
     lazy = models_of(spark, events, payments, decision_log=decisions)
     return lazy.computed("fct_reconciliation", "fct_user_journey")

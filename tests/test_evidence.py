@@ -39,7 +39,14 @@ def test_unusual_but_harmless_selects_run(sql, statement, rows):
 
 @pytest.mark.parametrize(
     "statement",
-    ["DELETE FROM t", "DROP VIEW t", "WITH w AS (SELECT 1) FROM w", "-- x\nSELECT 1", "selected", None],
+    [
+        "DELETE FROM t",
+        "DROP VIEW t",
+        "WITH w AS (SELECT 1) SELECT * FROM w",
+        "-- a comment\nSELECT 1",
+        "selected by hand",
+        None,
+    ],
 )
 def test_anything_but_a_select_is_refused(sql, statement):
     result = sql.run(statement)
@@ -48,7 +55,7 @@ def test_anything_but_a_select_is_refused(sql, statement):
 
 @pytest.mark.parametrize(
     "statement",
-    ["SELECT * FROM absent", "SELECT 1; DROP VIEW t", "SELECT FROM WHERE (", "SELECT 1 / id FROM t"],
+    ["SELECT * FROM absent", "SELECT 1; DROP VIEW t", "SELECT FROM (", "SELECT 1 / id FROM t"],
 )
 def test_errors_come_back_as_values(sql, statement):
     result = sql.run(statement)
@@ -63,7 +70,7 @@ def test_errors_come_back_as_values(sql, statement):
         "SELECT try_reflect('java.lang.System', 'setProperty', 'revmatch.probe', 'set') FROM t",
         "SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'lineSeparator')",
         "SELECT TRANSFORM(id) USING 'touch {folder}/probe' AS (x) FROM t",
-        "SELECT (SELECT max(x) FROM (SELECT TRANSFORM(id) USING 'touch {folder}/probe' AS x FROM t))",
+        "SELECT 'x' IN (SELECT TRANSFORM(id) USING 'touch {folder}/probe' AS x FROM t)",
         "SELECT * FROM text.`{folder}/private.txt`",
     ],
 )

@@ -17,7 +17,8 @@ def log_loss(labels, chances):
 
 def test_the_failure_model_beats_the_base_rate_on_held_out_days(spark, shop_data, tmp_path):
     examples = duckdb_over(shop_data, "matched_payments").sql("""
-        SELECT tx_id, status = 'failed' AS failed, max(report_date) OVER () - report_date < 7 AS held
+        SELECT tx_id, status = 'failed' AS failed,
+               max(report_date) OVER () - report_date < 7 AS held
         FROM matched_payments
         QUALIFY event_id IS NOT NULL AND status IN ('completed', 'failed')
     """)
@@ -63,8 +64,9 @@ def test_payments_are_scored_even_without_any_history(spark, tmp_path):
 
 def test_segments_are_tight_stable_and_repeatable(spark, shop_data, configure):
     users = rows_of(queries.user_segments(spark, shop_data))
-    exact = duckdb_over(shop_data, "dim_users").table("dim_users")
-    assert [row[:-1] for row in users] == sorted(exact.select("user_id", *segments.BEHAVIOUR).fetchall())
+    profiles = duckdb_over(shop_data, "dim_users").table("dim_users")
+    exact = profiles.select("user_id", *segments.BEHAVIOUR).fetchall()
+    assert [row[:-1] for row in users] == sorted(exact)
 
     points, assigned = np.log1p([row[1:-1] for row in users]), np.array([row[-1] for row in users])
     assert set(assigned) == set(range(5))

@@ -74,7 +74,10 @@ def test_a_purchase_across_midnight_spans_two_days(spark):
     )
     assert rows_of(models.fct_reconciliation, "report_date") == [(MARCH_2,)]
     flags = "activity_date", "had_purchase_intent", "had_conversion"
-    assert rows_of(models.fct_user_journey, *flags) == [(MARCH_1, True, False), (MARCH_2, False, True)]
+    assert rows_of(models.fct_user_journey, *flags) == [
+        (MARCH_1, True, False),
+        (MARCH_2, False, True),
+    ]
 
 
 def test_cart_to_intent_rate(spark):

@@ -17,7 +17,7 @@ KEYED = "key string, value string, load_id long"
 
 
 def test_dedup_takes_the_whole_row_of_one_load(spark):
-    rows = small_table(spark, [("a", "old", 1), ("a", None, 2), ("a", None, 2), ("A", "x", 1)], KEYED)
+    rows = small_table(spark, [("a", "old", 1), ("A", "x", 1)] + [("a", None, 2)] * 2, KEYED)
     assert rows_of(dedup_latest(rows, ["key"])) == [("A", "x", 1), ("a", None, 2)]
     assert rows_of(dedup_earliest(rows, ["key"])) == [("A", "x", 1), ("a", "old", 1)]
 

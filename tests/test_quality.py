@@ -46,13 +46,14 @@ def test_one_failed_rule_of_ones_own_fails_the_suite(spark):
 def test_exactly_one_cent_of_drift_passes_at_any_price(spark):
     events = [intent("a1", 10.00), intent("a2", 100.00)]
     payments = [payment("tx_1", 10.01, "a1"), payment("tx_2", 100.01, "a2")]
-    reconciliation = models_of(spark, events, [*payments, payment("tx_3", 99.98, "a2")])
-    reconciliation = reconciliation.fct_reconciliation
+    payments.append(payment("tx_3", 99.98, "a2"))
+    reconciliation = models_of(spark, events, payments).fct_reconciliation
     assert rows_of(checks.check_amount_drift(reconciliation), "tx_id") == [("tx_3",)]
     assert checks.check_amount_drift(reconciliation, Decimal("0.02")).isEmpty()
 
 
 def test_a_payment_seconds_early_violates_causality_with_no_lag(spark):
-    payments = [payment("tx_1", 1, "a1", time="10:00:10"), payment("tx_2", 1, "a1", time="10:00:50")]
+    payments = [payment("tx_1", 1, "a1", time="10:00:10")]
+    payments.append(payment("tx_2", 1, "a1", time="10:00:50"))
     reconciliation = models_of(spark, [intent("a1", 1, "10:00:50")], payments).fct_reconciliation
     assert rows_of(checks.check_causality(reconciliation), "tx_id", "lag_minutes") == [("tx_1", 0)]

@@ -3,9 +3,16 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from revmatch.sources import store as store_module
-from revmatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from revmatch.sources.files import SharedPath
+from revmatch.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize_all,
+    scratch_folder,
+    scratch_scope,
+)
 from revmatch.sources.store import REMOVED
 from revmatch.sources.tables import small_table
 from tests.support import rows_of, stopped_before_commit
@@ -58,9 +65,9 @@ def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, store,
     steps = [{"a": 1, "b": 1, "x": None}, {"a": 2, "c": 2}, {"a": None}, {"b": None}, {"a": 5}]
     expected = {}
     for step in steps:
-        changes = keyed(spark, *step.items())
+        changes = keyed(spark, *step.items()).withColumn(REMOVED, F.isnull("value"))
         with store.transaction() as transaction:
-            transaction.upsert("table", changes.withColumn(REMOVED, changes.value.isNull()), ["key"])
+            transaction.upsert("table", changes, ["key"])
         expected = {key: value for key, value in (expected | step).items() if value is not None}
         snapshot, wanted = store.snapshot(), small_table(spark, [("a",)], "key string")
         assert dict(snapshot.read("table").collect()) == expected
@@ -90,10 +97,19 @@ def test_a_missing_table_is_named(store):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    files = materialize(spark.range(3)).inputFiles()
+    files = materialize_all([spark.range(3)])[0].inputFiles()
     assert files and all(str(Path(shared.removeprefix("file:"))) in file for file in files)
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    (outside,) = materialize_all([spark.range(3)])
+    with scratch_scope():
+        (inside,) = materialize_all([spark.range(3)])
+        files = inside.inputFiles()
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -134,7 +134,8 @@ def test_a_correction_removes_the_group_that_it_empties(inbox, store):
 
     inbox.feed(current.SUMMARY, store, payments=[payment("tx_1", 10, "a1", "pending")])
     assert summary() == [(None, 10)]
-    inbox.feed(current.SUMMARY, store, [intent("a1", 9, load=2)], [payment("tx_1", 10, "a1", load=2)])
+    completed = payment("tx_1", 10, "a1", load=2)
+    inbox.feed(current.SUMMARY, store, [intent("a1", 9, load=2)], [completed])
     assert summary() == [("confirmed_revenue", 1)]
 
 
@@ -154,7 +155,7 @@ def test_alerts_are_raised_withdrawn_and_raised_again(inbox, store):
 
 
 def test_a_payment_moved_to_another_user_leaves_no_trace(inbox, store):
-    first = [payment("tx_1", 10, time="09:00"), payment("tx_2", 20), payment("tx_3", 5, user="gone")]
+    first = [payment("tx_1", 10, time="09:00"), payment("tx_2", 20), payment("tx_3", 5, user="u3")]
     inbox.feed(current.TOTALS, store, payments=first)
     moved = [payment("tx_2", 20, user="u2", load=2), payment("tx_3", 5, user="u2", load=2)]
     inbox.feed(current.TOTALS, store, payments=moved)
@@ -173,14 +174,15 @@ def test_the_watermarked_chain_emits_each_day_once_it_has_closed(spark, inbox, t
         payment("tx_4", 5),
     ]
     days_later = "2024-03-05 12:00"
-    inbox.receive([*events, intent("a9", 1, days_later)], [*payments, payment("tx_9", 1, time=days_later)])
+    inbox.receive(events, payments)
+    inbox.receive([intent("a9", 1, days_later)], [payment("tx_9", 1, time=days_later)])
 
     reconciled = watermarked.reconcile_within(
         watermarked.unique_payments(inbox.streams["server_logs"], "2 hours"),
         watermarked.unique_events(inbox.streams["client_events"], "2 hours"),
     )
     writer = watermarked.closed_day_totals(reconciled).writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "days"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    writer.start(f"{tmp_path}/days", checkpointLocation=f"{tmp_path}/state").awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "days"))) == [
         (date(2024, 3, 1), "confirmed_revenue", 3, 21, 13, 8),
         (date(2024, 3, 1), "unattributed_server_tx", 1, 5, 0, 5),

@@ -1,15 +1,16 @@
 """The jobs that build and refresh a store."""
 
 from datetime import date
-
-import pytest
+from pathlib import Path
 
 from revmatch import plain_sql
 from revmatch.audit.briefing import BRIEFING_DOCUMENT
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import MARTS, VIEWS
-from revmatch.plans import incremental, queries, warehouse
+from revmatch.plans import incremental, queries, report, warehouse
+from revmatch.plans.ingest import ingest
 from revmatch.plans.marts import publish_marts
+from revmatch.quality.scorecard import quality_scorecard
 from revmatch.sources.tables import TableFolder
 from tests.support import (
     assert_equals_sql,
@@ -26,16 +27,18 @@ from tests.support import (
 
 
 def exports_with_payment_of(folder, amount):
+    paid = payment_record("tx_1", amount=amount, meta={"ext_id": "a1"})
     return write_tables(
         folder,
         client_event_files=[export(1, [event_record("a1")])],
-        server_log_files=[export(1, [payment_record("tx_1", amount=amount, meta={"ext_id": "a1"}), 7])],
+        server_log_files=[export(1, [paid, "not a record"])],
     )
 
 
 def assert_holds(store, data_dir, *names):
     for name in names:
-        assert_equals_sql(decimals_as_doubles(store.read(name)), data_dir, plain_sql.statement(name))
+        stored = decimals_as_doubles(store.read(name))
+        assert_equals_sql(stored, data_dir, plain_sql.statement(name))
 
 
 def test_a_build_stores_the_marts_and_registers_the_views(spark, awkward_data, store):
@@ -95,11 +98,31 @@ def test_the_report_holds_the_ordered_summary_and_all_checks(spark, awkward_data
     queries.reconciliation_report(spark, awkward_data, store.root)
     summary = [row[:2] for row in store.read("report_revenue_summary").collect()]
     assert summary == sorted(summary, key=lambda row: (row[0], row[1] is None, row[1]))
-    assert_equals_sql(store.read("report_checks"), awkward_data, plain_sql.statement("quality_scorecard"))
+    scorecard = plain_sql.statement("quality_scorecard")
+    assert_equals_sql(store.read("report_checks"), awkward_data, scorecard)
     assert rows_of(store.read("report_verdict"), "checks", "all_passed") == [(37, False)]
     assert store.read("report_anomalies").count() == 15
 
 
+def test_the_report_page_escapes_what_the_feeds_send(spark, store):
+    models = models_of(spark, payments=[payment("tx_1", 12.5, status="<script>")])
+    report.publish_report(models, quality_scorecard(models), store)
+    page = Path(report.publish_report_page(store)).read_text()
+    assert "<td>12.50</td>" in page and "&lt;script&gt;" in page and "<script>" not in page
+
+
+def test_decisions_are_read_from_markdown(store, tmp_path):
+    ingest(exports_with_payment_of(tmp_path / "source", amount=10), store)
+    (tmp_path / "decision_log.md").write_text(
+        "# Log\n\n## D-07 · [MODEL] Ledger first [always]\n\nTopic: joins\n- Why.\n\n---\n\n"
+        "## D-8 Undecided\n"
+    )
+    assert rows_of(warehouse.stored_models(store, str(tmp_path))["decision_log"]) == [
+        (7, "MODEL", "joins", "Ledger first [always]", "Topic: joins\n- Why."),
+        (8, None, None, "Undecided", ""),
+    ]
+
+
 def test_failed_checks_hold_back_briefing_and_report_unless_overridden(store, tmp_path):
     source = exports_with_payment_of(tmp_path / "source", amount=12)
     held_back = warehouse.refresh(source, store)
