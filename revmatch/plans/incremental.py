@@ -36,18 +36,22 @@ def store_as_of(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) -
 def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) -> DataFrame:
     """Apply the loads that the store lacks, up to `load_id`; return the rows that this changed.
 
-    Only the days that hold or held a changed payment are written again. A load must be complete in
-    both feeds before it is applied; applying it again changes nothing and returns no rows.
+    Only the days that hold or held a changed payment are written again, and the changed rows are
+    added to the log `CHANGES`. A load must be complete in both feeds before it is applied. Applying
+    it again writes nothing and returns the same rows.
     """
-    with store.transaction() as transaction:
-        if RECONCILED_LOAD not in transaction.progress:
-            raise ValueError(f"{store.root} holds no reconciliation to advance; call store_as_of")
-        applied = transaction.progress[RECONCILED_LOAD]
-        stored, known = transaction.read("fct_reconciliation"), _up_to(raw, load_id)
-        changes = transaction.replace(CHANGES, _changes_since(applied, stored, known))
-        _rewrite_affected_days(transaction, changes)
-        transaction.progress[RECONCILED_LOAD] = max(applied, load_id)
-    return changes.drop("previous_date")
+    snapshot = store.snapshot()
+    if RECONCILED_LOAD not in snapshot.progress:
+        raise ValueError(f"{store.root} holds no reconciliation to advance; call store_as_of first")
+    applied = snapshot.progress[RECONCILED_LOAD]
+    if load_id > applied or CHANGES not in snapshot:
+        with store.transaction() as transaction:
+            stored, known = transaction.read("fct_reconciliation"), _up_to(raw, load_id)
+            changes = _changes_since(applied, stored, known)
+            logged = changes.withColumn("load_id", F.lit(load_id).cast("long"))
+            _rewrite_affected_days(transaction, transaction.append(CHANGES, logged))
+            transaction.progress[RECONCILED_LOAD] = max(applied, load_id)
+    return store.read(CHANGES).where(F.col("load_id") == load_id).drop("previous_date", "load_id")
 
 
 def _changes_since(load_id: int, stored: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:

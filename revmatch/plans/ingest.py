@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmatch.functions.money import total
@@ -46,7 +46,7 @@ def validate_exports(source: str, store: TableStore, strict: bool = False) -> Da
 
     Accepted records are stored, typed, as `accepted_<feed>`, and rejects in the quarantine.
     """
-    delivered = _validate(source, store, FEEDS, strict, load_id=None)
+    delivered = _validate(store.spark, source, FEEDS, strict, load_id=None)
     with store.transaction() as transaction:
         writes = [
             partial(transaction.replace, f"accepted_{validated.feed.name}", validated.accepted)
@@ -70,7 +70,7 @@ def ingest(
     `strict` mode the first reject stops the load before anything is written to the store. The raw
     tables and the quarantine are published together.
     """
-    delivered = _validate(source, store, feeds, strict, load_id)
+    delivered = _validate(store.spark, source, feeds, strict, load_id)
     with store.transaction() as transaction:
         merges = [partial(_merge, transaction, source, validated) for validated in delivered]
         set_aside = partial(quarantine, transaction, delivered)
@@ -84,16 +84,12 @@ def load_report(loads: Sequence[FeedLoad]) -> DataFrame:
 
 
 def _validate(
-    source: str, store: TableStore, feeds: Sequence[Feed], strict: bool, load_id: int | None
+    spark: SparkSession, source: str, feeds: Sequence[Feed], strict: bool, load_id: int | None
 ) -> list[ValidatedFeed]:
-    """Files that name no load of their own are stamped with the number of the coming commit."""
-    if load_id is None:
-        load_id = store.snapshot().version + 1
-
     def validate(feed: Feed) -> ValidatedFeed:
-        return enforce_contract(read_exports(store.spark, source, feed, load_id), feed, strict)
+        return enforce_contract(read_exports(spark, source, feed, load_id), feed, strict)
 
-    return run_together(store.spark, [partial(validate, feed) for feed in feeds])
+    return run_together(spark, [partial(validate, feed) for feed in feeds])
 
 
 def _merge(transaction: Transaction, source: str, delivered: ValidatedFeed) -> FeedLoad:

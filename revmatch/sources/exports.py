@@ -13,7 +13,7 @@ JSON Lines.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmatch.operators.joins import stack
@@ -21,11 +21,15 @@ from revmatch.sources.feeds import Feed
 from revmatch.sources.files import SharedPath
 from revmatch.sources.tables import EXPORT_FILES_SCHEMA
 
-_LOAD_FOLDERS_SCHEMA = "value string, load_id bigint"
 
+def read_exports(
+    spark: SparkSession, source: str, feed: Feed, load_id: int | None = None
+) -> DataFrame:
+    """All of a feed's files in `source`.
 
-def read_exports(spark: SparkSession, source: str, feed: Feed, load_id: int = 1) -> DataFrame:
-    """All of a feed's files in `source`. Forms that name no load belong to `load_id`."""
+    A file that names no load belongs to `load_id`, or else to the load numbered by the second in
+    which it was last modified. So it keeps its load when read again, and a newer export is later.
+    """
     readers = {
         f"{source}/{feed.files_table}.parquet": spark.read.schema(EXPORT_FILES_SCHEMA).parquet,
         f"{source}/{feed.name}": partial(_read_array_files, spark, load_id),
@@ -39,35 +43,38 @@ def read_exports(spark: SparkSession, source: str, feed: Feed, load_id: int = 1)
 
 
 def stream_exports(spark: SparkSession, source: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive in a feed's per-load folders, in bounded batches."""
-    reader = spark.readStream.schema(_LOAD_FOLDERS_SCHEMA)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.text(f"{source}/{feed.name}", wholetext=True))
+    """A stream of the files that arrive in a feed's folder, in bounded batches."""
+    # By default Spark skips files a week older than the newest, but no export may be lost.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_files(reader.text(f"{source}/{feed.name}", wholetext=True, recursiveFileLookup=True))
 
 
-def _read_array_files(spark: SparkSession, load_id: int, path: str) -> DataFrame:
-    texts = spark.read.text(path, wholetext=True)
-    if "load_id" not in texts.columns:
-        texts = texts.withColumn("load_id", F.lit(load_id))
-    return _as_files(texts)
+def _read_array_files(spark: SparkSession, load_id: int | None, path: str) -> DataFrame:
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return _as_files(texts, load_id)
 
 
-def _read_json_lines(spark: SparkSession, load_id: int, path: str) -> DataFrame:
+def _read_json_lines(spark: SparkSession, load_id: int | None, path: str) -> DataFrame:
     """Each line counts as a file of one record, identified by its content."""
-    lines = spark.read.text(path).where(F.trim("value") != "")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
     return lines.select(
         F.xxhash64("value").alias("file_id"),
-        F.lit(load_id).cast("long").alias("load_id"),
+        _load_of_file(load_id).alias("load_id"),
         F.concat(F.lit("["), "value", F.lit("]")).alias("body"),
     )
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
+def _as_files(texts: DataFrame, load_id: int | None = None) -> DataFrame:
     """A file named by a number has that id, so later pages win; any other, its name's hash."""
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"\A(\d+)\.json", 1).try_cast("long")
     return texts.select(
         F.coalesce(number, F.xxhash64(name)).alias("file_id"),
-        F.col("load_id").cast("long"),
+        _load_of_file(load_id).alias("load_id"),
         F.col("value").alias("body"),
     )
+
+
+def _load_of_file(default: int | None) -> Column:
+    named = F.regexp_extract("_metadata.file_path", r"/load_id=(\d+)/", 1).try_cast("long")
+    return F.coalesce(named, F.lit(default), F.unix_seconds("_metadata.file_modification_time"))

@@ -1,5 +1,7 @@
 """Every query that SQL can state must equal its plain statement, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from revmatch import plain_sql
@@ -10,11 +12,23 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
 
-@pytest.mark.parametrize("data", ["shop_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module", params=["shop_data", "awkward_data", "empty_data"])
+def comparisons(request, spark):
+    """The selected queries' comparisons, run side by side: one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def compare(name):
+        assert_equals_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_equals_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -1,6 +1,7 @@
 """Reading and loading exports. The broken files and records are made up for these tests."""
 
 import json
+import os
 
 import pytest
 
@@ -141,6 +142,16 @@ def test_files_on_disk_load_in_every_layout(store, tmp_path):
     assert rows_of(store.read(QUARANTINE), "reasons") == [("unreadable_file",)]
 
 
+def test_a_file_that_names_no_load_keeps_its_load_when_read_again(store, tmp_path):
+    exported = tmp_path / "server_logs.json"
+    exported.write_text(json.dumps([payment_record("tx_1"), "not a record"]))
+    os.utime(exported, (1700000000, 1700000000))
+    for _ in range(2):
+        ingest(str(tmp_path), store, [SERVER_LOGS])
+        assert rows_of(store.read("server_logs"), "row_id") == [("1700000000:tx_1",)]
+        assert store.read(QUARANTINE).count() == 1
+
+
 def test_a_source_without_a_feed_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="No exports of client_events"):
         ingest(str(tmp_path), store)

@@ -71,8 +71,9 @@ def test_advancing_load_by_load_equals_a_full_build(spark, awkward_data, store):
     incremental.advance_to(raw, store, 8)
     with stopped_before_commit(1):
         incremental.advance_to(raw, store, 9)
-    assert not incremental.advance_to(raw, store, 9).isEmpty()
-    assert incremental.advance_to(raw, store, 9).isEmpty()
+    changes, version = rows_of(incremental.advance_to(raw, store, 9)), store.snapshot().version
+    assert changes and rows_of(incremental.advance_to(raw, store, 9)) == changes
+    assert store.snapshot().version == version
     assert_holds(store, awkward_data, "fct_reconciliation", "fct_revenue_summary")
 
 
