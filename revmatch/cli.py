@@ -13,7 +13,7 @@ from revmatch.catalog import all_queries
 from revmatch.models.graph import MARTS, VIEWS
 from revmatch.plans import audits, warehouse
 from revmatch.plans.ingest import ingest, load_report
-from revmatch.plans.marts import control_totals, publish_marts
+from revmatch.plans.marts import control_totals
 from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
 from revmatch.session import create_session
@@ -110,9 +110,7 @@ def _lookups(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """rebuild the marts from the raw tables"""
-    store = TableStore(spark, options.store)
-    models = warehouse.stored_models(store, options.source, with_marts=False)
-    _show(control_totals(publish_marts(models, store)))
+    _show(control_totals(warehouse.rebuild(TableStore(spark, options.store), options.source)))
 
 
 def _check(spark: SparkSession, options: Namespace) -> bool:

@@ -59,7 +59,7 @@ class Models:
     def staged_once(self) -> Self:
         """Compute staging for a job that goes on to several marts.
 
-        Urls are left out: they are most of the event feed's bytes, and no mart reads them.
+        Urls are left out: they are the feed's widest column, and no mart reads them.
         """
         if "stg_client_events" in self._built:
             return self.computed("stg_server_logs")
@@ -69,56 +69,69 @@ class Models:
 
     @cached_property
     def stg_client_events(self) -> DataFrame:
+        """Each client event once, as last delivered."""
         return staging.stage_events(self["client_events"])
 
     @cached_property
     def stg_server_logs(self) -> DataFrame:
+        """Each payment once, as last delivered."""
         return staging.stage_payments(self["server_logs"])
 
     @cached_property
     def intents(self) -> DataFrame:
+        """The current purchase intents, with their value in cents."""
         if "stg_client_events" in self._built:
             return staging.purchase_intents(self.stg_client_events)
         return staging.stage_intents(self["client_events"])
 
     @cached_property
     def classified_payments(self) -> DataFrame:
+        """Each payment with its amount in cents, its class and its day."""
         return staging.classify_payments(self.stg_server_logs)
 
     @cached_property
     def events_with_channel(self) -> DataFrame:
+        """Each event with its marketing channel."""
         return staging.with_channel(self.stg_client_events, self["dim_traffic_sources"])
 
     @cached_property
     def int_events_enriched(self) -> DataFrame:
+        """Each event with its funnel stage and marketing channel."""
         return staging.enrich_events(
             self.stg_client_events, self["dim_event_types"], self["dim_traffic_sources"]
         )
 
     @cached_property
     def int_user_transaction_summary(self) -> DataFrame:
+        """One row per payer."""
         return dimensions.user_transaction_summary(self.stg_server_logs)
 
     @cached_property
     def fct_reconciliation(self) -> DataFrame:
+        """One row per payment, beside its intent."""
         return reconciliation.reconcile(self.stg_server_logs, self.intents)
 
     @cached_property
     def fct_revenue_summary(self) -> DataFrame:
+        """One row per day and revenue class, and a total per day."""
         return reconciliation.revenue_summary(self.fct_reconciliation)
 
     @cached_property
     def fct_user_journey(self) -> DataFrame:
+        """One row per user and active day."""
         return journey.user_journey(self.events_with_channel, self.stg_server_logs)
 
     @cached_property
     def dim_users(self) -> DataFrame:
+        """One row per user in either feed."""
         return dimensions.users(self.stg_client_events, self.int_user_transaction_summary)
 
     @cached_property
     def dim_products(self) -> DataFrame:
+        """One row per product."""
         return dimensions.products(self.stg_client_events)
 
     @cached_property
     def dim_dates(self) -> DataFrame:
+        """One row per day of the ledger's period."""
         return dimensions.dates(self.stg_server_logs)

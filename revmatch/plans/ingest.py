@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmatch.functions.money import total
+from revmatch.functions.measures import sums
 from revmatch.operators.dedup import dedup_latest, upsert_by_key
 from revmatch.operators.joins import having_key, stack, stack_named
 from revmatch.session import run_together
@@ -117,9 +117,12 @@ def _account_for(load: FeedLoad) -> DataFrame:
                 F.count_if(is_record & is_reject).alias("rejected_records"),
                 F.count_distinct(F.when(~is_reject, F.col(key))).alias("keys_added"),
             ),
-            having_key(load.before, key, keys).agg(F.count_distinct(key).alias("keys_replaced")),
+            # Every accepted key was counted as added; those that were already there are taken back.
+            having_key(load.before, key, keys).agg(
+                (-F.count_distinct(key)).alias("keys_added"),
+                F.count_distinct(key).alias("keys_replaced"),
+            ),
             load.after.agg(F.count("*").alias("rows_after")),
         ]
     )
-    in_one_row = counts.agg(*[total(name).alias(name) for name in counts.columns])
-    return in_one_row.withColumn("keys_added", F.col("keys_added") - F.col("keys_replaced"))
+    return counts.agg(*sums(counts.columns))

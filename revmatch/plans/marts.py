@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.functions.money import total
-from revmatch.models.graph import MARTS, VIEWS, Models
+from revmatch.models.graph import VIEWS, Models
 from revmatch.models.reconciliation import revenue_summary
 from revmatch.operators.joins import stack_named
 from revmatch.session import run_together
@@ -24,21 +24,25 @@ def publish_marts(models: Models, store: TableStore) -> Models:
     Readers see the previous build until all six are written.
     """
     staged = models.staged_once()
+    others = ("fct_user_journey", "dim_users", "dim_products", "dim_dates")
     with store.transaction() as transaction:
-        jobs = [partial(write_revenue_facts, transaction, staged.fct_reconciliation)]
-        jobs += [
-            partial(transaction.replace, name, staged[name], DAY_COLUMNS.get(name))
-            for name in ("fct_user_journey", "dim_users", "dim_products", "dim_dates")
-        ]
-        run_together(store.spark, jobs)
-    return staged.using(**{name: transaction.read(name) for name in MARTS})
-
-
-def write_revenue_facts(transaction: Transaction, reconciliation: DataFrame) -> None:
-    """Write the reconciliation, and then the daily summary from what was written."""
-    name = "fct_reconciliation"
-    written = transaction.replace(name, reconciliation, DAY_COLUMNS[name])
-    transaction.replace("fct_revenue_summary", revenue_summary(written))
+
+        def write(name: str) -> DataFrame:
+            return transaction.replace(name, staged[name], DAY_COLUMNS.get(name))
+
+        jobs = [partial(write, name) for name in others]
+        jobs.append(partial(write_revenue_facts, transaction, staged.fct_reconciliation))
+        *written, revenue_facts = run_together(store.spark, jobs)
+    return staged.using(**dict(zip(others, written)), **revenue_facts)
+
+
+def write_revenue_facts(
+    transaction: Transaction, reconciliation: DataFrame
+) -> dict[str, DataFrame]:
+    """Write the reconciliation, then the daily summary from that; return both as written."""
+    detail, daily = "fct_reconciliation", "fct_revenue_summary"
+    written = transaction.replace(detail, reconciliation, DAY_COLUMNS[detail])
+    return {detail: written, daily: transaction.replace(daily, revenue_summary(written))}
 
 
 def register_views(models: Models, names: tuple[str, ...] = VIEWS) -> None:

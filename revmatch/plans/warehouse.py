@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from revmatch.plans.ingest import FeedLoad, ingest
 from revmatch.plans.marts import publish_marts
 from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
+from revmatch.session import run_together
 from revmatch.sources.decisions import read_decision_log
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.files import SharedPath
@@ -48,6 +50,16 @@ def stored_models(store: TableStore, source: str | None = None, with_marts: bool
     return Models(raw | _small_tables(snapshot, source), **built)
 
 
+def rebuild(store: TableStore, source: str | None = None) -> Models:
+    """Build and publish all marts from the store's raw tables."""
+    snapshot = store.snapshot()
+    # Several marts read each raw table in full, so merge its pending upserts once beforehand.
+    if fragmented := [feed.name for feed in FEEDS if len(snapshot.folders(feed.name)) > 1]:
+        with store.transaction() as transaction:
+            run_together(store.spark, [partial(transaction.compact, name) for name in fragmented])
+    return publish_marts(stored_models(store, source, with_marts=False), store)
+
+
 def record_checks(models: Models, store: TableStore) -> DataFrame:
     """Run the standard checks, store their results and return them."""
     with store.transaction() as transaction:
@@ -63,12 +75,12 @@ def refresh(
 ) -> Refresh:
     """Load, build, check, brief and report, in that order.
 
-    Every stage publishes one commit and gives the same tables when repeated, so a refresh that
-    stopped is simply run again. Failed checks hold back the briefing and the report, since those
-    go to people who will not see the checks; the marts are published regardless.
+    Every stage publishes its tables at once and gives the same ones when repeated, so a refresh
+    that stopped is simply run again. Failed checks hold back the briefing and the report, since
+    those go to people who will not see the checks; the marts are published regardless.
     """
     loads = ingest(source, store, strict=strict)
-    models = publish_marts(stored_models(store, source, with_marts=False), store)
+    models = rebuild(store, source)
     scorecard = record_checks(models, store)
     passed = all_passed(scorecard)
     if reported := passed or ignore_failed_checks:

@@ -165,7 +165,7 @@ class Transaction(Snapshot):
         """Add, replace or remove rows by key; return the rows that were written.
 
         Keys must not repeat in `rows`. Only `rows` is written, except that every so often the
-        table is rewritten to fold its pending upserts in.
+        table is compacted.
         """
         self.declare(name, rows)
         table = self._tables[name]
@@ -175,9 +175,13 @@ class Transaction(Snapshot):
         added = self._write(name, rows, table.day_column)
         table.upserts += added
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name), table.day_column)
+            self.compact(name)
         return self._scan(name, added).drop(_WRITE, REMOVED)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one write, so that readers have no upserts or small files to merge."""
+        self.replace(name, self.read(name), self._table(name).day_column)
+
     def put_document(self, name: str, text: str) -> None:
         """Store a small text file, such as a briefing or a memo."""
         self._documents[name] = f"documents/{self._new_folder()}/{name}"

@@ -25,35 +25,59 @@ def replay(
     """Deliver each feed's history to an inbox in ascending ranges of loads, and stream each range.
 
     The inbox lies in the store. Every range is streamed by a new start of the query from its
-    checkpoint. A replay that stopped, or whose history has grown, continues after the last range
-    that it finished; rows that then come twice are redeliveries, which every job ignores.
+    checkpoint. A replay that stopped, or whose history has grown, can be run again.
     """
-    spark, mark = store.spark, f"{job.name}.replayed_load"
+    spark = store.spark
     inbox = {feed: f"{store.root}/_inbox/{job.name}/{feed}" for feed in job.columns}
     rows = {feed: history[feed].select(*names, "load_id") for feed, names in job.columns.items()}
+    # A range's files mix its loads, so only a job that needs no order may take them in parts.
+    options = {} if job.needs_load_order else {"maxFilesPerTrigger": _FILES_PER_BATCH}
 
-    def deliver(feed: str, first: int, last: int) -> DataFrame:
-        loads = rows[feed].where(F.col("load_id").between(first, last))
-        loads.write.mode("append").parquet(inbox[feed])
-        # A range's files mix its loads, so only a job that needs no order may take them in parts.
-        options = {} if job.needs_load_order else {"maxFilesPerTrigger": _FILES_PER_BATCH}
-        return spark.readStream.schema(loads.schema).options(**options).parquet(inbox[feed])
+    for last_load in _range_ends(rows, batches):
+        if _deliver_up_to(last_load, rows, inbox, store, job.name):
+            streams = {
+                feed: spark.readStream.schema(rows[feed].schema).options(**options).parquet(path)
+                for feed, path in inbox.items()
+            }
+            start(job, streams, store).awaitTermination()
 
-    for first, last in _load_ranges(rows, store.snapshot().progress.get(mark), batches):
-        streams = run_together(spark, [partial(deliver, feed, first, last) for feed in inbox])
-        start(job, dict(zip(inbox, streams)), store).awaitTermination()
-        with store.transaction() as transaction:
-            transaction.progress[mark] = last
 
-
-def _load_ranges(
-    history: Mapping[str, DataFrame], after: int | None, batches: int
-) -> list[tuple[int, int]]:
-    """Cut the loads beyond `after` into at most `batches` ranges. No history is one empty range."""
+def _range_ends(history: Mapping[str, DataFrame], batches: int) -> list[int]:
+    """The last load of each of at most `batches` equal ranges. No history is one empty range."""
     loads = stack(rows.select("load_id") for rows in history.values())
     least, greatest = loads.agg(F.min("load_id"), F.max("load_id")).fillna(0).first()
-    if after is not None:
-        least = after + 1
-    width = max(greatest - least, 0) // batches + 1
-    starts = range(least, greatest + 1, width)
-    return [(first, min(first + width - 1, greatest)) for first in starts]
+    width = (greatest - least) // batches + 1
+    return [*range(least + width - 1, greatest, width), greatest]
+
+
+def _deliver_up_to(
+    last_load: int,
+    history: Mapping[str, DataFrame],
+    inbox: Mapping[str, str],
+    store: TableStore,
+    job_name: str,
+) -> bool:
+    """Complete the inbox up to `last_load`; false if an earlier run already went beyond it.
+
+    A delivery is marked before it begins and after it ends. One that stopped in between is repeated
+    at least as far before anything is streamed. So the rows that it doubled arrive in one batch,
+    where they are redeliveries, which every job ignores.
+    """
+    begun, ended = f"{job_name}.delivery_begun", f"{job_name}.delivery_ended"
+    progress = store.snapshot().progress
+    if last_load < progress.get(begun, last_load):
+        return False
+    if last_load == progress.get(ended):
+        return True
+
+    missing = F.col("load_id") <= last_load
+    if ended in progress:
+        missing &= F.col("load_id") > progress[ended]
+    writers = {path: history[feed].where(missing).write for feed, path in inbox.items()}
+    with store.transaction() as transaction:
+        transaction.progress[begun] = last_load
+    with store.transaction() as transaction:
+        writes = [partial(writer.parquet, path, "append") for path, writer in writers.items()]
+        run_together(store.spark, writes)
+        transaction.progress[ended] = last_load
+    return True

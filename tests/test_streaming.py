@@ -66,7 +66,7 @@ def test_batch_sizes_and_restarts_do_not_matter(
 ):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     history = TableFolder(spark, awkward_data)
-    for commit in (3, 2):
+    for commit in (6, 3):
         with stopped_before_commit(commit):
             replay(job, history, store, batches=9)
     replay(job, history, store, batches=4)
@@ -76,6 +76,16 @@ def test_batch_sizes_and_restarts_do_not_matter(
     assert_equals_sql(written, awkward_data, plain_sql.statement(statement))
 
 
+@pytest.mark.parametrize("commit", range(1, 7))
+def test_a_replay_stopped_within_a_range_of_many_loads_resumes(spark, awkward_data, store, commit):
+    history = TableFolder(spark, awkward_data)
+    with stopped_before_commit(commit):
+        replay(first_seen.DEDUP, history, store, batches=2)
+    replay(first_seen.DEDUP, history, store, batches=3)
+    written = store.read(first_seen.UNIQUE_EVENTS)
+    assert_equals_sql(written, awkward_data, plain_sql.statement("stream_dedup"))
+
+
 def test_a_committed_batch_that_spark_offers_again_is_skipped(inbox, store, tmp_path):
     inbox.feed(current.SUMMARY, store, payments=[payment("tx_1", 10)])
     version = store.snapshot().version

@@ -138,7 +138,7 @@ def test_failed_checks_hold_back_briefing_and_report_unless_overridden(store, tm
 
 def test_a_refresh_stopped_at_any_stage_can_be_run_again(store, tmp_path):
     source = exports_with_payment_of(tmp_path / "source", amount=10)
-    for stage in range(1, 6):
+    for stage in range(1, 8):
         with stopped_before_commit(stage):
             warehouse.refresh(source, store)
     assert warehouse.refresh(source, store).passed
