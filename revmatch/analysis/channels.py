@@ -14,7 +14,7 @@ from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.tables import small_table
 
 # A user's timeline is worked on in slots of this width; see `operators.timeline`.
-_SLOT = 30 * MINUTE
+_SLOT = MINUTE
 
 # The chain is solved as a dense matrix with a row per channel in the lookup.
 MAX_CHANNELS = 500

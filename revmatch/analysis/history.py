@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revmatch.functions.classes import is_completed, is_unattributed
 from revmatch.functions.money import ratio, to_money, total
 from revmatch.functions.times import day_of, is_weekend
+from revmatch.sources.feeds import SERVER_LOGS
 
 _WEEK = 7
 
@@ -71,6 +72,36 @@ def revenue_restatements(raw_payments: DataFrame) -> DataFrame:
     )
 
 
+def ledger_corrections(raw_payments: DataFrame) -> DataFrame:
+    """One row for each delivery that changed a payment: what it changed, and the revenue moved.
+
+    This is the trail behind `revenue_restatements`. Amounts compare in cents.
+    """
+    deliveries = raw_payments.withColumn("amount", to_money("amount"))
+    content = [name for name in SERVER_LOGS.columns if name != SERVER_LOGS.key]
+    by_load = Window.partitionBy("tx_id").orderBy("load_id")
+    compared = (
+        deliveries.select("tx_id", "load_id", *content)
+        .distinct()
+        .withColumn("settled", F.when(is_completed(), F.col("amount")).otherwise(0))
+        .withColumn("was", F.lag(F.struct("load_id", "settled", *content)).over(by_load))
+    )
+    changed = [F.when(~F.col(name).eqNullSafe(F.col("was")[name]), name) for name in content]
+    return (
+        compared.where(F.col("was").isNotNull())
+        .select(
+            "tx_id",
+            "load_id",
+            F.col("was.load_id").alias("previous_load_id"),
+            F.concat_ws(",", *changed).alias("changed_columns"),
+            F.col("was.status").alias("previous_status"),
+            "status",
+            (F.col("settled") - F.col("was.settled")).alias("settled_change"),
+        )
+        .where(F.col("changed_columns") != "")
+    )
+
+
 def _fill_missing_days(daily: DataFrame) -> DataFrame:
     """Let each day bring the empty days that follow it. The window holds one row per day."""
     next_day = F.lead("report_date").over(Window.orderBy("report_date"))

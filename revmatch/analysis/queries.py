@@ -11,6 +11,7 @@ from revmatch.analysis import (
     lost_links,
     overview,
     rankings,
+    retries,
     settlement,
     sketches,
     users,
@@ -109,6 +110,18 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(bridge)
 
 
+def failed_payment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failed payment with an intent, whether the sale was made after all or was lost."""
+    models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
+    return decimals_as_doubles(retries.failed_payment_causes(models.fct_reconciliation))
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payments for a purchase that was already paid, to be refunded."""
+    models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
+    return decimals_as_doubles(retries.double_charges(models.fct_reconciliation))
+
+
 def calendar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series of settled revenue without gaps, with its trailing week and weekly change."""
     models = Models.from_folder(spark, data_dir)
@@ -121,6 +134,12 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(history.revenue_restatements(raw_payments))
 
 
+def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that a later load made to a payment, and its effect on settled revenue."""
+    raw_payments = read_table(spark, data_dir, "server_logs")
+    return decimals_as_doubles(history.ledger_corrections(raw_payments))
+
+
 def attribution_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger cut into runs of linked and unlinked payments, in id order."""
     models = Models.from_folder(spark, data_dir)

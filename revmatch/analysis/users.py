@@ -23,6 +23,8 @@ from revmatch.sources.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
+# No session can end inside a slot that is at most as wide as the gap.
+_SLOT = 10 * MINUTE
 _EVENT_COUNTS = ("events", "page_views", "cart_adds", "intents")
 
 
@@ -34,7 +36,7 @@ def session_funnel(
     `intents_without_view` counts intents before the session's first page view, a sign of lost
     beacons or scripted checkouts. `settled_revenue` is what was paid for the session's intents.
     """
-    slots = with_session_start(_slot_totals(events, payments, gap), "user_id", gap)
+    slots = with_session_start(_slot_totals(events, payments, min(_SLOT, gap)), "user_id", gap)
     earlier_slots = (
         Window.partitionBy("user_id", "session_start")
         .orderBy("first_at")
@@ -71,8 +73,8 @@ def identity_clusters(intents: DataFrame, payments: DataFrame) -> DataFrame:
     return labelled.select("user_id", "cluster_id", "cluster_size", "cluster_revenue")
 
 
-def _slot_totals(events: DataFrame, payments: DataFrame, gap: timedelta) -> DataFrame:
-    """Totals per user and clock slot of width `gap`. No session can end inside such a slot.
+def _slot_totals(events: DataFrame, payments: DataFrame, width: timedelta) -> DataFrame:
+    """Totals per user and clock slot.
 
     `unprompted` counts the intents before the slot's first page view. Only for that are intents
     kept apart by their time; all other events of a slot are reduced to one row before the shuffle.
@@ -82,7 +84,7 @@ def _slot_totals(events: DataFrame, payments: DataFrame, gap: timedelta) -> Data
         .groupBy(F.col("ext_id").alias("event_id"))
         .agg(F.sum(to_money("amount")).alias("settled"))
     )
-    at, slot = F.col("event_timestamp"), slot_of("event_timestamp", gap)
+    at, slot = F.col("event_timestamp"), slot_of("event_timestamp", width)
     parts = (
         events.join(settled, "event_id", "left")
         .groupBy("user_id", slot.alias("slot"), F.when(is_intent(), at).alias("intended_at"))

@@ -159,7 +159,7 @@ class RuleAuditor:
             f"{_describe(summary, INTENT_BUT_FAILED, 'client_declared_revenue')}.",
             "They also miss money that settled without a link to a checkout: "
             f"{_describe(summary, UNATTRIBUTED_SERVER_TX, 'server_revenue')}.",
-            f"Net, the missed money exceeds the overcount by {_usd(estimates['undercount'])}. "
+            f"The missed money minus the overcount comes to {_usd(estimates['undercount'])}. "
             "Report revenue from the ledger, and use the events for attribution only.",
         ]
         paragraphs += [

@@ -1,6 +1,7 @@
 """Reconcile a client event feed with a payment ledger."""
 
 import pkgutil
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -19,12 +20,15 @@ from revmatch.quality.scorecard import all_passed, quality_scorecard
 from revmatch.session import create_session
 from revmatch.sources.exports import stream_exports
 from revmatch.sources.feeds import FEEDS
-from revmatch.sources.lookups import LOOKUP_KEYS, load_lookups
+from revmatch.sources.lookups import LOOKUP_KEYS, LookupKeyError, load_lookups
+from revmatch.sources.records import RejectedRecordsError
 from revmatch.sources.store import TableStore
+from revmatch.sources.tables import MissingTableError
 from revmatch.streaming.ingest import INGEST
 from revmatch.streaming.runner import start
 
 _ROWS_SHOWN = 50
+_INPUT_ERRORS = (FileNotFoundError, LookupKeyError, MissingTableError, RejectedRecordsError)
 
 _ARGUMENTS = {
     "source": {"help": "folder of input files"},
@@ -44,9 +48,13 @@ _ARGUMENTS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if checks or a statement failed."""
+    """Run one command. The exit status is 1 if checks or a statement failed, 2 for bad input."""
     options = _parser().parse_args(arguments)
-    succeeded = options.run(spark or create_session(options.master), options)
+    try:
+        succeeded = options.run(spark or create_session(options.master), options)
+    except _INPUT_ERRORS as error:
+        print("revmatch:", *error.args, file=sys.stderr)
+        return 2
     return 1 if succeeded is False else 0
 
 

@@ -16,10 +16,12 @@ from revmatch.models.graph import Models
 from revmatch.plans import audits, incremental, ingest, marts, report, warehouse
 from revmatch.quality.scorecard import quality_scorecard
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS, Feed
+from revmatch.sources.scratch import scratch_scope
 from revmatch.sources.store import TableStore, open_store
 from revmatch.sources.tables import TableFolder, small_table
 
 
+@scratch_scope()
 def enforce_contract(
     spark: SparkSession, data_dir: str, destination: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def upsert_server_logs(
     return _upsert(data_dir, open_store(spark, destination), SERVER_LOGS)
 
 
+@scratch_scope()
 def build_marts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Register the staging views and publish all six marts; return each one's control total."""
     models = Models.from_folder(spark, data_dir)
@@ -58,6 +61,7 @@ def build_marts(spark: SparkSession, data_dir: str, destination: str | None = No
     return decimals_as_doubles(marts.control_totals(published))
 
 
+@scratch_scope()
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -72,6 +76,7 @@ def incremental_mart_refresh(
     return decimals_as_doubles(incremental.advance_to(raw, store, newest))
 
 
+@scratch_scope()
 def reconciliation_report(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -81,6 +86,7 @@ def reconciliation_report(
     return decimals_as_doubles(report.publish_report(models, quality_scorecard(models), store))
 
 
+@scratch_scope()
 def end_to_end_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +111,7 @@ def audit_briefing(
     return decimals_as_doubles(briefing.as_table())
 
 
+@scratch_scope()
 def audit_loop(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay every recorded audit run against the data; return what became of each finding."""
     models = Models.from_folder(spark, data_dir)
@@ -113,6 +120,7 @@ def audit_loop(spark: SparkSession, data_dir: str, destination: str | None = Non
     return verified.select("run_id", "finding_no", "title", *outcome)
 
 
+@scratch_scope()
 def executive_memo(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +134,7 @@ def executive_memo(
     return small_table(spark, paragraphs, "paragraph_no int, paragraph string")
 
 
+@scratch_scope()
 def live_model_audit(
     spark: SparkSession,
     data_dir: str,
@@ -138,6 +147,7 @@ def live_model_audit(
     return audit.findings.withColumn("memo", F.lit(audit.memo))
 
 
+@scratch_scope()
 def _upsert(source: str, store: TableStore, feed: Feed) -> DataFrame:
     (load,) = ingest.ingest(source, store, [feed])
     return load.after.select(*feed.columns, "load_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -10,9 +10,10 @@ from revmatch.functions.classes import is_intent, is_linked, is_page_view
 from revmatch.functions.money import ratio, total
 from revmatch.functions.times import day_of
 from revmatch.models.staging import stage_events
-from revmatch.operators.joins import stack
+from revmatch.operators.joins import attach_one, stack
 from revmatch.quality.checks import precedes_its_intent
 from revmatch.sources.feeds import CLIENT_EVENTS
+from revmatch.sources.scratch import materialize
 
 # The three pairs of columns that hold a profiled column's range, and the type of each.
 _RANGE_TYPES = {"text": "string", "number": "double", "time": "timestamp_ntz"}
@@ -59,6 +60,47 @@ def load_stats(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
+def arrival_lateness(raw: DataFrame, key: str, time: str) -> DataFrame:
+    """How many days after their own day rows are first and last delivered.
+
+    `share_arrived` says how long to wait for a day's rows, and `share_final` how long until they
+    stop changing. A load is dated by the commonest day among its rows, ties to the latest.
+    """
+    deliveries = raw.select(key, "load_id", day_of(time).alias("day"))
+    load_days = (
+        deliveries.groupBy("load_id", "day")
+        .count()
+        .groupBy(F.col("load_id").alias("dated_load"))
+        .agg(F.max_by("day", F.struct("count", "day")).alias("load_day"))
+    )
+    per_key = deliveries.groupBy(key).agg(
+        F.array(F.min("load_id"), F.max("load_id")).alias("loads"),
+        F.array(F.min_by("day", "load_id"), F.max_by("day", "load_id")).alias("days"),
+    )
+    ends = per_key.select("days", F.posexplode("loads").alias("is_last", "load_id"))
+    days_late = F.greatest(F.datediff("load_day", F.get("days", "is_last")), F.lit(0))
+    # Once written, the dates of the loads have a known size, so no key is shuffled again.
+    counts = (
+        attach_one(ends, "load_id", materialize(load_days), "dated_load")
+        .groupBy(days_late.alias("days_late"))
+        .agg(
+            F.count_if(F.col("is_last") == 0).alias("first_deliveries"),
+            F.count_if(F.col("is_last") == 1).alias("last_deliveries"),
+        )
+    )
+
+    def share_so_far(count: str) -> Column:
+        """Both windows hold one row per number of days."""
+        so_far, overall = Window.orderBy("days_late"), Window.partitionBy()
+        return ratio(F.sum(count).over(so_far), F.sum(count).over(overall))
+
+    return counts.select(
+        "*",
+        share_so_far("first_deliveries").alias("share_arrived"),
+        share_so_far("last_deliveries").alias("share_final"),
+    )
+
+
 def duplicate_profile(raw_events: DataFrame) -> DataFrame:
     """Per event type, how often events are redelivered and whether their copies agree.
 
@@ -127,6 +169,25 @@ def link_integrity(reconciliation: DataFrame) -> DataFrame:
     )
 
 
+def fast_clocks(reconciliation: DataFrame) -> DataFrame:
+    """The browsing users behind the causality violations; needs `intent_user_id`.
+
+    A payment cannot precede its intent, so the user's clock was at least `minutes_ahead`. An
+    `early_share` near 1 over many pairs points to a clock that is set wrong, not to a wrong link.
+    """
+    per_user = (
+        reconciliation.where(F.col("event_id").isNotNull())
+        .groupBy(F.col("intent_user_id").alias("user_id"))
+        .agg(
+            F.count("*").alias("matched_pairs"),
+            F.count_if(precedes_its_intent()).alias("early_pairs"),
+            (-F.min("lag_minutes")).alias("minutes_ahead"),
+        )
+    )
+    suspects = per_user.where(F.col("early_pairs") > 0)
+    return suspects.withColumn("early_share", ratio("early_pairs", "matched_pairs"))
+
+
 def link_coverage(events: DataFrame, payments: DataFrame) -> DataFrame:
     """Per event type, how many events some payment names and how many none does."""
     mentions = payments.where(is_linked()).groupBy(F.col("ext_id").alias("event_id")).count()

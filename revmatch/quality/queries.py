@@ -84,6 +84,15 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named("feed", stats)
 
 
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how many days it takes until a day's rows have arrived and stopped changing."""
+    raw = TableFolder(spark, data_dir)
+    delays = {
+        feed.name: profiling.arrival_lateness(raw[feed.name], feed.key, feed.time) for feed in FEEDS
+    }
+    return stack_named("feed", delays)
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, how far redelivery inflates counts and whether the copies agree."""
     return profiling.duplicate_profile(read_table(spark, data_dir, "client_events"))
@@ -101,6 +110,13 @@ def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.link_integrity(matched)
 
 
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose intents are timed after their payments, and how far ahead their clock is."""
+    models = Models.from_folder(spark, data_dir)
+    matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
+    return profiling.fast_clocks(matched)
+
+
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the events that the ledger names and those that it does not."""
     models = Models.from_folder(spark, data_dir)

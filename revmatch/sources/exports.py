@@ -8,7 +8,7 @@ A source folder may hold a feed in any of these forms, shown for the client feed
     client_events.jsonl                      JSON Lines, as one file or a folder of files
 
 An array cannot be split, so each is parsed by one task. Deliver large volumes as many files or as
-JSON Lines.
+JSON Lines. Spark does not list files of zero bytes, so those are neither counted nor quarantined.
 """
 
 from functools import partial

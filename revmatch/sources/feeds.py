@@ -30,11 +30,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed: the name of its raw table, of its table of export files, its key and its fields."""
+    """A feed: its raw table, its table of export files, its key and time columns, its fields."""
 
     name: str
     files_table: str
     key: str
+    time: str
     fields: tuple[Field, ...]
 
     @property
@@ -57,6 +58,7 @@ CLIENT_EVENTS = Feed(
     name="client_events",
     files_table="client_event_files",
     key="event_id",
+    time="event_timestamp",
     fields=(
         Field("event_id", "event_id", required=True),
         Field("event_timestamp", "timestamp", Kind.TIME, required=True),
@@ -73,6 +75,7 @@ SERVER_LOGS = Feed(
     name="server_logs",
     files_table="server_log_files",
     key="tx_id",
+    time="tx_timestamp",
     fields=(
         Field("tx_id", "tx_id", required=True),
         Field("tx_timestamp", "timestamp", Kind.TIME, required=True),

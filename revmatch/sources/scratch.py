@@ -16,19 +16,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
     """A new folder that every executor can reach.
 
-    It is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    It is removed when the application ends or, if `scoped`, when an enclosing `scratch_scope` does.
     """
     folder = TemporaryFolder(spark, _shared_root(spark), f"revmatch-{purpose}")
-    _made_in_scope.get([]).append(folder)
+    if scoped:
+        _made_in_scope.get([]).append(folder)
     return str(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in the block, so that a continuous job piles up none."""
+    """Remove the scratch folders that a block, or a decorated function, has made when it ends.
+
+    Use it around work whose results are all in a store by then.
+    """
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:

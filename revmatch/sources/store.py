@@ -28,7 +28,7 @@ from revmatch.operators.dedup import dedup_latest
 from revmatch.operators.joins import having_key
 from revmatch.sources.files import SharedPath
 from revmatch.sources.scratch import scratch_folder
-from revmatch.sources.tables import small_table
+from revmatch.sources.tables import MissingTableError, small_table
 
 # Optional boolean column of an upsert: true removes the key from the table.
 REMOVED = "_removed"
@@ -110,7 +110,7 @@ class Snapshot:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise KeyError(f"{self.root} has no table {name}")
+            raise MissingTableError(f"{self.root} has no table {name}")
         return self._tables[name]
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
@@ -236,7 +236,7 @@ class TableStore:
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store at `root`, or a new one that lasts only as long as the application."""
-    return TableStore(spark, root or scratch_folder(spark, "store"))
+    return TableStore(spark, root or scratch_folder(spark, "store", scoped=False))
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -35,6 +35,10 @@ SCHEMAS = {
 }
 
 
+class MissingTableError(KeyError):
+    """A folder or a store lacks a table that a job needs."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -53,7 +57,7 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"{self._data_dir} has no table {name}")
+            raise MissingTableError(f"{self._data_dir} has no table {name}")
         return read_table(self._spark, self._data_dir, name)
 
     def __iter__(self) -> Iterator[str]:

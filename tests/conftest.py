@@ -1,3 +1,5 @@
+"""The Spark session and the three data folders that the tests share."""
+
 import os
 from pathlib import Path
 

@@ -6,7 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from revmatch.analysis import channels, gaps, history, lost_links, rankings, settlement, users
+from revmatch.analysis import (
+    channels,
+    gaps,
+    history,
+    lost_links,
+    rankings,
+    retries,
+    settlement,
+    users,
+)
 from revmatch.analysis.queries import channel_removal_effect
 from tests.support import at, cart, duckdb_over, intent, models_of, payment, rows_of, view
 
@@ -95,6 +104,24 @@ def test_the_bridge_explains_each_kind_of_difference(spark):
     ]
 
 
+def test_retries_and_double_charges(spark):
+    attempts = {"a1": ["failed", "completed", "failed", "completed"], "a2": ["failed", "failed"]}
+    payments = [
+        payment(f"{link}_{n}", 10, link, status, time=f"10:0{n}")
+        for link, statuses in attempts.items()
+        for n, status in enumerate(statuses)
+    ]
+    models = models_of(spark, [intent("a1", 10), intent("a2", 10)], payments)
+    assert rows_of(retries.failed_payment_causes(models.fct_reconciliation), "tx_id", "cause") == [
+        ("a1_0", "paid_on_retry"),
+        ("a1_2", "already_paid"),
+        ("a2_0", "retried"),
+        ("a2_1", "abandoned"),
+    ]
+    refunds = retries.double_charges(models.fct_reconciliation)
+    assert rows_of(refunds, "tx_id", "first_tx_id", "minutes_later") == [("a1_3", "a1_1", 2)]
+
+
 def test_a_corrected_time_restates_both_days(spark):
     moved = payment("tx_1", 10, time="2024-03-02 10:00", load=3)
     models = models_of(spark, [], [payment("tx_1", 10), payment("tx_1", 10, load=2), moved])

@@ -1,3 +1,5 @@
+"""The commands, from JSON files on disk to what they print."""
+
 import json
 
 import pytest
@@ -52,6 +54,11 @@ def test_failed_checks_set_the_exit_status(run, tmp_path, store):
     assert run("check", store.root)[0] == 1
 
 
+def test_missing_input_is_reported_without_a_traceback(spark, store, capsys):
+    assert main(["build", store.root], spark) == 2
+    assert capsys.readouterr().err == f"revmatch: {store.root} has no table client_events\n"
+
+
 def test_watching_picks_up_only_new_files(run, tmp_path, store):
     for load, amount in ((1, 10), (2, 11)):
         write_exports(tmp_path / "in", f"{{feed}}/load_id={load}/1.json", amount)

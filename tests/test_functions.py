@@ -1,3 +1,5 @@
+"""Column expressions. The malformed times and JSON are made up for these tests."""
+
 import json
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal

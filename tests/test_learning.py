@@ -1,3 +1,5 @@
+"""The learnt models: their quality on held-out data, and their repeatability."""
+
 from datetime import date
 
 import numpy as np

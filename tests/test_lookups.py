@@ -1,3 +1,5 @@
+"""Lookups in CSV. The awkward texts and faulty files are made up for these tests."""
+
 import pytest
 
 from revmatch.sources import lookups

@@ -1,3 +1,5 @@
+"""The general operators against plain Python."""
+
 import itertools
 import random
 from collections import Counter

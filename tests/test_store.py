@@ -1,3 +1,5 @@
+"""The table store and the scratch folder."""
+
 from datetime import date
 from pathlib import Path
 from unittest import mock

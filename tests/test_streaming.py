@@ -1,3 +1,5 @@
+"""Streaming jobs: what they show between batches, and that restarts change nothing."""
+
 from datetime import date
 
 import pytest

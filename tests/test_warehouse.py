@@ -106,6 +106,7 @@ def test_the_report_holds_the_ordered_summary_and_all_checks(spark, awkward_data
 
 
 def test_the_report_page_escapes_what_the_feeds_send(spark, store):
+    # The hostile status is made up for this test.
     models = models_of(spark, payments=[payment("tx_1", 12.5, status="<script>")])
     report.publish_report(models, quality_scorecard(models), store)
     page = Path(report.publish_report_page(store)).read_text()
