@@ -49,18 +49,17 @@ def run_overview(models: Models, anomalies: DataFrame) -> DataFrame:
         counts = {feed.name: models[prefix + feed.name].agg(row_count) for feed in FEEDS}
         return stack_named("label", counts)
 
-    def section(table: DataFrame, label, row_count, amount) -> DataFrame:
-        return table.select(label, row_count, amount).toDF("label", "row_count", "amount")
-
     summary = models.fct_revenue_summary
-    classes, peak = class_totals(summary), peak_daily_total(summary)
+    classes = class_totals(summary).select("reconciliation_status", "tx_count", "server_revenue")
+    peak = peak_daily_total(summary).select(F.lit(DAY_TOTAL), "peak_daily_total")
+    largest = anomalies.select("tx_id", F.lit(1), "server_amount")
     sections = {
         "source": rows_per_feed(""),
         "loaded": rows_per_feed("stg_"),
         "event_type": event_type_counts(models.stg_client_events).toDF("label", "row_count"),
         "tx_status": tx_status_counts(models.stg_server_logs).toDF("label", "row_count"),
-        "class": section(classes, "reconciliation_status", "tx_count", "server_revenue"),
-        "peak_day": section(peak, F.lit(DAY_TOTAL), F.lit(None), "peak_daily_total"),
-        "anomaly": section(anomalies, "tx_id", F.lit(1), "server_amount"),
+        "class": classes.toDF("label", "row_count", "amount"),
+        "peak_day": peak.toDF("label", "amount"),
+        "anomaly": largest.toDF("label", "row_count", "amount"),
     }
     return stack_named("section", sections)

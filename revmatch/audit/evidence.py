@@ -87,7 +87,7 @@ class ReadOnlySql:
         return Evidence(OK, ",".join(result.columns), len(rows), f"[{','.join(rows)}]")
 
     def _disable_java_calls(self) -> None:
-        def refuse(*_arguments):
+        def refuse(*_arguments: object) -> str:
             raise PermissionError("Calling Java methods is not allowed")
 
         for name in _JAVA_CALLS:

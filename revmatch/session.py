@@ -7,13 +7,16 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. Skew handling does: adaptive execution splits hot join keys.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One build or micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # JSON allows repeated keys. Without this, an object with some, sent in place of an amount,
+    # is not seen as a bad amount and can cost its record the fields that follow.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

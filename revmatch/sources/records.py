@@ -51,14 +51,10 @@ def split_files(files: DataFrame) -> DataFrame:
     A file that is not one strict JSON array gives a single row numbered 0, with the whole body.
     """
     parsed = files.withColumn("elements", json_text.array_elements(F.col("body")))
-    return parsed.select(
-        "file_id",
-        "load_id",
-        F.col("elements").isNotNull().cast("int").alias("first_no"),
-        F.posexplode(F.coalesce("elements", F.array("body"))).alias("index", "raw_text"),
-    ).select(
-        "file_id", (F.col("first_no") + F.col("index")).alias("record_no"), "load_id", "raw_text"
-    )
+    unreadable_body = F.when(F.isnull("elements"), F.coalesce("body", F.lit("")))
+    texts = F.concat(F.array(unreadable_body), F.coalesce("elements", F.array()))
+    rows = parsed.select("file_id", "load_id", F.posexplode(texts).alias("record_no", "raw_text"))
+    return rows.where((F.col("record_no") > 0) | F.col("raw_text").isNotNull())
 
 
 def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
