@@ -10,7 +10,7 @@ from revmatch.functions.classes import is_intent, is_linked, is_page_view
 from revmatch.functions.money import ratio, total
 from revmatch.functions.times import day_of
 from revmatch.models.staging import stage_events
-from revmatch.operators.joins import attach_one, stack
+from revmatch.operators.joins import attach_one, stack, stack_named
 from revmatch.quality.checks import precedes_its_intent
 from revmatch.sources.feeds import CLIENT_EVENTS
 from revmatch.sources.scratch import materialize
@@ -20,28 +20,12 @@ _RANGE_TYPES = {"text": "string", "number": "double", "time": "timestamp_ntz"}
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows, nulls, exact distinct values and range of each column, from one scan."""
-    each_alone = table.groupingSets([[name] for name in columns], *columns)
-    values = each_alone.agg(F.count("*").alias("_rows"))
-    row_count = F.call_function("div", total("_rows"), F.lit(len(columns)))
-
-    def profile(name: str) -> Column:
-        own_kind = _range_kind(table.schema[name].dataType)
-        bounds = [
-            (bound(name) if kind == own_kind else F.lit(None)).cast(as_type).alias(f"{end}_{kind}")
-            for kind, as_type in _RANGE_TYPES.items()
-            for end, bound in (("min", F.min), ("max", F.max))
-        ]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            row_count.alias("row_count"),
-            (row_count - total("_rows", F.col(name).isNotNull())).alias("null_count"),
-            F.count(name).alias("distinct_count"),
-            *bounds,
-        )
+    """Rows, nulls, exact distinct values and range of each column of a stored table.
 
-    profiles = values.agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    Each column is scanned and counted on its own. In Parquet that reads no more than one scan of
+    them all, and it shuffles single values instead of wide rows.
+    """
+    return stack_named("column_name", {name: _profile_column(table, name) for name in columns})
 
 
 def load_stats(raw: DataFrame, key: str) -> DataFrame:
@@ -203,6 +187,22 @@ def link_coverage(events: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _profile_column(table: DataFrame, name: str) -> DataFrame:
+    own_kind = _range_kind(table.schema[name].dataType)
+    bounds = [
+        (bound("value") if kind == own_kind else F.lit(None)).cast(as_type).alias(f"{end}_{kind}")
+        for kind, as_type in _RANGE_TYPES.items()
+        for end, bound in (("min", F.min), ("max", F.max))
+    ]
+    values = table.groupBy(F.col(name).alias("value")).count()
+    return values.agg(
+        total("count").alias("row_count"),
+        total("count", F.isnull("value")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        *bounds,
+    )
+
+
 def _range_kind(data_type: DataType) -> str:
     if isinstance(data_type, NumericType):
         return "number"
