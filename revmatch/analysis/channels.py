@@ -63,6 +63,7 @@ def channel_revenue(
         F.col("server_amount").alias("revenue"),
         F.when(~is_linked(), F.col("server_amount")).alias("ghost_revenue"),
     )
+    # At equal times the view of least id comes last among the views, and payments after all views.
     totals = totals_by_previous(
         stack([views, payments]),
         keys=["user_id"],
@@ -99,6 +100,7 @@ def channel_transitions(
     )
     user_day = ["user_id", "report_date"]
     paid_days = classified_payments.where(is_completed()).select(*user_day).distinct()
+    # A payment at any time of the day is the last step of that day's path.
     day_end = F.date_add("report_date", 1).cast("timestamp_ntz")
     steps = stack([views, paid_days.withColumn("event_timestamp", day_end)])
     moves = totals_by_previous(

@@ -14,8 +14,8 @@ from revmatch.audit.findings import CATEGORIES
 from revmatch.functions.money import ONE_CENT
 from revmatch.vocabulary import CONFIRMED_REVENUE, INTENT_BUT_FAILED, UNATTRIBUTED_SERVER_TX
 
-type ChatModel = Callable[[list[dict[str, str]]], str]
-"""Takes the conversation so far, as messages with `role` and `content`, and returns the reply."""
+# Takes the conversation so far, as messages with `role` and `content`, and returns the reply.
+ChatModel = Callable[[list[dict[str, str]]], str]
 
 
 class Auditor(Protocol):

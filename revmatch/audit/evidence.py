@@ -127,7 +127,7 @@ def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
 
     folder = scratch_folder(spark, "evidence")
     texts = (row.verification_sql for row in statements.toLocalIterator())
-    for page in itertools.batched(texts, _STATEMENTS_PER_PAGE):
+    while page := list(itertools.islice(texts, _STATEMENTS_PER_PAGE)):
         models = models.computed(*_named_repeatedly(page))
         tables = {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS}
         sql = ReadOnlySql(spark, tables)

@@ -93,6 +93,7 @@ def lookup_transactions(findings: DataFrame, classified_payments: DataFrame) ->
 def _per_user_day(reconciliation: DataFrame, intents: DataFrame) -> DataFrame:
     """The additive parts of all categories at the finest scope that a finding can have."""
     intent_days = intents.select("user_id", day_of("event_timestamp").alias("report_date"))
+    showed_intent = F.bool_or(F.col("tx_id").isNull())
     user_days = (
         stack([reconciliation, intent_days])
         .groupBy("user_id", "report_date")
@@ -101,7 +102,7 @@ def _per_user_day(reconciliation: DataFrame, intents: DataFrame) -> DataFrame:
             total("intent_value", is_failed_intent()).alias("overcount"),
             F.count_if(is_unattributed()).alias("unattributed"),
             total("server_amount", is_unattributed()).alias("gap"),
-            (F.bool_or(is_completed()) & F.bool_and(F.col("tx_id").isNotNull())).alias("drifted"),
+            (F.bool_or(is_completed()) & ~showed_intent).alias("drifted"),
             total("server_amount", is_completed()).alias("settled"),
             F.count_if(precedes_its_intent()).alias("early"),
         )

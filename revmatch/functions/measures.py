@@ -35,10 +35,10 @@ def sums(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def commonest(value: str, count: str) -> Column:
+def commonest(value: str, count: str, where: Column | bool = True) -> Column:
     """The non-null value of greatest count, ties to the least, over rows that hold one value each.
 
     Unlike `mode`, this keeps no table of values per group, so a group may have any number of them.
     """
     ranked = F.struct(F.negative(count).alias("rank"), value)
-    return F.min(F.when(F.col(value).isNotNull(), ranked))[value]
+    return F.min(F.when(F.col(value).isNotNull() & where, ranked))[value]

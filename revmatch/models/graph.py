@@ -1,8 +1,9 @@
 """How the models depend on the input tables and on each other."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,24 +40,24 @@ class Models:
         vars(self).update(built)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
         """The models over the Parquet tables in `data_dir`."""
         return cls(TableFolder(spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name) if name in VIEWS + MARTS else self._tables[name]
 
-    def using(self, **built: DataFrame) -> Self:
+    def using(self, **built: DataFrame) -> Models:
         """The same models, with some more of them already built."""
-        return type(self)(self._tables, **(self._built | built))
+        return Models(self._tables, **(self._built | built))
 
-    def computed(self, *names: str) -> Self:
+    def computed(self, *names: str) -> Models:
         """Compute the named models now, side by side, for a job that reads them several times."""
         missing = [name for name in names if name not in self._built]
         tables = materialize_all([getattr(self, name) for name in missing])
         return self.using(**dict(zip(missing, tables)))
 
-    def staged_once(self) -> Self:
+    def staged_once(self) -> Models:
         """Compute staging for a job that goes on to several marts.
 
         Urls are left out: they are the feed's widest column, and no mart reads them.

@@ -1,20 +1,22 @@
-"""Each user's funnel per day, across both feeds."""
+"""Each user's funnel per day, across both feeds.
+
+A user-day needs two commonest values and two distinct counts. Computing those directly would gather
+a shared account's whole day in one task's memory. So each row is first turned into facts, such as
+"came from this source" or "carted this product", and the facts are tallied. Every column of the
+journey is then a plain aggregate over a user-day's tallies.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmatch.functions.classes import is_completed, is_intent
-from revmatch.functions.measures import (
-    PAYMENT_COUNTS,
-    commonest,
-    funnel_counts,
-    payment_counts,
-    sums,
-)
+from revmatch.functions.classes import is_cart_add, is_intent, is_page_view
+from revmatch.functions.measures import commonest
 from revmatch.functions.money import to_money, total
 from revmatch.models.staging import user_activity
+from revmatch.vocabulary import COMPLETED, FAILED
 
-_FACETS = ("traffic_source", "channel_type", "product_id")
+# The kinds of fact. Their values are a source, a channel, a product twice, and a payment status.
+_SOURCE, _CHANNEL, _CARTED, _INTENDED, _PAYMENT = range(5)
 
 
 def user_journey(events_with_channel: DataFrame, payments: DataFrame) -> DataFrame:
@@ -23,21 +25,24 @@ def user_journey(events_with_channel: DataFrame, payments: DataFrame) -> DataFra
     `server_revenue` is completed payments only. The four `had_` flags are independent and ignore
     order. Each feed is dated by its own clock, so a purchase across midnight spans two rows.
     """
-    facets = _facet_totals(user_activity(events_with_channel, payments))
-
-    def products_with(count: str) -> Column:
-        return F.count(F.when(F.col(count) > 0, F.col("product_id")))
-
-    journey = facets.groupBy("user_id", "activity_date").agg(
-        *sums(["page_views", "add_to_cart_count"]),
-        products_with("add_to_cart_count").alias("unique_products_carted"),
-        *sums(["purchase_intent_count"]),
-        products_with("purchase_intent_count").alias("unique_products_intented"),
-        *sums(["total_intent_value"]),
-        commonest("traffic_source", "rows").alias("primary_traffic_source"),
-        commonest("channel_type", "rows").alias("primary_channel_type"),
+    tallies = _tally_facts(user_activity(events_with_channel, payments))
+    kind, value = F.col("kind"), F.col("value")
+    completed = (kind == _PAYMENT) & (value == COMPLETED)
+    failed = (kind == _PAYMENT) & (value == FAILED)
+    journey = tallies.groupBy("user_id", "activity_date").agg(
+        total("page_views", kind == _SOURCE).alias("page_views"),
+        total("rows", kind == _CARTED).alias("add_to_cart_count"),
+        F.count(F.when(kind == _CARTED, value)).alias("unique_products_carted"),
+        total("rows", kind == _INTENDED).alias("purchase_intent_count"),
+        F.count(F.when(kind == _INTENDED, value)).alias("unique_products_intented"),
+        total("money", kind == _INTENDED).alias("total_intent_value"),
+        commonest("value", "rows", kind == _SOURCE).alias("primary_traffic_source"),
+        commonest("value", "rows", kind == _CHANNEL).alias("primary_channel_type"),
         F.coalesce(F.bool_or("is_paid"), F.lit(False)).alias("any_paid_session"),
-        *sums([*PAYMENT_COUNTS, "server_revenue"]),
+        total("rows", kind == _PAYMENT).alias("total_txns"),
+        total("rows", completed).alias("completed_txns"),
+        total("rows", failed).alias("failed_txns"),
+        total("money", completed).alias("server_revenue"),
     )
     return journey.withColumns(
         {
@@ -49,31 +54,33 @@ def user_journey(events_with_channel: DataFrame, payments: DataFrame) -> DataFra
     )
 
 
-def _facet_totals(activity: DataFrame) -> DataFrame:
-    """Total each user-day separately per source, per channel and per product.
+def _tally_facts(activity: DataFrame) -> DataFrame:
+    """One row per user, day, kind of fact and value."""
+    action = (
+        F.when(is_cart_add(), _CARTED)
+        .when(is_intent(), _INTENDED)
+        .when(F.col("tx_id").isNotNull(), _PAYMENT)
+    )
+    # A row without an action is a source fact even if its source is null, so that it still counts.
+    source = F.when(action.isNull() | F.col("traffic_source").isNotNull(), _SOURCE)
+    channel = F.when(F.col("channel_type").isNotNull(), _CHANNEL)
 
-    Commonest values and distinct products then need only plain aggregates, so a shared account's
-    day is never gathered as a set. A row is counted under each facet that it has, but brings its
-    measures to one only: its product if it has one, else its source.
-    """
-    home = F.when(F.col("product_id").isNotNull(), "product_id").otherwise("traffic_source")
-    faceted = activity.select("*", F.explode(F.lit(list(_FACETS))).alias("facet"))
-    at_home = F.col("facet") == home
-    measured = ("event_name", "tx_id", "status")
-    faceted = faceted.withColumns(
-        {"at_home": at_home}
-        | {name: F.when(F.col("facet") == name, F.col(name)) for name in _FACETS}
-        | {name: F.when(at_home, F.col(name)) for name in measured}
+    kind = F.col("kind")
+    value = (
+        F.when(kind == _SOURCE, F.col("traffic_source"))
+        .when(kind == _CHANNEL, F.col("channel_type"))
+        .when(kind == _PAYMENT, F.col("status"))
+        .otherwise(F.col("product_id"))
     )
+    money = F.when(kind == _INTENDED, to_money("intent_value")).otherwise(F.col("amount"))
     return (
-        faceted.where(F.col("at_home") | F.coalesce(*_FACETS).isNotNull())
-        .groupBy("user_id", "activity_date", *_FACETS)
+        activity.withColumn("kind", F.explode(F.array(action, source, channel)))
+        .where(kind.isNotNull())
+        .groupBy("user_id", "activity_date", "kind", value.alias("value"))
         .agg(
             F.count("*").alias("rows"),
+            F.count_if(is_page_view()).alias("page_views"),
+            F.sum(money).alias("money"),
             F.bool_or("is_paid").alias("is_paid"),
-            *funnel_counts(),
-            *payment_counts(),
-            total(to_money("intent_value"), is_intent()).alias("total_intent_value"),
-            total("amount", is_completed()).alias("server_revenue"),
         )
     )

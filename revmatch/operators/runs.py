@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-type Measures = Mapping[str, Callable[[str], Column]]
+Measures = Mapping[str, Callable[[str], Column]]
 
 
 def unbroken_runs(rows: DataFrame, position: str, flag: str, measures: Measures) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,7 +37,7 @@ def create_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions concurrently, so that none waits on another's last few tasks.
 
     The jobs keep the caller's job group and tags, so cancelling the caller cancels them too.

@@ -37,7 +37,8 @@ class Arrivals:
         return transaction.read(table)
 
 
-type Batch = Mapping[str, Arrivals]
+# One micro-batch, by feed name.
+Batch = Mapping[str, Arrivals]
 
 
 @dataclass(frozen=True)

@@ -111,11 +111,9 @@ def test_files_may_arrive_in_any_order(spark, awkward_data, store, tmp_path):
     rejects = store.read(QUARANTINE).select("feed", "file_id", "record_no", "reasons")
     assert_equals_sql(rejects, awkward_data, plain_sql.statement("enforce_contract"))
     for feed in FEEDS:
-        winners = f"""
-            FROM ({plain_sql.statement(f"read_{feed.name}")})
-            SEMI JOIN ({plain_sql.statement("winning_records")} WHERE feed = '{feed.name}')
-            USING (file_id, record_no)
-        """
+        records = plain_sql.statement(f"read_{feed.name}")
+        places = plain_sql.statement("winning_records") + f" WHERE feed = '{feed.name}'"
+        winners = f"FROM ({records}) SEMI JOIN ({places}) USING (file_id, record_no)"
         merged = store.read(feed.name).select("file_id", "record_no", "load_id", *feed.columns)
         assert_equals_sql(merged, awkward_data, winners)
 
