@@ -35,7 +35,6 @@ _ARGUMENTS = {
     "store": {"help": "folder of the stored tables"},
     "statement": {"help": "one SELECT in Spark SQL"},
     "data_dir": {"help": "folder of input tables in Parquet"},
-    "--source": {"help": "folder with the lookups and decision log, if the store lacks them"},
     "--strict": {"action": "store_true", "help": "stop at the first bad file or record"},
     "--load-id": {"type": int, "help": "load of the files that name none"},
     "--ignore-failed-checks": {"action": "store_true", "help": "brief and report regardless"},
@@ -74,12 +73,12 @@ def _parser() -> ArgumentParser:
     add(_ingest, "source", "store", "--strict", "--load-id")
     add(_watch, "source", "store", "--files-per-batch", "--every")
     add(_lookups, "source", "store")
-    add(_build, "store", "--source")
-    add(_check, "store", "--source")
-    add(_report, "store", "--source")
-    add(_memo, "store", "--source", "--model", "--tags")
-    add(_audit, "store", "--source", "--model", "--tags")
-    add(_sql, "store", "statement", "--source")
+    add(_build, "store")
+    add(_check, "store")
+    add(_report, "store")
+    add(_memo, "store", "--model", "--tags")
+    add(_audit, "store", "--model", "--tags")
+    add(_sql, "store", "statement")
     add(_query, "name", "data_dir", "--output")
     return parser
 
@@ -96,9 +95,10 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """merge export files into the raw tables"""
+    """merge export files into the raw tables, and store any lookups and decision log"""
     store = TableStore(spark, options.store)
     loads = ingest(options.source, store, strict=options.strict, load_id=options.load_id)
+    warehouse.load_side_tables(options.source, store)
     _show(load_report(loads))
 
 
@@ -118,13 +118,13 @@ def _lookups(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """rebuild the marts from the raw tables"""
-    _show(control_totals(warehouse.rebuild(TableStore(spark, options.store), options.source)))
+    _show(control_totals(warehouse.rebuild(TableStore(spark, options.store))))
 
 
 def _check(spark: SparkSession, options: Namespace) -> bool:
     """run and record the data checks"""
     store = TableStore(spark, options.store)
-    scorecard = warehouse.record_checks(warehouse.stored_models(store, options.source), store)
+    scorecard = warehouse.record_checks(warehouse.stored_models(store), store)
     _show(scorecard)
     return all_passed(scorecard)
 
@@ -132,7 +132,7 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """write the run report's datasets and its page"""
     store = TableStore(spark, options.store)
-    models = warehouse.stored_models(store, options.source)
+    models = warehouse.stored_models(store)
     _show(publish_report(models, quality_scorecard(models), store))
     print(publish_report_page(store))
 
@@ -140,14 +140,14 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 def _memo(spark: SparkSession, options: Namespace) -> None:
     """write a memo straight from the briefing"""
     store = TableStore(spark, options.store)
-    models = warehouse.stored_models(store, options.source)
+    models = warehouse.stored_models(store)
     print(audits.publish_memo(models, store, choose_auditor(options.model), options.tags))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """propose findings, test each with SQL and write a memo on those that hold"""
     store = TableStore(spark, options.store)
-    models = warehouse.stored_models(store, options.source)
+    models = warehouse.stored_models(store)
     audit = audits.run_live_audit(models, store, choose_auditor(options.model), options.tags)
     _show(audit.findings.select("id", "title", "outcome", "status", "final_impact_usd"))
     print(audit.memo)
@@ -155,7 +155,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> bool:
     """query the raw tables, lookups and models"""
-    models = warehouse.stored_models(TableStore(spark, options.store), options.source)
+    models = warehouse.stored_models(TableStore(spark, options.store))
     names = [*(feed.name for feed in FEEDS), *LOOKUP_KEYS, *VIEWS, *MARTS]
     sql = ReadOnlySql(spark, {name: models[name] for name in names})
     result = sql.run(options.statement, _ROWS_SHOWN)

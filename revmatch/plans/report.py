@@ -32,8 +32,10 @@ pre { font: inherit; white-space: pre-wrap }
 <h1>Revenue reconciliation</h1>"""
 
 
-def publish_report(models: Models, scorecard: DataFrame, store: TableStore) -> DataFrame:
-    """Store the report's five datasets, all named `report_*`, and return its overview."""
+def publish_report(
+    models: Models, scorecard: DataFrame, store: TableStore, last_load: DataFrame | None = None
+) -> DataFrame:
+    """Store the report's datasets, all named `report_*`, and return its overview."""
     # The summary has a few rows per day; a single file keeps them in order.
     summary = revenue_report(models.fct_revenue_summary).coalesce(1)
     with store.transaction() as transaction:
@@ -42,6 +44,8 @@ def publish_report(models: Models, scorecard: DataFrame, store: TableStore) -> D
             partial(_write_checks, transaction, scorecard),
             partial(transaction.replace, "report_revenue_summary", summary),
         ]
+        if last_load is not None:
+            writes.append(partial(transaction.replace, "report_last_load", last_load))
         run_together(store.spark, writes)
     return transaction.read("report_overview")
 
@@ -57,6 +61,8 @@ def publish_report_page(store: TableStore) -> str:
             "Largest anomalies": read("report_anomalies").orderBy(F.desc("server_amount"), "tx_id"),
             "Checks": read("report_checks").orderBy("status", "model", "column_name", "check_name"),
         }
+        if "report_last_load" in transaction:
+            sections["Load of the latest reported refresh"] = read("report_last_load")
         parts = [f"<h2>{title}</h2>\n{_html_table(table)}" for title, table in sections.items()]
         if MEMO_DOCUMENT in transaction:
             memo = escape(transaction.document(MEMO_DOCUMENT))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from revmatch.audit.terms import DECISION_TAGS
 from revmatch.models.graph import MARTS, Models
 from revmatch.plans.audits import publish_briefing
-from revmatch.plans.ingest import FeedLoad, ingest
+from revmatch.plans.ingest import FeedLoad, ingest, load_report
 from revmatch.plans.marts import publish_marts
 from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
@@ -17,12 +17,15 @@ from revmatch.session import run_together
 from revmatch.sources.decisions import read_decision_log
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.files import SharedPath
-from revmatch.sources.lookups import LOOKUP_KEYS, default_lookup
-from revmatch.sources.store import Snapshot, TableStore
+from revmatch.sources.lookups import LOOKUP_KEYS, default_lookup, load_lookups
+from revmatch.sources.store import TableStore
 from revmatch.sources.tables import SCHEMAS, TableFolder, small_table
 
 SCORECARD = "quality_scorecard"
 
+# The small tables that people maintain by hand.
+SIDE_TABLES = (*LOOKUP_KEYS, "decision_log")
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -35,29 +38,47 @@ class Refresh:
     reported: bool
 
 
-def stored_models(store: TableStore, source: str | None = None, with_marts: bool = True) -> Models:
+def load_side_tables(source: str, store: TableStore) -> None:
+    """Store the lookups and the decision log, as far as `source` holds them.
+
+    Each may be a Parquet table. The lookups may instead be two CSV files, and the decision log
+    `decision_log.md`.
+    """
+    spark, folder = store.spark, TableFolder(store.spark, source)
+    tables = {name: folder[name] for name in SIDE_TABLES if name in folder}
+    if SharedPath(spark, markdown := f"{source}/decision_log.md").exists():
+        tables["decision_log"] = read_decision_log(spark, markdown)
+    with store.transaction() as transaction:
+        run_together(spark, [partial(transaction.replace, name, tables[name]) for name in tables])
+    if any(SharedPath(spark, f"{source}/{name}.csv").exists() for name in LOOKUP_KEYS):
+        load_lookups(spark, source, store)
+
+
+def stored_models(store: TableStore, with_marts: bool = True) -> Models:
     """The models over a store's raw tables, with the stored marts unless those are to be rebuilt.
 
-    Lookups and the decision log come from the store, else from `source`, else from the defaults.
-    In `source` they are Parquet tables; the decision log may also be `decision_log.md`.
+    A store without side tables gets the default lookups and an empty decision log.
     """
-    snapshot = store.snapshot()
-    raw = {feed.name: snapshot.read(feed.name) for feed in FEEDS}
+    spark, snapshot = store.spark, store.snapshot()
+    tables = {name: default_lookup(spark, name) for name in LOOKUP_KEYS}
+    tables["decision_log"] = small_table(spark, [], SCHEMAS["decision_log"])
+    tables |= {name: snapshot.read(name) for name in SIDE_TABLES if name in snapshot}
+    tables |= {feed.name: snapshot.read(feed.name) for feed in FEEDS}
     # The stored raw tables already hold one row per key, so staging needs no shuffle.
-    built = {f"stg_{feed.name}": raw[feed.name].select(*feed.columns) for feed in FEEDS}
+    built = {f"stg_{feed.name}": tables[feed.name].select(*feed.columns) for feed in FEEDS}
     if with_marts:
         built |= {name: snapshot.read(name) for name in MARTS if name in snapshot}
-    return Models(raw | _small_tables(snapshot, source), **built)
+    return Models(tables, **built)
 
 
-def rebuild(store: TableStore, source: str | None = None) -> Models:
+def rebuild(store: TableStore) -> Models:
     """Build and publish all marts from the store's raw tables."""
     snapshot = store.snapshot()
     # Several marts read each raw table in full, so merge its pending upserts once beforehand.
     if fragmented := [feed.name for feed in FEEDS if len(snapshot.folders(feed.name)) > 1]:
         with store.transaction() as transaction:
             run_together(store.spark, [partial(transaction.compact, name) for name in fragmented])
-    return publish_marts(stored_models(store, source, with_marts=False), store)
+    return publish_marts(stored_models(store, with_marts=False), store)
 
 
 def record_checks(models: Models, store: TableStore) -> DataFrame:
@@ -80,23 +101,12 @@ def refresh(
     those go to people who will not see the checks; the marts are published regardless.
     """
     loads = ingest(source, store, strict=strict)
-    models = rebuild(store, source)
+    load_side_tables(source, store)
+    models = rebuild(store)
     scorecard = record_checks(models, store)
     passed = all_passed(scorecard)
     if reported := passed or ignore_failed_checks:
         publish_briefing(models, store, tags)
-        publish_report(models, scorecard, store)
+        publish_report(models, scorecard, store, load_report(loads))
         publish_report_page(store)
     return Refresh(loads, models, scorecard, passed, reported)
-
-
-def _small_tables(snapshot: Snapshot, source: str | None) -> dict[str, DataFrame]:
-    spark = snapshot.spark
-    tables = {name: default_lookup(spark, name) for name in LOOKUP_KEYS}
-    tables["decision_log"] = small_table(spark, [], SCHEMAS["decision_log"])
-    if source:
-        if SharedPath(spark, markdown := f"{source}/decision_log.md").exists():
-            tables["decision_log"] = read_decision_log(spark, markdown)
-        folder = TableFolder(spark, source)
-        tables |= {name: folder[name] for name in tables if name in folder}
-    return tables | {name: snapshot.read(name) for name in tables if name in snapshot}

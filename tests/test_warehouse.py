@@ -119,12 +119,28 @@ def test_decisions_are_read_from_markdown(store, tmp_path):
         "# Log\n\n## D-07 · [MODEL] Ledger first [always]\n\nTopic: joins\n- Why.\n\n---\n\n"
         "## D-8 Undecided\n"
     )
-    assert rows_of(warehouse.stored_models(store, str(tmp_path))["decision_log"]) == [
+    warehouse.load_side_tables(str(tmp_path), store)
+    assert rows_of(warehouse.stored_models(store)["decision_log"]) == [
         (7, "MODEL", "joins", "Ledger first [always]", "Topic: joins\n- Why."),
         (8, None, None, "Undecided", ""),
     ]
 
 
+def test_lookups_from_csv_are_used_by_every_later_build(store, tmp_path):
+    visit = event_record("a1", event_name="page_view", properties={"source": "poster"})
+    source = write_tables(tmp_path / "source", client_event_files=[export(1, [visit])])
+    files = {
+        "dim_event_types.csv": "event_name,description,funnel_stage,funnel_order\n",
+        "dim_traffic_sources.csv": "traffic_source,channel_type,is_paid\nposter,print,true\n",
+    }
+    for name, text in files.items():
+        Path(source, name).write_text(text)
+    ingest(source, store)
+    warehouse.load_side_tables(source, store)
+    journey = warehouse.rebuild(store).fct_user_journey
+    assert rows_of(journey, "primary_channel_type", "any_paid_session") == [("print", True)]
+
+
 def test_failed_checks_hold_back_briefing_and_report_unless_overridden(store, tmp_path):
     source = exports_with_payment_of(tmp_path / "source", amount=12)
     held_back = warehouse.refresh(source, store)
@@ -139,7 +155,7 @@ def test_failed_checks_hold_back_briefing_and_report_unless_overridden(store, tm
 
 def test_a_refresh_stopped_at_any_stage_can_be_run_again(store, tmp_path):
     source = exports_with_payment_of(tmp_path / "source", amount=10)
-    for stage in range(1, 8):
+    for stage in range(1, 9):
         with stopped_before_commit(stage):
             warehouse.refresh(source, store)
     assert warehouse.refresh(source, store).passed
