@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from revmatch.functions.classes import is_completed, is_linked, is_page_view
 from revmatch.functions.measures import STAGE_FLAGS, commonest, stage_flags
 from revmatch.functions.money import or_zero, ratio
-from revmatch.functions.times import MINUTE, day_of, slot_of
+from revmatch.functions.times import day_of, slot_of
 from revmatch.models.staging import user_activity, with_channel
 from revmatch.operators.joins import stack
-from revmatch.operators.timeline import totals_by_previous
+from revmatch.operators.timeline import SLOT, totals_by_previous
 from revmatch.sources.tables import small_table
 
-# A user's timeline is worked on in slots of this width; see `operators.timeline`.
-_SLOT = MINUTE
-
 # The chain is solved as a dense matrix with a row per channel in the lookup.
 MAX_CHANNELS = 500
 
@@ -67,7 +64,7 @@ def channel_revenue(
     totals = totals_by_previous(
         stack([views, payments]),
         keys=["user_id"],
-        slot=slot_of("at", _SLOT),
+        slot=slot_of("at", SLOT),
         order=["at", F.desc_nulls_last("event_id")],
         value="traffic_source",
         measures=["payments", "revenue", "ghost_revenue"],
@@ -106,7 +103,7 @@ def channel_transitions(
     moves = totals_by_previous(
         steps.withColumn("moves", F.lit(1)),
         keys=user_day,
-        slot=slot_of("event_timestamp", _SLOT),
+        slot=slot_of("event_timestamp", SLOT),
         order=["event_timestamp", "event_id"],
         value="channel_type",
         measures=["moves"],
@@ -121,6 +118,7 @@ def channel_removal_effect(transitions: DataFrame) -> DataFrame:
     2016). Its size depends on the number of channels only, so it is solved in memory.
     """
     most_moves = (MAX_CHANNELS + 1) ** 2
+    # One row more than a chain of that size can have shows that it is too large; none is dropped.
     moves = transitions.limit(most_moves + 1).collect()
     channels = sorted({move.to_channel for move in moves} - {None})
     if len(moves) > most_moves or len(channels) > MAX_CHANNELS:

@@ -17,6 +17,7 @@ def calendar_revenue(classified_payments: DataFrame) -> DataFrame:
         total("server_amount", is_completed()).alias("revenue"),
         total("server_amount", is_unattributed()).alias("unattributed_revenue"),
     )
+    # Like the window that fills the gaps, this one holds one row per day.
     by_day = Window.orderBy("date_day")
     return _fill_missing_days(daily).select(
         "date_day",

@@ -35,10 +35,10 @@ def class_totals(summary: DataFrame) -> DataFrame:
     )
 
 
-def peak_daily_total(summary: DataFrame) -> DataFrame:
+def peak_daily_total(classified_payments: DataFrame) -> DataFrame:
     """The largest daily ledger total, to scale charts by; so it is 1 if there are no payments."""
-    day_total = F.when(F.col("reconciliation_status") == DAY_TOTAL, F.col("server_revenue"))
-    return summary.agg(F.coalesce(F.max(day_total), F.lit(1)).alias("peak_daily_total"))
+    daily = classified_payments.groupBy("report_date").agg(F.sum("server_amount").alias("amount"))
+    return daily.agg(F.coalesce(F.max("amount"), F.lit(1)).alias("peak_daily_total"))
 
 
 def run_overview(models: Models, anomalies: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def run_overview(models: Models, anomalies: DataFrame) -> DataFrame:
         counts = {feed.name: models[prefix + feed.name].agg(row_count) for feed in FEEDS}
         return stack_named("label", counts)
 
-    summary = models.fct_revenue_summary
+    summary, payments = models.fct_revenue_summary, models.fct_reconciliation
     classes = class_totals(summary).select("reconciliation_status", "tx_count", "server_revenue")
-    peak = peak_daily_total(summary).select(F.lit(DAY_TOTAL), "peak_daily_total")
+    peak = peak_daily_total(payments).select(F.lit(DAY_TOTAL), "peak_daily_total")
     largest = anomalies.select("tx_id", F.lit(1), "server_amount")
     sections = {
         "source": rows_per_feed(""),

@@ -243,6 +243,4 @@ def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest daily sum of ledger amounts."""
     models = Models.from_folder(spark, data_dir)
-    # Ledger amounts do not depend on the match, and without intents Spark skips the event feed.
-    ledger_only = models.using(intents=models.intents.limit(0))
-    return decimals_as_doubles(overview.peak_daily_total(ledger_only.fct_revenue_summary))
+    return decimals_as_doubles(overview.peak_daily_total(models.classified_payments))

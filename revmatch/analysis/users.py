@@ -18,13 +18,11 @@ from revmatch.functions.times import MINUTE, slot_of
 from revmatch.models.reconciliation import reconcile
 from revmatch.operators.components import connected_components
 from revmatch.operators.joins import attach_one
-from revmatch.operators.timeline import with_session_start
+from revmatch.operators.timeline import SLOT, with_session_start
 from revmatch.sources.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
-# No session can end inside a slot that is at most as wide as the gap.
-_SLOT = 10 * MINUTE
 _EVENT_COUNTS = ("events", "page_views", "cart_adds", "intents")
 
 
@@ -36,7 +34,8 @@ def session_funnel(
     `intents_without_view` counts intents before the session's first page view, a sign of lost
     beacons or scripted checkouts. `settled_revenue` is what was paid for the session's intents.
     """
-    slots = with_session_start(_slot_totals(events, payments, min(_SLOT, gap)), "user_id", gap)
+    # No session can end inside a slot that is at most as wide as the gap.
+    slots = with_session_start(_slot_totals(events, payments, min(SLOT, gap)), "user_id", gap)
     earlier_slots = (
         Window.partitionBy("user_id", "session_start")
         .orderBy("first_at")

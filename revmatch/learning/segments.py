@@ -12,7 +12,7 @@ from revmatch.sources.scratch import materialize
 BEHAVIOUR = (*FUNNEL_COUNTS, "completed_txns", "failed_txns")
 SEGMENTS = 5
 
-_POINTS_PER_PARTITION = 50_000
+_POINTS_PER_PARTITION = 10_000
 _MAX_ATTEMPTS = 10
 
 

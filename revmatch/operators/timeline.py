@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from revmatch.functions.measures import sums
 
+# Narrower slots spread a key further but leave more summary rows to connect. Six weeks have about
+# 4,000 of these, which keeps both small.
+SLOT = timedelta(minutes=15)
+
 
 def totals_by_previous(
     rows: DataFrame,

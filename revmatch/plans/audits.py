@@ -110,8 +110,9 @@ def _with_verdicts(findings: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _transcript(spark: SparkSession, run_id: int, said: Sequence[str]) -> DataFrame:
     turns = [(run_id, turn, reply) for turn, reply in enumerate(said, start=1)]
-    return small_table(spark, turns, SCHEMAS["audit_replies"]).coalesce(1)
+    return small_table(spark, turns, SCHEMAS["audit_replies"])
 
 
 def _in_order(findings_of_one_run: DataFrame) -> list[Row]:
+    """A run tests at most five findings."""
     return sorted(findings_of_one_run.collect(), key=lambda finding: finding.finding_no)

@@ -66,6 +66,7 @@ def _changes_since(load_id: int, stored: DataFrame, raw: Mapping[str, DataFrame]
 
 
 def _rewrite_affected_days(transaction: Transaction, changes: DataFrame) -> None:
+    """Only the list of days comes back to the application, to name the partitions to replace."""
     touched = changes.select(F.explode(F.array("report_date", "previous_date")).alias("day"))
     days = [row.day for row in touched.dropna().distinct().collect()]
     if not days:

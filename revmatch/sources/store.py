@@ -71,9 +71,10 @@ class Snapshot:
         table = self._table(name)
         rows = self._scan(name, table.folders)
         if table.upserts:
-            upserts = dedup_latest(self._scan(name, table.upserts), table.keys, [_WRITE])
+            upserts = self._scan(name, table.upserts)
             untouched = rows.join(upserts.select(*table.keys), table.keys, "left_anti")
-            rows = untouched.unionByName(_without_removed(upserts)).select(*rows.columns)
+            latest = _without_removed(dedup_latest(upserts, table.keys, [_WRITE]))
+            rows = latest.unionByName(untouched)
         return rows.drop(_WRITE, REMOVED)
 
     def lookup(self, name: str, key: str, values: DataFrame) -> DataFrame:

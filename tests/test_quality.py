@@ -1,9 +1,12 @@
+"""Checks and profiles on a few rows, with values worked out by hand."""
+
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from revmatch.models.graph import Models
-from revmatch.quality import checks
+from revmatch.models.reconciliation import reconcile
+from revmatch.quality import checks, profiling
 from revmatch.quality.scorecard import Rule, all_passed, quality_scorecard, standard_rules
 from tests.support import cart, intent, models_of, payment, rows_of, view
 
@@ -57,3 +60,27 @@ def test_a_payment_seconds_early_violates_causality_with_no_lag(spark):
     payments.append(payment("tx_2", 1, "a1", time="10:00:50"))
     reconciliation = models_of(spark, [intent("a1", 1, "10:00:50")], payments).fct_reconciliation
     assert rows_of(checks.check_causality(reconciliation), "tx_id", "lag_minutes") == [("tx_1", 0)]
+
+
+def test_copies_that_differ_only_in_which_column_is_null_conflict(spark):
+    moved = [view("a1", url="x", source=None), view("a1", url=None, source="x", load=2)]
+    raw = models_of(spark, [*moved, view("a2"), view("a2", load=2), view("a3")])["client_events"]
+    assert rows_of(profiling.duplicate_profile(raw)) == [("page_view", 3, 5, 2, 2, 1, 1, 2 / 3)]
+
+
+def test_lateness_is_measured_against_each_loads_commonest_day(spark):
+    first_day = [payment("tx_1", 1), payment("tx_2", 1)]
+    third_day = [payment(f"tx_{n}", 1, time="2024-03-03 10:00", load=2) for n in range(3, 8)]
+    corrected, late = payment("tx_2", 9, load=2), payment("tx_8", 1, load=2)
+    raw = models_of(spark, [], [*first_day, *third_day, corrected, late])["server_logs"]
+    assert rows_of(profiling.arrival_lateness(raw, "tx_id", "tx_timestamp")) == [
+        (0, 7, 6, 0.875, 0.75),
+        (2, 1, 2, 1, 1),
+    ]
+
+
+def test_a_fast_clock_is_put_down_to_the_browsing_user(spark):
+    events = [intent("a1", 1, "10:45", user="fast"), intent("a2", 1, user="fast"), intent("a3", 1)]
+    models = models_of(spark, events, [payment(f"tx_{n}", 1, f"a{n}") for n in (1, 2, 3)])
+    matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
+    assert rows_of(profiling.fast_clocks(matched)) == [("fast", 2, 1, 40, 0.5)]
