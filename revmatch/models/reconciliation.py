@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revmatch.functions.money import or_zero, total
 from revmatch.functions.times import minutes_between
 from revmatch.models.staging import classify_payments, stage_intents
-from revmatch.operators.joins import attach_one, having_key
+from revmatch.operators.joins import attach_one, narrowed_to
 from revmatch.vocabulary import DAY_TOTAL
 
 _COLUMNS = (
@@ -64,8 +64,8 @@ def compare_with_intent(paired: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 
 def intents_named(raw_events: DataFrame, event_ids: DataFrame) -> DataFrame:
-    """The current intents among a few ids, found without deduplicating the whole feed."""
-    return stage_intents(having_key(raw_events, "event_id", event_ids))
+    """At least the current intents among `event_ids`. For few ids the feed is not shuffled."""
+    return stage_intents(narrowed_to(raw_events, "event_id", event_ids))
 
 
 def revenue_measures() -> list[Column]:

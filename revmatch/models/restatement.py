@@ -30,7 +30,7 @@ def restate(
     """Reconcile again the payments that were delivered or whose link names a delivered event.
 
     `new_payments` are staged rows of later loads than any in `stored`. `current_intents` returns
-    the intents among a table of event ids, as they stand after the delivery.
+    at least the intents among a table of event ids, as they stand after the delivery.
     """
     resent = having_key(stored, "tx_id", new_payments.select("tx_id"))
     relinked = having_key(stored, "ext_id", new_event_ids)

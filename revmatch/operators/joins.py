@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of a table, and unions.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under the session's
-threshold, and otherwise shuffles both and lets adaptive execution split hot keys over many tasks.
+Spark broadcasts a side whose size is under the session's threshold. Otherwise it shuffles both,
+and adaptive execution splits hot keys over many tasks.
 
 It can split a key only if both sides come straight from a shuffle. A side that was just made unique
 is already partitioned by its key and would get none. So these joins compare a hash of the key as
@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At eight bytes each, this many key hashes make a broadcast of a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def attach_one(
     rows: DataFrame, link: str, unique: DataFrame, key: str, row_id: str | None = None
@@ -35,6 +38,19 @@ def lacking_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return _join(rows, column, keys.toDF("_key").distinct(), "_key", "left_anti")
 
 
+def narrowed_to(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Drop rows whose `column` is not among `keys`, as far as that is possible without a shuffle.
+
+    Use it on a raw feed before deduplicating and joining it. A semi-join there would shuffle every
+    copy of a hot key, and copies compress so well that adaptive execution does not see the skew.
+    The keys are counted first, so pass a stored table; if they are too many, all rows stay.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_hash"), "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Union tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revmatch.functions.measures import sums
 from revmatch.operators.dedup import dedup_latest, upsert_by_key
-from revmatch.operators.joins import having_key, stack, stack_named
+from revmatch.operators.joins import narrowed_to, stack, stack_named
 from revmatch.session import run_together
 from revmatch.sources.exports import read_exports
 from revmatch.sources.feeds import FEEDS, Feed
@@ -107,6 +107,7 @@ def _merge(transaction: Transaction, source: str, delivered: ValidatedFeed) -> F
 def _account_for(load: FeedLoad) -> DataFrame:
     key = load.delivered.feed.key
     keys = load.delivered.accepted.select(key)
+    stored_keys = narrowed_to(load.before, key, keys).select(key).distinct()
     is_record, is_reject = F.col("record_no") > 0, F.col("reasons").isNotNull()
     counts = stack(
         [
@@ -118,9 +119,8 @@ def _account_for(load: FeedLoad) -> DataFrame:
                 F.count_distinct(F.when(~is_reject, F.col(key))).alias("keys_added"),
             ),
             # Every accepted key was counted as added; those that were already there are taken back.
-            having_key(load.before, key, keys).agg(
-                (-F.count_distinct(key)).alias("keys_added"),
-                F.count_distinct(key).alias("keys_replaced"),
+            stored_keys.join(keys.distinct(), key).agg(
+                (-F.count("*")).alias("keys_added"), F.count("*").alias("keys_replaced")
             ),
             load.after.agg(F.count("*").alias("rows_after")),
         ]

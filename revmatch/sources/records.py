@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from revmatch.functions import json_text
 from revmatch.functions.times import parse_iso_time
-from revmatch.operators.joins import having_key, lacking_key
+from revmatch.operators.joins import lacking_key, narrowed_to
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS, Feed, Field, Kind
 from revmatch.sources.scratch import materialize
 
@@ -117,7 +117,7 @@ def missing_keys(files: DataFrame, loaded: DataFrame, feed: Feed) -> DataFrame:
     )
     # The suspects are few and the raw table is vast, so look them up in it, not the other way.
     suspects = materialize(only_rejected)
-    present = having_key(loaded.select(feed.key), feed.key, suspects.select(feed.key))
+    present = narrowed_to(loaded.select(feed.key), feed.key, suspects.select(feed.key))
     return lacking_key(suspects, feed.key, present).select(
         F.lit(feed.name).alias("feed"),
         F.col(feed.key).alias("record_key"),

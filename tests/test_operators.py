@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revmatch.operators.components import connected_components
 from revmatch.operators.dedup import dedup_earliest, dedup_latest, upsert_by_key
-from revmatch.operators.joins import attach_one, having_key, lacking_key
+from revmatch.operators.joins import attach_one, having_key, lacking_key, narrowed_to
 from revmatch.operators.runs import unbroken_runs
 from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.tables import small_table
@@ -46,6 +46,14 @@ def test_key_filters_split_the_rows_and_never_double_them(spark):
     assert rows_of(lacking_key(rows, "key", keys)) == [(None,), ("b",)]
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, [("a",)]), (1, [("a",), ("b",)])])
+def test_rows_are_narrowed_only_to_few_enough_keys(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr("revmatch.operators.joins.MAX_BROADCAST_KEYS", limit)
+    rows = small_table(spark, [("a",), ("b",)], "key string")
+    keys = small_table(spark, [("a",), ("a",)], "key string")
+    assert rows_of(narrowed_to(rows, "key", keys)) == kept
+
+
 @pytest.mark.parametrize("chance_of_change", [0, 0.02, 0.5, 1])
 def test_runs_are_joined_across_ranges(spark, configure, chance_of_change):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

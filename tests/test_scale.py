@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revmatch import plain_sql
 from revmatch.analysis import channels, lost_links, users
 from revmatch.catalog import all_queries
 from revmatch.models.graph import Models
 from revmatch.operators.joins import having_key
 from revmatch.sources.lookups import default_lookup
+from tests.support import assert_equals_sql
 
 QUERIES = all_queries()
 ROWS = 120_000
@@ -124,6 +126,17 @@ def test_a_plain_join_or_window_would_get_it_whole(heaviest_task, skewed):
     assert heaviest_task(payments.select(F.lag("tx_id").over(by_user))) > ROWS / 10
 
 
+@pytest.mark.parametrize(
+    "name", ["missing_keys", "ingest_feeds", "top_anomalies", "incremental_mart_refresh"]
+)
+def test_results_hold_when_no_keys_can_be_broadcast(
+    spark, awkward_data, configure, monkeypatch, name
+):
+    monkeypatch.setattr("revmatch.operators.joins.MAX_BROADCAST_KEYS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_equals_sql(QUERIES[name](spark, awkward_data), awkward_data, plain_sql.statement(name))
+
+
 @pytest.mark.parametrize(
     "name",
     ["fct_reconciliation", "fct_user_journey", "dim_users", "dim_products", "session_funnel"],
