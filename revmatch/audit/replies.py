@@ -39,22 +39,23 @@ def extract_json(texts: DataFrame, column: str) -> DataFrame:
         "brackets": _widest_span(text, "[", "]"),
         "braces": _widest_span(text, "{", "}"),
     }
-    attempts = [
-        F.when(json_text.is_json(candidate), F.array(F.lit(name), candidate))
-        for name, candidate in candidates.items()
-    ]
-    found_by, json = F.col("_found")[0], F.col("_found")[1]
+    # Each candidate is parsed only for the texts that the earlier ones have left without JSON.
+    found = texts.withColumns({"found_by": F.lit("none"), "json_text": F.lit(None).cast("string")})
+    json = F.col("json_text")
+    for name, candidate in candidates.items():
+        attempt = F.when(json.isNull(), json_text.if_json(candidate))
+        found = found.withColumn("_attempt", json_text.parsed_once(attempt)).withColumns(
+            {
+                "found_by": F.nvl2("_attempt", F.lit(name), "found_by"),
+                "json_text": F.coalesce(json, "_attempt"),
+            }
+        )
     json_type = (
         F.when(json.startswith("["), "array")
         .when(json.startswith("{"), "object")
         .when(json.isNotNull(), "scalar")
     )
-    return texts.withColumn("_found", json_text.parsed_once(F.coalesce(*attempts))).select(
-        *texts.columns,
-        F.coalesce(found_by, F.lit("none")).alias("found_by"),
-        json_type.alias("json_type"),
-        json.alias("json_text"),
-    )
+    return found.select(*texts.columns, "found_by", json_type.alias("json_type"), json)
 
 
 def parse_findings(replies: DataFrame) -> DataFrame:

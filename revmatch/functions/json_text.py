@@ -15,12 +15,19 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A quote and then an opening brace, plain or escaped. Valid JSON has this only inside a string.
 _QUOTED_BRACE = r'"(\{|\\u007[bB])'
+_VALUE_START = r'\A\s*[-0-9"\[{tfn]'
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one standard JSON value; never null."""
-    return _parse_whole(text, "string", lambda _: F.lit(True)).isNotNull()
+def if_json(text: Column) -> Column:
+    """`text` itself if it is exactly one standard JSON value, else null."""
+
+    def checked(candidate: Column) -> Column:
+        # A failed parse costs an exception, so prose is turned away by its first character.
+        plausible = candidate.rlike(_VALUE_START)
+        return F.when(plausible, _parse_whole(candidate, "string", lambda _: candidate))
+
+    return _with_value(text, checked)
 
 
 def array_elements(text: Column) -> Column:
@@ -39,7 +46,8 @@ def array_elements(text: Column) -> Column:
     elements = parse(text)
     spaced_elements = parse(F.regexp_replace(text, _QUOTED_BRACE, '" $1'))
     told_apart = F.zip_with(elements, spaced_elements, choose)
-    return F.when(text.rlike(_QUOTED_BRACE), told_apart).otherwise(elements)
+    may_have_any = text.contains('"{') | text.contains('"\\u007')
+    return F.when(may_have_any, told_apart).otherwise(elements)
 
 
 def is_object(json: Column) -> Column:
@@ -95,6 +103,9 @@ def _parse_whole(text: Column, value_type: str, use: Callable[[Column], Column])
         found_mark = F.get(parsed, 1).cast("string") == F.concat(F.lit("["), mark, F.lit("]"))
         return F.when((F.size(parsed) == 2) & found_mark, use(F.get(parsed, 0)))
 
-    # `transform` over one element names the parsed value, so that it is computed only once.
-    parsed = F.from_json(pair, f"array<{value_type}>", _STRICT)
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return _with_value(F.from_json(pair, f"array<{value_type}>", _STRICT), first_if_whole)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

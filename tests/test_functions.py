@@ -128,14 +128,15 @@ def test_only_one_standard_value_is_json(spark):
     good = ["[]", ' {"a": 1, "a": 2}\n', '"x"', "-1.5e3", "null", "true"]
     bad = ["", "[1,]", "{'a': 1}", "NaN", "[Infinity]", "01", "[1] x", "1, 2", "1]", '[1],[2]]']
     bad += ["[1] // note", '"tab\there"', None]
-    assert on_texts(spark, json_text.is_json, good + bad) == [True] * len(good) + [False] * len(bad)
+    assert on_texts(spark, json_text.if_json, good + bad) == good + [None] * len(bad)
 
 
 @few_examples
 @given(st.lists(st.lists(st.sampled_from([*'[]{},: "1-', '"a"', '"a":', "null"]), max_size=7)))
 def test_strictness_agrees_with_the_standard_library(spark, token_lists):
     texts = ["".join(tokens) for tokens in token_lists]
-    assert on_texts(spark, json_text.is_json, texts) == list(map(is_standard_json, texts))
+    expected = [text if is_standard_json(text) else None for text in texts]
+    assert on_texts(spark, json_text.if_json, texts) == expected
 
 
 def test_a_string_that_holds_an_object_is_not_an_object(spark):
