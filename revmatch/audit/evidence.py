@@ -4,6 +4,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from revmatch.audit.terms import MAX_EVIDENCE_ROWS, MAX_FINDINGS
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
-from revmatch.session import run_together
+from revmatch.session import run_together, time_limit
 from revmatch.sources.scratch import materialize, scratch_folder
 from revmatch.sources.tables import small_table
 
@@ -23,6 +24,9 @@ OK = "ok"
 ERROR = "error"
 REFUSED = "refused"
 
+# A runaway statement, such as an accidental cross join, ends as an error and the audit goes on.
+MAX_STATEMENT_TIME = timedelta(hours=4)
+
 AUDITED_MODELS = (
     "fct_reconciliation",
     "fct_revenue_summary",
@@ -59,7 +63,7 @@ class ReadOnlySql:
 
     A statement must be a single SELECT. It cannot see the caller's views, read files by path, call
     Java methods or run scripts. This guards against a careless author. It is no security boundary:
-    the session has the application's access to the catalog, and a query may take any time.
+    the session has the application's access to the catalog and its share of the cluster.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
@@ -72,7 +76,12 @@ class ReadOnlySql:
         for name, table in tables.items():
             self._expose(name, table)
 
-    def run(self, statement: str | None, max_rows: int = MAX_EVIDENCE_ROWS) -> Evidence:
+    def run(
+        self,
+        statement: str | None,
+        max_rows: int = MAX_EVIDENCE_ROWS,
+        max_time: timedelta = MAX_STATEMENT_TIME,
+    ) -> Evidence:
         """The first `max_rows` rows of a statement's result, or why there are none."""
         if not re.match(_STARTS_WITH_SELECT, statement or ""):
             return Evidence(REFUSED, error_message=_REFUSAL)
@@ -81,7 +90,8 @@ class ReadOnlySql:
             if self._runs_a_script(statement):
                 return Evidence(ERROR, error_message="TRANSFORM ... USING is not allowed")
             as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            rows = [row[0] for row in result.limit(max_rows).select(as_json).collect()]
+            with time_limit(self._session, max_time):
+                rows = [row[0] for row in result.limit(max_rows).select(as_json).collect()]
         except (PySparkException, Py4JJavaError) as error:
             return Evidence(ERROR, error_message=_first_line(error))
         return Evidence(OK, ",".join(result.columns), len(rows), f"[{','.join(rows)}]")

@@ -18,6 +18,7 @@ from revmatch.sources.tables import small_table
 # How much of an unreadable verdict is kept as its explanation.
 EXPLANATION_LENGTH = 300
 
+# Every Unicode white space character; the last of them is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 

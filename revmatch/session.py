@@ -1,8 +1,12 @@
-"""Start a Spark session and run independent Spark jobs side by side."""
+"""Start a Spark session, and run Spark jobs side by side or under a time limit."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,3 +51,24 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         targets = [inheritable_thread_target(spark)(job) for job in jobs]
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, limit: timedelta) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread starts in the block, once `limit` has passed."""
+    context, tag, ended = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}", threading.Event()
+
+    def cancel_when_overdue() -> None:
+        # A query is a series of jobs and may be between two of them, so keep trying until it ends.
+        seconds = limit.total_seconds()
+        while not ended.wait(seconds):
+            context.cancelJobsWithTag(tag)
+            seconds = 1
+
+    context.addJobTag(tag)
+    threading.Thread(target=cancel_when_overdue, daemon=True).start()
+    try:
+        yield
+    finally:
+        ended.set()
+        context.removeJobTag(tag)

@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -81,6 +82,13 @@ def test_a_select_cannot_reach_beyond_its_tables(spark, sql, tmp_path, statement
     assert spark._jvm.System.getProperty("revmatch.probe") is None
 
 
+def test_a_runaway_statement_is_cancelled_and_others_still_run(sql):
+    endless = "SELECT max(hash(id)) FROM range(10000000000000)"
+    result = sql.run(endless, max_time=timedelta(seconds=1))
+    assert result.outcome == ERROR and "time-limit" in result.error_message
+    assert sql.run("SELECT * FROM t").outcome == OK
+
+
 def test_the_callers_views_and_the_auditors_stay_apart(spark, sql):
     spark.range(1).createOrReplaceTempView("callers_view")
     assert sql.run("SELECT * FROM callers_view").outcome == ERROR
