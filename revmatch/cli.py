@@ -1,9 +1,11 @@
 """Reconcile a client event feed with a payment ledger."""
 
+import inspect
 import pkgutil
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,7 @@ from revmatch.sources.tables import MissingTableError
 from revmatch.streaming.ingest import INGEST
 from revmatch.streaming.runner import start
 
+_QUERIES = all_queries()
 _ROWS_SHOWN = 50
 _INPUT_ERRORS = (FileNotFoundError, LookupKeyError, MissingTableError, RejectedRecordsError)
 
@@ -34,6 +37,7 @@ _ARGUMENTS = {
     "source": {"help": "folder of input files"},
     "store": {"help": "folder of the stored tables"},
     "statement": {"help": "one SELECT in Spark SQL"},
+    "name": {"choices": _QUERIES, "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "folder of input tables in Parquet"},
     "--strict": {"action": "store_true", "help": "stop at the first bad file or record"},
     "--load-id": {"type": int, "help": "load of the files that name none"},
@@ -42,6 +46,7 @@ _ARGUMENTS = {
     "--model": {"type": pkgutil.resolve_name, "help": "chat function, as package.module:function"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "per feed"},
     "--every": {"help": 'interval such as "1 minute"; without it, stop when no file is left'},
+    "--destination": {"help": "store for the tables that the query writes, if it writes any"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
 }
 
@@ -62,13 +67,13 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[*]")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, *arguments: str) -> None:
+    def add(run: Callable, *arguments: str) -> ArgumentParser:
         command = commands.add_parser(run.__name__.removeprefix("_"), help=run.__doc__)
         command.set_defaults(run=run)
         for name in arguments:
-            command.add_argument(name, **known[name])
+            command.add_argument(name, **_ARGUMENTS[name])
+        return command
 
-    known = _ARGUMENTS | {"name": {"choices": sorted(all_queries()), "metavar": "name"}}
     add(_refresh, "source", "store", "--strict", "--ignore-failed-checks", "--tags")
     add(_ingest, "source", "store", "--strict", "--load-id")
     add(_watch, "source", "store", "--files-per-batch", "--every")
@@ -79,7 +84,11 @@ def _parser() -> ArgumentParser:
     add(_memo, "store", "--model", "--tags")
     add(_audit, "store", "--model", "--tags")
     add(_sql, "store", "statement")
-    add(_query, "name", "data_dir", "--output")
+    query = add(_query, "name", "data_dir", "--destination", "--output")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in sorted(_QUERIES.items())
+    )
     return parser
 
 
@@ -165,7 +174,10 @@ def _sql(spark: SparkSession, options: Namespace) -> bool:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """run a named query on a folder of input tables"""
-    result = all_queries()[options.name](spark, options.data_dir)
+    query = _QUERIES[options.name]
+    if "destination" in inspect.signature(query).parameters:
+        query = partial(query, destination=options.destination)
+    result = query(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -66,6 +66,14 @@ def test_watching_picks_up_only_new_files(run, tmp_path, store):
         assert rows_of(store.read("server_logs"), "amount", "load_id") == [(amount, load)]
 
 
-def test_a_named_query_is_written_to_a_folder(run, spark, awkward_data, tmp_path):
-    assert run("query", "detect_findings", awkward_data, "--output", tmp_path / "out")[0] == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+def test_a_named_query_keeps_its_result_and_its_tables(run, spark, awkward_data, store, tmp_path):
+    options = "--output", tmp_path / "out", "--destination", store.root
+    assert run("query", "build_marts", awkward_data, *options)[0] == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+    assert store.read("fct_reconciliation").count() == 250
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "top_users\n    The ten users" in capsys.readouterr().out
