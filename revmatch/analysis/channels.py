@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from revmatch.functions.classes import is_completed, is_linked, is_page_view
 from revmatch.functions.measures import STAGE_FLAGS, commonest, stage_flags
 from revmatch.functions.money import or_zero, ratio
-from revmatch.functions.times import day_of, slot_of
+from revmatch.functions.times import day_of
 from revmatch.models.staging import user_activity, with_channel
 from revmatch.operators.joins import stack
-from revmatch.operators.timeline import SLOT, totals_by_previous
+from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.tables import small_table
 
 # The chain is solved as a dense matrix with a row per channel in the lookup.
@@ -44,30 +44,39 @@ def funnel_dropoff(events_with_channel: DataFrame, payments: DataFrame) -> DataF
 
 
 def channel_revenue(
-    events: DataFrame, classified_payments: DataFrame, traffic_sources: DataFrame
+    events: DataFrame,
+    classified_payments: DataFrame,
+    traffic_sources: DataFrame,
+    crowded: bool = False,
 ) -> DataFrame:
     """Settled revenue by the source of the payer's latest page view, however long before.
 
     This goes by user rather than by link, so it also credits payments that lost their link.
+    `crowded` is explained at `totals_by_previous`.
     """
     views = events.where(is_page_view() & F.col("traffic_source").isNotNull()).select(
-        "user_id", F.col("event_timestamp").alias("at"), "event_id", "traffic_source"
+        "user_id",
+        F.col("event_timestamp").alias("at"),
+        F.concat(F.lit("v"), "event_id").alias("id"),
+        "traffic_source",
     )
     payments = classified_payments.where(is_completed()).select(
         "user_id",
         F.col("tx_timestamp").alias("at"),
+        F.concat(F.lit("p"), "tx_id").alias("id"),
         F.lit(1).alias("payments"),
         F.col("server_amount").alias("revenue"),
         F.when(~is_linked(), F.col("server_amount")).alias("ghost_revenue"),
     )
-    # At equal times the view of least id comes last among the views, and payments after all views.
+    # At equal times, descending ids put the views first, the least of them last, then the payments.
     totals = totals_by_previous(
         stack([views, payments]),
         keys=["user_id"],
-        slot=slot_of("at", SLOT),
-        order=["at", F.desc_nulls_last("event_id")],
+        time="at",
+        tie_break=F.desc("id"),
         value="traffic_source",
         measures=["payments", "revenue", "ghost_revenue"],
+        crowded=crowded,
     )
     credited = totals.where(F.col("payments") > 0).withColumn("traffic_source", F.col("previous"))
     return with_channel(credited, traffic_sources).select(
@@ -81,7 +90,7 @@ def channel_revenue(
 
 
 def channel_transitions(
-    events_with_channel: DataFrame, classified_payments: DataFrame
+    events_with_channel: DataFrame, classified_payments: DataFrame, crowded: bool = False
 ) -> DataFrame:
     """How often users move from one channel to another within a day.
 
@@ -103,10 +112,11 @@ def channel_transitions(
     moves = totals_by_previous(
         steps.withColumn("moves", F.lit(1)),
         keys=user_day,
-        slot=slot_of("event_timestamp", SLOT),
-        order=["event_timestamp", "event_id"],
+        time="event_timestamp",
+        tie_break="event_id",
         value="channel_type",
         measures=["moves"],
+        crowded=crowded,
     ).toDF("from_channel", "to_channel", "moves")
     return moves.where(F.coalesce("from_channel", "to_channel").isNotNull())
 

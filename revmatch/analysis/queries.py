@@ -19,6 +19,7 @@ from revmatch.analysis import (
 from revmatch.functions.classes import is_anomaly, is_failed_intent
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
+from revmatch.operators.timeline import has_crowded_slot
 from revmatch.sources.store import open_store
 from revmatch.sources.tables import read_table
 
@@ -171,17 +172,21 @@ def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All settled revenue, credited to the traffic source that each payer last came from."""
     models = Models.from_folder(spark, data_dir)
-    return decimals_as_doubles(
-        channels.channel_revenue(
-            models.stg_client_events, models.classified_payments, models["dim_traffic_sources"]
-        )
+    credited = channels.channel_revenue(
+        models.stg_client_events,
+        models.classified_payments,
+        models["dim_traffic_sources"],
+        crowded=_is_crowded(models),
     )
+    return decimals_as_doubles(credited)
 
 
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's weight: the share of conversions that would not happen without it."""
     models = Models.from_folder(spark, data_dir)
-    moves = channels.channel_transitions(models.events_with_channel, models.classified_payments)
+    moves = channels.channel_transitions(
+        models.events_with_channel, models.classified_payments, crowded=_is_crowded(models)
+    )
     return channels.channel_removal_effect(moves)
 
 
@@ -244,3 +249,9 @@ def peak_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest daily sum of ledger amounts."""
     models = Models.from_folder(spark, data_dir)
     return decimals_as_doubles(overview.peak_daily_total(models.classified_payments))
+
+
+def _is_crowded(models: Models) -> bool:
+    """Looks at the raw feeds, which takes one column of each and no deduplication."""
+    event_times = models["client_events"].select("event_timestamp")
+    return has_crowded_slot(event_times.union(models["server_logs"].select("tx_timestamp")))

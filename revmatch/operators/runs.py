@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 Measures = Mapping[str, Callable[[str], Column]]
 
 
+def with_range_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Cut an order into ranges of about equal size, and number them in the column `name`.
+
+    A window can be partitioned only by a column. Each number is therefore sent to a task of its
+    own; hashing the numbers would give some tasks several ranges and others none.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+    return numbered.repartitionById(tasks, name)
+
+
 def unbroken_runs(rows: DataFrame, position: str, flag: str, measures: Measures) -> DataFrame:
     """One row per longest stretch of neighbours that agree in `flag`.
 
@@ -19,8 +30,8 @@ def unbroken_runs(rows: DataFrame, position: str, flag: str, measures: Measures)
     two runs at a range's ends can continue elsewhere, so at most two rows per range meet in one
     task to be joined up.
     """
-    in_ranges = rows.repartitionByRange(position).select(
-        F.spark_partition_id().alias("_range"),
+    in_ranges = with_range_number(rows, "_range", position).select(
+        "_range",
         F.col(position).alias("first"),
         F.col(position).alias("last"),
         flag,

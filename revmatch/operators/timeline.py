@@ -13,30 +13,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmatch.functions.measures import sums
+from revmatch.functions.times import slot_of
+from revmatch.operators.runs import with_range_number
 
 # Narrower slots spread a key further but leave more summary rows to connect. Six weeks have about
 # 4,000 of these, which keeps both small.
 SLOT = timedelta(minutes=15)
 
+# A slot is crowded if it holds more than this share of all rows.
+_CROWDED_SHARE = 0.01
+
+
+def has_crowded_slot(times: DataFrame) -> bool:
+    """Whether one clock slot holds much of a one-column table of times, as a stuck clock causes."""
+    per_slot = times.groupBy(slot_of(*times.columns, SLOT)).count()
+    return bool(per_slot.agg(F.max("count") > F.sum("count") * _CROWDED_SHARE).first()[0])
+
 
 def totals_by_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    slot: Column,
-    order: Sequence[Column | str],
+    time: str,
+    tie_break: Column | str,
     value: str,
     measures: Sequence[str],
+    crowded: bool = False,
 ) -> DataFrame:
     """Sum `measures` by each row's `value` and by `previous`, the last non-null value before it.
 
-    Rows of one key are ordered by `slot`, an integer, and then by `order`. With values on some rows
-    and measures on the others this is an as-of join; with both on all rows it counts transitions.
+    Rows of one key are ordered by `time`, then `tie_break`. With values on some rows and measures
+    on the others this is an as-of join; with both on all rows it counts transitions.
+
+    The clock cannot spread rows that share a slot. If the input may be that `crowded`, the slots
+    are instead ranges of equal size, at the price of one more shuffle. The result is the same.
     """
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
+    if crowded:
+        slotted = with_range_number(rows, "_slot", *keys, time, tie_break)
+    else:
+        slotted = rows.withColumn("_slot", slot_of(time, SLOT))
+
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tie_break)
     earlier_in_slot = in_slot.rowsBetween(Window.unboundedPreceding, -1)
     per_slot = (
-        rows.withColumn("_slot", slot)
-        .withColumn("previous", F.last(value, ignorenulls=True).over(earlier_in_slot))
+        slotted.withColumn("previous", F.last(value, ignorenulls=True).over(earlier_in_slot))
         .withColumn("_closes", F.lead("_slot").over(in_slot).isNull())
         .groupBy(*keys, "_slot", "previous", value, "_closes")
         .agg(*sums(measures))

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from revmatch.operators.components import connected_components
 from revmatch.operators.dedup import dedup_earliest, dedup_latest, upsert_by_key
 from revmatch.operators.joins import attach_one, having_key, lacking_key, narrowed_to
 from revmatch.operators.runs import unbroken_runs
-from revmatch.operators.timeline import totals_by_previous
+from revmatch.operators.timeline import has_crowded_slot, totals_by_previous
 from revmatch.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 KEYED = "key string, value string, load_id long"
 
@@ -69,19 +70,22 @@ def test_runs_are_joined_across_ranges(spark, configure, chance_of_change):
     ]
 
 
-@pytest.mark.parametrize("slot_width", [1, 7, 1000])
-def test_totals_by_previous_do_not_depend_on_the_slots(spark, slot_width):
-    draw = random.Random(2)
-    rows = [(draw.choice("aab"), n, draw.choice(["x", "y", *[None] * 6]), n) for n in range(400)]
+@pytest.mark.parametrize("crowded", [False, True])
+@pytest.mark.parametrize("minutes_apart", [0, 2, 60])
+def test_totals_by_previous_do_not_depend_on_the_slots(spark, configure, minutes_apart, crowded):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw, values = random.Random(2), ["x", "y", *[None] * 6]
+    times = [at("00:00") + timedelta(minutes=n * minutes_apart) for n in range(400)]
+    rows = [(draw.choice("aab"), time, draw.choice(values), n) for n, time in enumerate(times)]
     expected, latest = Counter(), {}
-    for key, _, value, weight in rows:
-        expected[latest.get(key), value] += weight
+    for key, _, value, number in rows:
+        expected[latest.get(key), value] += number
         latest[key] = value or latest.get(key)
 
-    table = small_table(spark, rows, "key string, time int, value string, weight int")
-    slot = F.floor(F.col("time") / slot_width)
-    totals = totals_by_previous(table, ["key"], slot, ["time"], "value", ["weight"])
-    assert {(previous, value): weight for previous, value, weight in totals.collect()} == expected
+    table = small_table(spark, rows, "key string, time timestamp_ntz, value string, n int")
+    totals = totals_by_previous(table, ["key"], "time", "n", "value", ["n"], crowded)
+    assert {(previous, value): total for previous, value, total in totals.collect()} == expected
+    assert has_crowded_slot(table.select("time")) == (minutes_apart < 60)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):

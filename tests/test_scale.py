@@ -93,6 +93,10 @@ def heaviest_task(spark, as_if_large):
     return measure
 
 
+def stuck_for_hot_user(time):
+    return F.expr(f"if(user_id = 'u0', TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+
+
 BALANCED = {
     "reconciliation": lambda m: m.fct_reconciliation,
     "journey": lambda m: m.fct_user_journey,
@@ -107,6 +111,12 @@ BALANCED = {
     "last touch": lambda m: channels.channel_revenue(
         m.stg_client_events, m.classified_payments, m["dim_traffic_sources"]
     ),
+    "last touch with stuck clocks": lambda m: channels.channel_revenue(
+        m.stg_client_events.withColumn("event_timestamp", stuck_for_hot_user("event_timestamp")),
+        m.classified_payments.withColumn("tx_timestamp", stuck_for_hot_user("tx_timestamp")),
+        m["dim_traffic_sources"],
+        crowded=True,
+    ),
     "key filter": lambda m: having_key(
         m["client_events"], "user_id", m["server_logs"].select("user_id")
     ),
