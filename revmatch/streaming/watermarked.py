@@ -2,7 +2,8 @@
 
 They chain into one query on Spark's own state store. State is dropped once the watermark passes it,
 so a row that arrives more than `delay` late may be lost, and a correction is never applied. The
-batch marts or the exact streaming jobs remain the record.
+batch marts or the exact streaming jobs remain the record. They are also the choice if very many
+payments share one link, because a stream join keeps each key's state in one partition.
 """
 
 from datetime import timedelta

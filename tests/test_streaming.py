@@ -118,6 +118,17 @@ def test_files_may_arrive_in_any_order(spark, awkward_data, store, tmp_path):
         assert_equals_sql(merged, awkward_data, winners)
 
 
+def test_a_job_on_an_interval_keeps_running_as_loads_arrive(inbox, store):
+    query = start(current.TOTALS, inbox.streams, store, every="100 milliseconds")
+    try:
+        for load in (1, 2):
+            inbox.receive(payments=[payment(f"tx_{load}", 10, load=load)])
+            query.processAllAvailable()
+            assert rows_of(store.read(current.USER_TOTALS), "total_txns") == [(load,)]
+    finally:
+        query.stop()
+
+
 def test_a_load_out_of_order_stops_a_job_that_depends_on_the_order(inbox, store):
     inbox.feed(current.TOTALS, store, payments=[payment("tx_1", 10, load=2)])
     with pytest.raises(StreamingQueryException, match="load 1 arrived after load 2"):
