@@ -1,18 +1,14 @@
 """Who does the judging in a live audit: a language model of the caller's choice, or fixed rules."""
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from decimal import Decimal
 from typing import Protocol
 
 from pyspark.sql import Row
 
 from revmatch.audit import terms
-from revmatch.audit.evidence import OK
 from revmatch.audit.findings import CATEGORIES
-from revmatch.functions.money import ONE_CENT
-from revmatch.vocabulary import CONFIRMED_REVENUE, INTENT_BUT_FAILED, UNATTRIBUTED_SERVER_TX
+from revmatch.audit.rule_auditor import RuleAuditor
 
 # Takes the conversation so far, as messages with `role` and `content`, and returns the reply.
 ChatModel = Callable[[list[dict[str, str]]], str]
@@ -102,140 +98,6 @@ class ModelAuditor:
         return reply
 
 
-_MEASURE = (
-    "SELECT count(*) AS affected, coalesce(sum(CAST({impact} AS DECIMAL(18, 2))), 0) AS usd "
-    "FROM {rows}"
-)
-
-# The standing hypotheses of `RuleAuditor`: category, title, a row's impact and the affected rows.
-_HYPOTHESES = (
-    (
-        "overcount",
-        "Failed payments are booked as sales",
-        "intent_value",
-        f"fct_reconciliation WHERE reconciliation_status = '{INTENT_BUT_FAILED}'",
-    ),
-    (
-        "attribution_gap",
-        "Settled payments carry no link to a checkout",
-        "server_amount",
-        f"fct_reconciliation WHERE reconciliation_status = '{UNATTRIBUTED_SERVER_TX}'",
-    ),
-    (
-        "undercount",
-        "The two errors do not cancel",
-        "if(ext_id IS NULL, server_amount, -intent_value)",
-        "fct_reconciliation WHERE reconciliation_status IN "
-        f"('{INTENT_BUT_FAILED}', '{UNATTRIBUTED_SERVER_TX}')",
-    ),
-    (
-        "semantic_drift",
-        "Users pay on days without a purchase intent",
-        "server_revenue",
-        "fct_user_journey WHERE had_conversion AND NOT had_purchase_intent",
-    ),
-    (
-        "causality_violation",
-        "Payments are timed before their intent",
-        "0",
-        "fct_reconciliation WHERE NOT server_after_client",
-    ),
-)
-
-
-class RuleAuditor:
-    """Audits without a language model, by testing the same five hypotheses every time."""
-
-    def review(self, briefing: str) -> str:
-        facts = json.loads(briefing, parse_float=Decimal)
-        summary = facts["revenue_summary"]
-        if not summary:
-            return "The ledger holds no payments, so there is nothing to reconcile."
-        estimates = _estimates(summary)
-        paragraphs = [
-            f"From {summary[0]['report_date']} to {summary[-1]['report_date']}, both systems agree "
-            f"on {_describe(summary, CONFIRMED_REVENUE, 'server_revenue')}.",
-            "Client dashboards overcount, because they book checkouts whose payment failed: "
-            f"{_describe(summary, INTENT_BUT_FAILED, 'client_declared_revenue')}.",
-            "They also miss money that settled without a link to a checkout: "
-            f"{_describe(summary, UNATTRIBUTED_SERVER_TX, 'server_revenue')}.",
-            f"The missed money minus the overcount comes to {_usd(estimates['undercount'])}. "
-            "Report revenue from the ledger, and use the events for attribution only.",
-        ]
-        paragraphs += [
-            f"Look first at {payment['tx_id']} of {payment['report_date']}: "
-            f"{_usd(payment['server_amount'])}, {payment['reconciliation_status']}."
-            for payment in facts["top_anomalies"][:1]
-        ]
-        return "\n\n".join(paragraphs)
-
-    def propose(self, briefing: str, tables: str) -> str:
-        estimates = _estimates(json.loads(briefing, parse_float=Decimal)["revenue_summary"])
-        findings = [
-            {
-                "title": title,
-                "category": category,
-                "estimated_impact_usd": float(estimates[category]),
-                "verification_sql": _MEASURE.format(impact=impact, rows=rows),
-            }
-            for category, title, impact, rows in _HYPOTHESES
-        ]
-        return json.dumps(findings)
-
-    def judge(self, finding: Row) -> str:
-        if finding.outcome != OK:
-            return json.dumps({"status": terms.UNVERIFIED, "explanation": finding.error_message})
-        (measured,) = json.loads(finding.sample_rows, parse_float=Decimal)
-        as_claimed = abs(measured["usd"] - Decimal(str(finding.estimated_impact_usd))) <= ONE_CENT
-        status = terms.CONFIRMED if as_claimed else terms.REVISED
-        verdict = {
-            "status": status if measured["affected"] else terms.RETRACTED,
-            "explanation": f"The data shows {measured['affected']:,} cases.",
-            "final_impact_usd": float(measured["usd"]),
-        }
-        return json.dumps(verdict)
-
-    def conclude(self, confirmed: Sequence[Row]) -> str:
-        stated = [
-            f"{finding.title}. {finding.explanation} Impact: {_usd(finding.final_impact_usd)}."
-            for finding in confirmed
-        ]
-        return "\n\n".join(stated) or "The audit confirmed no finding."
-
-
 def choose_auditor(model: ChatModel | None) -> Auditor:
     """A new auditor for one audit: the model if there is one, else the rules."""
     return RuleAuditor() if model is None else ModelAuditor(model)
-
-
-def _estimates(summary: list[dict]) -> dict[str, Decimal]:
-    """Each category's impact as far as the summary tells. Drift is guessed to equal the gap."""
-    overcount = sum(row["client_declared_revenue"] for row in _of(summary, INTENT_BUT_FAILED))
-    gap = sum(row["server_revenue"] for row in _of(summary, UNATTRIBUTED_SERVER_TX))
-    return defaultdict(
-        Decimal,
-        overcount=overcount,
-        attribution_gap=gap,
-        undercount=gap - overcount,
-        semantic_drift=gap,
-    )
-
-
-def _describe(summary: list[dict], revenue_class: str, measure: str) -> str:
-    days = _of(summary, revenue_class)
-    if not days:
-        return "no payments"
-    peak = max(days, key=lambda day: day[measure])
-    amount, payments = sum(day[measure] for day in days), sum(day["tx_count"] for day in days)
-    return (
-        f"{_usd(amount)} in {payments:,} payments, "
-        f"most of all on {peak['report_date']} ({_usd(peak[measure])})"
-    )
-
-
-def _of(summary: list[dict], revenue_class: str) -> list[dict]:
-    return [row for row in summary if row["reconciliation_status"] == revenue_class]
-
-
-def _usd(amount: Decimal | float) -> str:
-    return f"{'-' if amount < 0 else ''}${abs(amount):,.2f}"

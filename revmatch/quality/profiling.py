@@ -1,4 +1,4 @@
-"""Describe the raw feeds: their columns, their loads, their repeats and their links."""
+"""Describe the raw feeds: their columns, their loads and their repeats."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from revmatch.functions.classes import is_intent, is_linked, is_page_view
+from revmatch.functions.classes import is_intent, is_page_view
 from revmatch.functions.money import ratio, total
 from revmatch.functions.times import day_of
 from revmatch.models.staging import stage_events
 from revmatch.operators.joins import attach_one, stack, stack_named
-from revmatch.quality.checks import precedes_its_intent
 from revmatch.sources.feeds import CLIENT_EVENTS
 from revmatch.sources.scratch import materialize
 
@@ -128,65 +127,6 @@ def conversion_rate_distortion(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def link_integrity(reconciliation: DataFrame) -> DataFrame:
-    """One row on how well matched payments agree with their intents; needs `intent_user_id`."""
-    per_intent = (
-        reconciliation.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.count_if(F.col("server_amount") == F.col("intent_value")).alias("same_amount"),
-            F.count_if(precedes_its_intent()).alias("early"),
-            F.count_if(F.col("user_id") != F.col("intent_user_id")).alias("other_user"),
-            F.min("lag_minutes").alias("min_lag"),
-            F.max("lag_minutes").alias("max_lag"),
-        )
-    )
-    return per_intent.agg(
-        total("pairs").alias("matched_pairs"),
-        total("same_amount").alias("exact_amount_matches"),
-        total("early").alias("causality_violations"),
-        total("other_user").alias("user_mismatches"),
-        F.count_if(F.col("pairs") > 1).alias("shared_intents"),
-        F.min("min_lag").alias("min_lag_minutes"),
-        F.max("max_lag").alias("max_lag_minutes"),
-    )
-
-
-def fast_clocks(reconciliation: DataFrame) -> DataFrame:
-    """The browsing users behind the causality violations; needs `intent_user_id`.
-
-    A payment cannot precede its intent, so the user's clock was at least `minutes_ahead`. An
-    `early_share` near 1 over many pairs points to a clock that is set wrong, not to a wrong link.
-    """
-    per_user = (
-        reconciliation.where(F.col("event_id").isNotNull())
-        .groupBy(F.col("intent_user_id").alias("user_id"))
-        .agg(
-            F.count("*").alias("matched_pairs"),
-            F.count_if(precedes_its_intent()).alias("early_pairs"),
-            (-F.min("lag_minutes")).alias("minutes_ahead"),
-        )
-    )
-    suspects = per_user.where(F.col("early_pairs") > 0)
-    return suspects.withColumn("early_share", ratio("early_pairs", "matched_pairs"))
-
-
-def link_coverage(events: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per event type, how many events some payment names and how many none does."""
-    mentions = payments.where(is_linked()).groupBy(F.col("ext_id").alias("event_id")).count()
-    return (
-        events.join(mentions, "event_id", "left")
-        .groupBy("event_name")
-        .agg(
-            F.count("*").alias("events"),
-            F.count("count").alias("referenced_events"),
-            F.count_if(F.col("count").isNull()).alias("unreferenced_events"),
-            total("count").alias("referring_payments"),
-        )
-    )
-
-
 def _profile_column(table: DataFrame, name: str) -> DataFrame:
     own_kind = _range_kind(table.schema[name].dataType)
     bounds = [

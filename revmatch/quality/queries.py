@@ -6,7 +6,7 @@ from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
 from revmatch.models.reconciliation import reconcile
 from revmatch.operators.joins import stack_named
-from revmatch.quality import checks, profiling, scorecard
+from revmatch.quality import checks, links, profiling, scorecard
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.tables import TableFolder, read_table
 from revmatch.vocabulary import EVENT_NAMES, PAYMENT_STATUSES
@@ -107,17 +107,17 @@ def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well matched payments agree with their intents in amount, order, delay and user."""
     models = Models.from_folder(spark, data_dir)
     matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
-    return profiling.link_integrity(matched)
+    return links.link_integrity(matched)
 
 
 def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose intents are timed after their payments, and how far ahead their clock is."""
     models = Models.from_folder(spark, data_dir)
     matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
-    return profiling.fast_clocks(matched)
+    return links.fast_clocks(matched)
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the events that the ledger names and those that it does not."""
     models = Models.from_folder(spark, data_dir)
-    return profiling.link_coverage(models.stg_client_events, models.stg_server_logs)
+    return links.link_coverage(models.stg_client_events, models.stg_server_logs)

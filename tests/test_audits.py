@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from revmatch.audit.auditors import ModelAuditor, RuleAuditor
+from revmatch.audit.auditors import ModelAuditor
 from revmatch.audit.briefing import BRIEFING_DOCUMENT
 from revmatch.audit.replies import extract_json
+from revmatch.audit.rule_auditor import RuleAuditor
 from revmatch.plans import audits
 from revmatch.sources.tables import small_table
 from tests.support import intent, models_of, payment, rows_of, table

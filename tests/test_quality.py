@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from revmatch.models.graph import Models
 from revmatch.models.reconciliation import reconcile
-from revmatch.quality import checks, profiling
+from revmatch.quality import checks, links, profiling
 from revmatch.quality.scorecard import Rule, all_passed, quality_scorecard, standard_rules
 from tests.support import cart, intent, models_of, payment, rows_of, view
 
@@ -83,4 +83,4 @@ def test_a_fast_clock_is_put_down_to_the_browsing_user(spark):
     events = [intent("a1", 1, "10:45", user="fast"), intent("a2", 1, user="fast"), intent("a3", 1)]
     models = models_of(spark, events, [payment(f"tx_{n}", 1, f"a{n}") for n in (1, 2, 3)])
     matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
-    assert rows_of(profiling.fast_clocks(matched)) == [("fast", 2, 1, 40, 0.5)]
+    assert rows_of(links.fast_clocks(matched)) == [("fast", 2, 1, 40, 0.5)]
