@@ -10,20 +10,13 @@ from revmatch.models.graph import Models
 from revmatch.models.reconciliation import intents_named, revenue_summary
 from revmatch.models.restatement import changed_rows, restate
 from revmatch.models.staging import stage_payments
-from revmatch.operators.joins import lacking_key, stack
-from revmatch.plans.marts import write_revenue_facts
+from revmatch.operators.joins import lacking_key
+from revmatch.plans.marts import RECONCILED_LOAD, write_revenue_facts
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.scratch import materialize_all
 from revmatch.sources.store import TableStore, Transaction
 
 CHANGES = "reconciliation_changes"
-RECONCILED_LOAD = "reconciled_load"
-
-
-def newest_load(raw: Mapping[str, DataFrame]) -> int:
-    """The greatest `load_id` in either raw table, or 0 if both are empty."""
-    loads = stack(raw[feed.name].select("load_id") for feed in FEEDS)
-    return loads.agg(F.max("load_id")).first()[0] or 0
 
 
 def store_as_of(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) -> None:
@@ -42,7 +35,7 @@ def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) ->
     """
     snapshot = store.snapshot()
     if RECONCILED_LOAD not in snapshot.progress:
-        raise ValueError(f"{store.root} holds no reconciliation to advance; call store_as_of first")
+        raise ValueError(f"{store.root} holds no reconciliation to advance; build one first")
     applied = snapshot.progress[RECONCILED_LOAD]
     if load_id > applied or CHANGES not in snapshot:
         with store.transaction() as transaction:

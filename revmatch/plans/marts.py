@@ -1,5 +1,6 @@
 """Build the six marts in full and publish them as one commit."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,24 @@ from pyspark.sql import functions as F
 from revmatch.functions.money import total
 from revmatch.models.graph import VIEWS, Models
 from revmatch.models.reconciliation import revenue_summary
-from revmatch.operators.joins import stack_named
+from revmatch.operators.joins import stack, stack_named
 from revmatch.session import run_together
+from revmatch.sources.feeds import FEEDS
 from revmatch.sources.store import TableStore, Transaction
 from revmatch.vocabulary import DAY_TOTAL
 
 # The two facts that grow with traffic are stored by day, so that a day can be read or redone alone.
 DAY_COLUMNS = {"fct_reconciliation": "report_date", "fct_user_journey": "activity_date"}
 
+# The progress mark that tells an incremental refresh which loads the reconciliation already holds.
+RECONCILED_LOAD = "reconciled_load"
+
+
+def newest_load(raw: Mapping[str, DataFrame] | Models) -> int:
+    """The greatest `load_id` in either raw table, or 0 if both are empty."""
+    loads = stack(raw[feed.name].select("load_id") for feed in FEEDS)
+    return loads.agg(F.max("load_id")).first()[0] or 0
+
 
 def publish_marts(models: Models, store: TableStore) -> Models:
     """Replace the stored marts, and return the models with those marts read from the store.
@@ -32,7 +43,9 @@ def publish_marts(models: Models, store: TableStore) -> Models:
 
         jobs = [partial(write, name) for name in others]
         jobs.append(partial(write_revenue_facts, transaction, staged.fct_reconciliation))
-        *written, revenue_facts = run_together(store.spark, jobs)
+        jobs.append(partial(newest_load, models))
+        *written, revenue_facts, load_id = run_together(store.spark, jobs)
+        transaction.progress[RECONCILED_LOAD] = load_id
     return staged.using(**dict(zip(others, written)), **revenue_facts)
 
 

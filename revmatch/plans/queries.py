@@ -70,8 +70,8 @@ def incremental_mart_refresh(
     A store that holds neither yet is first built from the earlier loads.
     """
     raw, store = TableFolder(spark, data_dir), open_store(spark, destination)
-    newest = incremental.newest_load(raw)
-    if incremental.RECONCILED_LOAD not in store.snapshot().progress:
+    newest = marts.newest_load(raw)
+    if marts.RECONCILED_LOAD not in store.snapshot().progress:
         incremental.store_as_of(raw, store, newest - 1)
     return decimals_as_doubles(incremental.advance_to(raw, store, newest))
 

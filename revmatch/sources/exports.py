@@ -65,11 +65,11 @@ def _read_json_lines(spark: SparkSession, load_id: int | None, path: str) -> Dat
 
 
 def _as_files(texts: DataFrame, load_id: int | None = None) -> DataFrame:
-    """A file named by a number has that id, so later pages win; any other, its name's hash."""
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A(\d+)\.json", 1).try_cast("long")
+    """A numbered file in a load's folder has that id, so later pages win. Others get a hash."""
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, r"/load_id=\d+/(\d+)\.json[^/]*\z", 1).try_cast("long")
     return texts.select(
-        F.coalesce(number, F.xxhash64(name)).alias("file_id"),
+        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
         _load_of_file(load_id).alias("load_id"),
         F.col("value").alias("body"),
     )

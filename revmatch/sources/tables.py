@@ -45,20 +45,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class TableFolder(Mapping[str, DataFrame]):
-    """The input tables that a folder holds, by name."""
+    """The input tables that a folder holds, by name.
+
+    A table's files are listed once, so all steps of a job see the same rows even if more arrive.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: object) -> bool:
         path = f"{self._data_dir}/{name}.parquet"
         return name in SCHEMAS and SharedPath(self._spark, path).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise MissingTableError(f"{self._data_dir} has no table {name}")
-        return read_table(self._spark, self._data_dir, name)
+        if name not in self._opened:
+            if name not in self:
+                raise MissingTableError(f"{self._data_dir} has no table {name}")
+            self._opened[name] = read_table(self._spark, self._data_dir, name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in SCHEMAS if name in self)

@@ -152,6 +152,14 @@ def test_a_file_that_names_no_load_keeps_its_load_when_read_again(store, tmp_pat
         assert store.read(QUARANTINE).count() == 1
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(store, tmp_path):
+    for region in ("east", "west"):
+        (tmp_path / "server_logs" / region).mkdir(parents=True)
+        (tmp_path / "server_logs" / region / "1.json").write_text(json.dumps([region]))
+    ingest(str(tmp_path), store, [SERVER_LOGS], load_id=1)
+    assert rows_of(store.read(QUARANTINE), "raw_text") == [("east",), ("west",)]
+
+
 def test_a_source_without_a_feed_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="No exports of client_events"):
         ingest(str(tmp_path), store)

@@ -6,7 +6,7 @@ from pathlib import Path
 from revmatch import plain_sql
 from revmatch.audit.briefing import BRIEFING_DOCUMENT
 from revmatch.functions.money import decimals_as_doubles
-from revmatch.models.graph import MARTS, VIEWS
+from revmatch.models.graph import MARTS, VIEWS, Models
 from revmatch.plans import incremental, queries, report, warehouse
 from revmatch.plans.ingest import ingest
 from revmatch.plans.marts import publish_marts
@@ -66,7 +66,8 @@ def test_a_build_replaces_all_marts_or_none(spark, store):
 
 def test_advancing_load_by_load_equals_a_full_build(spark, awkward_data, store):
     raw = TableFolder(spark, awkward_data)
-    incremental.store_as_of(raw, store, 1)
+    first_load = {name: raw[name].where("load_id = 1") for name in ("client_events", "server_logs")}
+    publish_marts(Models({**raw, **first_load}), store)
     incremental.advance_to(raw, store, 2)
     incremental.advance_to(raw, store, 8)
     with stopped_before_commit(1):
