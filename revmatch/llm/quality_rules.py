@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.llm.frames import Carried, attach, stored, stores_result
-from revmatch.llm.text import NOT_SPACE, let, or_empty, word_count, words
+from revmatch.llm.text import NOT_SPACE, let, once, or_empty, words
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -28,7 +28,7 @@ def with_text_measures(
     carried = Carried(docs)
     text = or_empty(carried["text"])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    measured = carried.rows.withColumn("of_words", let(words(text), _measure_words))
+    measured = carried.rows.withColumn("of_words", once(let(words(text), _measure_words)))
     n_words, n_repeat_words = F.col("of_words.count"), F.col("of_words.repeated")
     return carried.restore(
         measured,
@@ -56,8 +56,8 @@ def remove_frequent_lines(
     texts count as one document, so copies and repeated rows do not turn a page into boilerplate.
     Lines without a word always stay, and a null text stays null.
 
-    Adds `n_lines_removed`, `n_words_left` and `depleted`, which says that lines went and left fewer
-    than `min_words_left` words or less than `min_share_left` of them.
+    Adds `n_lines_removed`, `n_words_removed` and `depleted`, which says that lines went and left
+    fewer than `min_words_left` words or less than `min_share_left` of them.
 
     Only hashes of lines are counted, with partial aggregation, so a hot host or line costs no more
     than any other. Texts are shuffled once, by document, and only if the caller reads them.
@@ -69,17 +69,15 @@ def remove_frequent_lines(
     )
     lines = F.transform(F.split(text, "\n"), _describe_line).alias("lines")
     removals = _frequent_lines(keyed.select(*_ROW_KEY, lines), max_documents, max_share)
-    marked = attach(keyed.withColumn("words_before", word_count(text)), removals, _ROW_KEY)
 
-    gone, touched = F.col("gone"), F.col("gone").isNotNull()
-    words_gone = F.aggregate(gone["words"], F.lit(0), lambda total, count: total + count)
-    left = F.col("words_before") - F.coalesce(words_gone, F.lit(0))
-    too_little = (left < min_words_left) | (left < min_share_left * F.col("words_before"))
+    numbers, touched = F.col("numbers"), F.col("numbers").isNotNull()
+    left = F.col("all_words") - F.col("words_gone")
+    too_little = (left < min_words_left) | (left < min_share_left * F.col("all_words"))
     return carried.restore(
-        marked,
-        text=F.when(touched, _without_lines(text, gone["number"])).otherwise(text),
-        n_lines_removed=F.when(touched, F.size(gone)).otherwise(0).cast("long"),
-        n_words_left=left,
+        attach(keyed, removals, _ROW_KEY),
+        text=F.when(touched, _without_lines(text, numbers)).otherwise(text),
+        n_lines_removed=F.when(touched, F.size(numbers)).otherwise(0).cast("long"),
+        n_words_removed=F.coalesce("words_gone", F.lit(0)).cast("long"),
         depleted=touched & too_little,
     )
 
@@ -92,9 +90,13 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
 
 @stores_result
 def _frequent_lines(described: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """For each document that has any, the numbers and word counts of its frequent lines."""
-    described = stored(described)
-    lines = described.select(*_ROW_KEY, F.inline("lines")).where(F.col("words") > 0)
+    """For each document that has any, the `numbers` of its frequent lines, and its word counts."""
+
+    def total(counts: str) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
+
+    described = stored(described.withColumn("all_words", total("lines.words")))
+    lines = described.select(*_ROW_KEY, "all_words", F.inline("lines")).where(F.col("words") > 0)
     per_host = described.groupBy("host").agg(F.count_distinct("digest").alias("in_host"))
     per_line = lines.groupBy("host", "hash").agg(F.count_distinct("digest").alias("with_line"))
     frequent = attach(per_line.where(F.col("with_line") > max_documents), per_host, ["host"]).where(
@@ -102,8 +104,10 @@ def _frequent_lines(described: DataFrame, max_documents: int, max_share: float)
     )
     return (
         attach(lines, frequent.select("host", "hash"), ["host", "hash"], "left_semi")
-        .groupBy(*_ROW_KEY)
+        .groupBy(*_ROW_KEY, "all_words")
         .agg(F.collect_set(F.struct("number", "words")).alias("gone"))
+        .withColumns({"numbers": F.col("gone.number"), "words_gone": total("gone.words")})
+        .drop("gone")
     )
 
 

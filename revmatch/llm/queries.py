@@ -8,16 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmatch.llm import personal_data
+from revmatch.llm.chunk_dedup import remove_repeated_passages
+from revmatch.llm.frames import stored
+from revmatch.llm.html_text import extract_text
 from revmatch.llm.jaccard_join import near_duplicate_components
 from revmatch.llm.mixing import plan_mix
+from revmatch.llm.multi_index import build_index, fit_quantiser, search
 from revmatch.llm.packing import pack_documents
+from revmatch.llm.quality_model import fit_quality_model
 from revmatch.llm.quality_rules import apply_quality_rules
 from revmatch.llm.sanitising import sanitise
+from revmatch.llm.text_statistics import text_statistics
 from revmatch.llm.tokens import Vocabulary
+from revmatch.llm.url_filter import RULES_SCHEMA, judge_pages
+from revmatch.sources.tables import small_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +45,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    quantiser = fit_quantiser(vectors)
+    return search(build_index(vectors, quantiser), quantiser, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each web page, with its layout."""
+    return extract_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 2,048 tokens."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
@@ -55,6 +82,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that occurred earlier, and where those were."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data and the terms that reveal it, as counts and lists of spans."""
 
@@ -80,9 +113,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
+    rules = small_table(spark, URL_RULES, RULES_SCHEMA)
+    return judge_pages(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality. A third of the ids is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    described = stored(docs.select("doc_id", text_statistics("text").alias("statistics")))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_quality_model(described.join(labels.selectExpr("doc_id", "quality label"), "doc_id"))
+    scored = described.select("doc_id", held_out, model.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept once its source's boilerplate is gone."""
     return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "n_lines_removed", "n_words_left"),
+        *("base_failed", "kept", "n_lines_removed", "n_words_removed"),
     )

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-NOT_SPACE = r"[^\x20\x09-\x0D]"
+# In Spark's regular expressions, white space is the blank and the characters from tab to return.
+SPACE = r"\s"
+NOT_SPACE = r"\S"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -17,7 +18,7 @@ def or_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """A text's words in order."""
-    return F.regexp_extract_all(or_empty(text), F.lit(f"{NOT_SPACE}+"), 0)
+    return F.array_remove(F.split(or_empty(text), SPACE), "")
 
 
 def word_count(text: Column | str) -> Column:
@@ -42,3 +43,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     A plain column can be inlined into a lambda, which would compute it again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def once(value: Column) -> Column:
+    """A column that is computed once for each row, even if later filters refer to it."""
+    return F.explode(F.array(value))
