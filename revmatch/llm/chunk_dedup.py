@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revmatch.llm.batches import in_slices
-from revmatch.llm.frames import Carried, attach, stored, stores_result
+from revmatch.llm.frames import Carried, attach, attach_to_texts, stored, stores_result
 
 # The hash has 16 bits and is shifted by one for each character, so it remembers the last 16.
 GEAR_MEMORY = 16
@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     changing = F.when(F.col("removed").isNotNull(), text)
     bounds = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
     return carried.restore(
-        attach(keyed, repeats, _ROW_KEY),
+        attach_to_texts(keyed, repeats, _ROW_KEY),
         text=F.coalesce(without(changing, bounds), text),
         removed=F.coalesce("removed", F.array()),
         n_words_removed=F.coalesce("words", F.lit(0)),

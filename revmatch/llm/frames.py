@@ -52,6 +52,17 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def attach_to_texts(
+    texts: DataFrame, per_document: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a narrow table to the texts that it describes, without sorting the texts.
+
+    The narrow table is never broadcast. It grows with the corpus, and it compresses so well that
+    the size of its files, which Spark would go by, says little about its size in memory.
+    """
+    return attach(texts, per_document.hint("shuffle_hash"), keys, how)
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Continue from a copy of a table in the shared folder, and free the shuffles that made it."""
     return _write(table, scratch_folder(table.sparkSession, "step"))

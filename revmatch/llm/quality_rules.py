@@ -6,7 +6,7 @@ Everything here runs on Spark's built-in functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmatch.llm.frames import Carried, attach, stored, stores_result
+from revmatch.llm.frames import Carried, attach, attach_to_texts, stored, stores_result
 from revmatch.llm.text import NOT_SPACE, let, once, or_empty, words
 
 SYMBOL = "[#*$%&|<>]"
@@ -74,7 +74,7 @@ def remove_frequent_lines(
     left = F.col("all_words") - F.col("words_gone")
     too_little = (left < min_words_left) | (left < min_share_left * F.col("all_words"))
     return carried.restore(
-        attach(keyed, removals, _ROW_KEY),
+        attach_to_texts(keyed, removals, _ROW_KEY),
         text=F.when(touched, _without_lines(text, numbers)).otherwise(text),
         n_lines_removed=F.when(touched, F.size(numbers)).otherwise(0).cast("long"),
         n_words_removed=F.coalesce("words_gone", F.lit(0)).cast("long"),
