@@ -93,8 +93,17 @@ def _fit_whole_items(left: Counter[int], tiers: Tiers) -> Iterator[_Layout]:
     lengths = sorted(left)
 
     def best_fit(gap: int, items: Counter[int]) -> int | None:
-        shorter = reversed(lengths[: bisect_right(lengths, gap - tiers.min_gap)])
-        return next((length for length in (gap, *shorter) if left[length] > items[length]), None)
+        """The item that fills a gap, or else the longer of two that do, or else the longest."""
+
+        def is_spare(length: int, wanted: int = 1) -> bool:
+            return left[length] >= items[length] + wanted
+
+        if is_spare(gap):
+            return gap
+        shorter = list(filter(is_spare, reversed(lengths[: bisect_right(lengths, gap)])))
+        paired = (length for length in shorter if is_spare(gap - length, 1 + (2 * length == gap)))
+        roomy = (length for length in shorter if gap - length >= tiers.min_gap)
+        return next(paired, None) or next(roomy, None)
 
     while lengths:
         tier, items = tiers.route(lengths[-1]), Counter([lengths[-1]])
