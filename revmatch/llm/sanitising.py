@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.llm.batches import in_slices, map_texts
-from revmatch.llm.frames import Carried, attach, stored, stores_result
+from revmatch.llm.frames import Carried, attach, attach_to_texts, stored, stores_result
 from revmatch.llm.personal_data import Span, digits_of, find_personal_data
 
 _TERM = re.compile(r"\w+")
@@ -92,7 +92,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     may_change = F.lit(True) if policy.everywhere else has_mention(text)
     unchanged = F.struct(text.alias("text"), F.array().cast(_SPANS).alias("spans"))
     clean = keyed.where(~may_change).select(*carried.columns, unchanged.alias("result"))
-    rewritten = attach(keyed.where(may_change), risky, _ROW_KEY).select(
+    rewritten = attach_to_texts(keyed.where(may_change), risky, _ROW_KEY).select(
         *carried.columns, rewrite(text, "terms").alias("result")
     )
     return carried.restore(
