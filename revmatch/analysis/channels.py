@@ -13,9 +13,6 @@ from revmatch.operators.joins import stack
 from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.tables import small_table
 
-# The chain is solved as a dense matrix with a row per channel in the lookup.
-MAX_CHANNELS = 500
-
 
 def funnel_dropoff(events_with_channel: DataFrame, payments: DataFrame) -> DataFrame:
     """Per main channel, the user-days left after each funnel stage, and those that skip stages."""
@@ -44,15 +41,11 @@ def funnel_dropoff(events_with_channel: DataFrame, payments: DataFrame) -> DataF
 
 
 def channel_revenue(
-    events: DataFrame,
-    classified_payments: DataFrame,
-    traffic_sources: DataFrame,
-    crowded: bool = False,
+    events: DataFrame, classified_payments: DataFrame, traffic_sources: DataFrame
 ) -> DataFrame:
     """Settled revenue by the source of the payer's latest page view, however long before.
 
     This goes by user rather than by link, so it also credits payments that lost their link.
-    `crowded` is explained at `totals_by_previous`.
     """
     views = events.where(is_page_view() & F.col("traffic_source").isNotNull()).select(
         "user_id",
@@ -76,7 +69,6 @@ def channel_revenue(
         tie_break=F.desc("id"),
         value="traffic_source",
         measures=["payments", "revenue", "ghost_revenue"],
-        crowded=crowded,
     )
     credited = totals.where(F.col("payments") > 0).withColumn("traffic_source", F.col("previous"))
     return with_channel(credited, traffic_sources).select(
@@ -90,7 +82,7 @@ def channel_revenue(
 
 
 def channel_transitions(
-    events_with_channel: DataFrame, classified_payments: DataFrame, crowded: bool = False
+    events_with_channel: DataFrame, classified_payments: DataFrame
 ) -> DataFrame:
     """How often users move from one channel to another within a day.
 
@@ -116,7 +108,6 @@ def channel_transitions(
         tie_break="event_id",
         value="channel_type",
         measures=["moves"],
-        crowded=crowded,
     ).toDF("from_channel", "to_channel", "moves")
     return moves.where(F.coalesce("from_channel", "to_channel").isNotNull())
 
@@ -125,14 +116,10 @@ def channel_removal_effect(transitions: DataFrame) -> DataFrame:
     """The share of conversions that would be lost without each channel.
 
     The transitions form an absorbing Markov chain (Anderl et al., "Mapping the customer journey",
-    2016). Its size depends on the number of channels only, so it is solved in memory.
+    2016). The lookup of channels bounds its size, so it is solved in memory.
     """
-    most_moves = (MAX_CHANNELS + 1) ** 2
-    # One row more than a chain of that size can have shows that it is too large; none is dropped.
-    moves = transitions.limit(most_moves + 1).collect()
+    moves = transitions.collect()
     channels = sorted({move.to_channel for move in moves} - {None})
-    if len(moves) > most_moves or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"More than {MAX_CHANNELS} channels; group the sources more coarsely")
     return small_table(
         transitions.sparkSession,
         _solve_chain(moves, channels),
@@ -151,14 +138,11 @@ def _solve_chain(moves: list[Row], channels: list[str]) -> list[tuple]:
     first_step = counts[-1, :-1] / max(counts[-1].sum(), 1)
     onward = counts[:-1] / touches[:, None]
 
-    def chance_of_success(is_open: np.ndarray) -> float:
-        steps = onward * is_open[:, None]
-        from_channel = np.linalg.solve(np.eye(len(channels)) - steps[:, :-1], steps[:, -1])
-        return float(first_step @ from_channel)
-
-    places = np.arange(len(channels))
-    base = chance_of_success(places >= 0)
-    return [
-        (name, int(touches[place]), base, chance_of_success(places != place))
-        for place, name in enumerate(channels)
-    ]
+    # `visits[a, b]` is how often a path at a is expected to be at b. Without a channel, exactly
+    # those successes are lost whose path reaches it, so one inverse serves all channels.
+    visits = np.linalg.inv(np.eye(len(channels)) - onward[:, :-1])
+    success_from = visits @ onward[:, -1]
+    reached = first_step @ visits / visits.diagonal()
+    base = float(first_step @ success_from)
+    without = np.maximum(base - reached * success_from, 0)
+    return [(name, int(touches[at]), base, float(without[at])) for at, name in enumerate(channels)]

@@ -11,8 +11,9 @@ from revmatch.functions.classes import is_linked, is_unattributed
 from revmatch.functions.measures import sums
 from revmatch.functions.money import total
 from revmatch.functions.times import HOUR, slot_of, slot_start
-from revmatch.operators.joins import lacking_key, stack
+from revmatch.operators.joins import attach_one, lacking_key, stack
 from revmatch.operators.runs import unbroken_runs
+from revmatch.operators.timeline import with_running_state
 
 
 def attribution_runs(classified_payments: DataFrame) -> DataFrame:
@@ -95,54 +96,49 @@ def recover_lost_links(
     before the payment. The latest is proposed, ties to the least id. `contested` marks proposals
     that another payment makes too.
 
-    Payments are never paired with their candidates. Both are laid on a timeline per user, amount
-    and slot of `reach`, along which a running count follows the intents that are in reach.
+    Payments are never paired with their candidates. Both are laid on a timeline per user and
+    amount, along which a running count follows the intents that are in reach.
     """
     unclaimed = lacking_key(intents, "event_id", classified_payments.select("ext_id"))
     unlinked = classified_payments.where(~is_linked()).select(
         "tx_id",
         "user_id",
         "server_amount",
-        slot_of("tx_timestamp", reach).alias("slot"),
         F.col("tx_timestamp").alias("at"),
         F.lit(0).alias("change"),
     )
     timeline = stack([unlinked, _reach_changes(unclaimed, reach)])
 
     # At equal times intents enter, then payments look, then intents leave: both ends are inclusive.
-    so_far = (
-        Window.partitionBy("user_id", "server_amount", "slot")
-        .orderBy("at", F.desc("change"), F.desc("event_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_reach = F.sum("change").over(so_far)
-    proposals = timeline.select(
+    order = ["at", F.desc("change"), F.desc("intent_id"), "tx_id"]
+    followed = with_running_state(timeline, ["user_id", "server_amount"], order, "change", "enters")
+    proposals = followed.where(F.col("tx_id").isNotNull()).select(
         "tx_id",
         "user_id",
         "server_amount",
-        in_reach.alias("candidates"),
-        F.when(in_reach > 0, F.last("event_id", ignorenulls=True).over(so_far)).alias("event_id"),
-    ).where(F.col("tx_id").isNotNull())
+        F.col("balance").alias("candidates"),
+        F.when(F.col("balance") > 0, F.col("latest")).alias("event_id"),
+    )
 
-    rivals = Window.partitionBy("event_id", F.when(F.col("event_id").isNull(), F.col("tx_id")))
-    return proposals.withColumn("contested", F.count("*").over(rivals) > 1)
+    shared = proposals.groupBy(F.col("event_id").alias("shared_id")).count().where("count > 1")
+    marked = attach_one(proposals, "event_id", shared, "shared_id", "tx_id")
+    return marked.select(*proposals.columns, F.col("shared_id").isNotNull().alias("contested"))
 
 
 def _reach_changes(intents: DataFrame, reach: timedelta) -> DataFrame:
-    """An intent enters its own slot and the next one, and leaves the next one after `reach`."""
-    slot, at = slot_of("event_timestamp", reach), F.col("event_timestamp")
+    """An intent `enters` at its own time and leaves after `reach`."""
 
-    def change(by: int, in_slot: Column, when: Column) -> Column:
-        return F.struct(F.lit(by).alias("change"), in_slot.alias("slot"), when.alias("at"))
+    def change(by: int, when: Column) -> Column:
+        return F.struct(F.lit(by).alias("change"), when.alias("at"))
 
-    changes = change(1, slot, at), change(1, slot + 1, at), change(-1, slot + 1, at + F.lit(reach))
+    at = F.col("event_timestamp")
     return (
         intents.where(F.col("intent_value").isNotNull())
         .select(
-            "event_id",
+            F.col("event_id").alias("intent_id"),
             "user_id",
             F.col("intent_value").alias("server_amount"),
-            F.inline(F.array(*changes)),
+            F.inline(F.array(change(1, at), change(-1, at + F.lit(reach)))),
         )
-        .withColumn("event_id", F.when(F.col("change") > 0, F.col("event_id")))
+        .withColumn("enters", F.when(F.col("change") > 0, F.col("intent_id")))
     )

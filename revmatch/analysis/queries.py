@@ -19,7 +19,6 @@ from revmatch.analysis import (
 from revmatch.functions.classes import is_anomaly, is_failed_intent
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
-from revmatch.operators.timeline import has_crowded_slot
 from revmatch.sources.store import open_store
 from revmatch.sources.tables import read_table
 
@@ -42,10 +41,10 @@ def gap_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(gaps.gap_by_dimension(models.fct_reconciliation))
 
 
-def user_ghost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payer's confirmed, declared and unattributed revenue."""
+def user_ghost_revenue(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+    """Each payer's confirmed, declared and unattributed revenue, or only that of `user`."""
     models = Models.from_folder(spark, data_dir)
-    return decimals_as_doubles(gaps.user_ghost_revenue(models.fct_reconciliation))
+    return decimals_as_doubles(gaps.user_ghost_revenue(models.fct_reconciliation, user))
 
 
 def daily_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_payment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed payment with an intent, whether the sale was made after all or was lost."""
+    """For each failed payment with a link, whether the sale was made after all or was lost."""
     models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
     return decimals_as_doubles(retries.failed_payment_causes(models.fct_reconciliation))
 
@@ -173,10 +172,7 @@ def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All settled revenue, credited to the traffic source that each payer last came from."""
     models = Models.from_folder(spark, data_dir)
     credited = channels.channel_revenue(
-        models.stg_client_events,
-        models.classified_payments,
-        models["dim_traffic_sources"],
-        crowded=_is_crowded(models),
+        models.stg_client_events, models.classified_payments, models["dim_traffic_sources"]
     )
     return decimals_as_doubles(credited)
 
@@ -184,9 +180,7 @@ def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's weight: the share of conversions that would not happen without it."""
     models = Models.from_folder(spark, data_dir)
-    moves = channels.channel_transitions(
-        models.events_with_channel, models.classified_payments, crowded=_is_crowded(models)
-    )
+    moves = channels.channel_transitions(models.events_with_channel, models.classified_payments)
     return channels.channel_removal_effect(moves)
 
 
@@ -249,9 +243,3 @@ def peak_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest daily sum of ledger amounts."""
     models = Models.from_folder(spark, data_dir)
     return decimals_as_doubles(overview.peak_daily_total(models.classified_payments))
-
-
-def _is_crowded(models: Models) -> bool:
-    """Looks at the raw feeds, which takes one column of each and no deduplication."""
-    event_times = models["client_events"].select("event_timestamp")
-    return has_crowded_slot(event_times.union(models["server_logs"].select("tx_timestamp")))

@@ -17,12 +17,16 @@ from revmatch.functions.money import or_zero, to_money, total
 from revmatch.functions.times import MINUTE, slot_of
 from revmatch.models.reconciliation import reconcile
 from revmatch.operators.components import connected_components
-from revmatch.operators.joins import attach_one
-from revmatch.operators.timeline import SLOT, with_session_start
+from revmatch.operators.joins import attach_one, stack
+from revmatch.operators.timeline import with_session_start
 from revmatch.sources.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
+# Sessions are first totalled per clock slot. What one task then sees of a user is bounded by the
+# calendar, not by traffic: six weeks have about 4,000 slots.
+_SLOT = 15 * MINUTE
+
 _EVENT_COUNTS = ("events", "page_views", "cart_adds", "intents")
 
 
@@ -35,7 +39,8 @@ def session_funnel(
     beacons or scripted checkouts. `settled_revenue` is what was paid for the session's intents.
     """
     # No session can end inside a slot that is at most as wide as the gap.
-    slots = with_session_start(_slot_totals(events, payments, min(SLOT, gap)), "user_id", gap)
+    parts = materialize(slot_parts(events, payments, min(_SLOT, gap)))
+    slots = with_session_start(_slot_totals(parts), "user_id", gap)
     earlier_slots = (
         Window.partitionBy("user_id", "session_start")
         .orderBy("first_at")
@@ -72,19 +77,15 @@ def identity_clusters(intents: DataFrame, payments: DataFrame) -> DataFrame:
     return labelled.select("user_id", "cluster_id", "cluster_size", "cluster_revenue")
 
 
-def _slot_totals(events: DataFrame, payments: DataFrame, width: timedelta) -> DataFrame:
-    """Totals per user and clock slot.
-
-    `unprompted` counts the intents before the slot's first page view. Only for that are intents
-    kept apart by their time; all other events of a slot are reduced to one row before the shuffle.
-    """
+def slot_parts(events: DataFrame, payments: DataFrame, width: timedelta = _SLOT) -> DataFrame:
+    """Totals per user and clock slot, with intents kept apart by their time, `intended_at`."""
     settled = (
         payments.where(is_confirmed())
         .groupBy(F.col("ext_id").alias("event_id"))
         .agg(F.sum(to_money("amount")).alias("settled"))
     )
     at, slot = F.col("event_timestamp"), slot_of("event_timestamp", width)
-    parts = (
+    return (
         events.join(settled, "event_id", "left")
         .groupBy("user_id", slot.alias("slot"), F.when(is_intent(), at).alias("intended_at"))
         .agg(
@@ -98,10 +99,20 @@ def _slot_totals(events: DataFrame, payments: DataFrame, width: timedelta) -> Da
             total("settled", is_intent()).alias("settled"),
         )
     )
-    first_view = F.min("viewed_at").over(Window.partitionBy("user_id", "slot"))
-    unprompted = F.when(F.col("intended_at") >= first_view, 0).otherwise(F.col("intents"))
+
+
+def _slot_totals(parts: DataFrame) -> DataFrame:
+    """One row per user and slot; `unprompted` counts the intents before its first page view."""
+    placed = parts.withColumn("cell", F.struct("user_id", "slot"))
+    has_intents = F.col("intended_at").isNotNull()
+    first_views = placed.where(F.col("viewed_at").isNotNull()).select(
+        F.col("cell").alias("viewed_cell"), F.col("viewed_at").alias("first_view")
+    )
+    intents = attach_one(placed.where(has_intents), "cell", first_views, "viewed_cell")
+    unprompted = F.when(F.col("intended_at") >= F.col("first_view"), 0).otherwise(F.col("intents"))
     return (
-        parts.withColumn("unprompted", unprompted)
+        stack([intents, placed.where(~has_intents)])
+        .withColumn("unprompted", unprompted)
         .groupBy("user_id", "slot")
         .agg(
             F.min("first_at").alias("first_at"),

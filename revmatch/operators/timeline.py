@@ -1,9 +1,8 @@
 """Order-dependent work on per-key timelines, without giving one task a key's whole history.
 
 A window partitioned by user puts all rows of a shared or robot account into one task. These
-operators first work within short time slots, which spreads such an account over the cluster, and
-then connect the slots through a few summary rows each. What one task sees of a key in that second
-step is bounded by the calendar, not by traffic.
+operators first work within ranges of equal size, which spreads such an account over the cluster
+even if its clock is stuck, and then connect the ranges through a few summary rows each.
 """
 
 from collections.abc import Sequence
@@ -13,21 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmatch.functions.measures import sums
-from revmatch.functions.times import slot_of
 from revmatch.operators.runs import with_range_number
-
-# Narrower slots spread a key further but leave more summary rows to connect. Six weeks have about
-# 4,000 of these, which keeps both small.
-SLOT = timedelta(minutes=15)
-
-# A slot is crowded if it holds more than this share of all rows.
-_CROWDED_SHARE = 0.01
-
-
-def has_crowded_slot(times: DataFrame) -> bool:
-    """Whether one clock slot holds much of a one-column table of times, as a stuck clock causes."""
-    per_slot = times.groupBy(slot_of(*times.columns, SLOT)).count()
-    return bool(per_slot.agg(F.max("count") > F.sum("count") * _CROWDED_SHARE).first()[0])
+from revmatch.sources.scratch import materialize
 
 
 def totals_by_previous(
@@ -37,44 +23,74 @@ def totals_by_previous(
     tie_break: Column | str,
     value: str,
     measures: Sequence[str],
-    crowded: bool = False,
 ) -> DataFrame:
     """Sum `measures` by each row's `value` and by `previous`, the last non-null value before it.
 
     Rows of one key are ordered by `time`, then `tie_break`. With values on some rows and measures
     on the others this is an as-of join; with both on all rows it counts transitions.
-
-    The clock cannot spread rows that share a slot. If the input may be that `crowded`, the slots
-    are instead ranges of equal size, at the price of one more shuffle. The result is the same.
     """
-    if crowded:
-        slotted = with_range_number(rows, "_slot", *keys, time, tie_break)
-    else:
-        slotted = rows.withColumn("_slot", slot_of(time, SLOT))
-
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tie_break)
-    earlier_in_slot = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    per_slot = (
-        slotted.withColumn("previous", F.last(value, ignorenulls=True).over(earlier_in_slot))
-        .withColumn("_closes", F.lead("_slot").over(in_slot).isNull())
-        .groupBy(*keys, "_slot", "previous", value, "_closes")
+    ranged = with_range_number(rows, "_range", *keys, time, tie_break)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(time, tie_break)
+    earlier_in_range = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (
+        ranged.withColumn("previous", F.last(value, ignorenulls=True).over(earlier_in_range))
+        .withColumn("_closes", F.lead("_range").over(in_range).isNull())
+        .groupBy(*keys, "_range", "previous", value, "_closes")
         .agg(*sums(measures))
     )
 
-    # At most three groups of a slot take a value from earlier slots or hand one to later slots.
+    # At most three groups of a range take a value from earlier ranges or hand one to later ranges.
     # Only those meet in the key's own lane; the others stay apart.
-    crosses_slots = F.col("previous").isNull() | F.col("_closes")
-    earlier_slots = (
-        Window.partitionBy(*keys, F.when(~crosses_slots, F.col("_slot")))
-        .orderBy("_slot")
+    crosses_ranges = F.col("previous").isNull() | F.col("_closes")
+    earlier_ranges = (
+        Window.partitionBy(*keys, F.when(~crosses_ranges, F.col("_range")))
+        .orderBy("_range")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     handed_on = F.when(F.col("_closes"), F.coalesce(value, "previous"))
-    taken_over = F.last(handed_on, ignorenulls=True).over(earlier_slots)
-    connected = per_slot.withColumn("previous", F.coalesce("previous", taken_over))
+    taken_over = F.last(handed_on, ignorenulls=True).over(earlier_ranges)
+    connected = per_range.withColumn("previous", F.coalesce("previous", taken_over))
     return connected.groupBy("previous", value).agg(*sums(measures))
 
 
+def with_running_state(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], change: str, value: str
+) -> DataFrame:
+    """Add `balance`, the sum of `change` so far, and `latest`, the last non-null `value` so far.
+
+    Rows of one key are taken in `order`; keys must not be null. Only the last row of each range
+    hands anything on. The ranges come from sampling, so they are stored before both steps read
+    them.
+    """
+    in_range = Window.partitionBy("_range", *keys).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_range = Window.partitionBy("_range").orderBy(*keys, *order)
+    local = materialize(
+        with_range_number(rows, "_range", *keys, *order).withColumns(
+            {
+                "balance": F.sum(change).over(so_far),
+                "latest": F.last(value, ignorenulls=True).over(so_far),
+                "_closes": F.lead("_range").over(whole_range).isNull(),
+            }
+        )
+    )
+
+    # These windows and the broadcast hold one row per range.
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range")
+    handed_on = local.where("_closes").select(
+        F.lead("_range").over(Window.orderBy("_range")).alias("_next"),
+        F.sum("balance").over(earlier_ranges).alias("_balance"),
+        F.last("latest", ignorenulls=True).over(earlier_ranges).alias("_latest"),
+        *keys,
+    )
+    taken_over = F.broadcast(handed_on.withColumnRenamed("_next", "_range"))
+    return local.join(taken_over, ["_range", *keys], "left").select(
+        *rows.columns,
+        (F.col("balance") + F.coalesce("_balance", F.lit(0))).alias("balance"),
+        F.coalesce("latest", "_latest").alias("latest"),
+    )
+
+
 def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Add `session_start` to disjoint spans of activity, each from `first_at` to `last_at`.
 

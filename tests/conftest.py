@@ -1,5 +1,6 @@
 """The Spark session and the three data folders that the tests share."""
 
+import json
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from revmatch.session import create_session
 from revmatch.sources.scratch import CHECKPOINT_SETTING
 from revmatch.sources.store import TableStore
 from tests import awkward
-from tests.support import write_tables
+from tests.support import Work, write_tables
 
 # The tests read only task metrics from the event log; these events would fill it with plans.
 UNLOGGED_EVENTS = (
@@ -60,6 +61,26 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def work_of(spark):
+    """Calls a function and returns what Spark's event log says of the work that it caused."""
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
+    wait_until_logged = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+
+    def measure(action):
+        wait_until_logged()
+        with log.open() as lines:
+            lines.seek(0, os.SEEK_END)
+            action()
+            wait_until_logged()
+            logged = list(lines)
+        tasks = [json.loads(line) for line in logged if "SparkListenerTaskEnd" in line]
+        jobs = sum("SparkListenerJobEnd" in line for line in logged)
+        return Work(jobs, [task["Task Metrics"] for task in tasks if "Task Metrics" in task])
+
+    return measure
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
@@ -68,6 +89,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def shop_data():
     """Six weeks of a shop's feeds and audits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -29,6 +30,25 @@ _ARROW_TYPES = {
 }
 
 
+class Work(NamedTuple):
+    """How many jobs Spark ran, and the metrics of their tasks."""
+
+    jobs: int
+    tasks: list[dict]
+
+    @property
+    def rows_read(self):
+        return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
+
+    @property
+    def rows_written(self):
+        return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
+
+    @property
+    def rows_shuffled_by_task(self):
+        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks]
+
+
 def at(time):
     """A time such as "10:05", on 1 March 2024 unless the text starts with a date."""
     if isinstance(time, datetime):

@@ -12,7 +12,7 @@ from revmatch.operators.components import connected_components
 from revmatch.operators.dedup import dedup_earliest, dedup_latest, upsert_by_key
 from revmatch.operators.joins import attach_one, having_key, lacking_key, narrowed_to
 from revmatch.operators.runs import unbroken_runs
-from revmatch.operators.timeline import has_crowded_slot, totals_by_previous
+from revmatch.operators.timeline import totals_by_previous, with_running_state
 from revmatch.sources.tables import small_table
 from tests.support import at, rows_of
 
@@ -70,9 +70,8 @@ def test_runs_are_joined_across_ranges(spark, configure, chance_of_change):
     ]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize("minutes_apart", [0, 2, 60])
-def test_totals_by_previous_do_not_depend_on_the_slots(spark, configure, minutes_apart, crowded):
+def test_totals_by_previous_do_not_depend_on_the_ranges(spark, configure, minutes_apart):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, values = random.Random(2), ["x", "y", *[None] * 6]
     times = [at("00:00") + timedelta(minutes=n * minutes_apart) for n in range(400)]
@@ -83,9 +82,23 @@ def test_totals_by_previous_do_not_depend_on_the_slots(spark, configure, minutes
         latest[key] = value or latest.get(key)
 
     table = small_table(spark, rows, "key string, time timestamp_ntz, value string, n int")
-    totals = totals_by_previous(table, ["key"], "time", "n", "value", ["n"], crowded)
+    totals = totals_by_previous(table, ["key"], "time", "n", "value", ["n"])
     assert {(previous, value): total for previous, value, total in totals.collect()} == expected
-    assert has_crowded_slot(table.select("time")) == (minutes_apart < 60)
+
+
+def test_a_running_state_is_handed_from_range_to_range(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw, values = random.Random(3), ["x", "y", *[None] * 100]
+    rows = [(draw.choice("abbbc"), n, draw.randint(-1, 1), draw.choice(values)) for n in range(400)]
+    expected, balances, latest = [], Counter(), {}
+    for key, number, change, value in rows:
+        balances[key] += change
+        latest[key] = value or latest.get(key)
+        expected.append((number, balances[key], latest[key]))
+
+    table = small_table(spark, rows, "key string, n int, change int, value string")
+    followed = with_running_state(table, ["key"], ["n"], "change", "value")
+    assert rows_of(followed, "n", "balance", "latest") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):

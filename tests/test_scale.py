@@ -1,9 +1,6 @@
 """Properties of the physical plans that small results cannot show."""
 
-import json
-import os
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -75,26 +72,38 @@ def skewed(spark):
 
 
 @pytest.fixture
-def heaviest_task(spark, as_if_large):
-    """Runs a query and returns the most rows that any one task read from a shuffle."""
-    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
-    wait_until_logged = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-
-    def measure(result):
-        wait_until_logged()
-        with log.open() as lines:
-            lines.seek(0, os.SEEK_END)
-            result.write.format("noop").mode("overwrite").save()
-            wait_until_logged()
-            tasks = [json.loads(line) for line in lines if "SparkListenerTaskEnd" in line]
-        reads = [task["Task Metrics"]["Shuffle Read Metrics"] for task in tasks]
-        return max(read["Total Records Read"] for read in reads)
+def heaviest_task(work_of, as_if_large):
+    """Builds and runs a query, and returns the most rows that any one task read from a shuffle."""
+
+    def measure(build):
+        work = work_of(lambda: build().write.format("noop").mode("overwrite").save())
+        return max(work.rows_shuffled_by_task)
 
     return measure
 
 
-def stuck_for_hot_user(time):
-    return F.expr(f"if(user_id = 'u0', TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+def with_burst(models, seconds):
+    """One user sends a third of both feeds within `seconds`, unlinked and all for one amount."""
+    in_burst = F.col("load_id") % 3 == 0
+    start = "TIMESTAMP_NTZ '2025-03-01 00:00:00'"
+    time = F.expr(f"{start} + load_id * INTERVAL {seconds} SECONDS / {ROWS}")
+
+    def changed(table, key, **values):
+        values = {name: F.when(in_burst, values[name]).otherwise(table[name]) for name in values}
+        return table.withColumns({**values, key: F.concat(key, F.lit("-"), "load_id")})
+
+    events, payments = models["client_events"], models["server_logs"]
+    return Models(
+        {
+            "client_events": changed(
+                events, "event_id", user_id="bot", event_timestamp=time, intent_value=7.0
+            ),
+            "server_logs": changed(
+                payments, "tx_id", user_id="bot", tx_timestamp=time, amount=7.0, ext_id=None
+            ),
+            "dim_traffic_sources": models["dim_traffic_sources"],
+        }
+    )
 
 
 BALANCED = {
@@ -111,12 +120,6 @@ BALANCED = {
     "last touch": lambda m: channels.channel_revenue(
         m.stg_client_events, m.classified_payments, m["dim_traffic_sources"]
     ),
-    "last touch with stuck clocks": lambda m: channels.channel_revenue(
-        m.stg_client_events.withColumn("event_timestamp", stuck_for_hot_user("event_timestamp")),
-        m.classified_payments.withColumn("tx_timestamp", stuck_for_hot_user("tx_timestamp")),
-        m["dim_traffic_sources"],
-        crowded=True,
-    ),
     "key filter": lambda m: having_key(
         m["client_events"], "user_id", m["server_logs"].select("user_id")
     ),
@@ -125,15 +128,21 @@ BALANCED = {
 
 @pytest.mark.parametrize("name", BALANCED)
 def test_no_task_gets_a_hot_key_whole(heaviest_task, skewed, name):
-    assert 0 < heaviest_task(BALANCED[name](skewed)) < ROWS / 10
+    assert 0 < heaviest_task(lambda: BALANCED[name](skewed)) < ROWS / 10
+
+
+@pytest.mark.parametrize("seconds", [0, 120])
+@pytest.mark.parametrize("name", ["sessions", "recovery", "transitions", "last touch"])
+def test_no_task_gets_a_burst_whole(heaviest_task, skewed, name, seconds):
+    assert 0 < heaviest_task(lambda: BALANCED[name](with_burst(skewed, seconds))) < ROWS / 10
 
 
 def test_a_plain_join_or_window_would_get_it_whole(heaviest_task, skewed):
     payments = skewed.stg_server_logs
     joined = payments.join(skewed.intents, F.col("ext_id") == F.col("event_id"), "left")
     by_user = Window.partitionBy("user_id").orderBy("tx_timestamp")
-    assert heaviest_task(joined.select("tx_id", "intent_value")) > ROWS / 10
-    assert heaviest_task(payments.select(F.lag("tx_id").over(by_user))) > ROWS / 10
+    assert heaviest_task(lambda: joined.select("tx_id", "intent_value")) > ROWS / 10
+    assert heaviest_task(lambda: payments.select(F.lag("tx_id").over(by_user))) > ROWS / 10
 
 
 @pytest.mark.parametrize(
@@ -153,6 +162,9 @@ def test_results_hold_when_no_keys_can_be_broadcast(
 )
 def test_marts_stay_in_the_jvm_and_read_the_events_once_without_urls(spark, shop_data, name):
     plan = plan_of(QUERIES[name](spark, shop_data))
+    if name == "session_funnel":
+        models = Models.from_folder(spark, shop_data)
+        plan += plan_of(users.slot_parts(models.stg_client_events, models.stg_server_logs))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
     (columns,) = re.findall(r"FileScan parquet \[(event_id[^]]*)\]", plan)
     assert "url" not in columns
