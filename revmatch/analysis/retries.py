@@ -8,25 +8,27 @@ read the reconciliation twice; pass the stored mart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmatch.functions.classes import is_completed, is_failed
+from revmatch.functions.classes import is_completed, is_failed_intent
 from revmatch.functions.times import minutes_between
 from revmatch.operators.joins import attach_one
 
 
 def failed_payment_causes(reconciliation: DataFrame) -> DataFrame:
-    """Each failed payment that has an intent, with what became of that purchase.
+    """Each payment of the class `intent_but_failed`, with what became of that purchase.
 
-    The class `intent_but_failed` lumps together four cases, of which only the last is a lost sale:
+    The class lumps together four cases, of which only the last is a lost sale:
     `already_paid` (it came after a completed payment), `paid_on_retry` (one came after it),
     `retried` (it was tried again, without success so far) and `abandoned` (it was the last try).
+    Nothing is known of the purchase behind a `dangling_link`, one that names no intent.
     """
     cause = (
-        F.when(F.col("settling") < _attempt(), "already_paid")
+        F.when(F.col("event_id").isNull(), "dangling_link")
+        .when(F.col("settling") < _attempt(), "already_paid")
         .when(F.col("settling").isNotNull(), "paid_on_retry")
         .when(F.col("last_attempt") > _attempt(), "retried")
         .otherwise("abandoned")
     )
-    return _with_attempts(reconciliation, is_failed()).select(
+    return _with_attempts(reconciliation, is_failed_intent()).select(
         "tx_id", "event_id", "report_date", "server_amount", "intent_value", cause.alias("cause")
     )
 
@@ -52,10 +54,10 @@ def _attempt() -> Column:
 
 
 def _with_attempts(reconciliation: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted matched payments, each with its intent's `settling` payment and `last_attempt`."""
+    """The wanted payments, each with its intent's `settling` payment and `last_attempt`."""
     matched = reconciliation.where(F.col("event_id").isNotNull())
     per_intent = matched.groupBy(F.col("event_id").alias("intent_id")).agg(
         F.min(F.when(is_completed(), _attempt())).alias("settling"),
         F.max(_attempt()).alias("last_attempt"),
     )
-    return attach_one(matched.where(wanted), "event_id", per_intent, "intent_id")
+    return attach_one(reconciliation.where(wanted), "event_id", per_intent, "intent_id", "tx_id")

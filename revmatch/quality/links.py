@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revmatch.functions.classes import is_linked
 from revmatch.functions.money import ratio, total
+from revmatch.functions.times import MINUTE
 from revmatch.quality.checks import precedes_its_intent
 
 
@@ -36,16 +37,18 @@ def link_integrity(reconciliation: DataFrame) -> DataFrame:
 def fast_clocks(reconciliation: DataFrame) -> DataFrame:
     """The browsing users behind the causality violations; needs `intent_user_id`.
 
-    A payment cannot precede its intent, so the user's clock was at least `minutes_ahead`. An
-    `early_share` near 1 over many pairs points to a clock that is set wrong, not to a wrong link.
+    A payment cannot precede its intent, so the user's clock was at least `minutes_ahead`, the
+    whole minutes of the greatest such lead. An `early_share` near 1 over many pairs points to a
+    clock that is set wrong, not to a wrong link.
     """
+    lead = F.max(F.col("client_timestamp") - F.col("tx_timestamp"))
     per_user = (
         reconciliation.where(F.col("event_id").isNotNull())
         .groupBy(F.col("intent_user_id").alias("user_id"))
         .agg(
             F.count("*").alias("matched_pairs"),
             F.count_if(precedes_its_intent()).alias("early_pairs"),
-            (-F.min("lag_minutes")).alias("minutes_ahead"),
+            F.call_function("div", lead, F.lit(MINUTE)).alias("minutes_ahead"),
         )
     )
     suspects = per_user.where(F.col("early_pairs") > 0)

@@ -1,6 +1,7 @@
 """Describe the raw feeds: their columns, their loads and their repeats."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from revmatch.functions.classes import is_intent, is_page_view
 from revmatch.functions.money import ratio, total
 from revmatch.functions.times import day_of
 from revmatch.models.staging import stage_events
-from revmatch.operators.joins import attach_one, stack, stack_named
+from revmatch.operators.joins import stack, stack_named
 from revmatch.sources.feeds import CLIENT_EVENTS
-from revmatch.sources.scratch import materialize
 
 # The three pairs of columns that hold a profiled column's range, and the type of each.
 _RANGE_TYPES = {"text": "string", "number": "double", "time": "timestamp_ntz"}
@@ -43,29 +43,39 @@ def load_stats(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
-def arrival_lateness(raw: DataFrame, key: str, time: str) -> DataFrame:
+def arrival_lateness(
+    raw: DataFrame,
+    key: str,
+    time: str,
+    first_day: date | None = None,
+    interval: timedelta = timedelta(days=1),
+) -> DataFrame:
     """How many days after their own day rows are first and last delivered.
 
     `share_arrived` says how long to wait for a day's rows, and `share_final` how long until they
-    stop changing. A load is dated by the commonest day among its rows, ties to the latest.
+    stop changing. Load 1 belongs to `first_day`, and loads follow each other at `interval`. Without
+    a `first_day`, the one is taken that makes the most rows punctual, ties to the latest.
     """
-    deliveries = raw.select(key, "load_id", day_of(time).alias("day"))
-    load_days = (
-        deliveries.groupBy("load_id", "day")
-        .count()
-        .groupBy(F.col("load_id").alias("dated_load"))
-        .agg(F.max_by("day", F.struct("count", "day")).alias("load_day"))
-    )
-    per_key = deliveries.groupBy(key).agg(
-        F.array(F.min("load_id"), F.max("load_id")).alias("loads"),
-        F.array(F.min_by("day", "load_id"), F.max_by("day", "load_id")).alias("days"),
-    )
-    ends = per_key.select("days", F.posexplode("loads").alias("is_last", "load_id"))
-    days_late = F.greatest(F.datediff("load_day", F.get("days", "is_last")), F.lit(0))
-    # Once written, the dates of the loads have a known size, so no key is shuffled again.
+
+    def day_number(day: Column) -> Column:
+        return F.unix_date(day).cast("long")
+
+    # How late a row is follows from the first day that would make it punctual.
+    since_first = F.floor((F.col("load_id") - 1) * (interval / timedelta(days=1)))
+    implied_start = (day_number(day_of(time)) - since_first).alias("start")
+    deliveries = raw.select(key, "load_id", implied_start)
+    if first_day:
+        start = day_number(F.lit(first_day))
+    else:
+        votes = deliveries.groupBy("start").count()
+        start = F.lit(votes.agg(F.max_by("start", F.struct("count", "start"))).first()[0])
+
+    starts = F.array(F.min_by("start", "load_id"), F.max_by("start", "load_id")).alias("starts")
     counts = (
-        attach_one(ends, "load_id", materialize(load_days), "dated_load")
-        .groupBy(days_late.alias("days_late"))
+        deliveries.groupBy(key)
+        .agg(starts)
+        .select(F.posexplode("starts").alias("is_last", "start"))
+        .groupBy(F.greatest(start - F.col("start"), F.lit(0)).alias("days_late"))
         .agg(
             F.count_if(F.col("is_last") == 0).alias("first_deliveries"),
             F.count_if(F.col("is_last") == 1).alias("last_deliveries"),

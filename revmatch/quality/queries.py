@@ -1,5 +1,7 @@
 """Entry points that check and profile the raw tables in a data folder."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.functions.money import decimals_as_doubles
@@ -14,7 +16,8 @@ from revmatch.vocabulary import EVENT_NAMES, PAYMENT_STATUSES
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard checks with their failure counts; `scorecard.all_passed` sums them up."""
-    return scorecard.quality_scorecard(Models.from_folder(spark, data_dir).staged_once())
+    models = Models.from_folder(spark, data_dir).staged_once().computed("fct_reconciliation")
+    return scorecard.quality_scorecard(models)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +87,17 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named("feed", stats)
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lateness(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = None,
+    interval: timedelta = timedelta(days=1),
+) -> DataFrame:
     """Per feed, how many days it takes until a day's rows have arrived and stopped changing."""
-    raw = TableFolder(spark, data_dir)
+    raw, schedule = TableFolder(spark, data_dir), (first_day, interval)
     delays = {
-        feed.name: profiling.arrival_lateness(raw[feed.name], feed.key, feed.time) for feed in FEEDS
+        feed.name: profiling.arrival_lateness(raw[feed.name], feed.key, feed.time, *schedule)
+        for feed in FEEDS
     }
     return stack_named("feed", delays)
 

@@ -3,16 +3,16 @@ WITH deliveries AS (
     FROM client_events
     UNION ALL
     SELECT 'server_logs', tx_id, tx_timestamp::DATE, load_id FROM server_logs
-), loads AS (
-    SELECT feed, load_id, day AS load_day
+), schedule AS (
+    SELECT feed, day - load_id::INT AS day_of_load_0
     FROM deliveries
-    GROUP BY feed, load_id, day
-    QUALIFY row_number() OVER (PARTITION BY feed, load_id ORDER BY count(*) DESC, day DESC) = 1
+    GROUP BY feed, day_of_load_0
+    QUALIFY row_number() OVER (PARTITION BY feed ORDER BY count(*) DESC, day_of_load_0 DESC) = 1
 ), timed AS (
-    SELECT DISTINCT feed, record_key, greatest(load_day - day, 0)::INT AS days_late,
+    SELECT DISTINCT feed, record_key, greatest(day_of_load_0 + load_id::INT - day, 0) AS days_late,
            load_id = min(load_id) OVER same_key AS is_first,
            load_id = max(load_id) OVER same_key AS is_last
-    FROM deliveries JOIN loads USING (feed, load_id)
+    FROM deliveries JOIN schedule USING (feed)
     WINDOW same_key AS (PARTITION BY feed, record_key)
 ), counts AS (
     SELECT feed, days_late, count(*) FILTER (is_first) AS first_deliveries,

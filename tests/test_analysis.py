@@ -17,6 +17,7 @@ from revmatch.analysis import (
     users,
 )
 from revmatch.analysis.queries import channel_removal_effect
+from revmatch.sources.tables import small_table
 from tests.support import at, cart, duckdb_over, intent, models_of, payment, rows_of, view
 
 
@@ -106,6 +107,7 @@ def test_the_bridge_explains_each_kind_of_difference(spark):
 
 def test_retries_and_double_charges(spark):
     attempts = {"a1": ["failed", "completed", "failed", "completed"], "a2": ["failed", "failed"]}
+    attempts |= {"gone": ["failed", "completed", "completed"], None: ["failed"]}
     payments = [
         payment(f"{link}_{n}", 10, link, status, time=f"10:0{n}")
         for link, statuses in attempts.items()
@@ -117,6 +119,7 @@ def test_retries_and_double_charges(spark):
         ("a1_2", "already_paid"),
         ("a2_0", "retried"),
         ("a2_1", "abandoned"),
+        ("gone_0", "dangling_link"),
     ]
     refunds = retries.double_charges(models.fct_reconciliation)
     assert rows_of(refunds, "tx_id", "first_tx_id", "minutes_later") == [("a1_3", "a1_1", 2)]
@@ -186,3 +189,11 @@ def test_there_is_no_removal_effect_without_conversions(spark):
     models = models_of(spark, [view("a1")], [payment("tx_1", 5, user="someone else")])
     moves = channels.channel_transitions(models.events_with_channel, models.classified_payments)
     assert rows_of(channels.channel_removal_effect(moves)) == [("search", 1, 0, 0, None)]
+
+
+def test_a_chain_may_have_any_number_of_channels(spark):
+    names = [f"channel {n}" for n in range(600)]
+    moves = [*((None, name, 2) for name in names), *((name, None, 1) for name in names)]
+    transitions = small_table(spark, moves, "from_channel string, to_channel string, moves long")
+    effects = rows_of(channels.channel_removal_effect(transitions), "removal_effect")
+    assert effects == [(pytest.approx(1 / 600),)] * 600

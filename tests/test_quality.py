@@ -1,5 +1,6 @@
 """Checks and profiles on a few rows, with values worked out by hand."""
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -68,17 +69,33 @@ def test_copies_that_differ_only_in_which_column_is_null_conflict(spark):
     assert rows_of(profiling.duplicate_profile(raw)) == [("page_view", 3, 5, 2, 2, 1, 1, 2 / 3)]
 
 
-def test_lateness_is_measured_against_each_loads_commonest_day(spark):
+def test_lateness_is_measured_against_the_schedule_of_loads(spark):
     first_day = [payment("tx_1", 1), payment("tx_2", 1)]
     third_day = [payment(f"tx_{n}", 1, time="2024-03-03 10:00", load=2) for n in range(3, 8)]
     corrected, late = payment("tx_2", 9, load=2), payment("tx_8", 1, load=2)
     raw = models_of(spark, [], [*first_day, *third_day, corrected, late])["server_logs"]
-    assert rows_of(profiling.arrival_lateness(raw, "tx_id", "tx_timestamp")) == [
+    lateness = profiling.arrival_lateness(raw, "tx_id", "tx_timestamp", interval=timedelta(days=2))
+    assert rows_of(lateness) == [
         (0, 7, 6, 0.875, 0.75),
         (2, 1, 2, 1, 1),
     ]
 
 
+def test_a_load_of_only_late_rows_is_late(spark):
+    payments = [payment("tx_1", 1), payment("tx_2", 1), payment("tx_3", 1, load=2)]
+    raw = models_of(spark, [], payments)["server_logs"]
+    for first_day, expected in ((None, [(0, 2), (1, 1)]), (date(2024, 3, 3), [(2, 2), (3, 1)])):
+        lateness = profiling.arrival_lateness(raw, "tx_id", "tx_timestamp", first_day)
+        assert rows_of(lateness, "days_late", "first_deliveries") == expected
+
+
+def test_one_second_early_is_not_a_minute(spark):
+    early = payment("tx_1", 1, "a1", time="10:04:59")
+    models = models_of(spark, [intent("a1", 1, "10:05")], [early])
+    matched = reconcile(models.stg_server_logs, models.intents, with_intent_user=True)
+    assert rows_of(links.fast_clocks(matched), "early_pairs", "minutes_ahead") == [(1, 0)]
+
+
 def test_a_fast_clock_is_put_down_to_the_browsing_user(spark):
     events = [intent("a1", 1, "10:45", user="fast"), intent("a2", 1, user="fast"), intent("a3", 1)]
     models = models_of(spark, events, [payment(f"tx_{n}", 1, f"a{n}") for n in (1, 2, 3)])
