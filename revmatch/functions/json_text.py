@@ -69,24 +69,30 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def is_present(value: Column) -> Column:
-    """Whether a variant field is neither missing nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def number_value(value: Column, or_decimal_text: bool = False) -> Column:
-    """A variant as a double if it is a JSON number, or optionally text such as "19.99"."""
-    json_type = F.schema_of_variant(value)
-    accepted = ~json_type.isin("STRING", "BOOLEAN")
-    if or_decimal_text:
-        accepted |= value.try_cast("string").rlike(_PLAIN_DECIMAL)
-    number = value.try_cast("double")
-    return F.when(accepted & (F.abs(number) < float("inf")), number)
+def number_value(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return _if_finite(F.when(is_number, value.try_cast("double")))
+
+
+def amount_value(text: Column, as_number: Column) -> Column:
+    """A field as a double if it is a JSON number or a string such as "19.99", else null.
+
+    `text` is the field read as a string, which does not show whether it had quotes. That matters
+    only for a value like 1e5, so only there is `as_number`, the field read as a double, evaluated.
+    """
+    number = text.try_cast("double")
+    is_unquoted = F.when(number.isNotNull(), number == as_number)
+    return F.when(text.rlike(_PLAIN_DECIMAL) | is_unquoted, _if_finite(number))
+
+
+def _if_finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def _parse_whole(text: Column, value_type: str, use: Callable[[Column], Column]) -> Column:

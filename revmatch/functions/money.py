@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(18, 2)
+# Holds amounts below 1e26, and leaves the ten digits that Spark adds for a sum.
+MONEY = DecimalType(28, 2)
 ONE_CENT = Decimal("0.01")
 
 
@@ -34,12 +35,12 @@ def rounded_quotient(dividend: Column, count: Column, places: int = 2) -> Column
     """Divide by a count and round once, halves away from zero; null if the count is 0.
 
     Decimal division rounds its own result, and rounding that again can land on the wrong cent for
-    large counts. Integer division has no such intermediate step.
+    large counts. Taking off the remainder first makes the division exact.
     """
-    scaled = F.abs(dividend) * 10**places
-    units = F.call_function("div", 2 * scaled + count, 2 * F.nullifzero(count))
+    doubled, divisor = 2 * F.abs(dividend) * 10**places + count, 2 * F.nullifzero(count)
+    units = (doubled - doubled % divisor).cast(DecimalType(38, 0)) / divisor
     signed = F.when(dividend < 0, -units).otherwise(units)
-    return (signed * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(18, places))
+    return (signed * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(MONEY.precision, places))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

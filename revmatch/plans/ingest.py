@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.functions.measures import sums
@@ -13,18 +13,35 @@ from revmatch.operators.joins import narrowed_to, stack, stack_named
 from revmatch.session import run_together
 from revmatch.sources.exports import read_exports
 from revmatch.sources.feeds import FEEDS, Feed
-from revmatch.sources.records import DELIVERY_ORDER, ValidatedFeed, enforce_contract
-from revmatch.sources.store import TableStore, Transaction
-from revmatch.sources.tables import TableFolder
+from revmatch.sources.records import DELIVERY_ORDER, RECORD_PLACE, ValidatedFeed, enforce_contract
+from revmatch.sources.scratch import materialize
+from revmatch.sources.store import Snapshot, TableStore, Transaction
+from revmatch.sources.tables import TableFolder, small_table
 
 QUARANTINE = "quarantine"
+LATEST_REJECTS = "latest_rejects"
+LOADED_FILES = "loaded_files"
+
+_FILE = ["load_id", "file_id"]
+_FILE_COUNTS = ("unreadable_files", "records", "rejected_records")
+_FILE_SCHEMA = ", ".join(f"{name} long" for name in (*_FILE, "fingerprint", *_FILE_COUNTS))
+
+
+class LoadNumberingError(ValueError):
+    """Some of a feed's files name their load and others do not, so they cannot be put in order."""
 
 
 @dataclass(frozen=True)
 class FeedLoad:
-    """One feed's part in a load: what was delivered, and its raw table before and after."""
+    """One feed's part in a load, and its raw table before and after.
+
+    `delivered` holds the new and changed files. `skipped` lists those that were loaded already, and
+    `standing` has the stored rows that came from them.
+    """
 
     delivered: ValidatedFeed
+    skipped: DataFrame
+    standing: DataFrame
     before: DataFrame
     after: DataFrame
 
@@ -36,24 +53,44 @@ def stamp_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine(transaction: Transaction, delivered: Sequence[ValidatedFeed]) -> None:
     """Store the rejects with their reasons and raw text. A file that is loaded again adds none."""
-    keys = ["feed", *DELIVERY_ORDER]
+    keys = ["feed", *RECORD_PLACE]
     rejects = stack(feed.rejected for feed in delivered).dropDuplicates(keys)
     transaction.upsert(QUARANTINE, rejects, keys)
 
 
+def check_load_numbering(transaction: Transaction, delivered: ValidatedFeed) -> None:
+    """Refuse to mix named loads with loads numbered by the clock, which would outrank them all."""
+    mark = f"{delivered.feed.name}.loads_by_clock"
+    by_clock = F.col("by_clock").eqNullSafe(True).cast("int")
+    found = delivered.records.agg(F.min(by_clock), F.max(by_clock)).first()
+    ways = {*found, transaction.progress.get(mark)} - {None}
+    if len(ways) > 1:
+        raise LoadNumberingError(
+            f"{delivered.feed.name}: either all files or none must name their load; "
+            "put the others into folders load_id=<number>"
+        )
+    if ways:
+        transaction.progress[mark] = ways.pop()
+
+
 def validate_exports(source: str, store: TableStore, strict: bool = False) -> DataFrame:
-    """Sort the exports without merging them, and return the quarantine.
+    """Sort the exports without merging them, and return their rejects.
 
-    Accepted records are stored, typed, as `accepted_<feed>`, and rejects in the quarantine.
+    Accepted records are stored, typed, as `accepted_<feed>`. The quarantine also keeps the rejects
+    of earlier runs.
     """
-    delivered = _validate(store.spark, source, FEEDS, strict, load_id=None)
+    spark = store.spark
+
+    def validate(feed: Feed) -> ValidatedFeed:
+        return enforce_contract(read_exports(spark, source, feed), feed, strict)
+
+    delivered = run_together(spark, [partial(validate, feed) for feed in FEEDS])
+    tables = {f"accepted_{validated.feed.name}": validated.accepted for validated in delivered}
+    tables[LATEST_REJECTS] = stack(validated.rejected for validated in delivered)
     with store.transaction() as transaction:
-        writes = [
-            partial(transaction.replace, f"accepted_{validated.feed.name}", validated.accepted)
-            for validated in delivered
-        ]
-        run_together(store.spark, [*writes, partial(quarantine, transaction, delivered)])
-    return transaction.read(QUARANTINE)
+        writes = [partial(transaction.replace, name, rows) for name, rows in tables.items()]
+        run_together(spark, [*writes, partial(quarantine, transaction, delivered)])
+    return transaction.read(LATEST_REJECTS)
 
 
 def ingest(
@@ -65,17 +102,28 @@ def ingest(
 ) -> list[FeedLoad]:
     """Merge the export files in `source` into the store's raw tables, one row per key.
 
-    A delivered record replaces the stored row of its key, so loading files again changes no row.
+    The latest of the files' records for a key replaces its stored row. A file that was loaded
+    before and has not changed is not parsed again, and changes no row.
+
     If the store lacks a raw table, it starts from `<source>/<feed>.parquet` where that exists. In
     `strict` mode the first reject stops the load before anything is written to the store. The raw
     tables and the quarantine are published together.
     """
-    delivered = _validate(store.spark, source, feeds, strict, load_id)
+    spark = store.spark
     with store.transaction() as transaction:
-        merges = [partial(_merge, transaction, source, validated) for validated in delivered]
-        set_aside = partial(quarantine, transaction, delivered)
-        *loads, _ = run_together(store.spark, [*merges, set_aside])
-    return loads
+
+        def validate(feed: Feed) -> tuple[ValidatedFeed, DataFrame]:
+            files = read_exports(spark, source, feed, load_id)
+            new, skipped = _set_aside_loaded(files, feed, transaction)
+            validated = enforce_contract(new, feed, strict)
+            check_load_numbering(transaction, validated)
+            return validated, skipped
+
+        checked = run_together(spark, [partial(validate, feed) for feed in feeds])
+        delivered = [validated for validated, _ in checked]
+        merges = [partial(_merge, transaction, source, *of_feed) for of_feed in checked]
+        logs = [partial(log, transaction, delivered) for log in (quarantine, _log_files)]
+        return run_together(spark, [*merges, *logs])[: len(merges)]
 
 
 def load_report(loads: Sequence[FeedLoad]) -> DataFrame:
@@ -83,44 +131,78 @@ def load_report(loads: Sequence[FeedLoad]) -> DataFrame:
     return stack_named("feed", {load.delivered.feed.name: _account_for(load) for load in loads})
 
 
-def _validate(
-    spark: SparkSession, source: str, feeds: Sequence[Feed], strict: bool, load_id: int | None
-) -> list[ValidatedFeed]:
-    def validate(feed: Feed) -> ValidatedFeed:
-        return enforce_contract(read_exports(spark, source, feed, load_id), feed, strict)
+def _set_aside_loaded(
+    files: DataFrame, feed: Feed, stored: Snapshot
+) -> tuple[DataFrame, DataFrame]:
+    """The files that are new or have changed, and the log's entries for the others."""
+    if LOADED_FILES not in stored:
+        return files, small_table(stored.spark, [], _FILE_SCHEMA)
+    log = stored.read(LOADED_FILES).where(F.col("feed") == feed.name).drop("feed")
+    listed = materialize(_fingerprints(files).join(log, [*_FILE, "fingerprint"], "left"))
+    # Once written, the list of new files has a known size; if it is small, no body is shuffled.
+    new = materialize(listed.where(F.isnull("records")).select(*_FILE))
+    return files.join(new, _FILE, "left_semi"), listed.where(F.isnotnull("records"))
+
+
+def _fingerprints(files: DataFrame) -> DataFrame:
+    return files.groupBy(*_FILE).agg(F.bit_xor(F.xxhash64("line_no", "body")).alias("fingerprint"))
+
 
-    return run_together(spark, [partial(validate, feed) for feed in feeds])
+def _record_counts(delivered: ValidatedFeed, *groups: str) -> DataFrame:
+    is_record, is_reject = F.col("record_no") > 0, F.col("reasons").isNotNull()
+    cases = ~is_record, is_record, is_record & is_reject
+    counts = [F.count_if(case).alias(name) for name, case in zip(_FILE_COUNTS, cases)]
+    return delivered.records.groupBy(*groups).agg(*counts)
+
+
+def _log_files(transaction: Transaction, delivered: Sequence[ValidatedFeed]) -> None:
+    entries = {
+        own.feed.name: _fingerprints(own.files).join(_record_counts(own, *_FILE), _FILE, "left")
+        for own in delivered
+    }
+    transaction.upsert(LOADED_FILES, stack_named("feed", entries).fillna(0), ["feed", *_FILE])
 
 
-def _merge(transaction: Transaction, source: str, delivered: ValidatedFeed) -> FeedLoad:
-    feed, keys = delivered.feed, [delivered.feed.key]
+def _merge(
+    transaction: Transaction, source: str, delivered: ValidatedFeed, skipped: DataFrame
+) -> FeedLoad:
+    feed, key, accepted = delivered.feed, delivered.feed.key, delivered.accepted
     if feed.name in transaction:
         before = transaction.read(feed.name)
-        changes = dedup_latest(delivered.accepted, keys, DELIVERY_ORDER)
+        standing = before.join(skipped, _FILE, "left_semi")
+        # A skipped file still counts as delivered, so a new record has to be later than its own.
+        rivals = narrowed_to(standing, key, accepted.select(key)).select(key, *DELIVERY_ORDER)
+        both = stack([accepted.withColumn("is_new", F.lit(True)), rivals])
+        changes = dedup_latest(both, [key], DELIVERY_ORDER).where("is_new").drop("is_new")
     else:
-        before = TableFolder(transaction.spark, source).get(feed.name, delivered.accepted.limit(0))
-        changes = upsert_by_key(before, delivered.accepted, keys, DELIVERY_ORDER)
-    transaction.upsert(feed.name, stamp_rows(changes, feed), keys)
-    return FeedLoad(delivered, before, transaction.read(feed.name))
+        standing = accepted.limit(0)
+        before = TableFolder(transaction.spark, source).get(feed.name, standing)
+        changes = upsert_by_key(before, accepted, [key], DELIVERY_ORDER)
+    transaction.upsert(feed.name, stamp_rows(changes, feed), [key])
+    return FeedLoad(delivered, skipped, standing, before, transaction.read(feed.name))
 
 
 def _account_for(load: FeedLoad) -> DataFrame:
     key = load.delivered.feed.key
-    keys = load.delivered.accepted.select(key)
-    stored_keys = narrowed_to(load.before, key, keys).select(key).distinct()
-    is_record, is_reject = F.col("record_no") > 0, F.col("reasons").isNotNull()
+    new_keys = load.delivered.accepted.select(key)
+    seen_as = {
+        "is_delivered": new_keys.union(load.standing.select(key)),
+        "was_stored": stack([narrowed_to(load.before, key, new_keys), load.standing]),
+    }
+    per_key = (
+        stack(rows.select(key, F.lit(1).alias(name)) for name, rows in seen_as.items())
+        .groupBy(key)
+        .agg(*sums(seen_as))
+        .where(F.isnotnull("is_delivered"))
+    )
     counts = stack(
         [
-            load.delivered.files.agg(F.count("*").alias("files")),
-            load.delivered.records.agg(
-                F.count_if(~is_record).alias("unreadable_files"),
-                F.count_if(is_record).alias("records"),
-                F.count_if(is_record & is_reject).alias("rejected_records"),
-                F.count_distinct(F.when(~is_reject, F.col(key))).alias("keys_added"),
-            ),
-            # Every accepted key was counted as added; those that were already there are taken back.
-            stored_keys.join(keys.distinct(), key).agg(
-                (-F.count("*")).alias("keys_added"), F.count("*").alias("keys_replaced")
+            _fingerprints(load.delivered.files).agg(F.count("*").alias("files")),
+            _record_counts(load.delivered),
+            load.skipped.select(F.lit(1).alias("files"), *_FILE_COUNTS),
+            per_key.agg(
+                F.count_if(F.isnull("was_stored")).alias("keys_added"),
+                F.count("was_stored").alias("keys_replaced"),
             ),
             load.after.agg(F.count("*").alias("rows_after")),
         ]

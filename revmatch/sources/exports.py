@@ -8,18 +8,25 @@ A source folder may hold a feed in any of these forms, shown for the client feed
     client_events.jsonl                      JSON Lines, as one file or a folder of files
 
 An array cannot be split, so each is parsed by one task. Deliver large volumes as many files or as
-JSON Lines. Spark does not list files of zero bytes, so those are neither counted nor quarantined.
+JSON Lines.
+
+Files on disk bring three more columns. `file_order` sorts their paths naturally, so that page-2
+precedes page-10. `by_clock` says that the file named no load. A JSON Lines file has one row for
+each line that is not blank, numbered by `line_no`, with that line as an array of one record.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmatch.operators.joins import stack
 from revmatch.sources.feeds import Feed
 from revmatch.sources.files import SharedPath
-from revmatch.sources.tables import EXPORT_FILES_SCHEMA
+from revmatch.sources.scratch import materialize
+from revmatch.sources.tables import EXPORT_FILES_SCHEMA, small_table
+
+DISK_COLUMNS = {"file_order": "string", "by_clock": "boolean", "line_no": "int"}
 
 
 def read_exports(
@@ -39,42 +46,83 @@ def read_exports(
     found = [read(path) for path, read in readers.items() if SharedPath(spark, path).exists()]
     if not found:
         raise FileNotFoundError(f"No exports of {feed.name}; looked for {', '.join(readers)}")
-    return stack(found)
+    return with_disk_columns(stack(found))
+
+
+def with_disk_columns(files: DataFrame) -> DataFrame:
+    """Add, as nulls, those of the `DISK_COLUMNS` that a table of files lacks."""
+    lacking = {name: kind for name, kind in DISK_COLUMNS.items() if name not in files.columns}
+    return files.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})
 
 
 def stream_exports(spark: SparkSession, source: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive in a feed's folder, in bounded batches."""
+    """A stream of the files that arrive in a feed's folder, in bounded batches.
+
+    Files must appear complete. A stream cannot see one of zero bytes; `read_exports` reports those.
+    """
     # By default Spark skips files a week older than the newest, but no export may be lost.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_files(reader.text(f"{source}/{feed.name}", wholetext=True, recursiveFileLookup=True))
+    texts = reader.text(f"{source}/{feed.name}", wholetext=True, recursiveFileLookup=True)
+    return with_disk_columns(_as_files(_with_origin(texts), None))
 
 
 def _read_array_files(spark: SparkSession, load_id: int | None, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return _as_files(texts, load_id)
+    return _as_files(stack([_with_origin(texts), _empty_files(spark, path)]), load_id)
 
 
 def _read_json_lines(spark: SparkSession, load_id: int | None, path: str) -> DataFrame:
-    """Each line counts as a file of one record, identified by its content."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
-    return lines.select(
-        F.xxhash64("value").alias("file_id"),
-        _load_of_file(load_id).alias("load_id"),
-        F.concat(F.lit("["), "value", F.lit("]")).alias("body"),
+    """A file is read in many blocks at once, so a first pass counts the lines of each block."""
+    texts = spark.read.text(path, recursiveFileLookup=True)
+    is_record = F.col("value").rlike(r"\S")
+    block = F.col("_metadata.file_block_start").alias("block")
+    row = F.monotonically_increasing_id().alias("row")
+    lines = _with_origin(texts.where(is_record), block, row)
+
+    # Every block is listed, so that a file of nothing but blank lines is accounted for too.
+    per_block = (
+        stack([lines, _with_origin(texts.where(~is_record), block)])
+        .groupBy("path", "modified", "block")
+        .agg(F.count("row").alias("lines"), F.max("row").alias("last_row"))
     )
-
-
-def _as_files(texts: DataFrame, load_id: int | None = None) -> DataFrame:
-    """A numbered file in a load's folder has that id, so later pages win. Others get a hash."""
-    path = F.col("_metadata.file_path")
-    number = F.regexp_extract(path, r"/load_id=\d+/(\d+)\.json[^/]*\z", 1).try_cast("long")
-    return texts.select(
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
-        _load_of_file(load_id).alias("load_id"),
-        F.col("value").alias("body"),
+    in_file = Window.partitionBy("path")
+    shift = F.sum("lines").over(in_file.orderBy("block")) - F.col("last_row")
+    is_blank = F.sum("lines").over(in_file) == 0
+    blocks = materialize(per_block.withColumns({"shift": shift, "is_blank": is_blank}))
+
+    numbered = lines.join(blocks.select("path", "block", "shift"), ["path", "block"]).select(
+        "path",
+        "modified",
+        F.concat(F.lit("["), "body", F.lit("]")).alias("body"),
+        (F.col("row") + F.col("shift")).cast("int").alias("line_no"),
     )
-
-
-def _load_of_file(default: int | None) -> Column:
-    named = F.regexp_extract("_metadata.file_path", r"/load_id=(\d+)/", 1).try_cast("long")
-    return F.coalesce(named, F.lit(default), F.unix_seconds("_metadata.file_modification_time"))
+    blank = blocks.where("is_blank").select("path", "modified", F.lit("").alias("body")).distinct()
+    return _as_files(stack([numbered, blank, _empty_files(spark, path)]), load_id)
+
+
+def _with_origin(texts: DataFrame, *others: Column) -> DataFrame:
+    modified = F.unix_seconds("_metadata.file_modification_time").alias("modified")
+    path = F.col("_metadata.file_path").alias("path")
+    return texts.select(path, modified, F.col("value").alias("body"), *others)
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's readers pass over files of zero bytes, so those are taken from the listing."""
+    rows = [(*file, "") for file in SharedPath(spark, path).empty_files()]
+    return small_table(spark, rows, "path string, modified long, body string")
+
+
+def _as_files(texts: DataFrame, load_id: int | None) -> DataFrame:
+    """A numbered file in a load's folder has that id. Others get a hash, which only names them."""
+    path = F.col("path")
+    number = F.regexp_extract(path, r"/load_id=\d+/(\d+)\.json(?!l)[^/]*\z", 1).try_cast("long")
+    named = F.regexp_extract(path, r"/load_id=(\d+)/", 1).try_cast("long")
+    given = F.coalesce(named, F.lit(load_id))
+    padded = F.regexp_replace(path, r"(\d+)", "0" * 19 + "$1")
+    columns = {
+        "file_id": F.coalesce(number, F.xxhash64(path)),
+        "load_id": F.coalesce(given, "modified"),
+        "file_order": F.regexp_replace(padded, r"0*(\d{20})", "$1"),
+        "by_clock": given.isNull(),
+    }
+    return texts.withColumns(columns).drop("path", "modified")

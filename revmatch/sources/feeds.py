@@ -6,7 +6,7 @@ A new upstream field is ignored until it is declared here, so the raw tables gro
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql.types import StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
 
 class Kind(Enum):
@@ -44,13 +44,13 @@ class Feed:
         return [field.column for field in self.fields]
 
     def record_schema(self) -> StructType:
-        """The declared shape of a record. Amounts stay variants so that their JSON type shows."""
+        """The declared shape of a record. Any JSON value can be read as text, so every field is."""
         schema = StructType()
         for field in self.fields:
             if field.parent and field.parent not in schema.names:
                 schema.add(field.parent, StructType())
             holder = schema[field.parent].dataType if field.parent else schema
-            holder.add(field.source, VariantType() if field.kind is Kind.AMOUNT else StringType())
+            holder.add(field.source, StringType())
         return schema
 
 

@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach, through Hadoop's client."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,38 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries, without hidden files and Spark's markers."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if "=" in name or not name.startswith((".", "_")))
+        return sorted(filter(_is_visible, names))
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The URI and the second of last change of each file of zero bytes here or below."""
+        pending = [self._path]
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                is_folder = entry.isDirectory()
+                if (not is_folder and entry.getLen()) or not _is_visible(entry.getPath().getName()):
+                    continue
+                if is_folder:
+                    pending.append(entry.getPath())
+                else:
+                    yield entry.getPath().toUri().toString(), entry.getModificationTime() // 1000
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Give a file or folder another path, at which nothing may exist."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target} already exists")
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob, without fetching all the others."""
@@ -48,8 +75,7 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self._path} already exists")
+        draft.move_to(self)
 
 
 class TemporaryFolder(SharedPath):
@@ -57,10 +83,14 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def _is_visible(name: str) -> bool:
+    return "=" in name or not name.startswith((".", "_"))

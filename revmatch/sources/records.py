@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from revmatch.functions import json_text
 from revmatch.functions.times import parse_iso_time
 from revmatch.operators.joins import lacking_key, narrowed_to
+from revmatch.sources.exports import with_disk_columns
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS, Feed, Field, Kind
 from revmatch.sources.scratch import materialize
 
@@ -16,7 +17,10 @@ UNREADABLE_FILE = "unreadable_file"
 NOT_OBJECT = "not_object"
 
 # Of several records with one key, the greatest in these columns is the current one.
-DELIVERY_ORDER = ("load_id", "file_id", "record_no")
+DELIVERY_ORDER = ("load_id", "file_order", "file_id", "record_no")
+
+# What names a record among those of its feed.
+RECORD_PLACE = ("load_id", "file_id", "record_no")
 
 
 class RejectedRecordsError(ValueError):
@@ -42,19 +46,28 @@ class ValidatedFeed:
         """Unreadable files and bad records, with their reasons and raw text."""
         bad = self.records.where(F.col("reasons").isNotNull())
         feed = F.lit(self.feed.name).alias("feed")
-        return bad.select(feed, *DELIVERY_ORDER, "reasons", "raw_text")
+        return bad.select(feed, *RECORD_PLACE, "reasons", "raw_text")
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per array element: its `record_no`, from 1, and its `raw_text`.
 
     A file that is not one strict JSON array gives a single row numbered 0, with the whole body.
+    A line of JSON Lines keeps its own number, and is `unreadable` unless it is one JSON value.
     """
-    parsed = files.withColumn("elements", json_text.array_elements(F.col("body")))
-    unreadable_body = F.when(F.isnull("elements"), F.coalesce("body", F.lit("")))
-    texts = F.concat(F.array(unreadable_body), F.coalesce("elements", F.array()))
-    rows = parsed.select("file_id", "load_id", F.posexplode(texts).alias("record_no", "raw_text"))
-    return rows.where((F.col("record_no") > 0) | F.col("raw_text").isNotNull())
+    body, elements, is_line = F.col("body"), F.col("elements"), F.col("line_no").isNotNull()
+    unreadable = elements.isNull() | (is_line & (F.size(elements) != 1))
+    as_sent = F.when(is_line, F.substr(body, F.lit(2), F.length(body) - 2)).otherwise(body)
+    texts = F.when(unreadable, F.array(F.coalesce(as_sent, F.lit("")))).otherwise(elements)
+    origin = ["file_id", "load_id", "file_order", "by_clock"]
+    rows = (
+        with_disk_columns(files)
+        .withColumn("elements", json_text.parsed_once(json_text.array_elements(body)))
+        .select(*origin, "line_no", unreadable.alias("unreadable"), texts.alias("texts"))
+        .select(*origin, "line_no", "unreadable", F.posexplode("texts").alias("index", "raw_text"))
+    )
+    in_array = F.when(F.col("unreadable"), 0).otherwise(F.col("index") + 1)
+    return rows.withColumn("record_no", F.coalesce("line_no", in_array)).drop("line_no", "index")
 
 
 def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -69,7 +82,7 @@ def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
     faults = [F.when(_is_faulty(field), field.source) for field in feed.fields]
     reasons = (
         F.when(F.col("record_no") == 0, UNREADABLE_FILE)
-        .when(~json_text.is_object(F.col("raw_text")), NOT_OBJECT)
+        .when(F.col("unreadable") | ~json_text.is_object(F.col("raw_text")), NOT_OBJECT)
         .otherwise(F.nullif(F.concat_ws(",", *faults), F.lit("")))
     )
     return typed.withColumn("reasons", reasons).select(
@@ -77,6 +90,8 @@ def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
         "record_no",
         "load_id",
         *feed.columns,
+        "file_order",
+        "by_clock",
         "reasons",
         F.when(F.col("reasons").isNotNull(), F.col("raw_text")).alias("raw_text"),
     )
@@ -153,16 +168,17 @@ def property_inventory(files: DataFrame) -> DataFrame:
 
 
 def _flatten(files: DataFrame, feed: Feed) -> DataFrame:
-    return parse_records(files, feed).where(F.col("record_no") > 0).drop("reasons", "raw_text")
+    records = parse_records(files, feed).where(F.col("record_no") > 0)
+    return records.select("file_id", "record_no", "load_id", *feed.columns)
 
 
 def _with_record(elements: DataFrame, schema: StructType | str) -> DataFrame:
-    record = json_text.object_fields(F.when(F.col("record_no") > 0, F.col("raw_text")), schema)
+    record = json_text.object_fields(F.when(~F.col("unreadable"), F.col("raw_text")), schema)
     return elements.withColumn("record", json_text.parsed_once(record))
 
 
-def _source_value(field: Field) -> Column:
-    record = F.col("record")
+def _source_value(field: Field, record: Column | None = None) -> Column:
+    record = F.col("record") if record is None else record
     return (record[field.parent] if field.parent else record)[field.source]
 
 
@@ -171,14 +187,13 @@ def _typed_value(field: Field) -> Column:
     if field.kind is Kind.TIME:
         return parse_iso_time(value)
     if field.kind is Kind.AMOUNT:
-        return json_text.number_value(value, or_decimal_text=True)
+        leaf = f"{field.source} double"
+        schema = f"{field.parent} struct<{leaf}>" if field.parent else leaf
+        as_number = _source_value(field, json_text.object_fields(F.col("raw_text"), schema))
+        return json_text.parsed_once(json_text.amount_value(value, as_number))
     return value
 
 
 def _is_faulty(field: Field) -> Column:
     has_no_value = F.col(field.column).isNull()
-    if field.required:
-        return has_no_value
-    source = _source_value(field)
-    was_sent = json_text.is_present(source) if field.kind is Kind.AMOUNT else source.isNotNull()
-    return was_sent & has_no_value
+    return has_no_value if field.required else has_no_value & _source_value(field).isNotNull()

@@ -33,9 +33,15 @@ from revmatch.sources.tables import MissingTableError, small_table
 # Optional boolean column of an upsert: true removes the key from the table.
 REMOVED = "_removed"
 
-# A keyed table is rewritten after this many upserts; until then, readers apply them.
+# A table's recent writes are merged after this many; until then, readers apply them.
 MAX_PENDING_UPSERTS = 16
 
+# A lookup of up to so many values names them to Parquet, which then skips all other pages.
+MAX_NAMED_VALUES = 1000
+
+# Sorted writes have small pages, so that such a lookup reads little besides its own rows.
+_SORTED_WRITE = {"parquet.page.row.count.limit": "200"}
+
 _WRITE = "_write"
 
 
@@ -48,6 +54,7 @@ class _Table:
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     day_column: str | None = None
+    sorted_by: str | None = None
 
 
 class Snapshot:
@@ -78,9 +85,17 @@ class Snapshot:
         return rows.drop(_WRITE, REMOVED)
 
     def lookup(self, name: str, key: str, values: DataFrame) -> DataFrame:
-        """The current rows of the given keys, without applying the upserts of any other key."""
+        """The current rows of the given keys, without applying the upserts of any other key.
+
+        `values` is read twice, so it should be cheap to read. Many values are joined to a scan.
+        """
         table = self._table(name)
-        rows = having_key(self._scan(name, table.folders + table.upserts), key, values)
+        rows = self._scan(name, table.folders + table.upserts)
+        named = [row[0] for row in values.take(MAX_NAMED_VALUES + 1)] if table.folders else []
+        if len(named) <= MAX_NAMED_VALUES:
+            rows = rows.where(F.col(key).isin({*named} - {None}))
+        else:
+            rows = having_key(rows, key, values)
         if table.upserts:
             rows = _without_removed(dedup_latest(rows, table.keys, [_WRITE]))
         return rows.drop(_WRITE, REMOVED)
@@ -137,6 +152,10 @@ class Transaction(Snapshot):
         super().__init__(spark, root)
         self._writes = itertools.count()
 
+    def committed(self) -> Snapshot:
+        """The tables without this transaction's writes."""
+        return Snapshot(self.spark, self.root)
+
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Make `rows` the whole table, optionally partitioned by day; return them as written."""
         folders = self._write(name, rows, day_column)
@@ -150,39 +169,42 @@ class Transaction(Snapshot):
         kept = [folder for folder in table.folders if folder.partition("/")[2] not in replaced]
         table.folders = kept + self._write(name, rows, table.day_column)
 
-    def declare(self, name: str, like: DataFrame) -> None:
-        """Create an empty table with the columns of `like`, unless the table exists."""
-        self._tables.setdefault(name, _Table(_ddl(like.drop(REMOVED)), []))
+    def declare(self, name: str, like: DataFrame, sorted_by: str | None = None) -> None:
+        """Create an empty table with the columns of `like`, unless the table exists.
+
+        Its files are sorted by the column that it will be looked up by, if one is given.
+        """
+        self._tables.setdefault(name, _Table(_ddl(like.drop(REMOVED)), [], sorted_by=sorted_by))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be; return the added rows as written."""
         self.declare(name, rows)
         table = self._tables[name]
-        added = self._write(name, rows, table.day_column)
+        added = self._add(name, rows)
         table.folders += added
+        if table.sorted_by and len(table.folders) > MAX_PENDING_UPSERTS:
+            kept = self._settled(name)
+            merged = self._scan(name, table.folders[kept:]).drop(_WRITE, REMOVED)
+            table.folders[kept:] = self._add(name, merged)
         return self._scan(name, added).drop(_WRITE, REMOVED)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add, replace or remove rows by key; return the rows that were written.
 
         Keys must not repeat in `rows`. Only `rows` is written, except that every so often the
-        table is compacted.
+        recent writes are merged.
         """
         self.declare(name, rows)
         table = self._tables[name]
         table.keys = list(keys)
         if not table.folders:
             return self.append(name, _without_removed(rows) if REMOVED in rows.columns else rows)
-        added = self._write(name, rows, table.day_column)
+        added = self._add(name, rows)
         table.upserts += added
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+            self._merge_upserts(name)
         return self._scan(name, added).drop(_WRITE, REMOVED)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one write, so that readers have no upserts or small files to merge."""
-        self.replace(name, self.read(name), self._table(name).day_column)
-
     def put_document(self, name: str, text: str) -> None:
         """Store a small text file, such as a briefing or a memo."""
         self._documents[name] = f"documents/{self._new_folder()}/{name}"
@@ -197,15 +219,40 @@ class Transaction(Snapshot):
         }
         self._commit_file(self.version + 1).create_text(json.dumps(state, indent=1))
 
+    def _settled(self, name: str) -> int:
+        """How many of a table's oldest writes a merge leaves alone.
+
+        A write is merged only once the later ones amount to half its size. So a row is rewritten a
+        logarithmic number of times, and the bulk of a table hardly ever.
+        """
+        sizes = [SharedPath(self.spark, folder).size() for folder in self.folders(name)]
+        outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+        return next(outgrown, len(sizes) - 2)
+
+    def _merge_upserts(self, name: str) -> None:
+        table = self._tables[name]
+        kept = self._settled(name) - len(table.folders)
+        if kept < 0:
+            table.folders, table.upserts = self._add(name, self.read(name)), []
+        else:
+            latest = dedup_latest(self._scan(name, table.upserts[kept:]), table.keys, [_WRITE])
+            table.upserts[kept:] = self._add(name, latest.drop(_WRITE))
+
+    def _add(self, name: str, rows: DataFrame) -> list[str]:
+        table = self._tables[name]
+        if table.sorted_by is None:
+            return self._write(name, rows, table.day_column)
+        return self._write(name, rows.sortWithinPartitions(table.sorted_by), None, **_SORTED_WRITE)
+
     def _new_folder(self) -> str:
         """A name that no other write has, and that sorts after all earlier writes."""
         return f"{_WRITE}={self.version + 1:010d}-{next(self._writes):04d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, day_column: str | None) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, day_column: str | None, **options) -> list[str]:
         folder = self._new_folder()
         path = f"{self.root}/{name}/{folder}"
         if day_column is None:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             return [folder]
         # Rebalancing gives each day few files of even size, and splits a busy day over many tasks.
         rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(path)

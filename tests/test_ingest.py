@@ -5,7 +5,13 @@ import os
 
 import pytest
 
-from revmatch.plans.ingest import QUARANTINE, ingest, load_report, validate_exports
+from revmatch.plans.ingest import (
+    QUARANTINE,
+    LoadNumberingError,
+    ingest,
+    load_report,
+    validate_exports,
+)
 from revmatch.sources import records
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 from tests.support import (
@@ -25,6 +31,17 @@ def files(spark, *exports):
     return table(spark, "client_event_files", exports)
 
 
+def write_files(folder, contents):
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def paying(amount, tx_id="tx_1"):
+    return json.dumps([payment_record(tx_id, amount=amount)])
+
+
 @pytest.fixture
 def source(tmp_path):
     ledger = [payment_record("tx_1"), payment_record("tx_3"), payment_record("tx_4", amount="n/a")]
@@ -129,17 +146,16 @@ def test_files_on_disk_load_in_every_layout(store, tmp_path):
         "server_logs/load_id=8/9.json": exported("tx_paged", 4),
         "server_logs/load_id=7/11.json": exported("tx_paged", 5),
     }
-    for name, text in contents.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(text)
-
+    write_files(tmp_path, contents)
     ingest(str(tmp_path), store, [SERVER_LOGS], load_id=5)
     assert rows_of(store.read("server_logs"), "tx_id", "amount", "load_id") == [
         ("tx_line", 2, 5),
         ("tx_paged", 3, 8),
         ("tx_single", 1, 5),
     ]
-    assert rows_of(store.read(QUARANTINE), "reasons") == [("unreadable_file",)]
+    assert rows_of(store.read(QUARANTINE), "record_no", "reasons", "raw_text") == [
+        (2, "not_object", "{broken")
+    ]
 
 
 def test_a_file_that_names_no_load_keeps_its_load_when_read_again(store, tmp_path):
@@ -163,3 +179,73 @@ def test_files_of_one_name_in_different_folders_stay_apart(store, tmp_path):
 def test_a_source_without_a_feed_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="No exports of client_events"):
         ingest(str(tmp_path), store)
+
+
+def test_later_lines_win_and_every_bad_line_is_listed(store, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    statuses = ("pending", "completed")
+    sent = [payment_record(f"tx_{n}", status=status) for status in statuses for n in range(40)]
+    lines = [*map(json.dumps, sent), "", *["{broken"] * 3, "{},{}"]
+    contents = {"all.jsonl": "\n".join(lines), "blank.jsonl": "\n \n"}
+    write_files(tmp_path / "server_logs.jsonl", contents)
+    report = load_report(ingest(str(tmp_path), store, [SERVER_LOGS]))
+    assert rows_of(report) == [("server_logs", 2, 1, 84, 4, 40, 0, 40)]
+    assert rows_of(store.read("server_logs"), "record_no", "tx_id", "status") == [
+        (41 + n, f"tx_{n}", "completed") for n in range(40)
+    ]
+    assert rows_of(store.read(QUARANTINE), "record_no") == [(0,), (81,), (82,), (83,), (84,)]
+
+
+def test_pages_win_in_natural_order_and_an_empty_file_is_quarantined(store, tmp_path):
+    pages = {f"page-{n}.json": paying(n) for n in range(1, 13)}
+    write_files(tmp_path / "server_logs/load_id=1", {**pages, "page-13.json": "", "_SUCCESS": ""})
+    report = load_report(ingest(str(tmp_path), store, [SERVER_LOGS]))
+    assert rows_of(report, "files", "unreadable_files") == [(13, 1)]
+    assert rows_of(store.read("server_logs"), "amount") == [(12,)]
+    assert rows_of(store.read(QUARANTINE), "reasons", "raw_text") == [("unreadable_file", "")]
+
+
+def test_only_new_and_changed_files_are_parsed(store, tmp_path):
+    def load(contents):
+        write_files(tmp_path / "server_logs/load_id=1", contents)
+        return ingest(str(tmp_path), store, [SERVER_LOGS])
+
+    load({"5.json": paying(5), "6.json": paying(6, "tx_2")})
+    loads = load({"4.json": paying(4), "6.json": paying(7, "tx_2"), "7.json": paying(1, "tx_3")})
+    assert rows_of(loads[0].delivered.records, "file_id") == [(4,), (6,), (7,)]
+    assert rows_of(load_report(loads)) == [("server_logs", 4, 0, 4, 0, 1, 2, 3)]
+    assert rows_of(store.read("server_logs"), "amount") == [(1,), (5,), (7,)]
+    assert load({})[0].delivered.records.isEmpty()
+
+
+def test_named_loads_and_loads_by_the_clock_do_not_mix(store, tmp_path):
+    source = write_files(tmp_path, {"server_logs/unlabelled.json": paying(1)})
+    ingest(source, store, [SERVER_LOGS])
+    write_files(tmp_path, {"server_logs/load_id=44/1.json": paying(2)})
+    with pytest.raises(LoadNumberingError):
+        ingest(source, store, [SERVER_LOGS])
+
+
+def test_a_clean_delivery_lists_no_earlier_reject(source, store, tmp_path):
+    validate_exports(source, store)
+    assert validate_exports(write_tables(tmp_path / "clean"), store).isEmpty()
+    assert store.read(QUARANTINE).count() == 2
+
+
+def test_amounts_are_judged_alike_in_any_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    values = ['{"n": 1, "n": 2}', '"1e5"', "1e999", "true", "1e5", "null"]
+    record = json.dumps(event_record("a1", properties={"value": "?", "url": "/"}))
+    sent = (1, 1, f"""[{",".join(record.replace('"?"', value) for value in values)}]""")
+    parsed = records.parse_records(files(spark, sent), CLIENT_EVENTS)
+    assert rows_of(parsed, "record_no", "reasons", "intent_value", "url") == [
+        *[(n, "value", None, "/") for n in range(1, 5)],
+        (5, None, 1e5, "/"),
+        (6, None, None, "/"),
+    ]
+
+
+def test_nesting_beyond_the_parsers_limit_quarantines_the_whole_file(spark):
+    body = f"[{json.dumps(event_record('a1'))}, {'[' * 1001}{']' * 1001}]"
+    parsed = records.parse_records(files(spark, (1, 1, body)), CLIENT_EVENTS)
+    assert rows_of(parsed, "record_no", "reasons", "raw_text") == [(0, "unreadable_file", body)]

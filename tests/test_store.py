@@ -118,3 +118,20 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "step")
+
+
+def test_small_writes_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    bulk = keyed(spark, *((f"k{n}", n) for n in range(20_000)))
+    with store.transaction() as transaction:
+        for name in ("log", "table"):
+            transaction.declare(name, bulk, sorted_by="key")
+        for rows in (bulk, keyed(spark, ("k1", None)), keyed(spark, ("k2", -2))):
+            transaction.append("log", rows)
+            transaction.upsert("table", rows.withColumn(REMOVED, F.isnull("value")), ["key"])
+    snapshot, wanted = store.snapshot(), keyed(spark, ("k1", 0), ("k2", 0)).select("key")
+    assert len(snapshot.folders("log")) == len(snapshot.folders("table")) == 2
+    for limit in (0, 2):
+        monkeypatch.setattr(store_module, "MAX_NAMED_VALUES", limit)
+        assert rows_of(snapshot.lookup("table", "key", wanted)) == [("k2", -2)]
+        assert snapshot.lookup("log", "key", wanted).count() == 4
