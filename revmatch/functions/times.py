@@ -48,12 +48,6 @@ def minutes_between(start: str, end: str) -> Column:
     return slot_of(end, MINUTE) - slot_of(start, MINUTE)
 
 
-def as_instant(time: str) -> Column:
-    """The same UTC time as a `timestamp`, the type that watermarks and windows require."""
-    seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
-    return F.timestamp_seconds(seconds)
-
-
 def parse_iso_time(text: Column) -> Column:
     """Read `yyyy-mm-ddThh:mm:ss[.fraction][Z|+hh:mm]` as UTC; null unless it is a real time."""
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")

@@ -1,5 +1,5 @@
 """The core jobs on Structured Streaming.
 
-The jobs in `ingest`, `first_seen` and `current` are exact however late a row comes, so they have no
-watermark and keep their state in stored tables. `watermarked` trades that for bounded state.
+They are exact however late a row comes, so they have no watermark. Their state is in stored tables,
+each sorted by the column that a batch looks it up by.
 """

@@ -1,35 +1,35 @@
 """Jobs that keep a table equal to its batch version while late rows and corrections arrive.
 
-Each batch finds the keys that it can affect, before and after the correction, computes only those
-again and writes only those.
+Each batch works out what it changes about the current intents and payments, and looks up only the
+keys that those changes bear on.
 """
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.analysis.settlement import SETTLEMENT_WAIT, unsettled_intents
-from revmatch.functions.classes import is_completed, is_unattributed
-from revmatch.functions.measures import payment_counts, sums
-from revmatch.functions.money import to_money, total
-from revmatch.models.reconciliation import reconcile, revenue_measures, with_revenue_delta
-from revmatch.models.restatement import restate
-from revmatch.models.staging import INTENT_COLUMNS, blank_other_events, stage_payments
-from revmatch.operators.dedup import dedup_latest
-from revmatch.operators.joins import having_key, stack
+from revmatch.functions.classes import is_completed, is_failed, is_linked, is_unattributed
+from revmatch.functions.measures import sums
+from revmatch.functions.money import total
+from revmatch.models.reconciliation import with_revenue_delta
+from revmatch.models.staging import INTENT_COLUMNS, classify_payments, stage_intents, stage_payments
+from revmatch.operators.joins import stack
 from revmatch.session import run_together
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 from revmatch.sources.scratch import materialize
 from revmatch.sources.store import REMOVED, Transaction
-from revmatch.streaming.runner import Arrivals, Batch, StreamJob
+from revmatch.streaming.journal import TIMES, Journal, net
+from revmatch.streaming.runner import Batch, StreamJob
 
-LIVE_RECONCILIATION = "live_reconciliation"
 DAILY_SUMMARY = "daily_summary"
 OPEN_ALERTS = "open_alerts"
 USER_TOTALS = "user_totals"
 
+_SUMMARY_MEASURES = ("tx_count", "server_revenue", "client_declared_revenue")
+
 _BOTH_FEEDS = {
     CLIENT_EVENTS.name: [*INTENT_COLUMNS, "event_name"],
     SERVER_LOGS.name: SERVER_LOGS.columns,
@@ -37,32 +37,39 @@ _BOTH_FEEDS = {
 
 
 def update_daily_summary(transaction: Transaction, batch: Batch) -> None:
-    """Take the touched payments out of the summary as they were, and put them in as they are."""
-    intents = "summary_intents"
-    changed_intents, payments = run_together(
-        transaction.spark,
-        [
-            partial(_track_intents, transaction, intents, batch[CLIENT_EVENTS.name]),
-            partial(materialize, stage_payments(batch[SERVER_LOGS.name].rows)),
-        ],
-    )
-    if LIVE_RECONCILIATION not in transaction:
-        transaction.declare(LIVE_RECONCILIATION, reconcile(payments, transaction.read(intents)))
-    before, after = restate(
-        transaction.read(LIVE_RECONCILIATION),
-        payments,
-        changed_intents,
-        current_intents=partial(transaction.lookup, intents, "event_id"),
-    )
-    after = transaction.upsert(LIVE_RECONCILIATION, after, ["tx_id"])
-
-    group = ["report_date", "reconciliation_status"]
-    added, removed = (rows.groupBy(*group).agg(*revenue_measures()) for rows in (after, before))
-    measures = added.columns[len(group) :]
-    parts = [added, removed.withColumns({name: -F.col(name) for name in measures})]
-    if DAILY_SUMMARY in transaction:
-        parts.append(transaction.read(DAILY_SUMMARY))
-    summary = stack(parts).groupBy(*group).agg(*sums(measures)).where(F.col("tx_count") > 0)
+    """Add to the summary what a batch changes.
+
+    Declared revenue is a sum over links of payments times value. It changes by the changed payments
+    at the old values, plus the changed values for the payments as they now are. Payments are only
+    counted per link, day and class, so correcting a much-named intent is as cheap as any other.
+    """
+    values, links = Journal("summary_values", "event_id"), Journal("summary_links", "ext_id")
+    group, before = ["report_date", "reconciliation_status"], transaction.committed()
+
+    def track_payments() -> tuple[DataFrame, DataFrame]:
+        journal, content = Journal("summary_payments", "tx_id"), ["ext_id", *group, "server_amount"]
+        payments = _track_payments(transaction, journal, batch, *content)
+        linked = net(payments.where(is_linked()).select("ext_id", *group, TIMES))
+        return payments, links.record(transaction, linked)
+
+    track_values = partial(_track_intents, transaction, values, batch, "intent_value")
+    (payments, new_links), new_values = run_together(before.spark, [track_payments, track_values])
+
+    def declared(counted: DataFrame, valued: DataFrame) -> DataFrame:
+        worth = valued.select("event_id", _weighted("intent_value").alias("worth"))
+        pairs = counted.join(worth, F.col("ext_id") == F.col("event_id"))
+        return pairs.select(*group, _weighted("worth").alias("client_declared_revenue"))
+
+    ledger_side = F.col(TIMES).alias("tx_count"), _weighted("server_amount").alias("server_revenue")
+    parts = [
+        payments.select(*group, *ledger_side),
+        declared(links.lookup(transaction, new_values.select("event_id")), new_values),
+    ]
+    if DAILY_SUMMARY in before:
+        old_values = values.lookup(before, new_links.select("ext_id"))
+        parts += [declared(new_links, old_values), before.read(DAILY_SUMMARY)]
+    measures = [total(name).alias(name) for name in _SUMMARY_MEASURES]
+    summary = stack(parts).groupBy(*group).agg(*measures).where(F.col("tx_count") > 0)
     transaction.replace(DAILY_SUMMARY, with_revenue_delta(summary))
 
 
@@ -72,21 +79,24 @@ def update_alerts(transaction: Transaction, batch: Batch) -> None:
     An intent is listed from its arrival until a timely payment completes; `overdue_alerts` picks
     those whose hour is up.
     """
-    intents, payments = "alert_intents", "alert_payments"
-    changed_intents, touched_payments = run_together(
-        transaction.spark,
-        [
-            partial(_track_intents, transaction, intents, batch[CLIENT_EVENTS.name]),
-            partial(_track_payments, transaction, payments, batch[SERVER_LOGS.name]),
-        ],
-    )
-    links = touched_payments.select("ext_id").dropna()
-    touched = materialize(changed_intents.union(links).distinct())
-    alerts = unsettled_intents(
-        transaction.lookup(intents, "event_id", touched),
-        having_key(transaction.read(payments), "ext_id", touched),
-    )
-    _replace_keys(transaction, OPEN_ALERTS, touched, alerts)
+    intents, links = Journal("alert_intents", "event_id"), Journal("alert_links", "ext_id")
+
+    def track_intents() -> DataFrame:
+        content = "user_id", "event_timestamp", "intent_value"
+        return _track_intents(transaction, intents, batch, *content).select("event_id")
+
+    def track_payments() -> DataFrame:
+        journal, content = Journal("alert_payments", "tx_id"), ["ext_id", "tx_timestamp", "status"]
+        payments = _track_payments(transaction, journal, batch, *content)
+        return links.record(transaction, payments.where(is_linked())).select("ext_id")
+
+    event_ids, ext_ids = run_together(transaction.spark, [track_intents, track_payments])
+    touched = event_ids.union(ext_ids)
+    alerts = unsettled_intents(*(net(own.lookup(transaction, touched)) for own in (intents, links)))
+    transaction.declare(OPEN_ALERTS, alerts, sorted_by="event_id")
+    stored = transaction.lookup(OPEN_ALERTS, "event_id", touched).select("event_id")
+    changes = alerts.withColumn(REMOVED, F.lit(False)).join(stored, "event_id", "full")
+    transaction.upsert(OPEN_ALERTS, changes.fillna({REMOVED: True}), ["event_id"])
 
 
 def overdue_alerts(open_alerts: DataFrame, now: datetime) -> DataFrame:
@@ -96,55 +106,64 @@ def overdue_alerts(open_alerts: DataFrame, now: datetime) -> DataFrame:
 
 
 def update_user_totals(transaction: Transaction, batch: Batch) -> None:
-    """Total again the users who gain a payment in this batch, or lose one to a correction."""
-    payments = "user_payments"
-    touched = _track_payments(transaction, payments, batch[SERVER_LOGS.name])
-    users = materialize(touched.select("user_id").distinct())
+    """Add to each user's totals what a batch changes.
+
+    A user's other payments are looked up only if a correction takes back the latest one.
+    """
+    journal, paid_at = Journal("user_payments", "tx_id"), Journal("user_payment_times", "user_id")
+    content = "user_id", "tx_timestamp", "status", "ext_id", "server_amount"
+    changes = _track_payments(transaction, journal, batch, *content)
+    times = paid_at.record(transaction, net(changes.select("user_id", "tx_timestamp", TIMES)))
+
+    amount = _weighted("server_amount")
+    measures = {
+        "total_txns": total(TIMES),
+        "completed_txns": total(TIMES, is_completed()),
+        "failed_txns": total(TIMES, is_failed()),
+        "total_revenue": total(amount, is_completed()),
+        "ghost_revenue": total(amount, is_unattributed()),
+    }
+    gains = changes.groupBy("user_id").agg(
+        *[measure.alias(name) for name, measure in measures.items()],
+        F.max(F.when(F.col(TIMES) > 0, F.col("tx_timestamp"))).alias("last_tx_at"),
+    )
+    transaction.declare(USER_TOTALS, gains, sorted_by="user_id")
+    stored = transaction.lookup(USER_TOTALS, "user_id", changes.select("user_id"))
+    taken_back = times.where(F.col(TIMES) < 0).toDF("user_id", "last_tx_at", "lost")
+    stored = materialize(stored.join(taken_back, ["user_id", "last_tx_at"], "left"))
+
+    unsure = stored.where(F.isnotnull("lost")).select("user_id")
+    remaining = net(paid_at.lookup(transaction, unsure)).toDF("user_id", "last_tx_at", TIMES)
+    carried = stored.withColumn("last_tx_at", F.when(F.isnull("lost"), F.col("last_tx_at")))
     totals = (
-        having_key(transaction.read(payments), "user_id", users)
+        stack([gains, carried, remaining])
         .groupBy("user_id")
-        .agg(
-            *payment_counts(),
-            total(to_money("amount"), is_completed()).alias("total_revenue"),
-            total(to_money("amount"), is_unattributed()).alias("ghost_revenue"),
-            F.max("tx_timestamp").alias("last_tx_at"),
-        )
+        .agg(*sums(measures), F.max("last_tx_at").alias("last_tx_at"))
+        .withColumn(REMOVED, F.col("total_txns") == 0)
     )
-    _replace_keys(transaction, USER_TOTALS, users, totals)
+    transaction.upsert(USER_TOTALS, totals, ["user_id"])
 
 
-def _track_intents(transaction: Transaction, table: str, events: Arrivals) -> DataFrame:
-    """Keep `table` at the current intents; return the ids that were added, changed or renamed."""
-    changes = (
-        dedup_latest(blank_other_events(events.rows), ["event_id"])
-        .select(*INTENT_COLUMNS, F.isnull("event_name").alias(REMOVED))
-        .withColumn("intent_value", to_money("intent_value"))
-    )
-    transaction.declare(table, changes)
-    stored = events.stored_candidates(transaction, table, "event_id")
-    effective = (
-        changes.join(stored.select("event_id", F.lit(True).alias("was_intent")), "event_id", "left")
-        .where(~F.col(REMOVED) | F.col("was_intent"))
-        .drop("was_intent")
-    )
-    return transaction.upsert(table, effective, ["event_id"]).select("event_id")
+def _track_intents(
+    transaction: Transaction, journal: Journal, batch: Batch, *content: str
+) -> DataFrame:
+    """Keep a journal at the current intents, which any event of the same id supersedes."""
+    events = batch[CLIENT_EVENTS.name]
+    intents = stage_intents(events).select("event_id", *content)
+    return journal.replace(transaction, events.select("event_id"), intents)
 
 
-def _track_payments(transaction: Transaction, table: str, payments: Arrivals) -> DataFrame:
-    """Keep `table` at the current payments; return the delivered rows and those they replace."""
-    latest = stage_payments(payments.rows)
-    transaction.declare(table, latest)
-    replaced = transaction.lookup(table, "tx_id", payments.rows.select("tx_id"))
-    return transaction.upsert(table, latest, ["tx_id"]).unionByName(replaced)
+def _track_payments(
+    transaction: Transaction, journal: Journal, batch: Batch, *content: str
+) -> DataFrame:
+    """Keep a journal at the current payments."""
+    delivered = batch[SERVER_LOGS.name]
+    payments = classify_payments(stage_payments(delivered)).select("tx_id", *content)
+    return journal.replace(transaction, delivered.select("tx_id"), payments)
 
 
-def _replace_keys(transaction: Transaction, table: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Make `rows` all that the table holds for `keys`: a key without a row is removed."""
-    (key,) = keys.columns
-    transaction.declare(table, rows)
-    stored = transaction.lookup(table, key, keys).select(key)
-    changes = rows.withColumn(REMOVED, F.lit(False)).join(stored, key, "full")
-    transaction.upsert(table, changes.fillna({REMOVED: True}), [key])
+def _weighted(amount: str) -> Column:
+    return F.col(amount) * F.col(TIMES)
 
 
 SUMMARY = StreamJob("daily_summary", _BOTH_FEEDS, update_daily_summary)

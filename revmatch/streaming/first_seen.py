@@ -15,7 +15,8 @@ from revmatch.session import run_together
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS
 from revmatch.sources.scratch import materialize
 from revmatch.sources.store import TableStore, Transaction
-from revmatch.streaming.runner import Arrivals, Batch, StreamJob
+from revmatch.streaming.journal import TIMES, Journal, net
+from revmatch.streaming.runner import Batch, StreamJob
 
 UNIQUE_EVENTS = "unique_events"
 MATCHED_PAYMENTS = "matched_payments"
@@ -25,16 +26,16 @@ MATCH_WINDOW = HOUR
 
 _SEEN_EVENTS = "match_seen_events"
 _SEEN_PAYMENTS = "match_seen_payments"
-_WAITING = "match_waiting_payments"
+_WAITING = Journal("match_waiting_payments", "ext_id")
 
 
 def append_first_deliveries(
-    transaction: Transaction, table: str, arrivals: Arrivals, key: str
+    transaction: Transaction, table: str, arrivals: DataFrame, key: str
 ) -> DataFrame:
     """Append the earliest row of each key that `table` lacks, and return those rows."""
-    transaction.declare(table, arrivals.rows)
-    seen = arrivals.stored_candidates(transaction, table, key)
-    unseen = dedup_earliest(arrivals.rows, [key]).join(seen, key, "left_anti")
+    transaction.declare(table, arrivals, sorted_by=key)
+    seen = transaction.lookup(table, key, arrivals.select(key))
+    unseen = dedup_earliest(arrivals, [key]).join(seen, key, "left_anti")
     return transaction.append(table, unseen)
 
 
@@ -50,24 +51,26 @@ def match_payments(transaction: Transaction, batch: Batch) -> None:
     waits is only the payments that are ahead of their event, and those whose link dangles.
     """
     remember = partial(append_first_deliveries, transaction)
-    _, new_payments = run_together(
+    new_events, new_payments = run_together(
         transaction.spark,
         [
             partial(remember, _SEEN_EVENTS, _intent_facts(batch[CLIENT_EVENTS.name]), "event_id"),
             partial(remember, _SEEN_PAYMENTS, batch[SERVER_LOGS.name], "tx_id"),
         ],
     )
-    transaction.declare(_WAITING, new_payments)
-    payments = transaction.read(_WAITING).unionByName(new_payments)
-    events = transaction.lookup(_SEEN_EVENTS, "event_id", payments.select("ext_id"))
-    paired = materialize(_pair(payments, events))
+    arrived = new_payments.withColumn(TIMES, F.lit(0).cast("long"))
+    transaction.declare(_WAITING.name, arrived, sorted_by=_WAITING.key)
+    awaited = _WAITING.lookup(transaction, new_events.select("event_id"))
+    named = transaction.lookup(_SEEN_EVENTS, "event_id", new_payments.select("ext_id"))
+    paired = materialize(_pair(arrived, named).unionByName(_pair(awaited, new_events)))
 
     waits = is_linked() & F.col("event_id").isNull()
+    moved = paired.withColumn(TIMES, waits.cast("long") - F.col(TIMES)).where(F.col(TIMES) != 0)
     run_together(
         transaction.spark,
         [
             partial(transaction.append, MATCHED_PAYMENTS, _matches(paired.where(~waits))),
-            partial(transaction.replace, _WAITING, paired.where(waits).select(*payments.columns)),
+            partial(_WAITING.record, transaction, moved.select(*arrived.columns)),
         ],
     )
 
@@ -75,21 +78,21 @@ def match_payments(transaction: Transaction, batch: Batch) -> None:
 def release_waiting_payments(store: TableStore) -> None:
     """When the input has ended, append the payments whose event never came, as unmatched."""
     with store.transaction() as transaction:
-        if _WAITING in transaction:
-            waiting, no_events = transaction.read(_WAITING), transaction.read(_SEEN_EVENTS).limit(0)
-            transaction.append(MATCHED_PAYMENTS, _matches(_pair(waiting, no_events)))
-            transaction.replace(_WAITING, waiting.limit(0))
+        if _WAITING.name in transaction:
+            waiting = net(transaction.read(_WAITING.name))
+            released = _WAITING.record(transaction, waiting.withColumn(TIMES, -F.col(TIMES)))
+            no_events = transaction.read(_SEEN_EVENTS).limit(0)
+            transaction.append(MATCHED_PAYMENTS, _matches(_pair(released, no_events)))
 
 
-def _intent_facts(events: Arrivals) -> Arrivals:
+def _intent_facts(events: DataFrame) -> DataFrame:
     """Every event's id has to be remembered, but only an intent's time and value."""
-    facts = events.rows.select(
+    return events.select(
         "event_id",
         F.when(is_intent(), F.col("event_timestamp")).alias("client_timestamp"),
         F.when(is_intent(), to_money("intent_value")).alias("intent_value"),
         "load_id",
     )
-    return Arrivals(facts, events.is_small)
 
 
 def _pair(payments: DataFrame, events: DataFrame) -> DataFrame:

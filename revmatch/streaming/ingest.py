@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from revmatch.operators.dedup import dedup_latest
-from revmatch.plans.ingest import quarantine, stamp_rows
+from revmatch.plans.ingest import check_load_numbering, quarantine, stamp_rows
 from revmatch.session import run_together
+from revmatch.sources.exports import DISK_COLUMNS, with_disk_columns
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.records import DELIVERY_ORDER, ValidatedFeed, enforce_contract
 from revmatch.sources.store import Transaction
@@ -16,7 +17,7 @@ from revmatch.streaming.runner import Batch, StreamJob
 def load_files(transaction: Transaction, batch: Batch) -> None:
     """Quarantine a batch's bad files and records, and merge the others into the raw tables."""
     spark = transaction.spark
-    checks = [partial(enforce_contract, batch[feed.name].rows, feed) for feed in FEEDS]
+    checks = [partial(enforce_contract, batch[feed.name], feed) for feed in FEEDS]
     delivered = run_together(spark, checks)
     merges = [partial(_merge_newer, transaction, validated) for validated in delivered]
     run_together(spark, [*merges, partial(quarantine, transaction, delivered)])
@@ -24,9 +25,10 @@ def load_files(transaction: Transaction, batch: Batch) -> None:
 
 def _merge_newer(transaction: Transaction, delivered: ValidatedFeed) -> None:
     """Files may arrive in any order, so a record replaces only a row exported before it."""
+    check_load_numbering(transaction, delivered)
     feed, key = delivered.feed, delivered.feed.key
     records = stamp_rows(dedup_latest(delivered.accepted, [key], DELIVERY_ORDER), feed)
-    transaction.declare(feed.name, records)
+    transaction.declare(feed.name, records, sorted_by=key)
     stored = transaction.lookup(feed.name, key, delivered.accepted.select(key))
     version = F.struct(*DELIVERY_ORDER)
     newer = (
@@ -38,5 +40,10 @@ def _merge_newer(transaction: Transaction, delivered: ValidatedFeed) -> None:
 
 
 INGEST = StreamJob(
-    "ingest", {feed.name: ["file_id", "body"] for feed in FEEDS}, load_files, needs_load_order=False
+    "ingest",
+    {feed.name: ["file_id", "body", *DISK_COLUMNS] for feed in FEEDS},
+    load_files,
+    needs_load_order=False,
+    prepare=with_disk_columns,
+    replay_rows=100_000,
 )

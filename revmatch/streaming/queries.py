@@ -1,7 +1,8 @@
 """Entry points that replay a data folder through a streaming job and return the table it keeps.
 
-Each writes to the store at `destination`, or to a temporary one. To run a job on live input, pass
-its streams to `runner.start`.
+Each writes to the store at `destination`, or to a temporary one. `batch_rows` bounds a batch's
+rows, or its export files; 0 leaves the job's own bound. To run a job on live input, pass its
+streams to `runner.start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from revmatch.functions.money import decimals_as_doubles
 from revmatch.operators.joins import stack_named
 from revmatch.sources.exports import read_exports
 from revmatch.sources.feeds import FEEDS
-from revmatch.sources.records import DELIVERY_ORDER
+from revmatch.sources.records import RECORD_PLACE
 from revmatch.sources.store import TableStore, open_store
 from revmatch.sources.tables import TableFolder
 from revmatch.streaming import current, first_seen, ingest
@@ -18,65 +19,71 @@ from revmatch.streaming.replay import replay
 from revmatch.streaming.runner import StreamJob
 
 # The columns that the two feeds have in common, and what each feed calls them.
-_COMMON_COLUMNS = ("record_key", "record_timestamp", "user_id", "kind", "money", *DELIVERY_ORDER)
+_COMMON_COLUMNS = ("record_key", "record_timestamp", "user_id", "kind", "money", *RECORD_PLACE)
 _OWN_NAMES = {
     "client_events": ("event_id", "event_timestamp", "user_id", "event_name", "intent_value"),
     "server_logs": ("tx_id", "tx_timestamp", "user_id", "status", "amount"),
 }
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
+) -> DataFrame:
     """Stream the export files into two raw tables; list each key's current record."""
     store = open_store(spark, destination)
-    replay(ingest.INGEST, {feed.name: read_exports(spark, data_dir, feed) for feed in FEEDS}, store)
+    files = {feed.name: read_exports(spark, data_dir, feed) for feed in FEEDS}
+    replay(ingest.INGEST, files, store, batch_rows=batch_rows)
     records = {
-        feed: store.read(feed).select(*names, *DELIVERY_ORDER).toDF(*_COMMON_COLUMNS)
+        feed: store.read(feed).select(*names, *RECORD_PLACE).toDF(*_COMMON_COLUMNS)
         for feed, names in _OWN_NAMES.items()
     }
     return stack_named("feed", records)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
+) -> DataFrame:
     """Each client event exactly once, as it first arrived."""
-    return _replayed(first_seen.DEDUP, spark, data_dir, destination).read(first_seen.UNIQUE_EVENTS)
+    store = _replayed(first_seen.DEDUP, spark, data_dir, destination, batch_rows)
+    return store.read(first_seen.UNIQUE_EVENTS)
 
 
 def stream_reconcile(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
 ) -> DataFrame:
     """Each payment once, classed and matched to an intent within an hour either way."""
-    store = _replayed(first_seen.RECONCILE, spark, data_dir, destination)
+    store = _replayed(first_seen.RECONCILE, spark, data_dir, destination, batch_rows)
     first_seen.release_waiting_payments(store)
     return decimals_as_doubles(store.read(first_seen.MATCHED_PAYMENTS))
 
 
 def stream_daily_summary(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
 ) -> DataFrame:
     """Revenue per day and class, restated whenever a late row or a correction touches a day."""
-    store = _replayed(current.SUMMARY, spark, data_dir, destination)
+    store = _replayed(current.SUMMARY, spark, data_dir, destination, batch_rows)
     return decimals_as_doubles(store.read(current.DAILY_SUMMARY))
 
 
 def stream_unsettled_intents(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
 ) -> DataFrame:
     """The standing alerts: purchase intents that no completed payment followed within an hour."""
-    store = _replayed(current.ALERTS, spark, data_dir, destination)
+    store = _replayed(current.ALERTS, spark, data_dir, destination, batch_rows)
     return decimals_as_doubles(store.read(current.OPEN_ALERTS))
 
 
 def stream_user_totals(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, batch_rows: int = 0
 ) -> DataFrame:
     """Each payer's running payment counts, settled revenue and unattributed revenue."""
-    store = _replayed(current.TOTALS, spark, data_dir, destination)
+    store = _replayed(current.TOTALS, spark, data_dir, destination, batch_rows)
     return decimals_as_doubles(store.read(current.USER_TOTALS))
 
 
 def _replayed(
-    job: StreamJob, spark: SparkSession, data_dir: str, destination: str | None
+    job: StreamJob, spark: SparkSession, data_dir: str, destination: str | None, batch_rows: int
 ) -> TableStore:
     store = open_store(spark, destination)
-    replay(job, TableFolder(spark, data_dir), store)
+    replay(job, TableFolder(spark, data_dir), store, batch_rows=batch_rows)
     return store

@@ -1,83 +1,103 @@
-"""Backfill a streaming job from stored history, in the order in which it was loaded."""
+"""Backfill a streaming job from stored history, in the order in which it was loaded.
 
+A stored table has no order of arrival. So the history is written out once in batches of ascending
+loads, and these are handed to one running query in turn.
+"""
+
+import secrets
 from collections.abc import Mapping
-from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from revmatch.operators.joins import stack
-from revmatch.session import run_together
+from revmatch.sources.files import SharedPath
 from revmatch.sources.store import TableStore
-from revmatch.streaming.runner import StreamJob, start
+from revmatch.sources.tables import small_table
+from revmatch.streaming.runner import StreamJob, start_on
 
 REPLAY_BATCHES = 3
 
-_FILES_PER_BATCH = 1000
-
 
 def replay(
     job: StreamJob,
     history: Mapping[str, DataFrame],
     store: TableStore,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = 0,
 ) -> None:
-    """Deliver each feed's history to an inbox in ascending ranges of loads, and stream each range.
+    """Stream the history in `batches` batches, or in more if they would exceed about `batch_rows`.
 
-    The inbox lies in the store. Every range is streamed by a new start of the query from its
-    checkpoint. A replay that stopped, or whose history has grown, can be run again.
+    That bound defaults to the job's own. A replay that stopped, or whose history has gained later
+    loads, can be run again.
     """
-    spark = store.spark
-    inbox = {feed: f"{store.root}/_inbox/{job.name}/{feed}" for feed in job.columns}
-    rows = {feed: history[feed].select(*names, "load_id") for feed, names in job.columns.items()}
-    # A range's files mix its loads, so only a job that needs no order may take them in parts.
-    options = {} if job.needs_load_order else {"maxFilesPerTrigger": _FILES_PER_BATCH}
-
-    for last_load in _range_ends(rows, batches):
-        if _deliver_up_to(last_load, rows, inbox, store, job.name):
-            streams = {
-                feed: spark.readStream.schema(rows[feed].schema).options(**options).parquet(path)
-                for feed, path in inbox.items()
-            }
-            start(job, streams, store).awaitTermination()
-
-
-def _range_ends(history: Mapping[str, DataFrame], batches: int) -> list[int]:
-    """The last load of each of at most `batches` equal ranges. No history is one empty range."""
-    loads = stack(rows.select("load_id") for rows in history.values())
-    least, greatest = loads.agg(F.min("load_id"), F.max("load_id")).fillna(0).first()
-    width = (greatest - least) // batches + 1
-    return [*range(least + width - 1, greatest, width), greatest]
-
-
-def _deliver_up_to(
-    last_load: int,
-    history: Mapping[str, DataFrame],
-    inbox: Mapping[str, str],
-    store: TableStore,
-    job_name: str,
-) -> bool:
-    """Complete the inbox up to `last_load`; false if an earlier run already went beyond it.
+    spark, rows = store.spark, job.input_of(history)
+    inbox = SharedPath(spark, f"{store.root}/_inbox/{job.name}")
+    inbox.make_folder()
+    reader = spark.readStream.schema(rows.schema).options(maxFileAge="36500d")
+    stream = reader.parquet(str(inbox), recursiveFileLookup=True)
+
+    _add_to_backlog(job, rows, store, batches, batch_rows or job.replay_rows)
+    query = start_on(job, stream, store, every="0 seconds")
+    try:
+        for mark, number in store.snapshot().progress.items():
+            if mark.startswith(f"{job.name}.backlog."):
+                _hand_over(_backlog(store, number), f"{inbox}/{number}", query, store)
+        _drain(query)
+    finally:
+        query.stop()
+
+
+def _add_to_backlog(
+    job: StreamJob, rows: DataFrame, store: TableStore, batches: int, batch_rows: int
+) -> None:
+    """Write the loads that no earlier replay has written. Only one count per load is collected."""
+    mark = f"{job.name}.replayed_load"
+    done = store.snapshot().progress.get(mark)
+    rows = rows if done is None else rows.where(F.col("load_id") > done)
+    loads = sorted(rows.groupBy("load_id").count().collect())
+    if done is not None and not loads:
+        return
 
-    A delivery is marked before it begins and after it ends. One that stopped in between is repeated
-    at least as far before anything is streamed. So the rows that it doubled arrive in one batch,
-    where they are redeliveries, which every job ignores.
-    """
-    begun, ended = f"{job_name}.delivery_begun", f"{job_name}.delivery_ended"
-    progress = store.snapshot().progress
-    if last_load < progress.get(begun, last_load):
-        return False
-    if last_load == progress.get(ended):
-        return True
-
-    missing = F.col("load_id") <= last_load
-    if ended in progress:
-        missing &= F.col("load_id") > progress[ended]
-    writers = {path: history[feed].where(missing).write for feed, path in inbox.items()}
-    with store.transaction() as transaction:
-        transaction.progress[begun] = last_load
     with store.transaction() as transaction:
-        writes = [partial(writer.parquet, path, "append") for path, writer in writers.items()]
-        run_together(store.spark, writes)
-        transaction.progress[ended] = last_load
-    return True
+        number = secrets.randbits(62)
+        transaction.progress[f"{job.name}.backlog.{transaction.version}"] = number
+        if loads:
+            transaction.progress[mark] = loads[-1].load_id
+            batched = _with_batch_number(rows, loads, batches, batch_rows)
+            batched.write.partitionBy("batch").parquet(_backlog(store, number))
+        else:
+            # One empty batch has the job create its tables.
+            rows.write.parquet(f"{_backlog(store, number)}/batch=0")
+
+
+def _with_batch_number(
+    rows: DataFrame, loads: list[tuple[int, int]], batches: int, batch_rows: int
+) -> DataFrame:
+    """Lay the loads end to end and cut them evenly. A hash places each row within its load."""
+    starts = list(accumulate((count for _, count in loads), initial=0))
+    size = min(-(-starts[-1] // batches), batch_rows)
+    extents = [(*load, start) for load, start in zip(loads, starts)]
+    extents = small_table(rows.sparkSession, extents, "load_id long, _rows long, _start long")
+    place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns), "_rows")
+    batch = F.call_function("div", place, F.lit(size)).alias("batch")
+    return rows.join(extents, "load_id").select(*rows.columns, batch)
+
+
+def _hand_over(backlog: str, inbox: str, query: StreamingQuery, store: TableStore) -> None:
+    names = SharedPath(store.spark, backlog).names()
+    for batch in sorted(int(name.removeprefix("batch=")) for name in names):
+        waiting = SharedPath(store.spark, f"{backlog}/batch={batch}")
+        waiting.move_to(SharedPath(store.spark, f"{inbox}-{batch}"))
+        _drain(query)
+
+
+def _drain(query: StreamingQuery) -> None:
+    """The first wait may end on a look at the inbox that began before the last files were there."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def _backlog(store: TableStore, number: int) -> str:
+    return f"{store.root}/_backlog/{number}"

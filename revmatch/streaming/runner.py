@@ -11,50 +11,48 @@ from revmatch.operators.joins import stack_named
 from revmatch.sources.scratch import scratch_scope
 from revmatch.sources.store import TableStore, Transaction
 
-# A batch counts as small once its feed's earlier batches hold this many times its rows.
-_SMALL_BATCH_RATIO = 4
+# The rows of one micro-batch, by feed name.
+Batch = Mapping[str, DataFrame]
 
 
 class LoadOrderError(RuntimeError):
     """A load arrived after a later one of its feed, in a job whose result depends on the order."""
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """One feed's rows in a micro-batch."""
-
-    rows: DataFrame
-    is_small: bool
-
-    def stored_candidates(self, transaction: Transaction, table: str, key: str) -> DataFrame:
-        """The rows of `table` that share a key with the arrivals, and possibly others.
-
-        Picking them out first spares a small batch from joining all of history. For a batch about
-        as large as history, as in a backfill, it would only add a shuffle.
-        """
-        if self.is_small:
-            return transaction.lookup(table, key, self.rows.select(key))
-        return transaction.read(table)
-
-
-# One micro-batch, by feed name.
-Batch = Mapping[str, Arrivals]
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """A continuous job: the columns that it needs of each feed, and what it does with a batch."""
+    """A continuous job: the columns that it needs of each feed, and what it does with a batch.
+
+    `prepare` may first add columns to a feed, and `replay_rows` bounds the batches of a backfill.
+    """
 
     name: str
     columns: Mapping[str, Sequence[str]]
     apply: Callable[[Transaction, Batch], None]
     needs_load_order: bool = True
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    replay_rows: int = 500_000_000
+
+    def input_of(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
+        """What the job needs of the feeds, as one table or stream with a column `feed`."""
+        needed = {}
+        for feed, names in self.columns.items():
+            rows = self.prepare(feeds[feed]) if self.prepare else feeds[feed]
+            needed[feed] = rows.select(*names, "load_id")
+        return stack_named("feed", needed)
 
 
 def start(
     job: StreamJob, streams: Mapping[str, DataFrame], store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Run a job on the feeds' streams at an interval such as "1 minute", or until none is left.
+    """Run a job on the feeds' streams at an interval such as "1 minute", or until none is left."""
+    return start_on(job, job.input_of(streams), store, every)
+
+
+def start_on(
+    job: StreamJob, stream: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Run a job on one stream in the shape of `StreamJob.input_of`.
 
     A batch's writes and its number are published in one commit. When Spark offers a batch again
     after a stop, it was either committed and is skipped, or has left no trace and is applied.
@@ -67,25 +65,21 @@ def start(
                 job.apply(transaction, _receive(transaction, job, rows))
                 transaction.progress[mark] = batch_id
 
-    needed = {feed: streams[feed].select(*names, "load_id") for feed, names in job.columns.items()}
-    writer = stack_named("feed", needed).writeStream.foreachBatch(apply_once)
+    writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job.name}").start()
 
 
 def _receive(transaction: Transaction, job: StreamJob, rows: DataFrame) -> Batch:
-    """Split a micro-batch by feed, after noting how many rows and which loads each one brings."""
-    extents = rows.groupBy("feed").agg(F.count("*"), F.min("load_id"), F.max("load_id"))
-    progress, small = transaction.progress, set(job.columns)
-    for feed, count, first_load, last_load in extents.collect():
-        rows_mark, load_mark = f"{job.name}.{feed}.rows", f"{job.name}.{feed}.load"
-        earlier_rows, earlier_load = progress.get(rows_mark, 0), progress.get(load_mark, first_load)
-        if job.needs_load_order and first_load < earlier_load:
-            raise LoadOrderError(f"{feed}: load {first_load} arrived after load {earlier_load}")
-        if count * _SMALL_BATCH_RATIO > earlier_rows:
-            small.remove(feed)
-        progress.update({rows_mark: earlier_rows + count, load_mark: last_load})
+    """Split a micro-batch by feed, after making sure that its loads are in turn."""
+    if job.needs_load_order:
+        extents = rows.groupBy("feed").agg(F.min("load_id"), F.max("load_id"))
+        for feed, first_load, last_load in extents.collect():
+            mark = f"{job.name}.{feed}.load"
+            if first_load < (earlier := transaction.progress.get(mark, first_load)):
+                raise LoadOrderError(f"{feed}: load {first_load} arrived after load {earlier}")
+            transaction.progress[mark] = last_load
     return {
-        feed: Arrivals(rows.where(F.col("feed") == feed).select(*names, "load_id"), feed in small)
+        feed: rows.where(F.col("feed") == feed).select(*names, "load_id")
         for feed, names in job.columns.items()
     }

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from revmatch.functions import json_text
 from revmatch.functions.money import rounded_quotient, to_money
-from revmatch.functions.times import (
-    HOUR,
-    as_instant,
-    minutes_between,
-    parse_iso_time,
-    slot_of,
-    slot_start,
-)
+from revmatch.functions.times import HOUR, minutes_between, parse_iso_time, slot_of, slot_start
 from revmatch.sources.tables import small_table
 from tests.support import at
 
@@ -81,8 +74,6 @@ def test_an_hour_that_the_session_zone_skips_is_an_hour_like_any_other(spark):
     skipped = [(at("2025-03-09 02:30:00.000001"),)]
     hour = slot_start(slot_of("t", HOUR), HOUR)
     assert evaluate(spark, hour, "t timestamp_ntz", skipped) == [at("2025-03-09 02:00")]
-    micros = F.unix_micros(as_instant("t"))
-    assert evaluate(spark, micros, "t timestamp_ntz", skipped) == [1741487400_000001]
 
 
 def test_iso_times_are_read_as_utc(spark):

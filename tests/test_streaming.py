@@ -1,7 +1,5 @@
 """Streaming jobs: what they show between batches, and that restarts change nothing."""
 
-from datetime import date
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +9,7 @@ from revmatch.plans.ingest import QUARANTINE
 from revmatch.sources import store as store_module
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.tables import SCHEMAS, TableFolder
-from revmatch.streaming import current, first_seen, watermarked
+from revmatch.streaming import current, first_seen, queries
 from revmatch.streaming.ingest import INGEST
 from revmatch.streaming.replay import replay
 from revmatch.streaming.runner import start
@@ -19,11 +17,14 @@ from tests.support import (
     assert_equals_sql,
     at,
     cart,
+    export,
     intent,
     payment,
+    payment_record,
     rows_of,
     stopped_before_commit,
     table,
+    write_tables,
 )
 
 
@@ -79,10 +80,10 @@ def test_batch_sizes_and_restarts_do_not_matter(
 
 
 @pytest.mark.parametrize("commit", range(1, 7))
-def test_a_replay_stopped_within_a_range_of_many_loads_resumes(spark, awkward_data, store, commit):
+def test_a_replay_stopped_at_any_commit_resumes(spark, awkward_data, store, commit):
     history = TableFolder(spark, awkward_data)
     with stopped_before_commit(commit):
-        replay(first_seen.DEDUP, history, store, batches=2)
+        replay(first_seen.DEDUP, history, store, batches=5)
     replay(first_seen.DEDUP, history, store, batches=3)
     written = store.read(first_seen.UNIQUE_EVENTS)
     assert_equals_sql(written, awkward_data, plain_sql.statement("stream_dedup"))
@@ -186,25 +187,25 @@ def test_a_payment_moved_to_another_user_leaves_no_trace(inbox, store):
     ]
 
 
-def test_the_watermarked_chain_emits_each_day_once_it_has_closed(spark, inbox, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    events = [intent("a1", 9), intent("a1", 9), intent("fast clock", 4, "10:30"), intent("tx_4", 1)]
-    payments = [payment("tx_1", 10, "a1")] * 2 + [
-        payment("tx_2", 4, "fast clock"),
-        payment("tx_3", 7, "a1", time="23:30"),
-        payment("tx_4", 5),
-    ]
-    days_later = "2024-03-05 12:00"
-    inbox.receive(events, payments)
-    inbox.receive([intent("a9", 1, days_later)], [payment("tx_9", 1, time=days_later)])
-
-    reconciled = watermarked.reconcile_within(
-        watermarked.unique_payments(inbox.streams["server_logs"], "2 hours"),
-        watermarked.unique_events(inbox.streams["client_events"], "2 hours"),
-    )
-    writer = watermarked.closed_day_totals(reconciled).writeStream.trigger(availableNow=True)
-    writer.start(f"{tmp_path}/days", checkpointLocation=f"{tmp_path}/state").awaitTermination()
-    assert rows_of(spark.read.parquet(str(tmp_path / "days"))) == [
-        (date(2024, 3, 1), "confirmed_revenue", 3, 21, 13, 8),
-        (date(2024, 3, 1), "unattributed_server_tx", 1, 5, 0, 5),
-    ]
+def test_the_files_of_one_load_are_taken_in_bounded_batches(spark, store, tmp_path):
+    files = [export(n, [payment_record(f"tx_{n % 4000}")]) for n in range(5000)]
+    source = write_tables(tmp_path / "source", server_log_files=files)
+    loaded = queries.stream_ingest(spark, source, store.root, batch_rows=1250)
+    assert rows_of(loaded, "file_id") == [(n,) for n in range(1000, 5000)]
+    sizes = [spark.read.parquet(path).count() for path in store.snapshot().folders("server_logs")]
+    assert len(sizes) == 4 and max(sizes) < 1400
+
+
+@pytest.mark.parametrize(
+    "job",
+    [first_seen.DEDUP, first_seen.RECONCILE, current.SUMMARY, current.ALERTS, current.TOTALS],
+    ids=lambda job: job.name,
+)
+def test_a_small_batch_reads_little_of_the_state(inbox, store, work_of, job):
+    history = range(50_000)
+    events = [intent(f"a{n}", 10) for n in history]
+    payments = [payment(f"tx_{n}", 10, f"a{2 * n}", user=f"u{n % 3 and n}") for n in history]
+    inbox.feed(job, store, events, payments)
+    inbox.receive([intent("a18", 9, load=2)], [payment("tx_9", 8, "a18", user="u0", load=2)])
+    work = work_of(lambda: start(job, inbox.streams, store).awaitTermination())
+    assert 0 < work.rows_read < len(history) / 10
