@@ -1,35 +1,16 @@
-"""Who does the judging in a live audit: a language model of the caller's choice, or fixed rules."""
+"""An audit's conversation with a language model of the caller's choice."""
 
 import json
 from collections.abc import Callable, Sequence
-from typing import Protocol
 
 from pyspark.sql import Row
 
 from revmatch.audit import terms
 from revmatch.audit.findings import CATEGORIES
-from revmatch.audit.rule_auditor import RuleAuditor
 
 # Takes the conversation so far, as messages with `role` and `content`, and returns the reply.
 ChatModel = Callable[[list[dict[str, str]]], str]
 
-
-class Auditor(Protocol):
-    """Answers in free text, which is recorded and then parsed like any other reply."""
-
-    def review(self, briefing: str) -> str:
-        """Write a memo straight from the briefing."""
-
-    def propose(self, briefing: str, tables: str) -> str:
-        """Propose findings as a JSON array. `tables` describes what their SQL may read."""
-
-    def judge(self, finding: Row) -> str:
-        """Give a JSON verdict on a finding, which carries its evidence."""
-
-    def conclude(self, confirmed: Sequence[Row]) -> str:
-        """Write a memo that states the confirmed findings and no others."""
-
-
 _ROLE = """\
 You audit a web shop's revenue. Its browser events record what shoppers meant to buy, and its \
 payment ledger records what they paid; the ledger is authoritative. Each payment has a class: \
@@ -69,24 +50,28 @@ Write a short memo for the finance lead that rests on them alone."""
 
 
 class ModelAuditor:
-    """Holds one audit's conversation with a language model."""
+    """Holds one audit's conversation. Its answers are recorded and parsed like any other reply."""
 
     def __init__(self, model: ChatModel):
         self._model = model
         self._messages = [{"role": "system", "content": _ROLE}]
 
     def review(self, briefing: str) -> str:
+        """Write a memo straight from the briefing."""
         return self._ask(_REVIEW.format(briefing=briefing))
 
     def propose(self, briefing: str, tables: str) -> str:
+        """Propose findings as a JSON array. `tables` describes what their SQL may read."""
         limits = {"limit": terms.MAX_FINDINGS, "categories": ", ".join(CATEGORIES)}
         return self._ask(_PROPOSE.format(briefing=briefing, tables=tables, **limits))
 
     def judge(self, finding: Row) -> str:
+        """Give a JSON verdict on a finding, which carries its evidence."""
         result = finding.sample_rows or finding.error_message
         return self._ask(_JUDGE.format(result=result, **finding.asDict()))
 
     def conclude(self, confirmed: Sequence[Row]) -> str:
+        """Write a memo that states the confirmed findings and no others."""
         stated = ("title", "finding", "category", "explanation", "final_impact_usd")
         findings = [{name: finding[name] for name in stated} for finding in confirmed]
         return self._ask(_CONCLUDE.format(confirmed=json.dumps(findings, ensure_ascii=False)))
@@ -98,6 +83,6 @@ class ModelAuditor:
         return reply
 
 
-def choose_auditor(model: ChatModel | None) -> Auditor:
-    """A new auditor for one audit: the model if there is one, else the rules."""
-    return RuleAuditor() if model is None else ModelAuditor(model)
+def choose_auditor(model: ChatModel | None) -> ModelAuditor | None:
+    """A new auditor for one audit, if there is a model."""
+    return ModelAuditor(model) if model else None

@@ -5,7 +5,6 @@ list and the decision log is written by hand.
 """
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from revmatch.analysis.overview import revenue_report
 from revmatch.analysis.rankings import top_anomalies
 from revmatch.audit.findings import relevant_decisions
-from revmatch.audit.terms import DECISION_TAGS
+from revmatch.audit.terms import DECISION_TAGS, Tags
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
 from revmatch.operators.joins import stack_named
@@ -86,7 +85,7 @@ class Briefing:
         return table.withColumn("report_date", F.col("report_date").cast("string"))
 
 
-def prepare_briefing(models: Models, tags: Sequence[str] = DECISION_TAGS) -> Briefing:
+def prepare_briefing(models: Models, tags: Tags = DECISION_TAGS) -> Briefing:
     """Draw a briefing from the marts, with the decisions that carry one of `tags`."""
     parts = models.fct_revenue_summary, top_anomalies(models.fct_reconciliation)
     summary, anomalies = materialize_all(parts)

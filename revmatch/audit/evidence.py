@@ -3,20 +3,22 @@
 import itertools
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmatch.audit.terms import MAX_EVIDENCE_ROWS, MAX_FINDINGS
 from revmatch.functions.money import decimals_as_doubles
-from revmatch.models.graph import Models
-from revmatch.session import run_together, time_limit
+from revmatch.models.graph import MARTS, VIEWS, Models
+from revmatch.session import configured, run_together, time_limit
+from revmatch.sources.feeds import FEEDS
+from revmatch.sources.lookups import LOOKUP_KEYS
 from revmatch.sources.scratch import materialize, scratch_folder
 from revmatch.sources.tables import small_table
 
@@ -24,9 +26,6 @@ OK = "ok"
 ERROR = "error"
 REFUSED = "refused"
 
-# A runaway statement, such as an accidental cross join, ends as an error and the audit goes on.
-MAX_STATEMENT_TIME = timedelta(hours=4)
-
 AUDITED_MODELS = (
     "fct_reconciliation",
     "fct_revenue_summary",
@@ -35,6 +34,25 @@ AUDITED_MODELS = (
     "stg_server_logs",
 )
 
+# Everything in a warehouse. A statement may give such a name with or without its schema.
+WAREHOUSE_TABLES = (
+    *(f"raw.{feed.name}" for feed in FEEDS),
+    *(f"main.{name}" for name in (*LOOKUP_KEYS, *VIEWS, *MARTS)),
+)
+
+# Each model is built from those in the lines above it.
+_BUILD_ORDER = (
+    ("stg_client_events", "stg_server_logs"),
+    ("fct_reconciliation", "fct_user_journey", "dim_users", "dim_products", "dim_dates"),
+    ("fct_revenue_summary",),
+)
+
+# Strings and comments are matched only to be skipped; the groups hold a schema and a table.
+_QUALIFIED_NAME = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/|(?<![\w.`])`?(\w+)`?\.`?(\w+)`?""",
+    re.DOTALL,
+)
+
 _STARTS_WITH_SELECT = r"(?i)\A\s*select\b"
 _REFUSAL = "Only a statement that starts with SELECT is run"
 
@@ -42,6 +60,7 @@ _REFUSAL = "Only a statement that starts with SELECT is run"
 _JAVA_CALLS = ("reflect", "try_reflect", "java_method")
 
 _STATEMENTS_PER_PAGE = 256
+_STATEMENTS_PER_JOB = 32
 _EVIDENCE_SCHEMA = (
     "verification_sql string, outcome string, column_names string, row_count int, "
     "sample_rows string, error_message string"
@@ -58,6 +77,14 @@ class Evidence(NamedTuple):
     error_message: str | None = None
 
 
+class StatementError(ValueError):
+    """A statement was refused or has failed; `evidence` says which, and why."""
+
+    def __init__(self, outcome: str, message: str):
+        super().__init__(message)
+        self.evidence = Evidence(outcome, error_message=message)
+
+
 class ReadOnlySql:
     """Runs ad hoc queries over some tables in a Spark session of their own.
 
@@ -73,28 +100,79 @@ class ReadOnlySql:
                 self._session.conf.set(setting, value)
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         self._disable_java_calls()
+        self._names = set(tables)
         for name, table in tables.items():
-            self._expose(name, table)
+            self._expose(bare_name(name), table)
+
+    def plan(self, statement: str | None) -> DataFrame:
+        """A statement's whole result, not yet computed. Raises `StatementError`."""
+        if not re.match(_STARTS_WITH_SELECT, statement or ""):
+            raise StatementError(REFUSED, _REFUSAL)
+        statement = _QUALIFIED_NAME.sub(self._without_schema, statement)
+        try:
+            result = self._session.sql(statement)
+            if self._runs_a_script(statement):
+                raise StatementError(ERROR, "TRANSFORM ... USING is not allowed")
+        except (PySparkException, Py4JJavaError) as error:
+            raise StatementError(ERROR, _first_line(error)) from error
+        return result
 
     def run(
         self,
         statement: str | None,
         max_rows: int = MAX_EVIDENCE_ROWS,
-        max_time: timedelta = MAX_STATEMENT_TIME,
+        max_time: timedelta | None = None,
     ) -> Evidence:
-        """The first `max_rows` rows of a statement's result, or why there are none."""
-        if not re.match(_STARTS_WITH_SELECT, statement or ""):
-            return Evidence(REFUSED, error_message=_REFUSAL)
+        """The first `max_rows` rows of a statement's result, or why there are none.
+
+        If `max_time` is given, a statement that takes longer is cancelled and ends as an error.
+        """
+        return _sample(self._plan_or_evidence(statement), max_rows, max_time)
+
+    def run_all(self, statements: Sequence[str], folder: str, max_time: timedelta | None) -> None:
+        """Write the evidence of some statements to new folders below `folder`.
+
+        Statements run in groups, each as one union that executors write. Adaptive execution would
+        turn every shuffle of a union into a job, so it is off for those. A statement runs by itself
+        if it has a join, which needs adaptive execution for hot keys, or if its group failed.
+        """
+        session = self._session
+        plans = [partial(self._plan_or_evidence, statement) for statement in statements]
+        results = dict(zip(statements, run_together(session, plans)))
+
+        def write(rows: DataFrame) -> None:
+            rows.repartition(1).write.parquet(f"{folder}/{uuid.uuid4().hex}")
+
+        def write_group(group: Sequence[str]) -> None:
+            try:
+                branches = [_as_evidence(statement, results[statement]) for statement in group]
+                with time_limit(session, max_time):
+                    write(reduce(DataFrame.union, branches))
+            except (PySparkException, Py4JJavaError):
+                return
+            for statement in group:
+                del results[statement]
+
+        def evidence_of(statement: str) -> tuple:
+            return statement, *_sample(results[statement], MAX_EVIDENCE_ROWS, max_time)
+
+        simple = [text for text, own in results.items() if _is_plan_without_join(own)]
+        starts = range(0, len(simple), _STATEMENTS_PER_JOB)
+        groups = [partial(write_group, simple[at : at + _STATEMENTS_PER_JOB]) for at in starts]
+        with configured(session, {"spark.sql.adaptive.enabled": "false"}):
+            run_together(session, groups)
+        if rows := run_together(session, [partial(evidence_of, text) for text in results]):
+            write(small_table(session, rows, _EVIDENCE_SCHEMA))
+
+    def _plan_or_evidence(self, statement: str | None) -> DataFrame | Evidence:
         try:
-            result = self._session.sql(statement)
-            if self._runs_a_script(statement):
-                return Evidence(ERROR, error_message="TRANSFORM ... USING is not allowed")
-            as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            with time_limit(self._session, max_time):
-                rows = [row[0] for row in result.limit(max_rows).select(as_json).collect()]
-        except (PySparkException, Py4JJavaError) as error:
-            return Evidence(ERROR, error_message=_first_line(error))
-        return Evidence(OK, ",".join(result.columns), len(rows), f"[{','.join(rows)}]")
+            return self.plan(statement)
+        except StatementError as error:
+            return error.evidence
+
+    def _without_schema(self, match: re.Match) -> str:
+        """Temporary views belong to no schema, so a known table's schema is taken off."""
+        return match[2] if f"{match[1]}.{match[2]}".lower() in self._names else match[0]
 
     def _disable_java_calls(self) -> None:
         def refuse(*_arguments: object) -> str:
@@ -118,18 +196,36 @@ class ReadOnlySql:
         return "ScriptTransformation" in plan
 
 
+def bare_name(name: str) -> str:
+    """A table's name without its schema."""
+    return name.rpartition(".")[2]
+
+
+def json_rows(result: DataFrame, max_rows: int) -> list[str]:
+    """The first rows of a planned statement as JSON objects. Raises `StatementError`."""
+    try:
+        return [row[0] for row in result.limit(max_rows).select(_row_as_json()).collect()]
+    except (PySparkException, Py4JJavaError) as error:
+        raise StatementError(ERROR, _first_line(error)) from error
+
+
 def first_findings(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
     """The filed findings that get tested: the first `max_findings` of each audit."""
     place = F.row_number().over(Window.partitionBy("audit_id").orderBy("finding_id"))
     return findings.withColumn("place", place).where(F.col("place") <= max_findings).drop("place")
 
 
-def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
+def collect_evidence(
+    findings: DataFrame,
+    models: Models,
+    tables: Sequence[str] = AUDITED_MODELS,
+    max_time: timedelta | None = None,
+) -> DataFrame:
     """Add the columns of `Evidence` to each finding, from running its `verification_sql`.
 
-    Statements see the models in `AUDITED_MODELS`, with money as doubles. Each distinct SELECT runs
-    once, however many findings share it. It has to be planned as a query of its own, so statements
-    are fetched a page at a time and run several at once.
+    Statements see the models named in `tables`, with money as doubles. Each distinct SELECT runs
+    once, however many findings share it, and without a time limit unless `max_time` sets one. Only
+    the application can plan a statement, so their texts are fetched a page at a time.
     """
     spark = findings.sparkSession
     runnable = findings.where(F.col("verification_sql").rlike(f"(?U){_STARTS_WITH_SELECT}"))
@@ -138,13 +234,10 @@ def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
     folder = scratch_folder(spark, "evidence")
     texts = (row.verification_sql for row in statements.toLocalIterator())
     while page := list(itertools.islice(texts, _STATEMENTS_PER_PAGE)):
-        models = models.computed(*_named_repeatedly(page))
-        tables = {name: decimals_as_doubles(models[name]) for name in AUDITED_MODELS}
-        sql = ReadOnlySql(spark, tables)
-        results = run_together(spark, [partial(sql.run, statement) for statement in page])
-        rows = [(statement, *result) for statement, result in zip(page, results)]
-        small_table(spark, rows, _EVIDENCE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    evidence = spark.read.schema(_EVIDENCE_SCHEMA).parquet(folder)
+        models = _with_models_built(models, page)
+        exposed = {name: decimals_as_doubles(models[bare_name(name)]) for name in tables}
+        ReadOnlySql(spark, exposed).run_all(page, folder, max_time)
+    evidence = spark.read.schema(_EVIDENCE_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
     refusal = F.when(F.col("outcome").isNull(), _REFUSAL).otherwise(F.col("error_message"))
     return (
@@ -155,9 +248,52 @@ def collect_evidence(findings: DataFrame, models: Models) -> DataFrame:
     )
 
 
-def _named_repeatedly(statements: Sequence[str]) -> list[str]:
-    """The models worth computing in full first. A single reader needs only its own columns."""
-    return [name for name in AUDITED_MODELS if sum(name in text.lower() for text in statements) > 1]
+def _with_models_built(models: Models, statements: Iterable[str]) -> Models:
+    """Stage the feeds once, and build from that the marts that any statement names."""
+    named = {word for text in statements for word in re.findall(r"\w+", text.lower())}
+    if "fct_revenue_summary" in named:
+        named.add("fct_reconciliation")
+    if not named.isdisjoint(VIEWS + MARTS):
+        named.update(_BUILD_ORDER[0])
+    for names in _BUILD_ORDER:
+        models = models.computed(*named.intersection(names))
+    return models
+
+
+def _is_plan_without_join(planned: DataFrame | Evidence) -> bool:
+    if isinstance(planned, Evidence):
+        return False
+    return "Join " not in planned._jdf.queryExecution().analyzed().toString()
+
+
+def _row_as_json() -> Column:
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
+
+
+def _as_evidence(statement: str, result: DataFrame) -> DataFrame:
+    """One row in the shape of `_EVIDENCE_SCHEMA`."""
+    return (
+        result.limit(MAX_EVIDENCE_ROWS)
+        .select(_row_as_json())
+        .agg(
+            F.lit(statement).alias("verification_sql"),
+            F.lit(OK).alias("outcome"),
+            F.lit(",".join(result.columns)).alias("column_names"),
+            F.expr("int(count(*)) AS row_count"),
+            F.expr("'[' || concat_ws(',', collect_list(row)) || ']' AS sample_rows"),
+        )
+    )
+
+
+def _sample(result: DataFrame | Evidence, max_rows: int, max_time: timedelta | None) -> Evidence:
+    if isinstance(result, Evidence):
+        return result
+    try:
+        with time_limit(result.sparkSession, max_time):
+            rows = json_rows(result, max_rows)
+    except StatementError as error:
+        return error.evidence
+    return Evidence(OK, ",".join(result.columns), len(rows), f"[{','.join(rows)}]")
 
 
 def _first_line(error: Exception) -> str:

@@ -1,13 +1,11 @@
 """Measure the known kinds of finding by rule, and hold filed findings against the measurements."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from revmatch.audit.terms import CONFIRMED, DECISION_TAGS, RETRACTED, REVISED, UNVERIFIED
+from revmatch.audit.terms import CONFIRMED, DECISION_TAGS, RETRACTED, REVISED, UNVERIFIED, Tags
 from revmatch.functions.classes import is_completed, is_failed_intent, is_unattributed
-from revmatch.functions.money import ONE_CENT, or_zero, to_money, total
+from revmatch.functions.money import MONEY, ONE_CENT, or_zero, total
 from revmatch.functions.times import day_of
 from revmatch.operators.joins import attach_one, lacking_key, stack
 from revmatch.quality.checks import precedes_its_intent
@@ -49,27 +47,30 @@ def judge_findings(findings: DataFrame, reconciliation: DataFrame, intents: Data
     compared = paired.select(
         "finding_id",
         "filed.category",
-        or_zero(to_money("estimated_impact_usd")).alias("claimed_impact_usd"),
+        or_zero("estimated_impact_usd").alias("claimed_impact_usd"),
         F.when(measurable, or_zero("affected_count")).alias("affected_count"),
         F.when(measurable, or_zero("impact_usd")).alias("measured_impact_usd"),
     )
-    error = F.abs(F.col("measured_impact_usd") - F.col("claimed_impact_usd"))
+    # A claim too large to be money is reported as it was made, and is wrong by more than a cent.
+    in_cents = F.col("claimed_impact_usd").try_cast(MONEY)
+    claimed = F.coalesce(in_cents.cast("double"), "claimed_impact_usd")
+    error = F.abs(F.col("measured_impact_usd") - in_cents)
     status = (
         F.when(F.col("affected_count").isNull(), UNVERIFIED)
         .when(F.col("affected_count") == 0, RETRACTED)
         .when(error <= F.lit(ONE_CENT), CONFIRMED)
         .otherwise(REVISED)
     )
-    return compared.withColumn("status", status)
+    return compared.withColumns({"claimed_impact_usd": claimed, "status": status})
 
 
-def relevant_decisions(decision_log: DataFrame, tags: Sequence[str] = DECISION_TAGS) -> DataFrame:
-    """The recorded decisions that carry one of `tags`."""
-    return decision_log.where(F.col("tag").isin(list(tags)))
+def relevant_decisions(decision_log: DataFrame, tags: Tags = DECISION_TAGS) -> DataFrame:
+    """The recorded decisions that carry one of `tags`; all of them for None."""
+    return decision_log if tags is None else decision_log.where(F.col("tag").isin(list(tags)))
 
 
 def suppress_known(
-    findings: DataFrame, decision_log: DataFrame, tags: Sequence[str] = DECISION_TAGS
+    findings: DataFrame, decision_log: DataFrame, tags: Tags = DECISION_TAGS
 ) -> DataFrame:
     """Drop findings on a topic that a relevant decision covers: that behaviour is intended."""
     return lacking_key(findings, "topic", relevant_decisions(decision_log, tags).select("topic"))

@@ -1,11 +1,13 @@
 """Entry points for the single steps of an audit, over the tables in a data folder."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmatch.analysis.lost_links import payments_by_id
 from revmatch.audit import evidence, findings, replies
-from revmatch.audit.terms import DECISION_TAGS, UNTITLED
+from revmatch.audit.terms import DECISION_TAGS, UNTITLED, Tags
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
 from revmatch.sources.tables import TableFolder, read_table
@@ -26,7 +28,7 @@ def judge_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppress_known(
-    spark: SparkSession, data_dir: str, tags: Sequence[str] = DECISION_TAGS
+    spark: SparkSession, data_dir: str, tags: Tags = DECISION_TAGS
 ) -> DataFrame:
     """The filed findings that no recorded decision with one of `tags` explains."""
     tables = TableFolder(spark, data_dir)
@@ -36,19 +38,25 @@ def suppress_known(
     )
 
 
-def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that filed findings name, and the named ids that do not exist."""
+def lookup_transactions(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The payments that filed findings name, with the ids that do not exist; or those of `ids`."""
     models = Models.from_folder(spark, data_dir)
+    if ids is not None:
+        return decimals_as_doubles(payments_by_id(models.classified_payments, ids))
     return decimals_as_doubles(
         findings.lookup_transactions(models["audit_findings"], models.classified_payments)
     )
 
 
-def collect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_evidence(
+    spark: SparkSession, data_dir: str, max_time: timedelta | None = None
+) -> DataFrame:
     """For each audit's first five findings, what their verification query returns."""
     models = Models.from_folder(spark, data_dir)
     filed = evidence.first_findings(models["audit_findings"]).fillna({"title": UNTITLED})
-    tested = evidence.collect_evidence(filed, models)
+    tested = evidence.collect_evidence(filed, models, max_time=max_time)
     return tested.select("finding_id", "audit_id", "title", *evidence.Evidence._fields)
 
 

@@ -1,5 +1,7 @@
 """The words and limits that all parts of an audit share."""
 
+from collections.abc import Sequence
+
 # What testing a finding can conclude.
 CONFIRMED = "confirmed"
 REVISED = "revised"
@@ -12,5 +14,8 @@ UNTITLED = "Untitled"
 MAX_FINDINGS = 5
 MAX_EVIDENCE_ROWS = 20
 
+# The tags of the decisions that count. None stands for all decisions, untagged ones included.
+Tags = Sequence[str] | None
+
 # Decisions with these tags bear on how revenue is modelled, so an auditor should know them.
 DECISION_TAGS = ("MODEL", "AUDIT", "INFRA")

@@ -3,26 +3,32 @@
 import inspect
 import pkgutil
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.audit.auditors import choose_auditor
-from revmatch.audit.evidence import OK, ReadOnlySql
+from revmatch.audit.evidence import (
+    WAREHOUSE_TABLES,
+    ReadOnlySql,
+    StatementError,
+    bare_name,
+    json_rows,
+)
 from revmatch.audit.terms import DECISION_TAGS
 from revmatch.catalog import all_queries
-from revmatch.models.graph import MARTS, VIEWS
 from revmatch.plans import audits, warehouse
-from revmatch.plans.ingest import ingest, load_report
+from revmatch.plans.ingest import LoadNumberingError, ingest, load_report
 from revmatch.plans.marts import control_totals
 from revmatch.plans.report import publish_report, publish_report_page
 from revmatch.quality.scorecard import all_passed, quality_scorecard
 from revmatch.session import create_session
 from revmatch.sources.exports import stream_exports
 from revmatch.sources.feeds import FEEDS
-from revmatch.sources.lookups import LOOKUP_KEYS, LookupKeyError, load_lookups
+from revmatch.sources.lookups import LookupKeyError, load_lookups
 from revmatch.sources.records import RejectedRecordsError
 from revmatch.sources.store import TableStore
 from revmatch.sources.tables import MissingTableError
@@ -31,7 +37,25 @@ from revmatch.streaming.runner import start
 
 _QUERIES = all_queries()
 _ROWS_SHOWN = 50
-_INPUT_ERRORS = (FileNotFoundError, LookupKeyError, MissingTableError, RejectedRecordsError)
+
+
+class UsageError(ValueError):
+    """An option was given to a query that does not take it."""
+
+
+_INPUT_ERRORS = (
+    FileNotFoundError,
+    LoadNumberingError,
+    LookupKeyError,
+    MissingTableError,
+    RejectedRecordsError,
+    UsageError,
+)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
 
 _ARGUMENTS = {
     "source": {"help": "folder of input files"},
@@ -43,13 +67,28 @@ _ARGUMENTS = {
     "--load-id": {"type": int, "help": "load of the files that name none"},
     "--ignore-failed-checks": {"action": "store_true", "help": "brief and report regardless"},
     "--tags": {"nargs": "*", "default": DECISION_TAGS, "help": "tags of the decisions to brief on"},
+    "--all-decisions": {"dest": "tags", "action": "store_const", "help": "whatever their tag"},
+    "--max-time": {"type": _seconds, "help": "seconds after which a statement ends as an error"},
+    "--max-rows": {"type": int, "default": _ROWS_SHOWN, "help": "rows to show"},
     "--model": {"type": pkgutil.resolve_name, "help": "chat function, as package.module:function"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "per feed"},
     "--every": {"help": 'interval such as "1 minute"; without it, stop when no file is left'},
-    "--destination": {"help": "store for the tables that the query writes, if it writes any"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
 }
 
+# Options that are handed to a named query as the parameter of the same name.
+_QUERY_PARAMETERS = {
+    "destination": {"help": "store for the tables that the query writes"},
+    "ids": {"nargs": "+", "help": "payments for lookup_transactions"},
+    "user": {"help": "the one payer for user_ghost_revenue"},
+    "gap": {"type": Decimal, "help": "dollars for explain_discrepancy"},
+    "k": {"type": int, "help": "length of a top list"},
+    "model_path": {"help": "new folder to keep the payment_failure_model in"},
+    "first_day": {"type": date.fromisoformat, "help": "day of load 1, for arrival_lateness"},
+    "batch_rows": {"type": int, "help": "rows or export files in one batch of a stream"},
+    "max_time": _ARGUMENTS["--max-time"],
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if checks or a statement failed, 2 for bad input."""
@@ -74,17 +113,20 @@ def _parser() -> ArgumentParser:
             command.add_argument(name, **_ARGUMENTS[name])
         return command
 
-    add(_refresh, "source", "store", "--strict", "--ignore-failed-checks", "--tags")
+    decisions = "--tags", "--all-decisions"
+    add(_refresh, "source", "store", "--strict", "--ignore-failed-checks", *decisions)
     add(_ingest, "source", "store", "--strict", "--load-id")
     add(_watch, "source", "store", "--files-per-batch", "--every")
     add(_lookups, "source", "store")
     add(_build, "store")
     add(_check, "store")
     add(_report, "store")
-    add(_memo, "store", "--model", "--tags")
-    add(_audit, "store", "--model", "--tags")
-    add(_sql, "store", "statement")
-    query = add(_query, "name", "data_dir", "--destination", "--output")
+    add(_memo, "store", "--model", *decisions)
+    add(_audit, "store", "--model", "--max-time", *decisions)
+    add(_sql, "store", "statement", "--max-rows", "--output")
+    query = add(_query, "name", "data_dir", "--max-rows", "--output")
+    for name, settings in _QUERY_PARAMETERS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", default=SUPPRESS, **settings)
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(
         f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in sorted(_QUERIES.items())
@@ -157,32 +199,44 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     """propose findings, test each with SQL and write a memo on those that hold"""
     store = TableStore(spark, options.store)
     models = warehouse.stored_models(store)
-    audit = audits.run_live_audit(models, store, choose_auditor(options.model), options.tags)
-    _show(audit.findings.select("id", "title", "outcome", "status", "final_impact_usd"))
+    auditor = choose_auditor(options.model)
+    audit = audits.run_live_audit(models, store, auditor, options.tags, options.max_time)
+    _show(audit.findings.select("id", "title", "status", "final_impact_usd"))
     print(audit.memo)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> bool:
     """query the raw tables, lookups and models"""
     models = warehouse.stored_models(TableStore(spark, options.store))
-    names = [*(feed.name for feed in FEEDS), *LOOKUP_KEYS, *VIEWS, *MARTS]
-    sql = ReadOnlySql(spark, {name: models[name] for name in names})
-    result = sql.run(options.statement, _ROWS_SHOWN)
-    print(result.sample_rows or result.error_message)
-    return result.outcome == OK
+    sql = ReadOnlySql(spark, {name: models[bare_name(name)] for name in WAREHOUSE_TABLES})
+    try:
+        result = sql.plan(options.statement)
+        if options.output:
+            result.write.parquet(options.output)
+            return True
+        rows = json_rows(result, options.max_rows + 1)
+    except StatementError as error:
+        print(error)
+        return False
+    print(f"[{','.join(rows[: options.max_rows])}]")
+    if len(rows) > options.max_rows:
+        print("revmatch: further rows are left out; use --max-rows or --output", file=sys.stderr)
+    return True
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """run a named query on a folder of input tables"""
     query = _QUERIES[options.name]
-    if "destination" in inspect.signature(query).parameters:
-        query = partial(query, destination=options.destination)
-    result = query(spark, options.data_dir)
+    given = {name: value for name, value in vars(options).items() if name in _QUERY_PARAMETERS}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise UsageError(f"{options.name} takes no {', '.join(sorted(unknown))}")
+    result = query(spark, options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(result)
+        _show(result, options.max_rows)
 
 
-def _show(table: DataFrame) -> None:
-    table.show(_ROWS_SHOWN, truncate=False)
+def _show(table: DataFrame, max_rows: int = _ROWS_SHOWN) -> None:
+    """Spark says so if there are further rows."""
+    table.show(max_rows, truncate=False)

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from revmatch.audit.auditors import Auditor
+from revmatch.audit.auditors import ModelAuditor
 from revmatch.audit.briefing import BRIEFING_DOCUMENT, Briefing, prepare_briefing
-from revmatch.audit.evidence import AUDITED_MODELS, collect_evidence
+from revmatch.audit.evidence import AUDITED_MODELS, WAREHOUSE_TABLES, bare_name, collect_evidence
+from revmatch.audit.memos import bridge_memo, findings_memo, measured_findings
 from revmatch.audit.replies import distinct_replies, findings_to_verify, in_memo, merge_verdicts
-from revmatch.audit.terms import DECISION_TAGS
+from revmatch.audit.terms import DECISION_TAGS, Tags
 from revmatch.models.graph import Models
 from revmatch.operators.joins import lacking_key
 from revmatch.session import run_together
@@ -33,7 +35,7 @@ class AuditResult:
 
 
 def publish_briefing(
-    models: Models, store: TableStore, tags: Sequence[str] = DECISION_TAGS
+    models: Models, store: TableStore, tags: Tags = DECISION_TAGS
 ) -> Briefing:
     """Store the auditor's briefing as one JSON document. The marts are only read."""
     briefing = prepare_briefing(models, tags)
@@ -43,18 +45,28 @@ def publish_briefing(
 
 
 def publish_memo(
-    models: Models, store: TableStore, auditor: Auditor, tags: Sequence[str] = DECISION_TAGS
+    models: Models, store: TableStore, auditor: ModelAuditor | None, tags: Tags = DECISION_TAGS
 ) -> str:
-    """The single-pass audit: have the auditor write a memo from the briefing, and store both."""
-    briefing = prepare_briefing(models, tags).as_document()
-    memo = auditor.review(briefing)
+    """The single-pass audit: store the briefing and the auditor's memo on it.
+
+    Without an auditor, the memo sets out the revenue bridge.
+    """
+    parts = prepare_briefing(models, tags)
+    briefing = parts.as_document()
+    memo = auditor.review(briefing) if auditor else bridge_memo(models, parts.anomalies)
     with store.transaction() as transaction:
         transaction.put_document(BRIEFING_DOCUMENT, briefing)
         transaction.put_document(MEMO_DOCUMENT, memo)
     return memo
 
 
-def replay_audits(replies: DataFrame, models: Models, store: TableStore) -> DataFrame:
+def replay_audits(
+    replies: DataFrame,
+    models: Models,
+    store: TableStore,
+    tables: Sequence[str] = AUDITED_MODELS,
+    max_time: timedelta | None = None,
+) -> DataFrame:
     """Verify the findings of any number of recorded runs; store and return them.
 
     Each finding gets the evidence of its query and the verdict that was recorded for it, and
@@ -62,7 +74,7 @@ def replay_audits(replies: DataFrame, models: Models, store: TableStore) -> Data
     are stored beside them, for someone to read.
     """
     findings = materialize(findings_to_verify(replies))
-    tested = collect_evidence(findings, models)
+    tested = collect_evidence(findings, models, tables, max_time)
     openings = distinct_replies(replies.where(F.col("turn") == 1))
     fruitless = lacking_key(openings, "run_id", findings.select("run_id"))
     with store.transaction() as transaction:
@@ -75,21 +87,30 @@ def replay_audits(replies: DataFrame, models: Models, store: TableStore) -> Data
 
 
 def run_live_audit(
-    models: Models, store: TableStore, auditor: Auditor, tags: Sequence[str] = DECISION_TAGS
+    models: Models,
+    store: TableStore,
+    auditor: ModelAuditor | None,
+    tags: Tags = DECISION_TAGS,
+    max_time: timedelta | None = None,
 ) -> AuditResult:
     """Let an auditor propose findings, see the result of each query, judge it and write the memo.
 
     If the proposal cannot be read, it stands in for the memo. The replies are added to the stored
     table `audit_replies` as a new run, so `replay_audits` can test them again on later data.
+
+    Without an auditor nothing is proposed: the five standing findings are measured and reported.
     """
+    if auditor is None:
+        return _run_standing_audit(models, store, tags)
     spark = store.spark
     run_id = store.snapshot().progress.get("audit_run", 0) + 1
     briefing = prepare_briefing(models, tags).as_document()
-    tables = "\n".join(f"{name}({', '.join(models[name].columns)})" for name in AUDITED_MODELS)
+    columns = {name: ", ".join(models[bare_name(name)].columns) for name in WAREHOUSE_TABLES}
+    tables = "\n".join(f"{name}({listed})" for name, listed in columns.items())
 
     said = [auditor.propose(briefing, tables)]
     findings = materialize(findings_to_verify(_transcript(spark, run_id, said)))
-    tested = collect_evidence(findings, models)
+    tested = collect_evidence(findings, models, WAREHOUSE_TABLES, max_time)
     said += [auditor.judge(finding) for finding in _in_order(tested)]
 
     with store.transaction() as transaction:
@@ -104,6 +125,15 @@ def run_live_audit(
     return AuditResult(said[-1], verified)
 
 
+def _run_standing_audit(models: Models, store: TableStore, tags: Tags) -> AuditResult:
+    with store.transaction() as transaction:
+        findings = transaction.replace(VERIFIED_FINDINGS, measured_findings(models))
+        memo = findings_memo(findings)
+        transaction.put_document(BRIEFING_DOCUMENT, prepare_briefing(models, tags).as_document())
+        transaction.put_document(MEMO_DOCUMENT, memo)
+    return AuditResult(memo, findings)
+
+
 def _with_verdicts(findings: DataFrame, replies: DataFrame) -> DataFrame:
     return merge_verdicts(findings, replies).withColumn("in_memo", in_memo())
 

@@ -4,13 +4,13 @@ Each writes its tables to the store at `destination`. Without one it uses a new
 scratch folder, which makes it a trial run: the result can be read until the application ends.
 """
 
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmatch.audit.auditors import ChatModel, choose_auditor
-from revmatch.audit.terms import DECISION_TAGS
+from revmatch.audit.terms import DECISION_TAGS, Tags
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
 from revmatch.plans import audits, incremental, ingest, marts, report, warehouse
@@ -103,7 +103,7 @@ def audit_briefing(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,
-    tags: Sequence[str] = DECISION_TAGS,
+    tags: Tags = DECISION_TAGS,
 ) -> DataFrame:
     """Store the auditor's briefing as a JSON document; return it as a table."""
     models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
@@ -112,10 +112,15 @@ def audit_briefing(
 
 
 @scratch_scope()
-def audit_loop(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def audit_loop(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    max_time: timedelta | None = None,
+) -> DataFrame:
     """Replay every recorded audit run against the data; return what became of each finding."""
-    models = Models.from_folder(spark, data_dir)
-    verified = audits.replay_audits(models["audit_replies"], models, open_store(spark, destination))
+    models, store = Models.from_folder(spark, data_dir), open_store(spark, destination)
+    verified = audits.replay_audits(models["audit_replies"], models, store, max_time=max_time)
     outcome = ["outcome", "row_count", "status", "final_impact_usd", "in_memo"]
     return verified.select("run_id", "finding_no", "title", *outcome)
 
@@ -127,8 +132,9 @@ def executive_memo(
     destination: str | None = None,
     model: ChatModel | None = None,
 ) -> DataFrame:
-    """Have `model`, or else the built-in rules, write a memo from the briefing; by paragraph."""
-    models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
+    """Have `model` write a memo from the briefing, or else set out the bridge; by paragraph."""
+    models = Models.from_folder(spark, data_dir).computed("intents", "stg_server_logs")
+    models = models.computed("fct_reconciliation")
     memo = audits.publish_memo(models, open_store(spark, destination), choose_auditor(model))
     paragraphs = list(enumerate(memo.split("\n\n"), start=1))
     return small_table(spark, paragraphs, "paragraph_no int, paragraph string")
@@ -140,10 +146,13 @@ def live_model_audit(
     data_dir: str,
     destination: str | None = None,
     model: ChatModel | None = None,
+    max_time: timedelta | None = None,
 ) -> DataFrame:
-    """Have `model`, or else the built-in rules, propose, test and judge findings; with the memo."""
-    models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")
-    audit = audits.run_live_audit(models, open_store(spark, destination), choose_auditor(model))
+    """Have `model` propose, test and judge findings, or else measure the standing ones."""
+    staging = "stg_client_events" if model else "intents", "stg_server_logs"
+    models = Models.from_folder(spark, data_dir).computed(*staging).computed("fct_reconciliation")
+    store = open_store(spark, destination)
+    audit = audits.run_live_audit(models, store, choose_auditor(model), max_time=max_time)
     return audit.findings.withColumn("memo", F.lit(audit.memo))
 
 

@@ -18,7 +18,6 @@ from revmatch.sources.store import TableStore, Transaction
 ANOMALIES_IN_REPORT = 15
 REPORT_PAGE = "report.html"
 
-_ROWS_ON_PAGE = 5000
 _PAGE_HEAD = """\
 <!DOCTYPE html>
 <meta charset="utf-8">
@@ -87,13 +86,11 @@ def _write_checks(transaction: Transaction, scorecard: DataFrame) -> None:
 
 
 def _html_table(dataset: DataFrame) -> str:
-    """Labels come from the feeds, so every cell is escaped."""
+    """A dataset has a few rows per day or label. Labels come from the feeds, so all are escaped."""
 
     def line(cells: Iterable, tag: str) -> str:
         texts = ("" if cell is None else escape(str(cell)) for cell in cells)
         return "<tr>" + "".join(f"<{tag}>{text}</{tag}>" for text in texts) + "</tr>"
 
-    rows = dataset.take(_ROWS_ON_PAGE + 1)
-    lines = [line(dataset.columns, "th"), *(line(row, "td") for row in rows[:_ROWS_ON_PAGE])]
-    more = "<p>The stored dataset has further rows.</p>" if len(rows) > _ROWS_ON_PAGE else ""
-    return "\n".join(["<table>", *lines, f"</table>{more}"])
+    lines = [line(dataset.columns, "th"), *(line(row, "td") for row in dataset.collect())]
+    return "\n".join(["<table>", *lines, "</table>"])

@@ -1,12 +1,11 @@
 """A store seen as a warehouse: its models, its checks, and the refresh that runs every stage."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from revmatch.audit.terms import DECISION_TAGS
+from revmatch.audit.terms import DECISION_TAGS, Tags
 from revmatch.models.graph import MARTS, Models
 from revmatch.plans.audits import publish_briefing
 from revmatch.plans.ingest import FeedLoad, ingest, load_report
@@ -18,7 +17,8 @@ from revmatch.sources.decisions import read_decision_log
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.files import SharedPath
 from revmatch.sources.lookups import LOOKUP_KEYS, default_lookup, load_lookups
-from revmatch.sources.store import TableStore
+from revmatch.sources.scratch import materialize_all
+from revmatch.sources.store import Snapshot, TableStore
 from revmatch.sources.tables import SCHEMAS, TableFolder, small_table
 
 SCORECARD = "quality_scorecard"
@@ -26,6 +26,9 @@ SCORECARD = "quality_scorecard"
 # The small tables that people maintain by hand.
 SIDE_TABLES = (*LOOKUP_KEYS, "decision_log")
 
+# Spark broadcasts the keys of upserts up to about this size.
+_SMALL_UPSERT_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -73,12 +76,12 @@ def stored_models(store: TableStore, with_marts: bool = True) -> Models:
 
 def rebuild(store: TableStore) -> Models:
     """Build and publish all marts from the store's raw tables."""
-    snapshot = store.snapshot()
-    # Several marts read each raw table in full, so merge its pending upserts once beforehand.
-    if fragmented := [feed.name for feed in FEEDS if len(snapshot.folders(feed.name)) > 1]:
-        with store.transaction() as transaction:
-            run_together(store.spark, [partial(transaction.compact, name) for name in fragmented])
-    return publish_marts(stored_models(store, with_marts=False), store)
+    snapshot, models = store.snapshot(), stored_models(store, with_marts=False)
+    # Several marts read each raw table. Taking a few upserted keys out of it costs each of them
+    # little, but many would cost each a shuffle, so then the merged rows are staged once.
+    staged = [f"stg_{feed.name}" for feed in FEEDS if _has_large_upserts(snapshot, feed.name)]
+    merged = materialize_all([models[name].drop("url") for name in staged])
+    return publish_marts(models.using(**dict(zip(staged, merged))), store)
 
 
 def record_checks(models: Models, store: TableStore) -> DataFrame:
@@ -92,7 +95,7 @@ def refresh(
     store: TableStore,
     strict: bool = False,
     ignore_failed_checks: bool = False,
-    tags: Sequence[str] = DECISION_TAGS,
+    tags: Tags = DECISION_TAGS,
 ) -> Refresh:
     """Load, build, check, brief and report, in that order.
 
@@ -110,3 +113,8 @@ def refresh(
         publish_report(models, scorecard, store, load_report(loads))
         publish_report_page(store)
     return Refresh(loads, models, scorecard, passed, reported)
+
+
+def _has_large_upserts(snapshot: Snapshot, name: str) -> bool:
+    sizes = (SharedPath(snapshot.spark, folder).size() for folder in snapshot.folders(name)[1:])
+    return sum(sizes) > _SMALL_UPSERT_BYTES

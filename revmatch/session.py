@@ -19,8 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One build or micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # JSON allows repeated keys. Without this, an object with some, sent in place of an amount,
-    # is not seen as a bad amount and can cost its record the fields that follow.
+    # JSON allows repeated keys. Without this, an object with some, sent in place of a field of a
+    # model's reply, can cost that reply the fields that follow.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -54,8 +54,24 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
 
 @contextmanager
-def time_limit(spark: SparkSession, limit: timedelta) -> Iterator[None]:
-    """Cancel the Spark jobs that this thread starts in the block, once `limit` has passed."""
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings, for all its threads, until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def time_limit(spark: SparkSession, limit: timedelta | None) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread starts in the block, once any `limit` has passed."""
+    if limit is None:
+        yield
+        return
     context, tag, ended = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}", threading.Event()
 
     def cancel_when_overdue() -> None:

@@ -6,8 +6,8 @@ import pytest
 
 from revmatch.audit.auditors import ModelAuditor
 from revmatch.audit.briefing import BRIEFING_DOCUMENT
+from revmatch.audit.evidence import WAREHOUSE_TABLES
 from revmatch.audit.replies import extract_json
-from revmatch.audit.rule_auditor import RuleAuditor
 from revmatch.plans import audits
 from revmatch.sources.tables import small_table
 from tests.support import intent, models_of, payment, rows_of, table
@@ -22,6 +22,7 @@ def models(spark):
         payment("tx_4", 50),
     ]
     decisions = [(1, "MODEL", "joins", "Ledger first", ""), (2, "EXTRACT", "pages", "Paging", "")]
+    decisions.append((3, None, None, "Untagged", ""))
     events = [intent("a1", 100), intent("a2", 196.5)]
     lazy = models_of(spark, events, payments, decision_log=decisions)
     return lazy.computed("fct_reconciliation", "fct_user_journey")
@@ -72,6 +73,10 @@ def test_the_briefing_is_one_document_with_the_chosen_decisions(models, store):
     assert [row["title"] for row in document["decisions"]] == ["Paging"]
 
 
+def test_without_tags_the_briefing_has_every_decision(models, store):
+    assert audits.publish_briefing(models, store, tags=None).decisions.count() == 3
+
+
 def test_a_model_writes_the_memo_from_the_briefing(models, store):
     model = ScriptedModel("Dear finance")
     assert audits.publish_memo(models, store, ModelAuditor(model)) == "Dear finance"
@@ -80,9 +85,22 @@ def test_a_model_writes_the_memo_from_the_briefing(models, store):
     assert "tx_3" in prompt and "Ledger first" in prompt and "Paging" not in prompt
 
 
-def test_the_rules_write_a_memo_with_the_right_amounts(models, store):
-    memo = audits.publish_memo(models, store, RuleAuditor())
-    assert all(text in memo for text in ("$100.00", "$196.50", "$350.00", "$153.50", "tx_3"))
+def test_a_memo_without_a_model_has_the_right_amounts(models, store):
+    memo = audits.publish_memo(models, store, None)
+    assert all(text in memo for text in ("$450.00", "-$196.50", "$350.00", "$153.50", "tx_3"))
+
+
+def test_price_drift_and_a_dangling_link_are_not_called_agreement(spark, store):
+    payments = [payment("tx_1", 112.5, "a1"), payment("tx_2", 40, "gone")]
+    memo = audits.publish_memo(models_of(spark, [intent("a1", 100)], payments), store, None)
+    assert memo.split("\n\n") == [
+        "From 2024-03-01 to 2024-03-01, client dashboards show $100.00 and the ledger settled "
+        "$152.50, a difference of $52.50.",
+        "Payments that differ from the declared price account for $12.50, most of all on "
+        "2024-03-01 ($12.50).",
+        "Payments whose link names no checkout account for $40.00, most of all on 2024-03-01 "
+        "($40.00).",
+    ]
 
 
 def test_a_model_sees_each_result_and_only_confirmed_findings_reach_the_memo(models, store):
@@ -125,16 +143,24 @@ def test_a_memo_is_written_even_if_nothing_is_confirmed(models, store):
     assert audits.run_live_audit(models, store, ModelAuditor(model)).memo == "All is well"
 
 
-def test_the_rules_confirm_revise_and_retract_and_their_run_can_be_replayed(models, store):
-    audit = audits.run_live_audit(models, store, RuleAuditor())
+def test_without_a_model_every_measured_finding_reaches_the_memo(models, store):
+    audit = audits.run_live_audit(models, store, None)
     assert rows_of(audit.findings, "category", "status", "final_impact_usd") == [
         ("attribution_gap", "confirmed", 350),
         ("causality_violation", "retracted", 0),
         ("overcount", "confirmed", 196.5),
-        ("semantic_drift", "revised", 300),
+        ("semantic_drift", "confirmed", 300),
         ("undercount", "confirmed", 153.5),
     ]
-    replayed = audits.replay_audits(store.read("audit_replies"), models, store)
+    assert "without a purchase intent. Cases: 1. Impact: $300.00." in audit.memo
+
+
+def test_a_model_can_query_the_whole_warehouse_and_its_run_can_be_replayed(models, store):
+    statement = "SELECT count(*) AS n FROM raw.client_events JOIN main.dim_users USING (user_id)"
+    model = ScriptedModel(proposal(("Raw", statement)), '{"status": "confirmed"}', "The memo")
+    audit = audits.run_live_audit(models, store, ModelAuditor(model))
+    assert "raw.server_logs(tx_id" in model.prompts[0] and '[{"n":2}]' in model.prompts[1]
+    replayed = audits.replay_audits(store.read("audit_replies"), models, store, WAREHOUSE_TABLES)
     assert rows_of(replayed) == rows_of(audit.findings)
 
 

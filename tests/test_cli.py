@@ -5,7 +5,7 @@ import json
 import pytest
 
 from revmatch.cli import main
-from tests.support import event_record, payment_record, rows_of
+from tests.support import event_record, payment, payment_record, rows_of, write_tables
 
 
 def terse_model(messages):
@@ -47,6 +47,29 @@ def test_two_json_files_are_enough_for_every_stage(run, tmp_path, store):
     assert run("sql", store.root, "DELETE FROM server_logs")[0] == 1
 
 
+def test_sql_takes_qualified_names_and_says_when_rows_are_left_out(spark, tmp_path, store, capsys):
+    write_exports(tmp_path, "{feed}.json", amount=10)
+    main(["ingest", str(tmp_path), store.root], spark)
+    statement = "SELECT user_id FROM raw.client_events UNION ALL SELECT user_id FROM main.dim_users"
+    capsys.readouterr()
+    assert main(["sql", store.root, statement, "--max-rows", "1"], spark) == 0
+    printed = capsys.readouterr()
+    assert printed.out == '[{"user_id":"u1"}]\n' and "further rows" in printed.err
+    assert main(["sql", store.root, statement, "--output", str(tmp_path / "out")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_named_queries_take_their_parameters(run, tmp_path):
+    payments = [payment("tx_1", 10, user="ann"), payment("tx_2", 30, user="bob")]
+    folder = write_tables(tmp_path, server_logs=payments)
+    printed = run("query", "lookup_transactions", folder, "--ids", "tx_2", "tx_3")[1]
+    assert "tx_2" in printed and "tx_1" not in printed
+    printed = run("query", "user_ghost_revenue", folder, "--user", "ann")[1]
+    assert "ann" in printed and "bob" not in printed
+    assert "|0.25" in run("query", "explain_discrepancy", folder, "--gap", "10.25")[1]
+    assert run("query", "net_impact", folder, "--model-path", tmp_path / "model")[0] == 2
+
+
 def test_failed_checks_set_the_exit_status(run, tmp_path, store):
     write_exports(tmp_path, "{feed}.json", amount=12)
     status, printed = run("refresh", tmp_path, store.root)

@@ -9,9 +9,10 @@ import pytest
 
 from revmatch.audit import evidence, queries
 from revmatch.audit.evidence import ERROR, OK, REFUSED, ReadOnlySql
+from revmatch.models.graph import Models
 from revmatch.plans.queries import audit_loop
 from revmatch.sources.tables import small_table
-from tests.support import duckdb_over, models_of, payment, rows_of
+from tests.support import duckdb_over, models_of, payment, rows_of, view, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -96,9 +97,9 @@ def test_the_callers_views_and_the_auditors_stay_apart(spark, sql):
 
 
 def test_every_distinct_statement_runs_once_however_many_pages(spark, monkeypatch):
-    ran, run = [], ReadOnlySql.run
+    ran, plan = [], ReadOnlySql.plan
     monkeypatch.setattr(evidence, "_STATEMENTS_PER_PAGE", 2)
-    monkeypatch.setattr(ReadOnlySql, "run", lambda sql, text: ran.append(text) or run(sql, text))
+    monkeypatch.setattr(ReadOnlySql, "plan", lambda sql, text: ran.append(text) or plan(sql, text))
     statements = [f"SELECT * FROM stg_server_logs LIMIT {n}" for n in range(5)]
     findings = small_table(spark, [(text,) for text in statements * 3], "verification_sql string")
     models = models_of(spark, payments=[payment(f"tx_{n}", 1) for n in range(9)])
@@ -107,6 +108,40 @@ def test_every_distinct_statement_runs_once_however_many_pages(spark, monkeypatc
     assert sorted(ran) == statements
 
 
+def findings_with(spark, statements):
+    return small_table(spark, [(text,) for text in statements], "verification_sql string")
+
+
+def test_many_statements_share_few_jobs_and_a_failure_stays_alone(spark, work_of):
+    statements = [f"SELECT {n} AS n, 1 / (count(*) - {n}) FROM stg_server_logs" for n in range(250)]
+    statements.append("SELECT tx_id FROM stg_server_logs ORDER BY tx_id DESC")
+    models, found = models_of(spark, payments=[payment(f"tx_{n}", 1) for n in range(9)]), {}
+
+    def collect():
+        tested = evidence.collect_evidence(findings_with(spark, statements), models)
+        found.update((row.verification_sql, row) for row in tested.collect())
+
+    assert work_of(collect).jobs < 120
+    assert [text for text in statements if found[text].outcome != OK] == [statements[9]]
+    ordered = [row["tx_id"] for row in json.loads(found[statements[-1]].sample_rows)]
+    assert ordered == [f"tx_{n}" for n in range(8, -1, -1)]
+
+
+def test_the_raw_events_are_scanned_once_for_all_models(spark, tmp_path, work_of):
+    tables = {"client_events": [view("a1")] * 10_000, "server_logs": [payment("tx_1", 1)]}
+    models = Models.from_folder(spark, write_tables(tmp_path, **tables))
+    findings = findings_with(spark, [f"SELECT * FROM {name}" for name in evidence.AUDITED_MODELS])
+    work = work_of(lambda: evidence.collect_evidence(findings, models).collect())
+    assert 10_000 < work.rows_read < 10_100
+
+
+def test_a_table_may_be_named_with_its_own_schema(spark):
+    sql = ReadOnlySql(spark, {"main.t": spark.range(2), "raw.r": spark.range(3)})
+    statement = "SELECT main.t.id, 'main.t' AS s FROM MAIN.t JOIN `raw`.`r` ON r.id = t.id + 2"
+    assert sql.run(statement).sample_rows == '[{"id":0,"s":"main.t"}]'
+    assert sql.run("SELECT * FROM raw.t").outcome == ERROR
+
+
 class IndependentEvidence(dict):
     """Each statement's outcome, columns and capped row count according to DuckDB."""
 
