@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.models.graph import Models
-from revmatch.models.reconciliation import intents_named, revenue_summary
+from revmatch.models.reconciliation import revenue_summary
 from revmatch.models.restatement import changed_rows, restate
-from revmatch.models.staging import stage_payments
-from revmatch.operators.joins import lacking_key
-from revmatch.plans.marts import RECONCILED_LOAD, write_revenue_facts
+from revmatch.models.staging import stage_intents, stage_payments
+from revmatch.operators.joins import having_key, lacking_key
+from revmatch.plans.marts import INTENTS_LOAD, RECONCILED_LOAD, write_revenue_facts
 from revmatch.sources.feeds import FEEDS
 from revmatch.sources.scratch import materialize_all
-from revmatch.sources.store import TableStore, Transaction
+from revmatch.sources.store import REMOVED, TableStore, Transaction
 
 CHANGES = "reconciliation_changes"
 
+# The purchase intents as they stood after the load that `INTENTS_LOAD` names.
+CURRENT_INTENTS = "current_intents"
+
 
 def store_as_of(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) -> None:
     """Build the reconciliation and the daily summary in full, from the loads up to `load_id`."""
     with store.transaction() as transaction:
-        write_revenue_facts(transaction, Models(_up_to(raw, load_id)).fct_reconciliation)
+        models = Models(_up_to(raw, load_id), intents=_intents_as_of(transaction, raw, load_id))
+        write_revenue_facts(transaction, models.fct_reconciliation)
         transaction.progress[RECONCILED_LOAD] = load_id
 
 
@@ -32,6 +36,9 @@ def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) ->
     Only the days that hold or held a changed payment are written again, and the changed rows are
     added to the log `CHANGES`. A load must be complete in both feeds before it is applied. Applying
     it again writes nothing and returns the same rows.
+
+    Earlier raw rows are read only by the first advance after a full build, which stores the
+    intents.
     """
     snapshot = store.snapshot()
     if RECONCILED_LOAD not in snapshot.progress:
@@ -39,23 +46,37 @@ def advance_to(raw: Mapping[str, DataFrame], store: TableStore, load_id: int) ->
     applied = snapshot.progress[RECONCILED_LOAD]
     if load_id > applied or CHANGES not in snapshot:
         with store.transaction() as transaction:
-            stored, known = transaction.read("fct_reconciliation"), _up_to(raw, load_id)
-            changes = _changes_since(applied, stored, known)
+            if transaction.progress.get(INTENTS_LOAD) != applied:
+                _intents_as_of(transaction, raw, applied)
+            changes = _apply_since(transaction, applied, _up_to(raw, load_id))
             logged = changes.withColumn("load_id", F.lit(load_id).cast("long"))
             _rewrite_affected_days(transaction, transaction.append(CHANGES, logged))
-            transaction.progress[RECONCILED_LOAD] = max(applied, load_id)
+            marks = RECONCILED_LOAD, INTENTS_LOAD
+            transaction.progress.update(dict.fromkeys(marks, max(applied, load_id)))
     return store.read(CHANGES).where(F.col("load_id") == load_id).drop("previous_date", "load_id")
 
 
-def _changes_since(load_id: int, stored: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    events, payments = raw["client_events"], raw["server_logs"]
-    is_new = F.col("load_id") > load_id
-    # Once written, the new rows have a known size; if it is small, history is not shuffled.
-    new_payments, new_event_ids = materialize_all(
-        [stage_payments(payments.where(is_new)), events.where(is_new).select("event_id")]
+def _intents_as_of(transaction: Transaction, raw: Mapping[str, DataFrame], load: int) -> DataFrame:
+    transaction.progress[INTENTS_LOAD] = load
+    return transaction.replace(CURRENT_INTENTS, stage_intents(_up_to(raw, load)["client_events"]))
+
+
+def _apply_since(transaction: Transaction, load: int, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge the later loads into the stored intents, and return the payments that they change."""
+    events, payments = (raw[feed.name].where(F.col("load_id") > load) for feed in FEEDS)
+    # Once written, the new rows have a known size; if it is small, no stored table is shuffled.
+    new_payments, new_intents, new_event_ids = materialize_all(
+        [stage_payments(payments), stage_intents(events), events.select("event_id")]
     )
-    current_intents = partial(intents_named, events)
-    return changed_rows(restate(stored, new_payments, new_event_ids, current_intents))
+    resent = having_key(transaction.read(CURRENT_INTENTS), "event_id", new_event_ids)
+    merged = new_intents.withColumn(REMOVED, F.lit(False)).join(
+        resent.select("event_id"), "event_id", "full"
+    )
+    transaction.upsert(CURRENT_INTENTS, merged.fillna({REMOVED: True}), ["event_id"])
+
+    intents_named = partial(having_key, transaction.read(CURRENT_INTENTS), "event_id")
+    stored = transaction.read("fct_reconciliation")
+    return changed_rows(restate(stored, new_payments, new_event_ids, intents_named))
 
 
 def _rewrite_affected_days(transaction: Transaction, changes: DataFrame) -> None:

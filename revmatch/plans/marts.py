@@ -21,6 +21,9 @@ DAY_COLUMNS = {"fct_reconciliation": "report_date", "fct_user_journey": "activit
 # The progress mark that tells an incremental refresh which loads the reconciliation already holds.
 RECONCILED_LOAD = "reconciled_load"
 
+# The same for the intents that such a refresh keeps. A full build may outdate them.
+INTENTS_LOAD = "current_intents_load"
+
 
 def newest_load(raw: Mapping[str, DataFrame] | Models) -> int:
     """The greatest `load_id` in either raw table, or 0 if both are empty."""
@@ -46,6 +49,7 @@ def publish_marts(models: Models, store: TableStore) -> Models:
         jobs.append(partial(newest_load, models))
         *written, revenue_facts, load_id = run_together(store.spark, jobs)
         transaction.progress[RECONCILED_LOAD] = load_id
+        transaction.progress.pop(INTENTS_LOAD, None)
     return staged.using(**dict(zip(others, written)), **revenue_facts)
 
 

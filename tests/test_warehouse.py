@@ -22,6 +22,7 @@ from tests.support import (
     payment_record,
     rows_of,
     stopped_before_commit,
+    view,
     write_tables,
 )
 
@@ -164,3 +165,25 @@ def test_a_refresh_stopped_at_any_stage_can_be_run_again(store, tmp_path):
     tables = "client_events", "server_logs", "quarantine", "fct_reconciliation"
     assert [store.read(name).count() for name in tables] == [1, 1, 1, 1]
     assert rows_of(store.read("report_verdict")) == [(37, 0, True)]
+
+
+def test_a_huge_amount_goes_through_every_stage(spark, store, tmp_path):
+    source = exports_with_payment_of(tmp_path / "source", amount=1e16)
+    summary = queries.end_to_end_refresh(spark, source, store.root, ignore_failed_checks=True)
+    assert rows_of(summary, "server_revenue") == [(1e16,)] * 2
+    assert rows_of(store.read("dim_users"), "avg_tx_amount") == [(1e16,)]
+
+
+def test_applying_a_load_does_not_shuffle_the_earlier_events(
+    spark, store, tmp_path, work_of, configure, monkeypatch
+):
+    monkeypatch.setattr("revmatch.operators.joins.MAX_BROADCAST_KEYS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = [*(view(f"a{n}") for n in range(5000)), intent("b1", 10), intent("b2", 7)]
+    payments = [payment("tx_1", 10, "b1", load=2), payment("tx_2", 7, "b2")]
+    tables = {"client_events": [*events, view("b2", load=2)], "server_logs": payments}
+    raw = TableFolder(spark, write_tables(tmp_path / "raw", **tables))
+    incremental.store_as_of(raw, store, 1)
+    assert sum(work_of(lambda: incremental.advance_to(raw, store, 2)).rows_shuffled_by_task) < 100
+    changes = incremental.advance_to(raw, store, 2)
+    assert rows_of(changes, "tx_id", "intent_value") == [("tx_1", 10), ("tx_2", None)]
