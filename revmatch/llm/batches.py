@@ -17,36 +17,35 @@ _OUTPUT_ROWS = 50_000
 
 
 def map_texts(
-    rows: DataFrame,
-    function: Callable[..., Iterable[Sequence]],
-    results: str,
-    inputs: Sequence[str] = ("text",),
+    rows: DataFrame, function: Callable[[str | None], Iterable[Sequence]], results: str
 ) -> DataFrame:
-    """Replace the `inputs`, of which the first is a text, by the rows that `function` makes of them.
+    """Replace `text` by the rows that `function` makes of it, with the columns `results`.
 
-    `results` declares the new columns. Each new row keeps the other columns of the row it is from.
+    Each new row keeps the other columns of the row that it is from.
     """
     added = StructType.fromDDL(results)
     types = to_arrow_schema(added).types
-    schema = StructType([*(field for field in rows.schema if field.name not in inputs), *added])
+    schema = StructType([*(field for field in rows.schema if field.name != "text"), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, inputs[0]):
-            given = enumerate(zip(*(batch[name].to_pylist() for name in inputs)))
-            made = ((origin, *row) for origin, values in given for row in function(*values))
+        for batch in in_slices(batches, "text"):
+            texts, others = enumerate(batch["text"].to_pylist()), batch.drop_columns("text").columns
+            made = ((origin, *row) for origin, text in texts for row in function(text))
             while chunk := list(islice(made, _OUTPUT_ROWS)):
                 origins, *columns = zip(*chunk)
-                kept = [column.take(list(origins)) for column in batch.drop_columns(inputs).columns]
+                kept = [column.take(list(origins)) for column in others]
                 yield pa.record_batch([*kept, *map(pa.array, columns, types)], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into slices with about `SLICE_BYTES` of a text column each."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into slices with about `size` bytes of a text column each."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        slice_of_row = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        slice_of_row = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)

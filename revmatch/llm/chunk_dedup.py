@@ -2,8 +2,8 @@
 
 A gear hash rolls over each text, and a chunk starts at every word where that hash is the least
 within a window of words. Such cuts depend only on the text around them, so an insertion moves none
-but the nearest. Unlike a test of the hash's bits, the rule also puts a cut in every window, so a long
-repeat cannot slip through.
+but the nearest. Unlike a test of the hash's bits, the rule also puts a cut in every window, so a
+long repeat cannot slip through.
 
 Chunks are then deduplicated by digest over the whole corpus.
 """
@@ -128,7 +128,8 @@ def _repeated_runs(rows: DataFrame, chunking: Chunking) -> DataFrame:
         once_each.withColumn("opens", ~F.col("start").eqNullSafe(so_far(F.lag("end"))))
         .withColumn("run", so_far(F.count_if("opens")))
         .groupBy(*_ROW_KEY, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        .agg(F.min("start"), F.max("end"), F.sum("words"))
+        .toDF(*_ROW_KEY, "run", "start", "end", "words")
         .where(F.col("words") >= chunking.min_words)
         .groupBy(*_ROW_KEY)
         .agg(

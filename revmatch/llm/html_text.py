@@ -25,7 +25,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks start a new line and paragraphs are set off by an empty one. List items get a bullet or
     their number, nested content is indented, and the cells of a table are aligned in columns.
     Scripts, comments and elements hidden by an attribute or an inline style are left out; style
-    sheets are not applied. Broken markup is mended as far as it goes, and null gives the empty text.
+    sheets are not applied. Broken markup is mended as far as it goes, and null gives the empty
+    text.
     """
     carried = Carried(pages)
     rendered = F.udf(render, "string", useArrow=True)

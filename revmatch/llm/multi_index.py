@@ -4,9 +4,9 @@ The method is from Babenko and Lempitsky, "The inverted multi-index" (2012). Eac
 vector is quantised by its own codebook, and the two codes name the vector's cell. A query visits
 cells in order of the summed distances to their two centroids, and their entries are ranked exactly.
 
-Vectors that are null or zero, or hold a null or non-finite component, take no part. A vector that is
-shorter than others is read as ending in zeros. Repeated rows count once, and rows without an id are
-left out, since no result could name them.
+Vectors that are null or zero, or hold a null or non-finite component, take no part. A vector that
+is shorter than others is read as ending in zeros. Repeated rows count once, and rows without an id
+are left out, since no result could name them.
 """
 
 import heapq
@@ -219,7 +219,8 @@ def _rank(entries: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
         if len(seen) > k:
             seen = seen[scores[seen] >= np.partition(scores[seen], -k)[-k] - _ROUNDING]
         exact = (vectors[seen] * query).sum(axis=1) / (_norms(vectors[seen]) * _norms(query))
-        found += [(query_id, ids[seen[at]], exact[at]) for at in np.lexsort((ids[seen], -exact))[:k]]
+        best = np.lexsort((ids[seen], -exact))[:k]
+        found += [(query_id, ids[seen[at]], exact[at]) for at in best]
     fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
     return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
 

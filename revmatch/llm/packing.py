@@ -17,10 +17,10 @@ from revmatch.sources.tables import small_table
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tiers: Tiers = Tiers()) -> DataFrame:
     """Put every token of every row of `doc_id` and `text` into exactly one piece of a sequence.
 
-    A piece has `length` tokens, the `ids` from `start` on among its document's `doc_tokens`. It lies
-    at `offset` in the sequence `sequence_id`, which is a window of `tier` tokens in the training
-    step `step_id`. Pieces follow each other without holes. All windows are full, except for one of
-    leftovers and for longest windows that lack fewer than `tiers.min_gap` tokens.
+    A piece has `length` tokens, the `ids` from `start` on among its document's `doc_tokens`. It
+    lies at `offset` in the sequence `sequence_id`, which is a window of `tier` tokens in the
+    training step `step_id`. Pieces follow each other without holes. All windows are full, except
+    for one of leftovers and for longest windows that lack fewer than `tiers.min_gap` tokens.
 
     A document is cut only if it exceeds the longest window, or to fill gaps that no whole document
     fits. A null or empty text is its end id. Repeated rows are each packed, and told apart by
@@ -50,8 +50,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tiers: Tiers = Tiers
         .withColumn("first", F.expr("greatest(at, low) - low + skip"))
         .withColumn("end", F.expr("least(at + length, high) - low + skip"))
     )
+    holes = F.expr("sequence(first div width, (end - 1) div width)")
     pieces = (
-        in_slots.withColumn("hole", F.expr("explode(sequence(first div width, (end - 1) div width))"))
+        in_slots.withColumn("hole", F.explode(holes))
         .withColumn("first", F.expr("greatest(first, hole * width)"))
         .withColumn("length", F.expr("least(end, (hole + 1) * width) - first"))
         .withColumn("in_item", F.expr("first - skip + low - at"))

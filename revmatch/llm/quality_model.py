@@ -109,7 +109,7 @@ def fit_quality_model(
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, which depends only on `text`. A null text scores as an empty one."""
+    """Add `score`, from 0 to 1, which depends only on `text`. A null text counts as empty."""
     carried = Carried(docs)
     return carried.restore(carried.rows, score=model.score(text_statistics(carried["text"])))
 

@@ -54,7 +54,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page, with its layout."""
-    return extract_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_text(pages).select("page_id", "url", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document if sources weigh 1, 2, 3 in turn, in up to three epochs."""
+    """The words taken from each document if sources weigh 1, 2, 3 in turn, in up to 3 epochs."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
@@ -125,7 +126,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     described = stored(docs.select("doc_id", text_statistics("text").alias("statistics")))
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = fit_quality_model(described.join(labels.selectExpr("doc_id", "quality label"), "doc_id"))
+    examples = described.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    model = fit_quality_model(examples)
     scored = described.select("doc_id", held_out, model.score("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -1,6 +1,7 @@
 """Allow or block pages by URL, and extend each block to the other addresses of the same content.
 
-Everything here runs on Spark's built-in functions, and no link or component reaches the application.
+Everything here runs on Spark's built-in functions, and no link or component reaches the
+application.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,9 @@ def judge_pages(
     URL's path starts with the rule's. The longest fitting rule decides, and allow wins a tie.
 
     Canonical links, meta redirects and the crawler's `redirects` (`url`, `target`) make addresses
-    aliases, in either direction. A page without a rule is blocked if aliases connect it to a blocked
-    address, crawled or not; `blocked_alias` is the least such address. An explicit allow takes
-    precedence: a block neither reaches an allowed address nor passes through it.
+    aliases, in either direction. A page without a rule is blocked if aliases connect it to a
+    blocked address, crawled or not; `blocked_alias` is the least such address. An explicit allow
+    takes precedence: a block neither reaches an allowed address nor passes through it.
 
     Other pages are allowed. A URL that is null or lacks `://` has an empty host and path and no
     aliases, null HTML has no links, and repeated rows get the same verdict.
@@ -58,9 +59,9 @@ def judge_pages(
 
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), "allow").otherwise("block"))
-    return attach(ruled.where("is_page"), reached, ["address"]).select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("blocked_alias")
-    )
+    judged = attach(ruled.where("is_page"), reached, ["address"])
+    decision = verdict.alias("verdict"), inherited.alias("blocked_alias")
+    return judged.select("page_id", "host", "path", "rule", *decision)
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

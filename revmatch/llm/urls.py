@@ -28,7 +28,7 @@ def domains_of(host: Column | str) -> Column:
     """A host and every domain above it."""
 
     def suffixes(labels: Column) -> Column:
-        return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, -at - 1, at + 1), "."))
+        return F.transform(labels, lambda _, at: F.concat_ws(".", F.slice(labels, -at - 1, at + 1)))
 
     return let(F.split(host, r"\."), suffixes)
 

@@ -20,7 +20,9 @@ LAYOUTS = {
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
     "&lt;&copy;&nbsp;x &amp y < 3": "<©\u00a0x & y < 3",
     "x<pre>\n a\n\n  b\n</pre>y": "x\n\n a\n\n  b\n\ny",
-    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><li>e</ul>f": "* a\n  9. b\n  10. c\n      d\n* e\n\nf",
+    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><li>e</ul>f": (
+        "* a\n  9. b\n  10. c\n      d\n* e\n\nf"
+    ),
     "<ol><li value=4>a<li>b": "4. a\n5. b",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>": "a\n  b\nc\n\n  d",
     "<table><caption>T<tr><th>Item<th>N<tr><td>Longer<td>22</table>": "T\nItem    N\nLonger  22",

@@ -27,7 +27,7 @@ def brute_force(rows, query_ids, k=5):
         return (a * b).sum() / (np.sqrt((a * a).sum()) * np.sqrt((b * b).sum()))
 
     for query in query_ids:
-        others = sorted((-cosine(own, vectors[query]), n) for n, own in vectors.items() if n != query)
+        others = sorted((-cosine(vectors[n], vectors[query]), n) for n in vectors if n != query)
         yield from ((query, rank, n, -score) for rank, (score, n) in enumerate(others[:k], start=1))
 
 

@@ -1,5 +1,6 @@
 """Packing as a round trip: the pieces give back every made-up document."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -54,8 +55,8 @@ def gapless_length(pieces, position):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer(spark, name):
     parts = [*"   \n\t\r\u00a0\u2029\u3000\x85\x1c\x00aé7.'中📉", "'s", "'ll", "<|endoftext|>", "the"]
-    draw = np.random.default_rng(0)
-    jumbled = ["".join(parts[at] for at in draw.integers(len(parts), size=n % 40)) for n in range(3000)]
+    draw = random.Random(0)
+    jumbled = ["".join(draw.choices(parts, k=n % 40)) for n in range(3000)]
     texts = [*ODD_TEXTS, *jumbled, text(1, 20_000)]
     found = rows_of(tokenize(documents(spark, texts), Vocabulary(tokenizer_path(name), 1)))
     assert [np.frombuffer(ids, "<u2").tolist() for _, ids in found] == plain_ids(texts, name)

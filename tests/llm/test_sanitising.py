@@ -64,7 +64,8 @@ def test_detection_equals_the_plain_patterns(parts):
 
 
 def test_spans_worked_by_hand():
-    content = "📉 a@b.c_d@e.f 1.2.3.256 001.2.3.4, 4111-1111-1111-1111, 4111111111111112, +1 (555) 0100"
+    content = "📉 a@b.c_d@e.f 1.2.3.256 001.2.3.4, +1 (555) 0100, "
+    content += "4111-1111-1111-1111, 4111111111111112"
     assert [(kind, content[start:end]) for kind, start, end in find_personal_data(content)] == [
         ("email", "a@b.c"),
         ("email", "_d@e.f"),

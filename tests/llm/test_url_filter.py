@@ -50,7 +50,8 @@ def test_links_are_read_from_tags_but_not_from_comments_or_scripts(spark):
 
 
 def test_relative_links_resolve_as_in_the_standard_library(spark):
-    links = ["http://b.net/x", "//b.net", "/x/../y", "x?q=/../", "../../../x", "./", "..", "?z", "/"]
+    links = ["http://b.net/x", "//b.net", "/x/../y", "x?q=/../", "../../../x"]
+    links += ["./", "..", "?z", "/"]
     rows = [(base, link) for base in ("https://a.net/b/c/d?q", "https://a.net") for link in links]
     table = small_table(spark, rows, "base string, link string")
     for base, link, found in table.select("*", resolve(F.col("base"), F.col("link"))).collect():
@@ -97,5 +98,6 @@ def test_the_query_equals_trying_every_rule(spark, corpus):
             for domain, prefix, verdict in queries.URL_RULES
             if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
         ]
-        expected.append((page["page_id"], host, path, *max(fitting, default=(0, None, "allow"))[1:]))
+        _, rule, verdict = max(fitting, default=(0, None, "allow"))
+        expected.append((page["page_id"], host, path, rule, verdict))
     assert [row[:5] for row in rows_of(queries.url_verdicts(spark, corpus))] == sorted(expected)
