@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmatch.session import configured
 from revmatch.sources.scratch import scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,10 +83,6 @@ def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
         table.write.mode("append").parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(table.schema).parquet(path)

@@ -73,7 +73,7 @@ def fit_quantiser(
     vectors: DataFrame,
     centroids: int = 64,
     k: int = 5,
-    target_recall: float = 0.97,
+    target_recall: float = 0.98,
     sample_rows: int = 20_000,
 ) -> Quantiser:
     """Learn the codebooks from at most `sample_rows` distinct values of `embedding`.
@@ -82,9 +82,13 @@ def fit_quantiser(
     `k` nearest. Neighbours lie closer in the whole table than in a sample, which errs on the safe
     side. Clustered vectors need a small share and unstructured ones a large share.
     """
-    usable = _usable(vectors).select("embedding")
-    width = max(usable.agg(F.max(F.size("embedding"))).first()[0] or 0, 2)
-    drawn = usable.distinct().orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow()
+    usable, hashed = _usable(vectors).select("embedding"), F.xxhash64("embedding")
+    extent = usable.agg(F.max(F.size("embedding")), F.approx_count_distinct(hashed))
+    longest, distinct = extent.first()
+    width = max(longest or 0, 2)
+    # Thinning by hash comes first, so that little more than the sample is ever shuffled.
+    thinned = usable.where(hashed % max(distinct // sample_rows, 1) == 0)
+    drawn = thinned.distinct().orderBy(hashed).limit(sample_rows).toArrow()
     sample = _unit(_matrix(drawn["embedding"], width) if drawn.num_rows else np.ones((1, width)))
     books = [_k_means(half, centroids) for half in np.hsplit(sample, [width // 2])]
     return Quantiser(*books, _tune(Quantiser(*books), sample, k, target_recall))
