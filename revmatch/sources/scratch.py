@@ -68,9 +68,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _local_root()
+    return _local_root().name
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="revmatch-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for a session on one machine, which is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="revmatch-", ignore_cleanup_errors=True)

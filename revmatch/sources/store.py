@@ -19,8 +19,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +39,10 @@ REMOVED = "_removed"
 MAX_PENDING_UPSERTS = 16
 
 # A lookup of up to so many values names them to Parquet, which then skips all other pages.
-MAX_NAMED_VALUES = 1000
+MAX_NAMED_VALUES = 200
+
+# Of a longer IN list than this, Parquet uses only the least and the greatest value.
+_VALUES_PER_LIST = 10
 
 # Sorted writes have small pages, so that such a lookup reads little besides its own rows.
 _SORTED_WRITE = {"parquet.page.row.count.limit": "200"}
@@ -93,7 +98,7 @@ class Snapshot:
         rows = self._scan(name, table.folders + table.upserts)
         named = [row[0] for row in values.take(MAX_NAMED_VALUES + 1)] if table.folders else []
         if len(named) <= MAX_NAMED_VALUES:
-            rows = rows.where(F.col(key).isin({*named} - {None}))
+            rows = rows.where(_is_among(key, sorted({*named} - {None})))
         else:
             rows = having_key(rows, key, values)
         if table.upserts:
@@ -291,5 +296,11 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
+def _is_among(column: str, values: Sequence) -> Column:
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    lists = (F.col(column).isin(values[at : at + _VALUES_PER_LIST]) for at in starts)
+    return reduce(or_, lists, F.lit(False))
+
+
 def _without_removed(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(REMOVED).eqNullSafe(True))
