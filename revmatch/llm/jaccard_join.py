@@ -12,25 +12,29 @@ without losing a link (Rong et al., "Efficient and scalable processing of string
    must share a prefix shingle under each of these before its sets are compared.
 
 A group of near copies has quadratically many links but needs only linearly many to be connected.
-Each set is therefore first compared with the most typical holders of its prefix shingles. After
-that only pairs from different components are proposed, since no other pair can change the result.
+Each set is therefore first compared with pivots, the most typical holders of its prefix shingles.
+Sets that link to the same pivot need no comparison with each other. What candidates remain are
+never listed as pairs: a set is sent to each block of sets that holds any, and meets them there.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from math import inf
-from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmatch.llm.frames import Carried, attach, stored, stores_result
-from revmatch.llm.shingles import with_shingles
+from revmatch.llm.frames import Carried, attach, attach_to_texts, stored, stores_result
+from revmatch.llm.shingles import ShingleLists, with_shingles
 from revmatch.operators.components import connected_components
 from revmatch.operators.dedup import dedup_earliest, dedup_latest
 
-# The holders of one prefix shingle meet in tiles with about this many on either side.
-TILE_ROWS = 256
+# Either side of a tile has about this load. A set's load is its size plus a fixed overhead.
+TILE_LOAD = 64_000
+_SET_OVERHEAD = 400
+
+# So many holders of one shingle look up its blocks in one task.
+_LANE_ROWS = 256
 
 # The range of the first order exceeds a prefix's share of a set by this, to allow for boilerplate.
 _SCREEN_MARGIN = 0.08
@@ -51,9 +55,9 @@ class Similarity:
         """One more than the most shingles of a set that a similar set can lack."""
         return F.floor(size * (100 - self.percent) / 100) + 1
 
-    def holds(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets link if they have so many shingles in common."""
-        return 100 * shared.cast("long") >= self.percent * (size + other_size - shared)
+    def holds(self, shared, size, other_size):
+        """Whether two sets link if they have so many shingles in common; for columns or numbers."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
 
 
 @stores_result
@@ -68,14 +72,15 @@ def near_duplicate_components(
     """
     rows = docs.select("doc_id", F.hash("text").alias("variant"), "text")
     loners = stored(_loners(rows, similarity))
-    suspects = attach(rows, loners, ["doc_id", "variant"], "left_anti").drop("variant")
+    suspects = attach_to_texts(rows, loners, ["doc_id", "variant"], "left_anti").drop("variant")
     members = stored(with_shingles(suspects, similarity.width))
 
     # Equal sets become one node, so copies are never compared.
     by_least_id = members.where("size > 0").withColumn("no_id", F.isnull("doc_id"))
     distinct = dedup_earliest(by_least_id, ["digest"], ["no_id", "doc_id"])
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-    components = _connect(stored(_ordered_sets(nodes, similarity, further_orders)), similarity)
+    sets = stored(_ordered_sets(nodes, similarity, further_orders))
+    components = connected_components(_spanning_links(sets, similarity))
 
     labelled = _with_component(nodes.select("node", "digest", "doc_id"), components)
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -151,108 +156,45 @@ def _ordered_sets(nodes: DataFrame, similarity: Similarity, further_orders: int)
     )
 
 
-def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of every `node` that has a link."""
-    # If a shingle is the first that two sets share, they share at most the `rest` from there on.
-    prefix = F.posexplode(F.slice("shared", 1, "in_prefix")).alias("place", "shingle")
-    postings = sets.select("node", "size", prefix).selectExpr(
-        "shingle", "node", "size", "size - place AS rest", "node AS component", "true AS outside"
-    )
-
-    # Pivots cost one pair for each posting. Go on with them while that is the cheaper way.
-    components, pairs_before = None, inf
-    while True:
-        links = _verified(_pivot_pairs(postings, similarity), sets, similarity)
-        components = _merged(links, components)
-        postings = _unsettled(postings, components, similarity)
-        rows, pairs = postings.selectExpr("count(*)", "sum(if(outside, holders, 0))").first()
-        if not rows:
-            return components
-        if pairs <= TILE_ROWS * rows / 8 or pairs > pairs_before / 2:
-            break
-        pairs_before = pairs
-    return _merged(_verified(_crossing_pairs(postings, similarity), sets, similarity), components)
-
-
-def _pivot_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair a shingle's holders with the one that has the fewest rarer shingles."""
-    typical = F.struct(F.col("size") - F.col("rest"), "node", "size", "rest", "component")
-    pivots = postings.where("outside").groupBy("shingle").agg(F.min(typical).alias("other"))
-    return _plausible(attach(postings, pivots, ["shingle"], "inner"), similarity)
-
-
-def _crossing_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair a shingle's holders with all those outside its largest component, tile by tile."""
-
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE_ROWS))
-
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_ROWS) - 1))
-
-    everyone = postings.withColumn("row", own_tile("holders"))
-    outsiders = postings.where("outside").select(
-        "shingle",
-        every_tile("holders").alias("row"),
-        own_tile("outsiders").alias("column"),
-        F.struct("node", "size", "rest", "component").alias("other"),
-    )
-    tiled = everyone.withColumn("column", every_tile("outsiders"))
-    met = tiled.join(outsiders, ["shingle", "row", "column"])
-    return _plausible(met.where("NOT outside OR node < other.node"), similarity)
-
+def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the links to connect all that the links connect."""
+    alone = sets.withColumn("component", F.col("node"))
+    to_pivots = stored(_verified(*_pivot_probes(_postings(alone), similarity), alone, similarity))
 
-def _plausible(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs from different components that sizes and positions do not rule out."""
-    could_link = similarity.holds(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"))
-    return (
-        met.where((F.col("component") != F.col("other.component")) & could_link)
-        .select("node", "other.node", "component", "other.component")
-        .toDF("a", "b", "a_component", "b_component")
-        .distinct()
-    )
+    # Sets whose busiest pivot is the same are certainly connected.
+    ends = to_pivots.withColumn("node", F.explode(F.array("node", "other")))
+    stars = ends.groupBy("node").agg(F.max(F.struct("load", "other"))["other"].alias("component"))
+    grouped = _with_component(sets, stars)
+    unsettled = stored(_unsettled(_postings(grouped), similarity))
+    further = _verified(*_block_probes(unsettled, similarity), grouped, similarity)
+    return to_pivots.union(further).select("node", "other")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of components whose candidates pass every order's filter, and then link."""
-    prefixes = [name for name in sets.columns if name.startswith("prefix_")]
-    described = sets.select("node", F.struct("size", "shared", *prefixes))
-    # Side b may be hot. It is joined last, when rows are wide enough for their skew to be seen.
-    with_a = attach(pairs, described.toDF("a", "x"), ["a"], "inner")
-    both = attach(with_a, described.toDF("b", "y"), ["b"], "inner")
-    x, y = F.col("x"), F.col("y")
-    passes = reduce(and_, (F.arrays_overlap(x[name], y[name]) for name in prefixes), F.lit(True))
-    shared = F.size(F.array_intersect(x["shared"], y["shared"]))
-    links = both.where(F.when(passes, similarity.holds(shared, x["size"], y["size"])))
-    return links.select("a_component", "b_component")
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each prefix shingle. If two sets share no earlier one, they share at most the `rest`."""
+    prefix = F.posexplode(F.slice("shared", 1, "in_prefix")).alias("place", "shingle")
+    placed = sets.select("node", "component", "size", F.size("shared").alias("rest"), prefix)
+    return placed.withColumn("rest", F.col("rest").cast("long") - F.col("place")).drop("place")
 
 
-@stores_result
-def _merged(links: DataFrame, components: DataFrame | None) -> DataFrame:
-    """The components after `links` have joined some. A component is named after one of its nodes."""
-    joined = connected_components(links)
-    if components is None:
-        return joined
-    moved = attach(components, joined.toDF("component", "into"), ["component"])
-    earlier = moved.select("node", F.coalesce("into", "component").alias("component"))
-    return earlier.unionByName(joined.join(components, "node", "left_anti"))
+def _pivot_probes(postings: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Send a shingle's holders to the one with the fewest rarer shingles, a block by itself."""
+    typical = F.struct(F.col("size") - F.col("rest"), "node", "size", "rest")
+    pivots = postings.groupBy("shingle").agg(F.min(typical).alias("target"))
+    met = attach(postings, pivots, ["shingle"], "inner").where("node != target.node")
+    probes = met.where(_could_link(similarity)).selectExpr("node", "size", "target.node AS block")
+    return probes, pivots.selectExpr("target.node", "target.node AS block").distinct()
 
 
-@stores_result
-def _unsettled(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings that could still join two components.
-
-    Each says how many `holders` its shingle has, how many are `outsiders` to the largest component
-    among them, and whether it is `outside` itself.
-    """
-    labelled = stored(_with_component(postings.select("shingle", "node", "size", "rest"), components))
+def _unsettled(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of shingles with `outsiders` to the largest component among their holders."""
     largest = F.max(F.struct("count", "component"))
     per_shingle = (
-        labelled.groupBy("shingle", "component")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        postings.groupBy("shingle", "component")
+        .agg(F.count("*").alias("count"), _load(), F.min("size").alias("size"))
         .groupBy("shingle")
         .agg(
-            F.sum("count").alias("holders"),
+            F.sum("load").alias("load"),
             (F.sum("count") - largest["count"]).alias("outsiders"),
             largest["component"].alias("largest"),
             F.min("size").alias("least_size"),
@@ -260,13 +202,93 @@ def _unsettled(postings: DataFrame, components: DataFrame, similarity: Similarit
         .where("outsiders > 0")
     )
     return (
-        attach(labelled, per_shingle, ["shingle"], "inner")
+        attach(postings, per_shingle, ["shingle"], "inner")
         .where(similarity.holds(F.col("rest"), F.col("size"), F.col("least_size")))
         .withColumn("outside", F.col("component") != F.col("largest"))
-        .drop("largest", "least_size")
+        .drop("component", "largest", "least_size")
+    )
+
+
+def _block_probes(postings: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Send each outsider to the blocks that hold its shingle.
+
+    A set's block follows its busiest shingle, so the holders of a busy shingle fill few blocks.
+    """
+    part = _share_out(F.col("busiest.load"), TILE_LOAD)
+    members = (
+        postings.groupBy("node")
+        .agg(F.max(F.struct("load", "shingle")).alias("busiest"))
+        .select("node", F.xxhash64("busiest.shingle", part).alias("block"))
+    )
+    targets = (
+        postings.join(members, "node")
+        .groupBy("shingle", "outsiders", "block")
+        .agg(F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("target"))
+        .withColumn("lane", _every_share(F.col("outsiders"), _LANE_ROWS))
     )
+    lane = _share_out(F.col("outsiders"), _LANE_ROWS)
+    met = postings.where("outside").withColumn("lane", lane).join(targets, ["shingle", "lane"])
+    return met.where(_could_link(similarity)).select("node", "size", "block"), members
+
+
+def _verified(
+    probes: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links from a probing `node` to an `other` in its block, with the block's `load` of probes."""
+    probes = probes.distinct()
+    loads = probes.groupBy("block").agg(_load())
+
+    def tiled(nodes: DataFrame, tile: Column, is_probe: bool) -> DataFrame:
+        loaded = attach(nodes.select("node", "block"), loads, ["block"], "inner")
+        return loaded.withColumn("tile", tile).withColumn("is_probe", F.lit(is_probe))
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, similarity)
+
+    return (
+        tiled(probes, _share_out(F.col("load"), TILE_LOAD), True)
+        .union(tiled(members, _every_share(F.col("load"), TILE_LOAD), False))
+        .join(sets.withColumn("prefix", F.slice("shared", 1, "in_prefix")), "node")
+        .groupBy("block", "tile")
+        .applyInArrow(link, "node long, other long, load long")
+    )
+
+
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Compare each probe with the members that pass every order's filter and are still apart."""
+    nodes, sizes, is_probe = (tile[name].to_numpy() for name in ("node", "size", "is_probe"))
+    components, load = tile["component"].to_numpy().copy(), tile["load"][0].as_py()
+    orders = [ShingleLists(tile[name]) for name in tile.column_names if name.startswith("prefix")]
+    sets, links = ShingleLists(tile["shared"]), []
+    for probe in np.flatnonzero(is_probe):
+        candidates = np.flatnonzero(~is_probe & (components != components[probe]))
+        for prefixes in orders:
+            candidates = candidates[prefixes.overlaps(probe, candidates) > 0]
+        shared = sets.overlaps(probe, candidates)
+        for other in candidates[similarity.holds(shared, sizes[probe], sizes[candidates])]:
+            if components[other] != components[probe]:
+                components[components == components[other]] = components[probe]
+                links.append((nodes[probe], nodes[other], load))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 3).T), ["node", "other", "load"])
+
+
+def _could_link(similarity: Similarity) -> Column:
+    return similarity.holds(F.least("rest", "target.rest"), F.col("size"), F.col("target.size"))
+
+
+def _load() -> Column:
+    return F.sum(F.col("size") + _SET_OVERHEAD).alias("load")
+
+
+def _share_out(total: Column, per_share: int) -> Column:
+    """A node's own among as many shares as `total` needs."""
+    return F.pmod(F.xxhash64("node"), F.ceil(total / per_share))
+
+
+def _every_share(total: Column, per_share: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(total / per_share) - 1))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = attach(rows, components, ["node"])
+    labelled = rows.join(components, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))

@@ -41,6 +41,26 @@ def with_shingles(docs: DataFrame, width: int, hash_share: float = 1.0) -> DataF
     return docs.mapInArrow(shingle, schema)
 
 
+class ShingleLists:
+    """A column of non-empty lists of distinct shingles, renumbered so that overlaps are lookups."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        lists = lists.combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        self._lengths = lists.value_lengths().to_numpy()
+        self._rows = np.split(encoded.indices.to_numpy(), np.cumsum(self._lengths))
+        self._marked = np.zeros(len(encoded.dictionary), bool)
+
+    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles one row shares with each of some other rows."""
+        if not len(others):
+            return np.zeros(0, np.int64)
+        self._marked[self._rows[row]] = True
+        hits = self._marked[np.concatenate([self._rows[other] for other in others])]
+        self._marked[self._rows[row]] = False
+        return np.add.reduceat(hits, offsets_of(self._lengths[others])[:-1], dtype=np.int64)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     word_hashes, offsets = _word_hashes(texts)
     windows = _fold(word_hashes, width)
