@@ -18,6 +18,7 @@ never listed as pairs: a set is sent to each block of sets that holds any, and m
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,13 @@ class Similarity:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
 
+class Links(NamedTuple):
+    """A join's `pairs` of representatives, and the `membership` that names each row's own."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 @stores_result
 def near_duplicate_components(
     docs: DataFrame, similarity: Similarity = Similarity(), further_orders: int = 2
@@ -70,15 +78,7 @@ def near_duplicate_components(
     A row without an id links like any other but never names a component. Shingles are compared by
     their 64-bit hashes.
     """
-    rows = docs.select("doc_id", F.hash("text").alias("variant"), "text")
-    loners = stored(_loners(rows, similarity))
-    suspects = attach_to_texts(rows, loners, ["doc_id", "variant"], "left_anti").drop("variant")
-    members = stored(with_shingles(suspects, similarity.width))
-
-    # Equal sets become one node, so copies are never compared.
-    by_least_id = members.where("size > 0").withColumn("no_id", F.isnull("doc_id"))
-    distinct = dedup_earliest(by_least_id, ["digest"], ["no_id", "doc_id"])
-    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    loners, members, nodes = _screened(docs, similarity)
     sets = stored(_ordered_sets(nodes, similarity, further_orders))
     components = connected_components(_spanning_links(sets, similarity))
 
@@ -93,6 +93,39 @@ def near_duplicate_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), further_orders: int = 2
+) -> Links:
+    """Every link between different sets of shingles, each set represented by its least id.
+
+    The pairs have `doc_id`, the greater `other_id` and `jaccard`; the membership has `doc_id` and
+    `representative`. Near copies all link with each other, so for deduplication use
+    `near_duplicate_components`, which never lists them. Odd rows are treated as they are there.
+    """
+    loners, members, nodes = _screened(docs, similarity)
+    sets = stored(_ordered_sets(nodes, similarity, further_orders))
+    alone = sets.withColumn("component", F.col("node"))
+    probes, blocks = _block_probes(stored(_unsettled(_postings(alone), similarity)), similarity)
+    links = _verified(probes, blocks, alone, similarity, spanning=False)
+    pairs = links.selectExpr("least(node, other) a", "greatest(node, other) b", "shared").distinct()
+    for end in ("a", "b"):
+        described = nodes.select("node", F.struct("doc_id", "size")).toDF(end, f"set_{end}")
+        pairs = attach(pairs, described, [end])
+
+    represented = nodes.selectExpr("digest", "doc_id AS representative")
+    placed = attach(members.select("doc_id", "digest"), represented, ["digest"])
+    return Links(
+        pairs.selectExpr(
+            "least(set_a.doc_id, set_b.doc_id) AS doc_id",
+            "greatest(set_a.doc_id, set_b.doc_id) AS other_id",
+            "shared / (set_a.size + set_b.size - shared) AS jaccard",
+        ),
+        placed.unionByName(loners, allowMissingColumns=True).selectExpr(
+            "doc_id", "coalesce(representative, doc_id) AS representative"
+        ),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of each component, with all its columns.
 
@@ -106,6 +139,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carried.restore(single.join(keepers, "doc_id", "left_semi"))
 
 
+def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that can have no link, the other rows with their sets, and each such set once."""
+    rows = docs.select("doc_id", F.hash("text").alias("variant"), "text")
+    loners = stored(_loners(rows, similarity))
+    suspects = attach_to_texts(rows, loners, ["doc_id", "variant"], "left_anti").drop("variant")
+    members = stored(with_shingles(suspects, similarity.width))
+
+    # Equal sets become one node, so copies are never compared.
+    by_least_id = members.where("size > 0").withColumn("no_id", F.isnull("doc_id"))
+    distinct = dedup_earliest(by_least_id, ["digest"], ["no_id", "doc_id"])
+    return loners, members, stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _loners(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows whose whole prefix under the first order is theirs alone."""
     hash_share = min(1 - similarity.percent / 100 + _SCREEN_MARGIN, 1.0)
@@ -232,9 +278,16 @@ def _block_probes(postings: DataFrame, similarity: Similarity) -> tuple[DataFram
 
 
 def _verified(
-    probes: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity
+    probes: DataFrame,
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    spanning: bool = True,
 ) -> DataFrame:
-    """Links from a probing `node` to an `other` in its block, with the block's `load` of probes."""
+    """Links from a probing `node` to an `other` in its block, with the block's `load` of probes.
+
+    If `spanning`, a tile skips the pairs that its earlier links have connected.
+    """
     probes = probes.distinct()
     loads = probes.groupBy("block").agg(_load())
 
@@ -243,18 +296,18 @@ def _verified(
         return loaded.withColumn("tile", tile).withColumn("is_probe", F.lit(is_probe))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity)
+        return _link_tile(tile, similarity, spanning)
 
     return (
         tiled(probes, _share_out(F.col("load"), TILE_LOAD), True)
         .union(tiled(members, _every_share(F.col("load"), TILE_LOAD), False))
         .join(sets.withColumn("prefix", F.slice("shared", 1, "in_prefix")), "node")
         .groupBy("block", "tile")
-        .applyInArrow(link, "node long, other long, load long")
+        .applyInArrow(link, "node long, other long, shared long, load long")
     )
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _link_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """Compare each probe with the members that pass every order's filter and are still apart."""
     nodes, sizes, is_probe = (tile[name].to_numpy() for name in ("node", "size", "is_probe"))
     components, load = tile["component"].to_numpy().copy(), tile["load"][0].as_py()
@@ -265,11 +318,14 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         for prefixes in orders:
             candidates = candidates[prefixes.overlaps(probe, candidates) > 0]
         shared = sets.overlaps(probe, candidates)
-        for other in candidates[similarity.holds(shared, sizes[probe], sizes[candidates])]:
+        holds = similarity.holds(shared, sizes[probe], sizes[candidates])
+        for other, count in zip(candidates[holds], shared[holds]):
             if components[other] != components[probe]:
-                components[components == components[other]] = components[probe]
-                links.append((nodes[probe], nodes[other], load))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 3).T), ["node", "other", "load"])
+                links.append((nodes[probe], nodes[other], count, load))
+                if spanning:
+                    components[components == components[other]] = components[probe]
+    columns = np.array(links, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), ["node", "other", "shared", "load"])
 
 
 def _could_link(similarity: Similarity) -> Column:

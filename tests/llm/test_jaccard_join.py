@@ -6,7 +6,12 @@ import random
 import pytest
 
 from revmatch.llm import jaccard_join, queries
-from revmatch.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_components
+from revmatch.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_components,
+    similar_pairs,
+)
 from revmatch.sources.tables import small_table
 from tests.llm.support import (
     DOCUMENTS,
@@ -20,13 +25,14 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
-def brute_force(texts, similarity=Similarity()):
-    def shingles(content):
-        words = (content or "").encode().lower().split()
-        starts = range(max(len(words) - similarity.width + 1, min(len(words), 1)))
-        return {tuple(words[at : at + similarity.width]) for at in starts}
+def shingles(content, width=5):
+    words = (content or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, min(len(words), 1)))
+    return {tuple(words[at : at + width]) for at in starts}
 
-    sets, labels = list(map(shingles, texts)), list(range(len(texts)))
+
+def brute_force(texts, similarity=Similarity()):
+    sets, labels = [shingles(own, similarity.width) for own in texts], list(range(len(texts)))
     for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2):
         shared = len(x & y)
         if shared and 100 * shared >= similarity.percent * (len(x) + len(y) - shared):
@@ -71,6 +77,18 @@ def test_no_link_is_lost_or_invented(spark, monkeypatch, similarity, tile_load):
     assert rows_of(found) == brute_force(texts, similarity)
 
 
+def test_all_pairs_of_representatives_are_listed(spark):
+    texts = drifting_copies(1, families=6, members=30)
+    sets = list(map(shingles, texts))
+    representatives = list(map(sets.index, sets))
+    every_pair = itertools.combinations(sorted(set(representatives)), 2)
+    measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in every_pair]
+
+    links = similar_pairs(documents(spark, texts))
+    assert rows_of(links.pairs) == [pair for pair in measured if pair[2] >= 0.75]
+    assert rows_of(links.membership) == list(enumerate(representatives))
+
+
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verified = [], jaccard_join._verified
 
