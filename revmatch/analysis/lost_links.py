@@ -15,6 +15,8 @@ from revmatch.operators.joins import attach_one, lacking_key, stack
 from revmatch.operators.runs import unbroken_runs
 from revmatch.operators.timeline import with_running_state
 
+_LANES = 1024
+
 
 def attribution_runs(classified_payments: DataFrame) -> DataFrame:
     """Unbroken runs of linked and unlinked payments in id order.
@@ -120,9 +122,13 @@ def recover_lost_links(
         F.when(F.col("balance") > 0, F.col("latest")).alias("event_id"),
     )
 
-    shared = proposals.groupBy(F.col("event_id").alias("shared_id")).count().where("count > 1")
-    marked = attach_one(proposals, "event_id", shared, "shared_id", "tx_id")
-    return marked.select(*proposals.columns, F.col("shared_id").isNotNull().alias("contested"))
+    # A whole burst may propose one intent, so its rivals are counted and marked in many lanes.
+    salted = proposals.withColumn("lane", F.pmod(F.hash("tx_id"), F.lit(_LANES)))
+    per_lane = salted.where(F.col("event_id").isNotNull()).groupBy("event_id", "lane").count()
+    contested = F.sum("count").over(Window.partitionBy("event_id")) > 1
+    shared = per_lane.withColumn("contested", contested).where("contested")
+    marked = salted.join(shared, ["event_id", "lane"], "left").fillna({"contested": False})
+    return marked.select(*proposals.columns, "contested")
 
 
 def _reach_changes(intents: DataFrame, reach: timedelta) -> DataFrame:
