@@ -41,6 +41,10 @@ _ENDS = {
 # As in browsers, deeper elements are flattened. Their text and visibility are kept.
 _MAX_DEPTH = 120
 
+# Eight digits already exceed every code point, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
@@ -66,9 +70,10 @@ class _Open:
 def parse(html: str) -> Element:
     """The tree of what a browser shows, judging by tags, attributes and inline styles."""
     builder = _TreeBuilder()
+    html = _LONG_REFERENCE.sub(r"&#\1", html).replace("\r\n", "\n")
     # A page that ends within a tag shows nothing of that tag.
-    cut_off = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
-    builder.feed(html[: cut_off.start() if cut_off else None].replace("\r\n", "\n"))
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    builder.feed(html[: cut_off.start() if cut_off else None])
     builder.close()
     return builder.root
 

@@ -7,6 +7,7 @@ import re
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import settings
 
 from revmatch import plain_sql
 from revmatch.sources.tables import small_table
@@ -16,6 +17,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 
 ODD_TEXTS = (None, "", " \t\n", "one", "A\x0bb\x0cc\rd", "nb\u00a0sp É\u2003é 📉\x1c\x85", "\n\nx\n")
 
+many_examples = settings(max_examples=500, deadline=None, derandomize=True, database=None)
+
 
 def prose(seed, count):
     """Words that no other seed gives."""

@@ -4,13 +4,13 @@ import html
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from revmatch.llm import queries
 from revmatch.llm.html_text import extract_text, render
 from revmatch.sources.tables import small_table
-from tests.llm.support import read_rows, with_clashing_columns
+from tests.llm.support import many_examples, read_rows, with_clashing_columns
 from tests.support import rows_of
 
 LAYOUTS = {
@@ -54,14 +54,14 @@ def test_pages_worked_by_hand(page, expected):
 TAGS = "a b blockquote br caption dd div h1 li ol p pre select option table tbody td tr ul".split()
 
 
-@settings(deadline=None, max_examples=1000)
+@many_examples
 @given(st.lists(st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(TAGS))))
 def test_any_nesting_shows_every_word_once(tags):
     page = "".join(f"<{slash}{tag}> w{n} " for n, (slash, tag) in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render(page)))) == list(range(len(tags)))
 
 
-@settings(deadline=None, max_examples=1000)
+@many_examples
 @given(st.lists(st.sampled_from([*"<>/!-[]?&#;='\" xa1", "<td", "<script", "CDATA", "9" * 5000])))
 def test_no_markup_is_an_error(parts):
     assert isinstance(render("".join(parts)), str)
@@ -73,6 +73,10 @@ def test_very_deep_pages_keep_all_their_text(opening):
     assert shown.count("word") == 5000 and "secret" not in shown
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert render(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None, None), (1, ""), (2, "<p>a"), (2, "<p>a"), (3, "<p>b" * 50_000)]
     pages = with_clashing_columns(small_table(spark, rows, "page_id long, html string"), "text")

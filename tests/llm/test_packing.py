@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,6 +19,7 @@ from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
     documents,
+    many_examples,
     read_rows,
     text,
     tokenizer_path,
@@ -62,7 +63,7 @@ def test_ids_equal_those_of_the_tokenizer(spark, name):
     assert [np.frombuffer(ids, "<u2").tolist() for _, ids in found] == plain_ids(texts, name)
 
 
-@settings(deadline=None, max_examples=300)
+@many_examples
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 12), max_size=20))
 def test_a_plan_places_every_token_once_and_fills_its_windows(histogram):
     tokens, places, tiers = Counter(), defaultdict(list), {}

@@ -5,7 +5,7 @@ import math
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from revmatch.llm import queries
@@ -16,6 +16,7 @@ from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
     documents,
+    many_examples,
     read_rows,
     text,
     with_clashing_columns,
@@ -57,7 +58,7 @@ def letters(spark):
     return documents(spark, [*about_ann, "a trip to zermatt", *others])
 
 
-@settings(deadline=None, max_examples=1000)
+@many_examples
 @given(st.lists(st.sampled_from([*"@@..--+ (_aé٣019", "256", "1.2", "a.b", "4111111111111111"])))
 def test_detection_equals_the_plain_patterns(parts):
     assert find_personal_data("".join(parts)) == plain_spans("".join(parts))
