@@ -3,6 +3,8 @@
 Everything here runs on Spark's built-in functions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,22 @@ SYMBOL = "[#*$%&|<>]"
 _ROW_KEY = ["doc_id", "host", "digest"]
 
 
+@dataclass(frozen=True)
+class LineLimits:
+    """When a line is boilerplate, and when its removal depletes a document.
+
+    A line goes if it is in more than `max_documents` of its host's documents and in more than
+    `max_share` of them. `host` names the column to count by. A document that loses lines is
+    depleted if fewer than `min_words_left` words remain, or less than `min_share_left` of them.
+    """
+
+    host: str = "source"
+    max_documents: int = 5
+    max_share: float = 0.01
+    min_words_left: int = 20
+    min_share_left: float = 0.5
+
+
 def with_text_measures(
     docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
@@ -41,67 +59,59 @@ def with_text_measures(
     )
 
 
-def remove_frequent_lines(
-    docs: DataFrame,
-    host: str = "source",
-    max_documents: int = 5,
-    max_share: float = 0.01,
-    min_words_left: int = 20,
-    min_share_left: float = 0.5,
-) -> DataFrame:
-    """Remove a host's boilerplate from `text`, and mark the documents that were little else.
-
-    Lines are compared without regard to case, spacing or the value of numbers. A line goes if it is
-    in more than `max_documents` of its host's documents and in more than `max_share` of them. Equal
-    texts count as one document, so copies and repeated rows do not turn a page into boilerplate.
-    Lines without a word always stay, and a null text stays null.
+def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """Remove boilerplate from `text`; add `n_lines_removed`, `n_words_removed` and `depleted`.
 
-    Adds `n_lines_removed`, `n_words_removed` and `depleted`, which says that lines went and left
-    fewer than `min_words_left` words or less than `min_share_left` of them.
+    Lines are compared without regard to case, spacing or the value of numbers. Equal texts count as
+    one document, so copies and repeated rows do not turn a page into boilerplate. Lines without a
+    word always stay, and a null text stays null.
 
     Only hashes of lines are counted, with partial aggregation, so a hot host or line costs no more
     than any other. Texts are shuffled once, by document, and only if the caller reads them.
     """
-    carried = Carried(docs)
-    text = carried["text"]
-    keyed = carried.rows.withColumns(
-        {"doc_id": carried["doc_id"], "host": carried[host], "digest": F.unhex(F.md5(text))}
-    )
-    lines = F.transform(F.split(text, "\n"), _describe_line).alias("lines")
-    removals = _frequent_lines(keyed.select(*_ROW_KEY, lines), max_documents, max_share)
+    return _remove(docs, _frequent_lines(docs, limits), limits)
+
+
+def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """Measure each text, then remove frequent lines; `kept` says that neither rule rejects it."""
+    judged = _remove(with_text_measures(docs), _frequent_lines(docs, limits), limits)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
+
 
-    numbers, touched = F.col("numbers"), F.col("numbers").isNotNull()
-    left = F.col("all_words") - F.col("words_gone")
-    too_little = (left < min_words_left) | (left < min_share_left * F.col("all_words"))
+def _with_row_key(carried: Carried, host: str) -> DataFrame:
+    values = carried["doc_id"], carried[host], F.unhex(F.md5(carried["text"]))
+    return carried.rows.withColumns(dict(zip(_ROW_KEY, values)))
+
+
+def _remove(docs: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
+    carried = Carried(docs)
+    text, numbers, touched = carried["text"], F.col("numbers"), F.col("numbers").isNotNull()
+    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
     return carried.restore(
-        attach_to_texts(keyed, removals, _ROW_KEY),
+        attach_to_texts(_with_row_key(carried, limits.host), frequent, _ROW_KEY),
         text=F.when(touched, _without_lines(text, numbers)).otherwise(text),
         n_lines_removed=F.when(touched, F.size(numbers)).otherwise(0).cast("long"),
         n_words_removed=F.coalesce("words_gone", F.lit(0)).cast("long"),
-        depleted=touched & too_little,
+        depleted=touched & (F.col("all_words") - F.col("words_gone") < needed),
     )
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Measure each text, then remove frequent lines; `kept` says that neither rule rejects it."""
-    judged = remove_frequent_lines(with_text_measures(docs), host)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-
-
 @stores_result
-def _frequent_lines(described: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(docs: DataFrame, limits: LineLimits) -> DataFrame:
     """For each document that has any, the `numbers` of its frequent lines, and its word counts."""
 
     def total(counts: str) -> Column:
         return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
 
+    carried = Carried(docs)
+    each_line = F.transform(F.split(carried["text"], "\n"), _describe_line).alias("lines")
+    described = _with_row_key(carried, limits.host).select(*_ROW_KEY, each_line)
     described = stored(described.withColumn("all_words", total("lines.words")))
     lines = described.select(*_ROW_KEY, "all_words", F.inline("lines")).where(F.col("words") > 0)
     per_host = described.groupBy("host").agg(F.count_distinct("digest").alias("in_host"))
     per_line = lines.groupBy("host", "hash").agg(F.count_distinct("digest").alias("with_line"))
-    frequent = attach(per_line.where(F.col("with_line") > max_documents), per_host, ["host"]).where(
-        F.col("with_line") > max_share * F.col("in_host")
-    )
+    common = attach(per_line.where(F.col("with_line") > limits.max_documents), per_host, ["host"])
+    frequent = common.where(F.col("with_line") > limits.max_share * F.col("in_host"))
     return (
         attach(lines, frequent.select("host", "hash"), ["host", "hash"], "left_semi")
         .groupBy(*_ROW_KEY, "all_words")
@@ -146,7 +156,7 @@ def _measure_words(all_words: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting makes equal windows neighbours, so a long text needs neither a shuffle nor n² steps."""
+    """Sorting makes equal windows neighbours, so a long text needs no shuffle and no n² steps."""
 
     def covered(ordered: Column) -> Column:
         def recurs(window: Column, place: Column) -> Column:

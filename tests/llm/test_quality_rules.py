@@ -2,6 +2,7 @@
 
 from revmatch.llm import queries
 from revmatch.llm.quality_rules import (
+    LineLimits,
     apply_quality_rules,
     remove_frequent_lines,
     with_text_measures,
@@ -56,7 +57,7 @@ def test_a_line_goes_only_on_the_host_where_it_is_frequent(spark):
 def test_the_limit_grows_with_the_host(spark):
     docs = documents(spark, [f"{'menu' if n < 6 else ''}\n{text(n, 30)}" for n in range(20)])
     for share, lines in ((0.3, 0), (0.29, 6)):
-        cleaned = remove_frequent_lines(docs, max_share=share)
+        cleaned = remove_frequent_lines(docs, LineLimits(max_share=share))
         assert cleaned.where("n_lines_removed > 0").count() == lines
 
 
