@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -12,11 +12,16 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from revmatch.llm.batches import in_slices, offsets_of
+from revmatch.llm.text import or_empty
 
-# A task forgets the ids of its words when it knows this many, at about 100 MB.
-_MAX_KNOWN_WORDS = 600_000
+# The distinct words of so much text are encoded together, in about eight times that memory.
+_SHARED_BYTES = 12 << 20
 _WORDS_PER_CALL = 128
 
+# Plain byte-level BPE never joins these to a word before them, nor the latter to a letter.
+_SPACES = b" \n"
+_PUNCTUATION = b".,;:!?"
+
 
 class Vocabulary:
     """A tokenizer file and the id that ends a document. Only the application reads the file."""
@@ -38,12 +43,12 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = None, np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", _SHARED_BYTES):
             encoder = encoder or _Encoder(vocabulary)
-            ids = [own + end for own in encoder.encode(batch["text"].fill_null(""))]
+            ids = [own + end for own in encoder.encode(batch)]
             yield pa.record_batch([batch[0], pa.array(ids, pa.binary())], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(run, schema)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -56,7 +61,8 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and all(
             added["content"].isascii()
-            and not (" " in added["content"] or added["lstrip"] or added["rstrip"])
+            and set(added["content"].encode()).isdisjoint(_SPACES + _PUNCTUATION)
+            and not (added["lstrip"] or added["rstrip"])
             for added in definition["added_tokens"]
         )
     )
@@ -70,58 +76,63 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
         ids = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         self._token_bytes[list(ids.values())] = [len(token) for token in ids]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, batch: pa.RecordBatch) -> Iterator[bytes]:
         if not self._vocabulary.encodes_words_apart:
-            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
-        words, first_words = _split_before_spaces(texts)
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        offsets, content = _buffers(ids.take(encoded.indices))
-        return [content[start:end].tobytes() for start, end in pairwise(offsets[first_words])]
-
-    def _learn(self, words: Sequence[str]) -> None:
+            yield from (self._ids([text.as_py()]).tobytes() for text in batch["text"])
+            return
+        split = [_split_after_words(part["text"]) for part in in_slices([batch], "text")]
+        encoded = pa.concat_arrays([words for words, _ in split]).dictionary_encode()
+        ids_of_word, done = self._encode_each(encoded.dictionary), 0
+        for words, first_words in split:
+            offsets, ids = _buffers(ids_of_word.take(encoded.indices.slice(done, len(words))))
+            yield from (ids[start:end].tobytes() for start, end in pairwise(offsets[first_words]))
+            done += len(words)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         """Encode words many to a call, and tell their ids apart by the bytes that those cover."""
-        spaced = []
-        for word in words:
-            if word[0] == " " and not word[-1].isspace():
-                spaced.append(word)
-            else:
-                self._known[word] = self._ids([word]).tobytes()
-        calls = range(0, len(spaced), _WORDS_PER_CALL)
-        ids = self._ids(["".join(spaced[at : at + _WORDS_PER_CALL]) for at in calls])
-        word_starts = offsets_of([len(word.encode()) for word in spaced])
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ids.itemsize
-        content = ids.tobytes()
-        self._known.update(zip(spaced, [content[a:b] for a, b in pairwise(cuts.tolist())]))
-
-    def _ids(self, texts: Sequence[str]) -> np.ndarray:
+        offsets, content = _buffers(words)
+        opens_call = ~_token_breaks(content)[offsets]
+        opens_call[::_WORDS_PER_CALL] = True
+        calls = _from_buffers(offsets[opens_call], content).cast(pa.large_string())
+        ids = self._ids(call.as_py() for call in calls)
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _from_buffers(first_ids * ids.itemsize, ids)
+
+    def _ids(self, texts: Iterable[str]) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast
         ids = (encode([text], add_special_tokens=False)[0].ids for text in texts)
         return np.fromiter(chain.from_iterable(ids), self._vocabulary.id_type)
 
 
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at spaces that surely follow a word; also say where each text's parts start."""
+def _split_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts wherever a token surely ends; also say where each text's parts start."""
     offsets, content = _buffers(texts.cast(pa.large_binary()))
-    spaces = np.flatnonzero(content[2:] == 0x20) + 2
-    last, before_last = content[spaces - 1], content[spaces - 2]
+    is_cut = _token_breaks(content)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _from_buffers(cuts, content), np.searchsorted(cuts, offsets)
+
+
+def _token_breaks(content: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 text, whether its two sides are sure to be encoded apart."""
+    places = np.flatnonzero(content[2:] <= max(_PUNCTUATION)) + 2
+    own, last, before_last = content[places], content[places - 1], content[places - 2]
     # Neither printable ASCII nor a character from U+00C0 to U+07FF is white space.
     after_word = ((last > 0x20) & (last < 0x7F)) | (before_last >= 0xC3)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return parts, np.searchsorted(cuts, offsets)
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    is_space, is_punctuation = (np.isin(own, list(kind)) for kind in (_SPACES, _PUNCTUATION))
+    breaks = np.zeros(len(content) + 1, bool)
+    breaks[places] = (is_space & after_word) | (is_punctuation & after_letter)
+    return breaks
+
+
+def _from_buffers(offsets: np.ndarray, content: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
