@@ -49,6 +49,8 @@ def in_slices(
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Arrow would otherwise keep what it has freed, even while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

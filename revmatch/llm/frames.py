@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from revmatch.session import configured
 from revmatch.sources.scratch import scratch_folder, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing needs a step's shuffle files once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts exists several times over outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Carried:
@@ -83,6 +88,6 @@ def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
+    with configured(spark, _STEP_SETTINGS):
         table.write.mode("append").parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(path)
