@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from tokenizers import Tokenizer
 from revmatch.llm.batches import in_slices, offsets_of
 from revmatch.llm.text import or_empty
 
-# The distinct words of so much text are encoded together, in about eight times that memory.
-_SHARED_BYTES = 12 << 20
+# The distinct words of so many slices of text are encoded together, in about 100 MB of memory.
+_SHARED_SLICES = 10
 _WORDS_PER_CALL = 128
 
 # Plain byte-level BPE never joins these to a word before them, nor the latter to a letter.
@@ -42,11 +43,13 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     schema = StructType([docs.select("doc_id").schema[0], *StructType.fromDDL("ids binary")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = None, np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
-        for batch in in_slices(batches, "text", _SHARED_BYTES):
-            encoder = encoder or _Encoder(vocabulary)
-            ids = [own + end for own in encoder.encode(batch)]
-            yield pa.record_batch([batch[0], pa.array(ids, pa.binary())], schema.names)
+        slices = in_slices(batches, "text")
+        if (first := next(slices, None)) is None:
+            return
+        end = np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
+        for doc_ids, ids in _Encoder(vocabulary).encode(chain([first], slices)):
+            ids = [own + end for own in ids]
+            yield pa.record_batch([doc_ids, pa.array(ids, pa.binary())], schema.names)
 
     return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(run, schema)
 
@@ -68,6 +71,14 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
+class _Words(NamedTuple):
+    """A slice of texts as its dictionary-encoded words, and where each text's words start."""
+
+    doc_ids: pa.Array
+    words: pa.DictionaryArray
+    starts: np.ndarray
+
+
 class _Encoder:
     """One task's tokenizer. Where that gives the same ids, it encodes each distinct word once."""
 
@@ -80,17 +91,21 @@ class _Encoder:
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         self._token_bytes[list(ids.values())] = [len(token) for token in ids]
 
-    def encode(self, batch: pa.RecordBatch) -> Iterator[bytes]:
+    def encode(self, slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+        """The document ids of each slice, with the token ids of their texts."""
         if not self._vocabulary.encodes_words_apart:
-            yield from (self._ids([text.as_py()]).tobytes() for text in batch["text"])
+            for doc_ids, texts in (part.columns for part in slices):
+                yield doc_ids, [self._ids([text]).tobytes() for text in texts.to_pylist()]
             return
-        split = [_split_after_words(part["text"]) for part in in_slices([batch], "text")]
-        encoded = pa.concat_arrays([words for words, _ in split]).dictionary_encode()
-        ids_of_word, done = self._encode_each(encoded.dictionary), 0
-        for words, first_words in split:
-            offsets, ids = _buffers(ids_of_word.take(encoded.indices.slice(done, len(words))))
-            yield from (ids[start:end].tobytes() for start, end in pairwise(offsets[first_words]))
-            done += len(words)
+        while group := list(map(_split_after_words, islice(slices, _SHARED_SLICES))):
+            shared = pa.concat_arrays([part.words.dictionary for part in group]).dictionary_encode()
+            ids_of_word, done = self._encode_each(shared.dictionary), 0
+            for doc_ids, words, starts in group:
+                own = ids_of_word.take(shared.indices.slice(done, len(words.dictionary)))
+                offsets, ids = _buffers(own.take(words.indices))
+                yield doc_ids, [ids[a:b].tobytes() for a, b in pairwise(offsets[starts])]
+                done += len(own)
+            group.clear()
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         """Encode words many to a call, and tell their ids apart by the bytes that those cover."""
@@ -108,13 +123,15 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(ids), self._vocabulary.id_type)
 
 
-def _split_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever a token surely ends; also say where each text's parts start."""
+def _split_after_words(rows: pa.RecordBatch) -> _Words:
+    """Cut texts wherever a token surely ends. The result holds on to none of the rows' memory."""
+    doc_ids, texts = rows.columns
     offsets, content = _buffers(texts.cast(pa.large_binary()))
     is_cut = _token_breaks(content)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _from_buffers(cuts, content), np.searchsorted(cuts, offsets)
+    words = _from_buffers(cuts, content).dictionary_encode()
+    return _Words(pa.concat_arrays([doc_ids]), words, np.searchsorted(cuts, offsets))
 
 
 def _token_breaks(content: np.ndarray) -> np.ndarray:
