@@ -1,11 +1,14 @@
 """Entry points that answer one question from the raw tables in a data folder."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.analysis import (
     channels,
+    cohorts,
+    drilldown,
     gaps,
     history,
     lost_links,
@@ -110,6 +113,27 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(bridge)
 
 
+def gap_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    ids: Sequence[str] | None = None,
+    user: str | None = None,
+    gap: Decimal | None = None,
+) -> DataFrame:
+    """The intents and payments behind every user's daily gap, each with its cause."""
+    models = Models.from_folder(spark, data_dir).computed("classified_payments")
+    items = drilldown.gap_drilldown(models.intents, models.classified_payments)
+    return decimals_as_doubles(drilldown.chosen_items(items, ids, user, gap))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts' lifetime value by the ledger, beside what the client feed would report."""
+    models = Models.from_folder(spark, data_dir)
+    return decimals_as_doubles(
+        cohorts.cohort_lifetime_value(models.stg_client_events, models.stg_server_logs)
+    )
+
+
 def failed_payment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed payment with a link, whether the sale was made after all or was lost."""
     models = Models.from_folder(spark, data_dir).computed("fct_reconciliation")

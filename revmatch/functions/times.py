@@ -27,6 +27,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(day: str) -> Column:
+    """The Monday with which a date's week begins."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revmatch import plain_sql
-from revmatch.analysis import channels, lost_links, users
+from revmatch.analysis import channels, cohorts, drilldown, lost_links, users
 from revmatch.catalog import all_queries
 from revmatch.models.graph import Models
 from revmatch.operators.joins import having_key
@@ -120,6 +120,8 @@ BALANCED = {
     "last touch": lambda m: channels.channel_revenue(
         m.stg_client_events, m.classified_payments, m["dim_traffic_sources"]
     ),
+    "drilldown": lambda m: drilldown.gap_drilldown(m.intents, m.classified_payments),
+    "cohorts": lambda m: cohorts.cohort_lifetime_value(m.stg_client_events, m.stg_server_logs),
     "key filter": lambda m: having_key(
         m["client_events"], "user_id", m["server_logs"].select("user_id")
     ),
@@ -132,7 +134,7 @@ def test_no_task_gets_a_hot_key_whole(heaviest_task, skewed, name):
 
 
 @pytest.mark.parametrize("seconds", [0, 120])
-@pytest.mark.parametrize("name", ["sessions", "recovery", "transitions", "last touch"])
+@pytest.mark.parametrize("name", ["sessions", "recovery", "transitions", "last touch", "drilldown"])
 def test_no_task_gets_a_burst_whole(heaviest_task, skewed, name, seconds):
     assert 0 < heaviest_task(lambda: BALANCED[name](with_burst(skewed, seconds))) < ROWS / 10
 
