@@ -1,6 +1,6 @@
 """Measure the known kinds of finding by rule, and hold filed findings against the measurements."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from revmatch.audit.terms import CONFIRMED, DECISION_TAGS, RETRACTED, REVISED, UNVERIFIED, Tags
@@ -66,7 +66,30 @@ def judge_findings(findings: DataFrame, reconciliation: DataFrame, intents: Data
 
 def relevant_decisions(decision_log: DataFrame, tags: Tags = DECISION_TAGS) -> DataFrame:
     """The recorded decisions that carry one of `tags`; all of them for None."""
-    return decision_log if tags is None else decision_log.where(F.col("tag").isin(list(tags)))
+    return decision_log.where(_has_tag(tags))
+
+
+def decision_coverage(
+    decision_log: DataFrame, findings: DataFrame, tags: Tags = DECISION_TAGS
+) -> DataFrame:
+    """Every decision with the filed findings on its topic, and whether `tags` would brief on it.
+
+    Decisions that share a topic each count all its findings, and a null topic explains nothing.
+    Claims are summed in exact cents, but for any that is too large to be money.
+    """
+    claim = F.col("estimated_impact_usd")
+    cents = claim.try_cast(MONEY)
+    claimed = total(cents).cast("double") + total(claim, cents.isNull())
+    per_topic = findings.groupBy("topic").agg(
+        F.count("*").alias("findings"),
+        F.count_distinct("audit_id").alias("audits"),
+        claimed.alias("claimed_impact_usd"),
+    )
+    return decision_log.join(per_topic, "topic", "left").select(
+        *decision_log.columns,
+        _has_tag(tags).eqNullSafe(True).alias("in_default_briefing"),
+        *[or_zero(measure).alias(measure) for measure in per_topic.columns[1:]],
+    )
 
 
 def suppress_known(
@@ -91,6 +114,10 @@ def lookup_transactions(findings: DataFrame, classified_payments: DataFrame) ->
     )
 
 
+def _has_tag(tags: Tags) -> Column:
+    return F.lit(True) if tags is None else F.col("tag").isin(list(tags))
+
+
 def _per_user_day(reconciliation: DataFrame, intents: DataFrame) -> DataFrame:
     """The additive parts of all categories at the finest scope that a finding can have."""
     intent_days = intents.select("user_id", day_of("event_timestamp").alias("report_date"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.analysis.lost_links import payments_by_id
-from revmatch.audit import evidence, findings, replies
+from revmatch.audit import evidence, findings, inventory, replies
 from revmatch.audit.terms import DECISION_TAGS, UNTITLED, Tags
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
@@ -38,6 +38,18 @@ def suppress_known(
     )
 
 
+def decision_coverage(spark: SparkSession, data_dir: str, tags: Tags = DECISION_TAGS) -> DataFrame:
+    """Every recorded decision with the findings it explains, and whether a briefing includes it."""
+    tables = TableFolder(spark, data_dir)
+    return findings.decision_coverage(tables["decision_log"], tables["audit_findings"], tags)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table and column that ad hoc SQL can read, with its rows and nulls."""
+    staged = Models.from_folder(spark, data_dir).computed("stg_client_events", "stg_server_logs")
+    return inventory.warehouse_catalog(spark, staged.computed("fct_reconciliation"))
+
+
 def lookup_transactions(
     spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None
 ) -> DataFrame:

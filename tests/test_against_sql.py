@@ -33,5 +33,5 @@ def test_query_equals_its_statement(comparisons, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_other_queries_accept_empty_tables(spark, empty_data, name):
-    always_there = {"executive_memo": 1, "live_model_audit": 5}
+    always_there = {"executive_memo": 1, "live_model_audit": 5, "warehouse_catalog": 130}
     assert len(QUERIES[name](spark, empty_data).collect()) == always_there.get(name, 0)
