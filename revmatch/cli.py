@@ -11,16 +11,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from revmatch.audit.auditors import choose_auditor
-from revmatch.audit.evidence import (
-    WAREHOUSE_TABLES,
-    ReadOnlySql,
-    StatementError,
-    bare_name,
-    json_rows,
-)
+from revmatch.audit.evidence import StatementError, json_rows
+from revmatch.audit.inventory import warehouse_catalog, warehouse_sql
 from revmatch.audit.terms import DECISION_TAGS
 from revmatch.catalog import all_queries
 from revmatch.plans import audits, warehouse
+from revmatch.plans.backfill import AdoptionError, backfill_properties
 from revmatch.plans.ingest import LoadNumberingError, ingest, load_report
 from revmatch.plans.marts import control_totals
 from revmatch.plans.report import publish_report, publish_report_page
@@ -44,6 +40,7 @@ class UsageError(ValueError):
 
 
 _INPUT_ERRORS = (
+    AdoptionError,
     FileNotFoundError,
     LoadNumberingError,
     LookupKeyError,
@@ -57,9 +54,15 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _adoption(text: str) -> tuple[str, str]:
+    key, equals, column = text.rpartition("=")
+    return key if equals else column, column
+
+
 _ARGUMENTS = {
     "source": {"help": "folder of input files"},
     "store": {"help": "folder of the stored tables"},
+    "properties": {"nargs": "+", "type": _adoption, "help": "each as KEY or KEY=COLUMN"},
     "statement": {"help": "one SELECT in Spark SQL"},
     "name": {"choices": _QUERIES, "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "folder of input tables in Parquet"},
@@ -79,9 +82,9 @@ _ARGUMENTS = {
 # Options that are handed to a named query as the parameter of the same name.
 _QUERY_PARAMETERS = {
     "destination": {"help": "store for the tables that the query writes"},
-    "ids": {"nargs": "+", "help": "payments for lookup_transactions"},
-    "user": {"help": "the one payer for user_ghost_revenue"},
-    "gap": {"type": Decimal, "help": "dollars for explain_discrepancy"},
+    "ids": {"nargs": "+", "help": "for lookup_transactions and gap_drilldown"},
+    "user": {"help": "the one user for user_ghost_revenue and gap_drilldown"},
+    "gap": {"type": Decimal, "help": "dollars for explain_discrepancy and gap_drilldown"},
     "k": {"type": int, "help": "length of a top list"},
     "model_path": {"help": "new folder to keep the payment_failure_model in"},
     "first_day": {"type": date.fromisoformat, "help": "day of load 1, for arrival_lateness"},
@@ -116,6 +119,7 @@ def _parser() -> ArgumentParser:
     decisions = "--tags", "--all-decisions"
     add(_refresh, "source", "store", "--strict", "--ignore-failed-checks", *decisions)
     add(_ingest, "source", "store", "--strict", "--load-id")
+    add(_adopt, "source", "store", "properties", "--load-id")
     add(_watch, "source", "store", "--files-per-batch", "--every")
     add(_lookups, "source", "store")
     add(_build, "store")
@@ -123,6 +127,7 @@ def _parser() -> ArgumentParser:
     add(_report, "store")
     add(_memo, "store", "--model", *decisions)
     add(_audit, "store", "--model", "--max-time", *decisions)
+    add(_tables, "store")
     add(_sql, "store", "statement", "--max-rows", "--output")
     query = add(_query, "name", "data_dir", "--max-rows", "--output")
     for name, settings in _QUERY_PARAMETERS.items():
@@ -153,6 +158,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     _show(load_report(loads))
 
 
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """add event properties as columns, and fill them from the files already loaded"""
+    store, properties = TableStore(spark, options.store), dict(options.properties)
+    widened = backfill_properties(options.source, store, properties, options.load_id)
+    _show(widened.agg(dict.fromkeys(properties.values(), "count")))
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """merge export files into the raw tables as they arrive"""
     streams = {
@@ -205,10 +217,16 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     print(audit.memo)
 
 
+def _tables(spark: SparkSession, options: Namespace) -> None:
+    """list the tables and columns that sql can read"""
+    catalog = warehouse_catalog(spark, warehouse.stored_models(TableStore(spark, options.store)))
+    _show(catalog.orderBy("table_name", "column_name"), catalog.count())
+
+
 def _sql(spark: SparkSession, options: Namespace) -> bool:
     """query the raw tables, lookups and models"""
     models = warehouse.stored_models(TableStore(spark, options.store))
-    sql = ReadOnlySql(spark, {name: models[bare_name(name)] for name in WAREHOUSE_TABLES})
+    sql = warehouse_sql(spark, models)
     try:
         result = sql.plan(options.statement)
         if options.output:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revmatch.functions.measures import sums
 from revmatch.operators.dedup import dedup_latest, upsert_by_key
 from revmatch.operators.joins import narrowed_to, stack, stack_named
+from revmatch.plans.backfill import as_stored
 from revmatch.session import run_together
 from revmatch.sources.exports import read_exports
 from revmatch.sources.feeds import FEEDS, Feed
@@ -115,7 +116,7 @@ def ingest(
         def validate(feed: Feed) -> tuple[ValidatedFeed, DataFrame]:
             files = read_exports(spark, source, feed, load_id)
             new, skipped = _set_aside_loaded(files, feed, transaction)
-            validated = enforce_contract(new, feed, strict)
+            validated = enforce_contract(new, as_stored(transaction, feed), strict)
             check_load_numbering(transaction, validated)
             return validated, skipped
 

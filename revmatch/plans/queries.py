@@ -4,6 +4,7 @@ Each writes its tables to the store at `destination`. Without one it uses a new
 scratch folder, which makes it a trial run: the result can be read until the application ends.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from revmatch.audit.auditors import ChatModel, choose_auditor
 from revmatch.audit.terms import DECISION_TAGS, Tags
 from revmatch.functions.money import decimals_as_doubles
 from revmatch.models.graph import Models
-from revmatch.plans import audits, incremental, ingest, marts, report, warehouse
+from revmatch.plans import audits, backfill, incremental, ingest, marts, report, warehouse
 from revmatch.quality.scorecard import quality_scorecard
 from revmatch.sources.feeds import CLIENT_EVENTS, SERVER_LOGS, Feed
 from revmatch.sources.scratch import scratch_scope
@@ -52,6 +53,20 @@ def upsert_server_logs(
     return _upsert(data_dir, open_store(spark, destination), SERVER_LOGS)
 
 
+@scratch_scope()
+def backfill_properties(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    properties: Mapping[str, str] = backfill.NEW_PROPERTIES,
+) -> DataFrame:
+    """Merge the exported client events, then add columns for properties that were dropped."""
+    store = open_store(spark, destination)
+    ingest.ingest(data_dir, store, [CLIENT_EVENTS])
+    widened = backfill.backfill_properties(data_dir, store, properties)
+    return widened.select(*CLIENT_EVENTS.columns, "load_id", *properties.values())
+
+
 @scratch_scope()
 def build_marts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Register the staging views and publish all six marts; return each one's control total."""

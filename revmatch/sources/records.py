@@ -22,6 +22,12 @@ DELIVERY_ORDER = ("load_id", "file_order", "file_id", "record_no")
 # What names a record among those of its feed.
 RECORD_PLACE = ("load_id", "file_id", "record_no")
 
+# Parsing, merging and staging work with these names, so no field's column may have one.
+LOADER_COLUMNS = (
+    *DELIVERY_ORDER,
+    *("by_clock", "unreadable", "raw_text", "record", "reasons", "row_id", "is_new", "stored"),
+)
+
 
 class RejectedRecordsError(ValueError):
     """A strict load met a file or a record that breaks its feed's declaration."""

@@ -167,6 +167,11 @@ class Transaction(Snapshot):
         self._tables[name] = _Table(_ddl(rows), folders, day_column=day_column)
         return self.read(name)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make `rows`, which may have further columns, the whole table, and keep its layout."""
+        table = self._table(name)
+        table.schema, table.folders, table.upserts = _ddl(rows), self._add(name, rows), []
+
     def replace_days(self, name: str, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the content of `days`. The files of all other days stay as they are."""
         table = self._table(name)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from revmatch.operators.dedup import dedup_latest
+from revmatch.plans.backfill import as_stored
 from revmatch.plans.ingest import check_load_numbering, quarantine, stamp_rows
 from revmatch.session import run_together
 from revmatch.sources.exports import DISK_COLUMNS, with_disk_columns
@@ -16,8 +17,8 @@ from revmatch.streaming.runner import Batch, StreamJob
 
 def load_files(transaction: Transaction, batch: Batch) -> None:
     """Quarantine a batch's bad files and records, and merge the others into the raw tables."""
-    spark = transaction.spark
-    checks = [partial(enforce_contract, batch[feed.name], feed) for feed in FEEDS]
+    spark, feeds = transaction.spark, [as_stored(transaction, feed) for feed in FEEDS]
+    checks = [partial(enforce_contract, batch[feed.name], feed) for feed in feeds]
     delivered = run_together(spark, checks)
     merges = [partial(_merge_newer, transaction, validated) for validated in delivered]
     run_together(spark, [*merges, partial(quarantine, transaction, delivered)])
