@@ -30,13 +30,17 @@ def _is_card(value: str) -> bool:
     return sum(number // 10 + number % 10 for number in weighted) % 10 == 0
 
 
+def _is_phone(value: str) -> bool:
+    return 8 <= len(digits_of(value)) <= 15
+
+
 # Only a match with the group `rest` counts. The first two patterns also consume a run of opening
 # characters that leads nowhere; trying it again from each character would take quadratic time.
 _DETECTORS = {
     "email": (r"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)?", bool),
     "ip": (r"[0-9][0-9]*+(?P<rest>\.[0-9]++\.[0-9]++\.[0-9]+)?", _is_ip),
     "card": (r"[0-9](?P<rest>(?:[ -]?[0-9])++)", _is_card),
-    "phone": (r"\+(?P<rest>[ ().0-9-]+[0-9])", lambda value: 8 <= len(digits_of(value)) <= 15),
+    "phone": (r"\+[0-9](?P<rest>[ ().0-9-]+[0-9])", _is_phone),
 }
 
 KINDS = tuple(_DETECTORS)

@@ -40,7 +40,7 @@ def plain_spans(content):
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
-        ("phone", r"\+[ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
     return [
         (kind, *match.span())
@@ -76,6 +76,12 @@ def test_spans_worked_by_hand():
     ]
 
 
+@pytest.mark.parametrize("content", ["5 + 12345678", "+(49) 30 123456", "+-12345678", "+.12345678"])
+def test_a_phone_number_has_a_digit_right_after_its_plus(content):
+    assert find_personal_data(content) == []
+    assert find_personal_data(f"+12345678, {content}") == [("phone", 0, 9)]
+
+
 def test_long_runs_take_linear_time():
     assert find_personal_data("a" * 10**6 + " @ " + "7" * 10**6 + ".1.1.1 +" + " " * 10**6) == []
 
