@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmatch.functions.classes import is_completed, is_failed, is_linked
@@ -12,6 +12,7 @@ from revmatch.functions.times import day_of
 from revmatch.operators.joins import attach_one, stack_named
 from revmatch.sources.scratch import materialize
 
+_LANES = 1024
 _USER_DAY = ("user_id", "report_date")
 _ITEM = ("item_id", *_USER_DAY, "cause", "gap_amount")
 
@@ -28,12 +29,7 @@ def gap_drilldown(intents: DataFrame, classified_payments: DataFrame) -> DataFra
     declared = materialize(_judge_intents(intents, classified_payments))
     paid = _judge_payments(classified_payments.where(is_completed()), declared)
     both = stack_named("item_type", {"intent": declared.select(*_ITEM), "payment": paid})
-    items = materialize(both.where(F.isnotnull("cause")))
-
-    # A sum that is joined back, unlike a window, lets a busy user's day spread over many tasks.
-    placed = items.withColumn("user_day", F.struct(*_USER_DAY))
-    gaps = placed.groupBy("user_day").agg(F.sum("gap_amount")).toDF("summed", "user_day_gap")
-    return attach_one(placed, "user_day", gaps, "summed").select(*items.columns, "user_day_gap")
+    return _with_user_day_gap(materialize(both.where(F.isnotnull("cause"))))
 
 
 def chosen_items(
@@ -85,3 +81,17 @@ def _judge_payments(completed: DataFrame, judged_intents: DataFrame) -> DataFram
     )
     linked = attach_one(completed, "ext_id", named, "item_id", "tx_id")
     return linked.select("tx_id", *_USER_DAY, cause, "server_amount").toDF(*_ITEM)
+
+
+def _with_user_day_gap(items: DataFrame) -> DataFrame:
+    """A busy user's day is summed and marked in many lanes. A day's only item is its own sum."""
+    keys, day = [*_USER_DAY, "lane"], Window.partitionBy(*_USER_DAY)
+    salted = items.withColumn("lane", F.pmod(F.xxhash64("item_id"), F.lit(_LANES)))
+    shared = (
+        salted.groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.sum("gap_amount").alias("sum"))
+        .withColumns({name: F.sum(name).over(day) for name in ("count", "sum")})
+        .where(F.col("count") > 1)
+    )
+    gap = F.coalesce("sum", "gap_amount").alias("user_day_gap")
+    return salted.join(shared, keys, "left").select(*items.columns, gap)

@@ -81,6 +81,31 @@ def work_of(spark):
     return measure
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Scale Spark's thresholds down, so that a small table is treated like a vast one."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "24",
+            "spark.sql.autoBroadcastJoinThreshold": "2k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+
+
+@pytest.fixture
+def heaviest_task(work_of, as_if_large):
+    """Builds and runs a query, and returns the most rows that any one task read from a shuffle."""
+
+    def measure(build):
+        work = work_of(lambda: build().write.format("noop").mode("overwrite").save())
+        return max(work.rows_shuffled_by_task)
+
+    return measure
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

@@ -22,20 +22,6 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def as_if_large(configure):
-    """Scale Spark's thresholds down, so that a small table is treated like a vast one."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "24",
-            "spark.sql.autoBroadcastJoinThreshold": "2k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
-
-
 @pytest.fixture
 def skewed(spark):
     """One id, user, product, source, amount and link each hold a third of these feeds."""
@@ -71,17 +57,6 @@ def skewed(spark):
     return Models(tables)
 
 
-@pytest.fixture
-def heaviest_task(work_of, as_if_large):
-    """Builds and runs a query, and returns the most rows that any one task read from a shuffle."""
-
-    def measure(build):
-        work = work_of(lambda: build().write.format("noop").mode("overwrite").save())
-        return max(work.rows_shuffled_by_task)
-
-    return measure
-
-
 def with_burst(models, seconds):
     """One user sends a third of both feeds within `seconds`, unlinked and all for one amount."""
     in_burst = F.col("load_id") % 3 == 0
