@@ -49,8 +49,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    return _simplify(moved.select("new_a", "new_b").toDF("a", "b"))
+    """Move one end of each edge to its leader, then the other.
+
+    The first move turns a hub's edges into copies of each other. Those compress so well that
+    adaptive execution would not see them as skew, so they are dropped before the second.
+    """
+
+    def moved(rows: DataFrame, end: str) -> DataFrame:
+        led = attach_one(rows, end, leaders, "node")
+        return led.withColumn(end, F.col("leader")).select("a", "b")
+
+    return _simplify(moved(moved(edges, "a").distinct(), "b"))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
