@@ -57,6 +57,9 @@ def test_sql_takes_qualified_names_and_says_when_rows_are_left_out(spark, tmp_pa
     assert printed.out == '[{"user_id":"u1"}]\n' and "further rows" in printed.err
     assert main(["sql", store.root, statement, "--output", str(tmp_path / "out")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert main(["tables", store.root], spark) == 0
+    listed = capsys.readouterr().out
+    assert "raw.server_logs" in listed and "only showing" not in listed
 
 
 def test_named_queries_take_their_parameters(run, tmp_path):
