@@ -20,14 +20,15 @@ _ROW_KEY = ["doc_id", "host", "digest"]
 class LineLimits:
     """When a line is boilerplate, and when its removal depletes a document.
 
-    A line goes if it is in more than `max_documents` of its host's documents and in more than
-    `max_share` of them. `host` names the column to count by. A document that loses lines is
-    depleted if fewer than `min_words_left` words remain, or less than `min_share_left` of them.
+    A line goes if it is in more than `max_documents` of its host's documents, however many the host
+    has. If `max_share` is given, it must also be in more than that share of them. `host` names the
+    column to count by. A document that loses lines is depleted if fewer than `min_words_left` words
+    remain, or less than `min_share_left` of them.
     """
 
     host: str = "source"
     max_documents: int = 5
-    max_share: float = 0.01
+    max_share: float | None = None
     min_words_left: int = 20
     min_share_left: float = 0.5
 
@@ -66,6 +67,9 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) ->
     one document, so copies and repeated rows do not turn a page into boilerplate. Lines without a
     word always stay, and a null text stays null.
 
+    Near copies share most of their lines, so a whole group of them would be depleted. One text of
+    the group therefore keeps the lines that are the group's own, and loses only other boilerplate.
+
     Only hashes of lines are counted, with partial aggregation, so a hot host or line costs no more
     than any other. Texts are shuffled once, by document, and only if the caller reads them.
     """
@@ -86,16 +90,20 @@ def _with_row_key(carried: Carried, host: str) -> DataFrame:
 def _remove(docs: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
     carried = Carried(docs)
     text, numbers, touched = carried["text"], F.col("numbers"), F.col("numbers").isNotNull()
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
     return carried.restore(
         attach_to_texts(_with_row_key(carried, limits.host), frequent, _ROW_KEY),
         text=F.when(touched, _without_lines(text, numbers)).otherwise(text),
         n_lines_removed=F.when(touched, F.size(numbers)).otherwise(0).cast("long"),
         n_words_removed=F.coalesce("words_gone", F.lit(0)).cast("long"),
-        depleted=touched & (F.col("all_words") - F.col("words_gone") < needed),
+        depleted=touched & _depletes(F.col("words_gone"), limits),
     )
 
 
+def _depletes(words_gone: Column, limits: LineLimits) -> Column:
+    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
+    return F.col("all_words") - words_gone < needed
+
+
 @stores_result
 def _frequent_lines(docs: DataFrame, limits: LineLimits) -> DataFrame:
     """For each document that has any, the `numbers` of its frequent lines, and its word counts."""
@@ -108,16 +116,58 @@ def _frequent_lines(docs: DataFrame, limits: LineLimits) -> DataFrame:
     described = _with_row_key(carried, limits.host).select(*_ROW_KEY, each_line)
     described = stored(described.withColumn("all_words", total("lines.words")))
     lines = described.select(*_ROW_KEY, "all_words", F.inline("lines")).where(F.col("words") > 0)
-    per_host = described.groupBy("host").agg(F.count_distinct("digest").alias("in_host"))
     per_line = lines.groupBy("host", "hash").agg(F.count_distinct("digest").alias("with_line"))
-    common = attach(per_line.where(F.col("with_line") > limits.max_documents), per_host, ["host"])
-    frequent = common.where(F.col("with_line") > limits.max_share * F.col("in_host"))
-    return (
+    frequent = per_line.where(F.col("with_line") > limits.max_documents)
+    if limits.max_share is not None:
+        per_host = described.groupBy("host").agg(F.count_distinct("digest").alias("in_host"))
+        common = attach(frequent, per_host, ["host"])
+        frequent = common.where(F.col("with_line") > limits.max_share * F.col("in_host"))
+    found = (
         attach(lines, frequent.select("host", "hash"), ["host", "hash"], "left_semi")
         .groupBy(*_ROW_KEY, "all_words")
-        .agg(F.collect_set(F.struct("number", "words")).alias("gone"))
-        .withColumns({"numbers": F.col("gone.number"), "words_gone": total("gone.words")})
-        .drop("gone")
+        .agg(F.collect_set(F.struct("number", "words", "hash")).alias("gone"))
+        .withColumn("words_gone", total("gone.words"))
+    )
+    return _spare_one_near_copy(stored(found), limits)
+
+
+def _spare_one_near_copy(found: DataFrame, limits: LineLimits) -> DataFrame:
+    """Leave a text the lines that it keeps for its group, if that saves it from depletion."""
+    lines = found.select(*_ROW_KEY, F.inline("gone"))
+    spared = (
+        attach(lines, _keepers(found, limits), ["host", "hash", "digest"], "left_semi")
+        .groupBy(*_ROW_KEY)
+        .agg(F.collect_list("number").alias("spared"), F.sum("words").alias("words_spared"))
+    )
+    numbers, fewer_words = F.col("gone.number"), F.col("words_gone") - F.col("words_spared")
+    saved = ~_depletes(fewer_words, limits)
+    return attach(found, spared, _ROW_KEY).select(
+        *_ROW_KEY,
+        "all_words",
+        F.when(saved, F.array_except(numbers, "spared")).otherwise(numbers).alias("numbers"),
+        F.when(saved, fewer_words).otherwise(F.col("words_gone")).alias("words_gone"),
+    )
+
+
+def _keepers(found: DataFrame, limits: LineLimits) -> DataFrame:
+    """For each line that belongs to a group of near copies, the `digest` of the text to keep it.
+
+    Most texts with such a line would be depleted, and the others are too few to make it frequent.
+    All lines rank the depleted texts alike, so that those of one group choose the same text.
+    """
+    depleted = _depletes(F.col("words_gone"), limits)
+    hashes = F.sort_array(F.array_distinct("gone.hash")).alias("hashes")
+    texts = found.select("host", "digest", "all_words", "words_gone", hashes).distinct()
+    return (
+        texts.withColumn("hash", F.explode("hashes"))
+        .groupBy("host", "hash")
+        .agg(
+            F.count_if(depleted).alias("copies"),
+            F.count_if(~depleted).alias("others"),
+            F.max(F.when(depleted, F.struct("words_gone", "all_words", "digest"))).alias("fullest"),
+        )
+        .where((F.col("others") < F.col("copies")) & (F.col("others") <= limits.max_documents))
+        .select("host", "hash", "fullest.digest")
     )
 
 

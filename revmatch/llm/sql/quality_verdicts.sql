@@ -7,16 +7,35 @@ WITH lines AS (
                        unnest(string_split(text, chr(10))) AS line
                 FROM document_words))
     WHERE len(words) > 0
-), hosts AS (
-    SELECT source AS host, count(DISTINCT text) AS in_host FROM documents GROUP BY ALL
 ), counted_lines AS (
-    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, normalised)
-              > greatest(5, 0.01 * in_host) AS frequent
-    FROM lines JOIN hosts ON source IS NOT DISTINCT FROM host
-), line_measures AS (
-    SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (frequent) AS gone,
-           sum(n_words) FILTER (frequent) AS words_gone
+    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, normalised) > 5 AS frequent
+    FROM lines
+), weighed_lines AS (
+    SELECT *, sum(n_words) OVER own AS all_words,
+           sum(if(frequent, n_words, 0)) OVER own AS shared_words,
+           all_words - shared_words < greatest(20, all_words / 2) AS at_risk
     FROM counted_lines
+    WINDOW own AS (PARTITION BY doc_id)
+), keepers AS (
+    SELECT source AS host, normalised AS group_line,
+           first(digest ORDER BY shared_words DESC, all_words DESC, digest DESC)
+               FILTER (at_risk) AS keeper
+    FROM weighed_lines
+    WHERE frequent
+    GROUP BY source, normalised
+    HAVING count(DISTINCT digest) FILTER (NOT at_risk)
+           <= least(5, count(DISTINCT digest) FILTER (at_risk) - 1)
+), judged_lines AS (
+    SELECT *, frequent AND keeper IS NULL AS unclaimed,
+           all_words - sum(if(frequent AND keeper IS NULL, n_words, 0)) OVER (PARTITION BY doc_id)
+               >= greatest(20, all_words / 2) AS saved,
+           if(saved, unclaimed, frequent) AS removed
+    FROM weighed_lines LEFT JOIN keepers
+         ON source IS NOT DISTINCT FROM host AND normalised = group_line AND digest = keeper
+), line_measures AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (removed) AS gone,
+           sum(n_words) FILTER (removed) AS words_gone
+    FROM judged_lines
     GROUP BY doc_id
 ), windows AS (
     SELECT doc_id, place, word || ' ' || lead(word, 1) OVER in_order

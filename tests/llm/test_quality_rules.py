@@ -71,6 +71,36 @@ def test_depleted_documents_are_rejected_but_copies_are_not(spark):
     ]
 
 
+def test_a_line_in_six_documents_goes_however_large_the_host_is(spark, tmp_path):
+    licence, rare = text("licence", 60), text("rare", 9)
+    texts = [f"{text(n, 10 if n < 2 else 70)}\n{licence}" for n in range(6)]
+    texts += [f"{text(n, 50)}\n{rare if n < 11 else ''}" for n in range(6, 2000)]
+    folder = write_documents(tmp_path, [(n, content, "hot") for n, content in enumerate(texts)])
+    judged = queries.quality_verdicts(spark, folder)
+    changed = judged.where("n_lines_removed > 0 OR NOT kept")
+    assert rows_of(changed, "doc_id", "n_words_removed", "kept") == [
+        (n, 60, n >= 2) for n in range(6)
+    ]
+    assert_equals_statement(judged, folder, "quality_verdicts")
+
+
+def test_one_of_a_group_of_near_copies_stays_whole_but_for_boilerplate(spark, tmp_path):
+    def near_copy(n):
+        lines = [text(f"body {place}", 20) for place in range(10)]
+        lines[n % 10] += f" {text(n, 1)}"
+        return "\n".join(lines)
+
+    bodies = [near_copy(n) for n in range(40)]
+    bodies += [text(n, 70 if n < 46 else 5) for n in range(40, 60)]
+    rows = [(n, f"{body}\n{text('licence', 60)}", None) for n, body in enumerate(bodies)]
+    kept = apply_quality_rules(small_table(spark, rows, DOCUMENTS)).where("kept")
+    (chosen, content), *others = rows_of(kept, "doc_id", "text")
+    assert chosen < 40 and content == bodies[chosen]
+    assert others == [(n, bodies[n]) for n in range(40, 46)]
+    folder = write_documents(tmp_path, rows)
+    assert_equals_statement(queries.quality_verdicts(spark, folder), folder, "quality_verdicts")
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     ids = [None, None, 1, 1, 2, 3]
     rows = [(doc_id, f"menu\n{text(n, 60)}", "web") for n, doc_id in enumerate(ids)]
