@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmatch.llm.batches import in_slices, map_texts
@@ -23,6 +23,7 @@ from revmatch.llm.personal_data import Span, digits_of, find_personal_data
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind string, start long, end long, replacement string>>"
+_NAMED = "array<struct<entity string, contexts array<binary>, near array<array<string>>>>"
 _ROW_KEY = ["doc_id", "text_hash"]
 
 # A task hands on its term counts whenever it has this many.
@@ -34,12 +35,13 @@ class Policy:
     """What is protected, and how strictly. Terms are runs of letters and digits, in lower case.
 
     - `alpha`: at 1 only a term that identifies an entity is risky; greater is stricter.
-    - `window`: how many terms on either side of a mention occur with it.
-    - `min_contexts`: the different surroundings of an entity that a term must occur in. Chance
+    - `window`: how many terms on either side of a mention make up its surroundings. A term that is
+      further from every mention of an entity counts for the surroundings of the first.
+    - `min_contexts`: the different surroundings of an entity that a term must occur with. Chance
       neighbours and copies of one text would otherwise look like perfect evidence.
     - `protected_terms`: entities besides the detected personal data, such as names or diagnoses.
     - `broader`: each term's next more general term. Every task gets a copy of these two.
-    - `everywhere`: also treat risky terms in documents where they are near no mention.
+    - `everywhere`: also treat risky terms in documents that do not name their entity.
     """
 
     alpha: float = 1.5
@@ -69,10 +71,10 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rewrite `text`, and add `spans`: the kind, start, end and replacement of every change.
 
-    A mention becomes its kind, as in `[EMAIL]`. A term that is risky for a mention near it becomes
-    its nearest broader term that is not, or else `[REDACTED]`, throughout that document; its spans
-    have the kind `term`. Spans count code points of the original text and are ordered by kind, then
-    start. Where they overlap, one replacement stands for them all.
+    A mention becomes its kind, as in `[EMAIL]`. A term that is risky for an entity becomes its
+    nearest broader term that is not, or else `[REDACTED]`, throughout every document that names the
+    entity; its spans have the kind `term`. Spans count code points of the original text and are
+    ordered by kind, then start. Where they overlap, one replacement stands for them all.
 
     A text with nothing to protect, a null one included, is returned as it is, and is not shuffled.
     """
@@ -103,33 +105,33 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each `entity` and `term` that meet in enough contexts, the `disclosure` PMI / IC.
 
-    It is 1 if the term occurs only near the entity, and null if every document names the entity.
+    It is 1 if the term occurs only in documents that name the entity, and null if all name it.
     """
     texts = docs.select("text")
-    return _disclosures(texts, stored(_neighbours(texts, policy)), policy)
+    return _disclosures(texts, _namings(texts, policy), policy)
 
 
 @stores_result
 def _risky_terms(rows: DataFrame, policy: Policy) -> DataFrame:
     """For each row that has any, the `terms` that may not stay in it."""
-    neighbours = stored(_neighbours(rows, policy))
-    measured = _disclosures(rows.select("text"), neighbours, policy)
-    risky = measured.where(F.col("disclosure") * policy.alpha >= 1).select("entity", "term")
+    namings = _namings(rows, policy)
+    measured = _disclosures(rows.select("text"), namings, policy)
+    risky = stored(measured.where(F.col("disclosure") * policy.alpha >= 1).select("entity", "term"))
     if policy.everywhere:
         terms = map_texts(rows, lambda text: zip(policy.implied(_words(text))), "term string")
         found = attach(terms, risky, ["term"], "left_semi")
     else:
-        found = attach(neighbours.where("is_first"), risky, ["entity", "term"], "left_semi")
+        terms = namings.select(*_ROW_KEY, "entity", F.explode("terms").alias("term"))
+        found = attach(terms, risky, ["entity", "term"], "left_semi")
     return found.groupBy(*_ROW_KEY).agg(F.collect_set("term").alias("terms"))
 
 
-def _disclosures(texts: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
-    documents = F.count_if("is_first")
-    entities = neighbours.where("term IS NULL").groupBy("entity").agg(documents.alias("n_entity"))
-    pairs = (
-        neighbours.where("term IS NOT NULL")
+def _disclosures(texts: DataFrame, namings: DataFrame, policy: Policy) -> DataFrame:
+    entities = namings.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    pairs = stored(
+        _meetings(namings)
         .groupBy("entity", "term")
-        .agg(documents.alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+        .agg(F.count_if("counts").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
         .where(F.col("n_contexts") >= policy.min_contexts)
     )
     counted = attach(attach(pairs, entities, ["entity"]), _term_counts(texts, policy), ["term"])
@@ -138,33 +140,69 @@ def _disclosures(texts: DataFrame, neighbours: DataFrame, policy: Policy) -> Dat
     return counted.withColumn("disclosure", disclosure)
 
 
-def _neighbours(rows: DataFrame, policy: Policy) -> DataFrame:
-    """The terms around each mention, and a null term for the mention itself.
+def _meetings(namings: DataFrame) -> DataFrame:
+    """Each `entity` with every `term` of its documents, and the `context` in which they meet.
 
-    `is_first` marks one row for each document, entity and term, so that documents can be counted.
+    `counts` marks one row for each document, entity and term, so that documents can be counted.
     """
 
-    def around_mentions(text: str | None) -> Iterator[tuple]:
+    def group(context: Column, terms: Column, counts: bool) -> Column:
+        return F.struct(context.alias("context"), terms.alias("met"), F.lit(counts).alias("counts"))
+
+    near = F.flatten("near")
+    in_contexts = F.zip_with("contexts", "near", lambda context, own: group(context, own, False))
+    in_document = F.array(
+        group(F.col("contexts")[0], F.array_except("terms", near), True),
+        group(F.lit(None).cast("binary"), F.array_union(near, "inside"), True),
+    )
+    groups = namings.select("entity", F.inline(F.concat(in_contexts, in_document)))
+    return groups.select("entity", "context", "counts", F.explode("met").alias("term"))
+
+
+def _namings(rows: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each document and entity that it names, with all the document's terms.
+
+    An entity with too few contexts in the whole corpus can have no risky term, and is left out.
+    """
+    described = stored(_describe(rows, policy).withColumn("row", F.monotonically_increasing_id()))
+    named = described.select("row", F.inline("named"))
+    recurring = (
+        named.select("entity", F.explode("contexts").alias("context"))
+        .groupBy("entity")
+        .agg(F.count_distinct("context").alias("n_contexts"))
+        .where(F.col("n_contexts") >= policy.min_contexts)
+    )
+    named = stored(attach(named, recurring, ["entity"], "left_semi"))
+    return attach_to_texts(described.drop("named"), named, ["row"], "inner")
+
+
+def _describe(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The texts with a mention: their `terms` outside mentions, and those only `inside` them.
+
+    `named` lists their entities, each with the terms `near` its mentions and the hashes of these
+    surroundings, its `contexts`.
+    """
+
+    def describe(text: str | None) -> Iterator[tuple]:
         if not (mentions := policy.mentions(text or "")):
             return
         starts, words = [], []
         for match in _TERM.finditer(_blank_out(text, mentions)):
             starts.append(match.start())
             words.append(match[0])
-        seen: dict[str, set] = {}
+        around: dict[str, dict[bytes, list[str]]] = {}
         for kind, start, end in mentions:
             value = text[start:end].lower()
             entity = f"{kind}:{digits_of(value) if kind in ('card', 'phone') else value}"
             at = bisect_left(starts, start)
             near = words[max(at - policy.window, 0) : at + policy.window]
             context = xxhash.xxh3_64_digest(" ".join(near))
-            terms, earlier = {None, *policy.implied(near)}, seen.setdefault(entity, set())
-            yield from ((entity, context, term, term not in earlier) for term in terms)
-            earlier |= terms
+            around.setdefault(entity, {})[context] = list(policy.implied(near))
+        terms = policy.implied(words)
+        named = [(entity, list(own), list(own.values())) for entity, own in around.items()]
+        yield list(terms), list(policy.implied(_words(text)) - terms), named
 
-    return map_texts(
-        rows, around_mentions, "entity string, context binary, term string, is_first boolean"
-    )
+    return map_texts(rows, describe, f"terms array<string>, inside array<string>, named {_NAMED}")
 
 
 def _term_counts(texts: DataFrame, policy: Policy) -> DataFrame:

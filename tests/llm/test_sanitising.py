@@ -111,6 +111,26 @@ def test_revealing_terms_are_generalised_or_removed(letters, policy, ending, els
     assert found[5:] == rows_of(letters, "doc_id", "text")[5:]
 
 
+@pytest.mark.parametrize("n_near", [0, 3])
+def test_a_term_counts_and_goes_however_far_it_is_from_the_mention(spark, n_near):
+    def letter(n, name, address):
+        return f"Dear {name} {text(n, 3 if n < n_near else 200)} {address}"
+
+    others = ["Dear Quillon", *(f"Dear {text(n, 5)}" for n in range(6, 64))]
+    docs = documents(spark, [*(letter(n, "Quillon", ANN) for n in range(5)), *others])
+    counts = rows_of(term_disclosures(docs), "term", "n_both", "n_entity", "n_term")
+    assert counts == [("dear", 5, 5, 64), ("quillon", 5, 5, 6)]
+    expected = [*(letter(n, "[REDACTED]", "[EMAIL]") for n in range(5)), *others]
+    assert rows_of(sanitise(docs), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_both_counts_cover_the_same_terms_and_each_document_once(spark):
+    signed = [f"Ann {text(n, 50)} {ANN}" for n in range(3)]
+    thrice = " ".join(f"{text(n, 50)} {ANN}" for n in range(3, 6))
+    measured = term_disclosures(documents(spark, [*signed, signed[0], thrice, "other"]))
+    assert rows_of(measured, "term", "n_both", "n_term", "n_contexts") == [("ann", 5, 5, 3)]
+
+
 def test_copies_are_no_evidence_and_odd_rows_pass_through(spark):
     copied, long = f"rare words of {ANN}", text(1, 200_000)
     texts = [*ODD_TEXTS, *[copied] * 4, "+1.22.33.255 7 x", f"{long} {ANN}"]
