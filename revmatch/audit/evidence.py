@@ -4,6 +4,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import timedelta
 from functools import partial, reduce
 from typing import NamedTuple
@@ -132,9 +133,9 @@ class ReadOnlySql:
     def run_all(self, statements: Sequence[str], folder: str, max_time: timedelta | None) -> None:
         """Write the evidence of some statements to new folders below `folder`.
 
-        Statements run in groups, each as one union that executors write. Adaptive execution would
-        turn every shuffle of a union into a job, so it is off for those. A statement runs by itself
-        if it has a join, which needs adaptive execution for hot keys, or if its group failed.
+        Executors write all results. Statements run in groups, each as one union. Adaptive execution
+        would turn every shuffle of a union into a job, so it is off for those. A statement runs
+        alone if it has a join, which needs adaptive execution for hot keys, or if its group failed.
         """
         session = self._session
         plans = [partial(self._plan_or_evidence, statement) for statement in statements]
@@ -143,26 +144,32 @@ class ReadOnlySql:
         def write(rows: DataFrame) -> None:
             rows.repartition(1).write.parquet(f"{folder}/{uuid.uuid4().hex}")
 
-        def write_group(group: Sequence[str]) -> None:
-            try:
-                branches = [_as_evidence(statement, results[statement]) for statement in group]
-                with time_limit(session, max_time):
-                    write(reduce(DataFrame.union, branches))
-            except (PySparkException, Py4JJavaError):
-                return
+        def write_results(group: Sequence[str]) -> None:
+            branches = [_as_evidence(statement, results[statement]) for statement in group]
+            with time_limit(session, max_time):
+                write(reduce(DataFrame.union, branches))
             for statement in group:
                 del results[statement]
 
-        def evidence_of(statement: str) -> tuple:
-            return statement, *_sample(results[statement], MAX_EVIDENCE_ROWS, max_time)
+        def write_group(group: Sequence[str]) -> None:
+            with suppress(PySparkException, Py4JJavaError):
+                write_results(group)
+
+        def write_alone(statement: str) -> None:
+            try:
+                write_results([statement])
+            except (PySparkException, Py4JJavaError) as error:
+                results[statement] = Evidence(ERROR, error_message=_first_line(error))
 
         simple = [text for text, own in results.items() if _is_plan_without_join(own)]
         starts = range(0, len(simple), _STATEMENTS_PER_JOB)
         groups = [partial(write_group, simple[at : at + _STATEMENTS_PER_JOB]) for at in starts]
         with configured(session, {"spark.sql.adaptive.enabled": "false"}):
             run_together(session, groups)
-        if rows := run_together(session, [partial(evidence_of, text) for text in results]):
-            write(small_table(session, rows, _EVIDENCE_SCHEMA))
+        remaining = [text for text, own in results.items() if not isinstance(own, Evidence)]
+        run_together(session, [partial(write_alone, text) for text in remaining])
+        if failures := [(text, *failure) for text, failure in results.items()]:
+            write(small_table(session, failures, _EVIDENCE_SCHEMA))
 
     def _plan_or_evidence(self, statement: str | None) -> DataFrame | Evidence:
         try:

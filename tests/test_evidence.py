@@ -127,6 +127,22 @@ def test_many_statements_share_few_jobs_and_a_failure_stays_alone(spark, work_of
     assert ordered == [f"tx_{n}" for n in range(8, -1, -1)]
 
 
+def test_executors_write_the_results_of_joins_and_failed_groups(spark, sql, tmp_path, monkeypatch):
+    def recording(session, rows, schema):
+        local_rows.extend(rows)
+        return small_table(session, rows, schema)
+
+    local_rows = []
+    monkeypatch.setattr(evidence, "small_table", recording)
+    working = ["SELECT id FROM t JOIN t u USING (id) ORDER BY id DESC", "SELECT max(id) FROM t"]
+    failing = ["SELECT 1 / id FROM t", "SELECT 1 / id FROM t JOIN t u USING (id)"]
+    sql.run_all(working + failing, str(tmp_path), None)
+    reader = spark.read.schema(evidence._EVIDENCE_SCHEMA)
+    written = reader.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert rows_of(written) == [(text, *sql.run(text)) for text in sorted(working + failing)]
+    assert [row[:2] for row in local_rows] == [(text, ERROR) for text in failing]
+
+
 def test_the_raw_events_are_scanned_once_for_all_models(spark, tmp_path, work_of):
     tables = {"client_events": [view("a1")] * 10_000, "server_logs": [payment("tx_1", 1)]}
     models = Models.from_folder(spark, write_tables(tmp_path, **tables))
