@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 Measures = Mapping[str, Callable[[str], Column]]
 
 
-def with_range_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+def with_range_number(
+    rows: DataFrame, name: str, *order: Column | str, position: str | None = None
+) -> DataFrame:
     """Cut an order into ranges of about equal size, and number them in the column `name`.
 
     A window can be partitioned only by a column. Each number is therefore sent to a task of its
     own; hashing the numbers would give some tasks several ranges and others none.
+
+    Name a `position` column to number the rows as well. Positions rise with the order, which must
+    then be free of ties, and have gaps only between ranges.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
-    return numbered.repartitionById(tasks, name)
+    ranges = rows.repartitionByRange(*order)
+    if position:
+        in_order = ranges.sortWithinPartitions(*order)
+        ranges = in_order.withColumn(position, F.monotonically_increasing_id())
+    return ranges.withColumn(name, F.spark_partition_id()).repartitionById(tasks, name)
 
 
 def unbroken_runs(rows: DataFrame, position: str, flag: str, measures: Measures) -> DataFrame:

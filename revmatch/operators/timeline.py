@@ -7,6 +7,8 @@ even if its clock is stuck, and then connect the ranges through a few summary ro
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from revmatch.functions.measures import sums
 from revmatch.operators.runs import with_range_number
 from revmatch.sources.scratch import materialize
 
+# By default a window keeps this many rows in a plain list; for more it claims memory pages.
+BLOCK_ROWS = 4096
+
 
 def totals_by_previous(
     rows: DataFrame,
@@ -28,28 +33,44 @@ def totals_by_previous(
 
     Rows of one key are ordered by `time`, then `tie_break`. With values on some rows and measures
     on the others this is an as-of join; with both on all rows it counts transitions.
+
+    Beside its sort, a task holds one block of rows and the totals, but nothing per key.
     """
-    ranged = with_range_number(rows, "_range", *keys, time, tie_break)
-    in_range = Window.partitionBy(*keys, "_range").orderBy(time, tie_break)
-    earlier_in_range = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    per_range = (
-        ranged.withColumn("previous", F.last(value, ignorenulls=True).over(earlier_in_range))
-        .withColumn("_closes", F.lead("_range").over(in_range).isNull())
-        .groupBy(*keys, "_range", "previous", value, "_closes")
-        .agg(*sums(measures))
+    ranged = with_range_number(rows, "_range", *keys, time, tie_break, position="_position")
+    blocks = ranged.withColumn("_block", F.expr(f"_position DIV {BLOCK_ROWS}"))
+    whole_block = Window.partitionBy("_block", "_range").orderBy(*keys, "_position")
+    in_block = Window.partitionBy("_block", "_range", *keys).orderBy("_position")
+    so_far = whole_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    as_first_row = [F.col(key).eqNullSafe(F.first(key).over(so_far)) for key in keys]
+    local = blocks.withColumns(
+        {
+            "previous": F.last(value, ignorenulls=True).over(earlier_in_block),
+            "_first_key": reduce(and_, as_first_row, F.lit(True)),
+            "_closes": F.lead("_block").over(whole_block).isNull(),
+        }
     )
 
-    # At most three groups of a range take a value from earlier ranges or hand one to later ranges.
-    # Only those meet in the key's own lane; the others stay apart.
-    crosses_ranges = F.col("previous").isNull() | F.col("_closes")
-    earlier_ranges = (
-        Window.partitionBy(*keys, F.when(~crosses_ranges, F.col("_range")))
-        .orderBy("_range")
+    # Only a block's first key can take a value from earlier blocks, and only its last row can hand
+    # one on. Those are at most three groups; all other rows are summed without key or block.
+    at_edge = (F.col("_first_key") & F.col("previous").isNull()) | F.col("_closes")
+    totals = local.groupBy(
+        F.when(at_edge, F.struct(*keys)).alias("_key"),
+        F.when(at_edge, F.col("_block")).alias("_block"),
+        "previous",
+        value,
+        "_closes",
+    ).agg(*sums(measures))
+
+    # The edges meet in their key's own lane; the other totals stay apart.
+    earlier_blocks = (
+        Window.partitionBy("_key", F.when(F.isnull("_key"), F.struct("previous", value)))
+        .orderBy("_block")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     handed_on = F.when(F.col("_closes"), F.coalesce(value, "previous"))
-    taken_over = F.last(handed_on, ignorenulls=True).over(earlier_ranges)
-    connected = per_range.withColumn("previous", F.coalesce("previous", taken_over))
+    taken_over = F.last(handed_on, ignorenulls=True).over(earlier_blocks)
+    connected = totals.withColumn("previous", F.coalesce("previous", taken_over))
     return connected.groupBy("previous", value).agg(*sums(measures))
 
 

@@ -86,6 +86,23 @@ def test_totals_by_previous_do_not_depend_on_the_ranges(spark, configure, minute
     assert {(previous, value): total for previous, value, total in totals.collect()} == expected
 
 
+@pytest.mark.parametrize("block_rows", [1, 3, 16])
+def test_totals_by_previous_do_not_depend_on_the_blocks(spark, configure, monkeypatch, block_rows):
+    monkeypatch.setattr("revmatch.operators.timeline.BLOCK_ROWS", block_rows)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw, values = random.Random(4), ["x", "y", *[None] * 6]
+    keys = [*itertools.product([None, *"aaaaaabcdefgh"], [None, 1, 1, 1])]
+    rows = [(*draw.choice(keys), n // 50, draw.choice(values), n) for n in range(600)]
+    expected, latest = Counter(), {}
+    for key, day, _, value, number in sorted(rows, key=lambda row: (row[2], -row[4])):
+        expected[latest.get((key, day)), value] += number
+        latest[key, day] = value or latest.get((key, day))
+
+    table = small_table(spark, rows, "key string, day int, time int, value string, n int")
+    totals = totals_by_previous(table, ["key", "day"], "time", F.desc("n"), "value", ["n"])
+    assert {(previous, value): total for previous, value, total in totals.collect()} == expected
+
+
 def test_a_running_state_is_handed_from_range_to_range(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, values = random.Random(3), ["x", "y", *[None] * 100]

@@ -11,6 +11,7 @@ from revmatch.analysis import channels, cohorts, drilldown, lost_links, users
 from revmatch.catalog import all_queries
 from revmatch.models.graph import Models
 from revmatch.operators.joins import having_key
+from revmatch.operators.timeline import totals_by_previous
 from revmatch.sources.lookups import default_lookup
 from tests.support import assert_equals_sql
 
@@ -122,6 +123,17 @@ def test_a_plain_join_or_window_would_get_it_whole(heaviest_task, skewed):
     assert heaviest_task(lambda: payments.select(F.lag("tx_id").over(by_user))) > ROWS / 10
 
 
+def test_totals_by_previous_need_no_more_memory_for_more_keys(spark, work_of, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+    def peak_memory(keys):
+        rows = spark.range(1_000_000).selectExpr(f"id % {keys} AS key", "id", "'x' AS v", "1 AS n")
+        work = work_of(totals_by_previous(rows, ["key"], "id", "n", "v", ["n"]).collect)
+        return max(task["Peak Execution Memory"] for task in work.tasks)
+
+    assert 0 < peak_memory(keys=1_000_000) < 1.1 * peak_memory(keys=1000)
+
+
 @pytest.mark.parametrize(
     "name", ["missing_keys", "ingest_feeds", "top_anomalies", "incremental_mart_refresh"]
 )
