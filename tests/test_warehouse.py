@@ -157,10 +157,13 @@ def test_failed_checks_hold_back_briefing_and_report_unless_overridden(store, tm
 
 def test_a_refresh_stopped_at_any_stage_can_be_run_again(store, tmp_path):
     source = exports_with_payment_of(tmp_path / "source", amount=10)
-    for stage in range(1, 9):
+    stages = "load", "side tables", "marts", "checks", "briefing", "report", "report page"
+    for stage in range(1, len(stages) + 1):
         with stopped_before_commit(stage):
             warehouse.refresh(source, store)
+    version = store.snapshot().version
     assert warehouse.refresh(source, store).passed
+    assert store.snapshot().version == version + len(stages)
 
     tables = "client_events", "server_logs", "quarantine", "fct_reconciliation"
     assert [store.read(name).count() for name in tables] == [1, 1, 1, 1]
